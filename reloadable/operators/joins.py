@@ -25,12 +25,12 @@ def look_up(
 
 
 def without_keys_of(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key does not occur in ``stored``, which may be far larger.
+    """The ``rows``, one per key, whose key does not occur in ``stored``, which may be far larger.
 
     A plain anti join would shuffle every stored key. Narrowing them to the batch's keys first lets
     Spark broadcast a small batch and filter the stored keys during their scan.
     """
-    wanted = rows.selectExpr(*quoted(keys)).distinct()
+    wanted = rows.selectExpr(*quoted(keys))
     known = look_up(stored.selectExpr(*quoted(keys)).distinct(), wanted, keys, "left_semi")
     return look_up(rows, known, keys, "left_anti")
 

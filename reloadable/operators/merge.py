@@ -10,12 +10,12 @@ neither broadcast a small source into it nor split a hot target key in it.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
@@ -24,8 +24,8 @@ from reloadable.functions.sql import columns_equal, comparable, quote, quoted
 from reloadable.operators.joins import without_keys_of
 from reloadable.storage import pinned
 from reloadable.tables import Partition, Table
-from reloadable.tables.layout import require_columns, require_same_columns
-from reloadable.tables.partitions import in_partitions, partition_of, partitions_in
+from reloadable.tables.layout import clustered, require_same_columns
+from reloadable.tables.partitions import partition_of, partitions_in
 from reloadable.tables.staging import StagedRewrite
 
 _SURVIVES = "_outcome != 'deleted'"
@@ -90,13 +90,13 @@ class MergeCounts:
 class PreparedMerge:
     """A merge that is computed but not yet published.
 
-    ``rows`` is the full new content of ``partitions``, the partitions in which something changes.
+    ``new_rows()`` reads the whole new content of ``partitions``, those in which a row changes.
     """
 
     source: DataFrame
-    rows: DataFrame
     partitions: frozenset[Partition]
     counts: MergeCounts
+    new_rows: Callable[[], DataFrame]
 
 
 def merged(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
@@ -117,19 +117,15 @@ def merging(table: Table, source: DataFrame, rule: MergeRule) -> Iterator[Prepar
     The block is the place to update whatever is derived from the table. If the run stops there,
     nothing is published, so the retry finds the same changes and updates both.
     """
-    require_columns(source, rule.keys, "the source lacks a merge key")
+    _refuse_misfit(table, source, rule)
     with pinned(source, table.spark) as batch:
         _refuse_unsafe_keys(batch, rule)
-        with table.exclusive(), StagedRewrite(table) as rewrite:
-            _refuse_misfit(table, batch, rule)
-            layout = table.layout
-            target = table.read(_reachable_partitions(table, batch, rule))
-            staged = rewrite.stage(_outcomes(target, batch, rule, layout.partition_by))
-            counts, changed = _tally(staged, layout.partition_by)
-            rows = staged.where(_SURVIVES).where(in_partitions(layout.partition_by, changed))
-            yield PreparedMerge(batch, rows.selectExpr(*quoted(layout.columns)), changed, counts)
+        with table.exclusive(), StagedRewrite(table, table.layout.partition_by) as rewrite:
+            counts, changed = _stage(rewrite, table, batch, rule)
+            yield PreparedMerge(batch, changed, counts, partial(rewrite.read, changed))
             if changed:
-                rewrite.publish(changed, keep=_SURVIVES)
+                rewrite.record(changed)
+                rewrite.publish()
 
 
 def unsafe_keys(source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -243,20 +239,23 @@ def _outcomes(
     return stored.union(inserted)
 
 
-def _tally(
-    staged: DataFrame, partition_by: Sequence[str]
+def _stage(
+    rewrite: StagedRewrite, table: Table, source: DataFrame, rule: MergeRule
 ) -> tuple[MergeCounts, frozenset[Partition]]:
-    """The merge's counts and the partitions that it changes."""
-    both_ends = f"array_distinct(array_compact(array({partition_of(partition_by)}, _came_from)))"
-    groups = (
-        staged.where("_outcome != 'unmatched'")
-        .selectExpr("_outcome", f"posexplode({both_ends}) AS (position, partition)")
-        .groupBy("_outcome", "partition")
-        .agg(F.expr("count_if(position = 0)"))
-        .collect()
-    )
-    counts = Counter()
-    for outcome, _, n_rows in groups:
-        counts[outcome] += n_rows
-    changed = {tuple(partition) for outcome, partition, _ in groups if outcome != "unchanged"}
-    return MergeCounts(**counts), frozenset(changed)
+    """Stage the reachable partitions as merged; return the counts and the partitions that differ."""
+    layout = table.layout
+    reachable = _reachable_partitions(table, source, rule)
+    outcomes = _outcomes(table.read(reachable), source, rule, layout.partition_by)
+    changes = "_outcome IN ('inserted', 'updated', 'deleted')"
+    measures = [
+        f"collect_set(IF({changes}, {partition_of(layout.partition_by)}, NULL)) AS entered",
+        f"collect_set(IF({changes}, _came_from, NULL)) AS departed",
+        *(f"count_if(_outcome = '{count.name}') AS {count.name}" for count in fields(MergeCounts)),
+    ]
+    # Measured after the last shuffle, where Spark counts each task once even if it is run again.
+    tally = Observation()
+    observed = clustered(outcomes, layout.partition_by, reachable).observe(tally, *map(F.expr, measures))
+    rewrite.stage(layout.in_order(observed.where(_SURVIVES)))
+    counts = dict(tally.get)
+    changed = counts.pop("entered") + counts.pop("departed")
+    return MergeCounts(**counts), frozenset(map(tuple, changed))

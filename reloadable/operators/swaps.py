@@ -14,14 +14,12 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reloadable.functions.sql import quote
 from reloadable.storage import FreshPath, StoragePath
 from reloadable.tables import Namespace, Partition
-from reloadable.tables.layout import refusing_lossy_partitions, require_same_columns
-from reloadable.tables.partitions import from_folder_name, partition_clauses
+from reloadable.tables.layout import clustered, refusing_lossy_partitions, require_same_columns
+from reloadable.tables.partitions import partition_clauses, partition_folders
 
 
 class SwappedTable:
@@ -43,12 +41,10 @@ class SwappedTable:
         table = self._table
         require_same_columns(rows.schema, table.layout.schema, f"the batch does not fit {table}")
         version = FreshPath(self._versions, "version")
-        checked = refusing_lossy_partitions(rows, [self._by])
-        clustered = checked.hint("rebalance", F.col(quote(self._by)))
-        clustered.write.partitionBy(self._by).parquet(version.uri)
-        folders = {
-            from_folder_name(name): version / name for name in version.children() if "=" in name
-        }
+        checked = refusing_lossy_partitions(clustered(rows, [self._by]), [self._by])
+        checked.write.partitionBy(self._by).parquet(version.uri)
+        written = partition_folders(version, depth=1)
+        folders = {partition: version / name for partition, name in written.items()}
         for number, partition in enumerate(set(clear) - set(folders)):
             folders[partition] = version / f"empty_{number}"
             folders[partition].make_folder()

@@ -25,13 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reloadable.errors import LoadError
-from reloadable.functions.sql import quote
-from reloadable.operators.joins import without_keys_of
-from reloadable.storage import pinned
+from reloadable.functions.sql import quote, quoted
+from reloadable.operators.joins import look_up, without_keys_of
 from reloadable.tables import Partition, Table
-from reloadable.tables.layout import require_same_columns
+from reloadable.tables.layout import clustered, require_same_columns
 from reloadable.tables.partitions import in_partitions, partition_of, partitions_in
-from reloadable.tables.staging import rewrite_partitions
+from reloadable.tables.staging import StagedRewrite, rewrite_partitions
 
 APPEND_NO = "append_no"
 
@@ -62,14 +61,15 @@ def append_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     """Append the rows whose key the table lacks, rewriting nothing.
 
     The batch must have one row per key; null counts as a key. If the partition columns are among
-    the keys, only the batch's own partitions are searched.
+    the keys, only the batch's own partitions are searched. The batch's keys are read more than
+    once, so pin a batch that is costly or may change.
     """
-    with pinned(rows, table.spark) as batch, table.exclusive():
-        _require_fit(table, batch)
+    with table.exclusive():
+        _require_fit(table, rows)
         partition_by = table.layout.partition_by
         prunable = partition_by and set(partition_by) <= set(keys)
-        stored = table.read(partitions_in(batch, partition_by) if prunable else None)
-        table.insert(without_keys_of(batch, stored, keys))
+        stored = table.read(partitions_in(rows, partition_by) if prunable else None)
+        table.insert(without_keys_of(rows, stored, keys))
 
 
 def append_batches_once(table: Table, rows: DataFrame, batch_id: Sequence[str]) -> None:
@@ -82,21 +82,22 @@ def append_batches_once(table: Table, rows: DataFrame, batch_id: Sequence[str])
     with table.exclusive():
         table.ensure(rows.withColumn(APPEND_NO, F.lit(0)).schema, partition_by=[APPEND_NO])
         number = 1 + max((int(value) for (value,) in table.partitions()), default=0)
-        new = without_keys_of(rows, table.read(), batch_id)
-        overwrite_partition(table, new, {APPEND_NO: number})
+        offered = rows.selectExpr(*quoted(batch_id)).distinct()
+        new = without_keys_of(offered, table.read(), batch_id)
+        overwrite_partition(table, look_up(rows, new, batch_id, "left_semi"), {APPEND_NO: number})
 
 
 def create_if_absent(table: Table, rows: DataFrame, partition_by: Sequence[str] = ()) -> bool:
     """Create the table from the batch, or leave an existing one alone; true if it was created."""
     with table.exclusive():
-        if not table.ensure(rows.schema, partition_by):
+        if table.exists():
             return False
-        try:
-            table.insert(rows)
-        except Exception:
-            # An empty table left behind would make the retry skip the batch.
-            table.drop()
-            raise
+        # The rows come first: a table left empty by a stop would make the retry skip the batch.
+        with StagedRewrite(table, partition_by) as rewrite:
+            rewrite.stage(clustered(rows, partition_by))
+            rewrite.record()
+            table.create(rows.schema, partition_by)
+            rewrite.publish()
     return True
 
 
@@ -105,7 +106,7 @@ def overwrite_table(table: Table, rows: DataFrame) -> None:
     with table.exclusive():
         _require_fit(table, rows)
         if table.layout.partition_by:
-            table.replace(rows, clear=table.partitions())
+            table.clear(table.partitions() - table.overwrite(rows))
         else:
             rewrite_partitions(table, rows, table.partitions())
 
@@ -116,9 +117,8 @@ def overwrite_partitions(table: Table, rows: DataFrame) -> set[Partition]:
     Other partitions keep their files, so an empty batch changes nothing.
     """
     with table.exclusive():
-        _require_partitioned(table)
         _require_fit(table, rows)
-        return table.replace(rows)
+        return table.overwrite(rows)
 
 
 def replace_partitions(table: Table, rows: DataFrame, partitions: Collection[Partition]) -> None:
@@ -127,17 +127,13 @@ def replace_partitions(table: Table, rows: DataFrame, partitions: Collection[Par
     A row of any other partition fails the write, since it would replace that partition too.
     """
     with table.exclusive():
-        _require_partitioned(table)
         _require_fit(table, rows)
         partition_by = table.layout.partition_by
+        named = in_partitions(partition_by, partitions)
         stray = F.raise_error(F.lit(f"the batch has a row outside the named partitions of {table}"))
-        first = partition_by[0]
-        checked = F.when(in_partitions(partition_by, partitions), F.col(quote(first)))
-        table.replace(
-            rows.withColumn(first, checked.otherwise(stray)),
-            clear=partitions,
-            cluster=len(partitions) > 1,
-        )
+        checked = {name: F.when(named, F.col(quote(name))).otherwise(stray) for name in partition_by}
+        written = table.overwrite(rows.withColumns(checked), within=partitions)
+        table.clear(set(partitions) - written)
 
 
 def overwrite_partition(table: Table, rows: DataFrame, partition: Mapping[str, object]) -> None:
@@ -156,8 +152,3 @@ def overwrite_partition(table: Table, rows: DataFrame, partition: Mapping[str, o
 
 def _require_fit(table: Table, rows: DataFrame) -> None:
     require_same_columns(rows.schema, table.layout.schema, f"the batch does not fit {table}")
-
-
-def _require_partitioned(table: Table) -> None:
-    if not table.layout.partition_by:
-        raise LoadError(f"{table} has no partitions; use overwrite_table to replace all its rows")

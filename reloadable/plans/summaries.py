@@ -32,7 +32,7 @@ def date_totals(orders: DataFrame) -> DataFrame:
 def date_totals_after(merge: PreparedMerge, stored_totals: DataFrame) -> DataFrame:
     """The stored totals with only those dates recounted in which the merge changes a row."""
     untouched = stored_totals.where(outside_partitions([DATE], merge.partitions))
-    recounted = date_totals(merge.rows)
+    recounted = date_totals(merge.new_rows())
     return recounted.unionByName(untouched.select(recounted.columns))
 
 
@@ -100,7 +100,7 @@ class CustomerTotals:
         replaced = self._orders.read(merge.partitions).join(merge.source, KEY, "left_semi")
         affected = replaced.select(CUSTOMER).union(merge.source.select(CUSTOMER)).distinct()
         elsewhere = outside_partitions(self._orders.layout.partition_by, merge.partitions)
-        ledger_after = merge.rows.unionByName(self._orders.read().where(elsewhere))
+        ledger_after = merge.new_rows().unionByName(self._orders.read().where(elsewhere))
         recounted = look_up(affected, self._count(ledger_after), [CUSTOMER])
         return recounted.withColumn("has_no_orders", F.col("n_orders").isNull())
 

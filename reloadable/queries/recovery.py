@@ -7,7 +7,6 @@ from contextlib import suppress
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reloadable.functions.stamps import stamp
 from reloadable.operators.merge import merge_into
@@ -31,7 +30,8 @@ from reloadable.queries.common import (
 from reloadable.queries.daily import DAILY_ORDERS_JOB_SQL
 from reloadable.sources.changes import latest_changes
 from reloadable.sources.datasets import read_dataset
-from reloadable.tables import Partition, Table
+from reloadable.storage import StoragePath
+from reloadable.tables import Table
 
 
 class DrillStop(Exception):
@@ -39,16 +39,13 @@ class DrillStop(Exception):
 
 
 class TornTable(Table):
-    """A handle whose overwrites stop after the old rows are gone and before any new row is in."""
+    """A handle whose rewrites stop after the old rows are gone and before any new row is in."""
 
     def __init__(self, table: Table):
         super().__init__(table.namespace, table.name)
 
-    def replace(
-        self, rows: DataFrame, clear: Collection[Partition] = (), cluster: bool = True
-    ) -> set[Partition]:
-        super().replace(rows.where(F.lit(False)), clear)
-        raise DrillStop(f"stopped halfway through overwriting {self}")
+    def move_in(self, staged: StoragePath, folders: Collection[str]) -> None:
+        raise DrillStop(f"stopped halfway through rewriting {self}")
 
 
 class _StoppedReload(ResumableReload):
@@ -68,7 +65,7 @@ class _TasksFailingInMerge(DailyTasks):
     def merge(self) -> None:
         self.outputs["merged"] = TornTable(self.outputs["merged"])
         super().merge()
-        raise DrillStop("stopped in a merge that had nothing to overwrite")
+        raise DrillStop("stopped in a merge that had nothing to rewrite")
 
 
 def merge_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:

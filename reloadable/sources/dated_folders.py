@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reloadable.functions.dates import parse_load_date
-from reloadable.functions.sql import quote, quoted
-from reloadable.tables.layout import refusing_lossy_partitions, require_same_columns
+from reloadable.functions.sql import quoted
+from reloadable.tables.layout import clustered, refusing_lossy_partitions, require_same_columns
 
 
 class DatedFolders:
@@ -27,7 +27,7 @@ class DatedFolders:
 
     def write(self, rows: DataFrame) -> None:
         """Replace the folders of the dates that ``rows`` have, and leave all others alone."""
-        self._writer(rows.hint("rebalance", F.col(quote(self._date_column)))).json(self._root)
+        self._writer(clustered(rows, [self._date_column])).json(self._root)
 
     def replace_date(self, load_date: str, rows: DataFrame) -> None:
         """Make one date's folder hold exactly ``rows``, which come without the date column."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reloadable.sources.datasets import STREAM_SCHEMAS, read_dataset
 from reloadable.storage import FreshPath, shared_folder
+from reloadable.tables.partitions import partition_folders
 
 
 class Replay:
@@ -27,8 +28,8 @@ class Replay:
         )
         dealt.write.partitionBy("delivery").parquet(self._waiting.uri)
         self._landing.make_folder()
-        self._unreleased = sorted(name for name in self._waiting.children() if "=" in name)
-        sizes = (len((self._waiting / name).children()) for name in self._unreleased)
+        self._unreleased = sorted(partition_folders(self._waiting, depth=1).values())
+        sizes = (len((self._waiting / name).names()) for name in self._unreleased)
         self._files_per_delivery = max(sizes, default=1)
 
     def stream(self) -> DataFrame:

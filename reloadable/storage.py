@@ -18,15 +18,21 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 class StoragePath:
     """A file or folder on any file system that Spark can reach.
 
-    This is for small control files only; rows are always read and written by Spark.
+    Only small control files are read and written through this; rows always go through Spark.
     """
 
-    def __init__(self, spark: SparkSession, uri: str):
+    def __init__(self, spark: SparkSession, uri: str, sibling: StoragePath | None = None):
+        """``sibling`` is a path on the same file system, which saves looking that up again."""
         self.spark = spark
         self.uri = uri.rstrip("/")
+        if sibling is None:
+            self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+            self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        else:
+            self._new_path, self._file_system = sibling._new_path, sibling._file_system
 
     def __truediv__(self, name: str) -> StoragePath:
-        return StoragePath(self.spark, f"{self.uri}/{name}")
+        return StoragePath(self.spark, f"{self.uri}/{name}", self)
 
     def __repr__(self) -> str:
         return f"{type(self).__name__}({self.uri!r})"
@@ -35,19 +41,25 @@ class StoragePath:
     def name(self) -> str:
         return self.uri.rpartition("/")[2]
 
+    @property
+    def parent(self) -> StoragePath:
+        return StoragePath(self.spark, self.uri.rpartition("/")[0], self)
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)
 
-    def children(self) -> dict[str, float]:
-        """The names in this folder, each with its modification time by the storage's clock."""
-        if not self.exists():
-            return {}
+    def names(self) -> list[str]:
+        """The names in this folder; none if it does not exist."""
+        return [status.getPath().getName() for status in self._listing()]
+
+    def modification_times(self) -> dict[str, float]:
+        """The names in this folder, each with its last change in seconds by the storage's clock."""
         return {
             status.getPath().getName(): status.getModificationTime() / 1000
-            for status in self._file_system.listStatus(self._path)
+            for status in self._listing()
         }
 
     def read_text(self) -> str:
@@ -68,20 +80,19 @@ class StoragePath:
         if not self._file_system.rename(self._path, destination._path):
             raise OSError(f"cannot rename {self.uri} to {destination.uri}")
 
-    @cached_property
-    def _path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+    def _listing(self) -> list:
+        return self._file_system.listStatus(self._path) if self.exists() else []
 
     @cached_property
-    def _file_system(self):
-        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+    def _path(self):
+        return self._new_path(self.uri)
 
 
 class FreshPath(StoragePath):
     """A path under a new random name. It is the only kind of path that the library removes."""
 
     def __init__(self, parent: StoragePath, label: str):
-        super().__init__(parent.spark, f"{parent.uri}/{label}_{uuid.uuid4().hex}")
+        super().__init__(parent.spark, f"{parent.uri}/{label}_{uuid.uuid4().hex}", parent)
 
     def remove(self) -> None:
         self._file_system.delete(self._path, True)

@@ -8,6 +8,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from reloadable.errors import LoadError
 from reloadable.functions.sql import quote, quoted
 from reloadable.tables.layout import Layout
 from reloadable.tables.partitions import Partition, from_folder_name, partition_clauses
@@ -36,7 +37,10 @@ def create_table(
 
 
 def describe_table(spark: SparkSession, identifier: str) -> Layout:
-    details = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {identifier} AS JSON").first()[0])
+    ((description,),) = spark.sql(f"DESCRIBE TABLE EXTENDED {identifier} AS JSON").collect()
+    details = json.loads(description)
+    if details.get("provider", "").lower() != "parquet" or "num_buckets" in details:
+        raise LoadError(f"{identifier} is not a plain Parquet table")
     options = {key.lower(): value for key, value in details.get("storage_properties", {}).items()}
     return Layout(
         schema=spark.table(identifier).schema,
@@ -52,15 +56,38 @@ def list_partitions(spark: SparkSession, identifier: str) -> set[Partition]:
     return {from_folder_name(name) for (name,) in listed}
 
 
-def drop_partitions(
+def register_files(
     spark: SparkSession, identifier: str, layout: Layout, partitions: Collection[Partition]
 ) -> None:
+    """Tell the catalog about files that were put into the folders of ``partitions``."""
+    if layout.partition_by:
+        clauses, parameters = partition_clauses(layout.partition_by, partitions)
+        spark.sql(f"ALTER TABLE {identifier} ADD IF NOT EXISTS {' '.join(clauses)}", parameters)
+    else:
+        # Left at the size of the cleared table, the statistics would get it broadcast in joins.
+        spark.sql(f"ANALYZE TABLE {identifier} COMPUTE STATISTICS NOSCAN")
+        spark.catalog.refreshTable(identifier)
+
+
+def clear_partitions(
+    spark: SparkSession, identifier: str, layout: Layout, partitions: Collection[Partition]
+) -> None:
+    """Have Spark remove the rows of ``partitions``, and the partitions from the catalog."""
+    if not layout.partition_by:
+        spark.sql(f"TRUNCATE TABLE {identifier}" if layout.managed else _blank(identifier, layout))
+        return
+    # A stopped write can leave a folder that the catalog does not list, and so would not clear.
+    register_files(spark, identifier, layout, partitions)
     clauses, parameters = partition_clauses(layout.partition_by, partitions)
     if not layout.managed:
-        # An external table keeps a dropped partition's files, and its next append would revive them.
-        nulls = ", ".join(
-            f"NULL AS {quote(name)}" for name in layout.columns if name not in layout.partition_by
-        )
+        # An external table keeps a dropped partition's files, and a later write would revive them.
         for clause in clauses:
-            spark.sql(f"INSERT OVERWRITE {identifier} {clause} SELECT {nulls} LIMIT 0", parameters)
-    spark.sql(f"ALTER TABLE {identifier} DROP IF EXISTS {', '.join(clauses)}", parameters)
+            spark.sql(_blank(f"{identifier} {clause}", layout), parameters)
+    spark.sql(f"ALTER TABLE {identifier} DROP {', '.join(clauses)}", parameters)
+
+
+def _blank(target: str, layout: Layout) -> str:
+    """The statement that overwrites a table or one of its partitions with no rows."""
+    values = [name for name in layout.columns if name not in layout.partition_by]
+    nulls = ", ".join(f"NULL AS {quote(name)}" for name in values)
+    return f"INSERT OVERWRITE {target} SELECT {nulls} LIMIT 0"

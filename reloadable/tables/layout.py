@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from reloadable.errors import ColumnMismatchError
-from reloadable.functions.sql import quote
-from reloadable.tables.partitions import NULL_FOLDER
+from reloadable.functions.sql import quote, quoted
+from reloadable.tables.partitions import NULL_FOLDER, Partition
 
 
 @dataclass(frozen=True)
@@ -29,6 +29,23 @@ class Layout:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    def in_order(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of ``rows``, picked by name, in the table's order."""
+        return rows.selectExpr(*quoted(self.columns))
+
+
+def clustered(
+    rows: DataFrame, partition_by: Sequence[str], within: Collection[Partition] | None = None
+) -> DataFrame:
+    """``rows`` grouped by partition, so that each partition is written as few, large files.
+
+    Rebalancing, unlike repartitioning, still spreads a very large partition over many tasks. Rows
+    that are known to lie ``within`` a single partition need no shuffle at all.
+    """
+    if not partition_by or (within is not None and len(within) <= 1):
+        return rows
+    return rows.hint("rebalance", *map(F.col, quoted(partition_by)))
+
 
 def refusing_lossy_partitions(rows: DataFrame, partition_by: Iterable[str]) -> DataFrame:
     """``rows``, made to fail on a partition value that would be read back as null."""

@@ -75,7 +75,7 @@ class StorageLock:
         self._renewed_at = time.monotonic()
         try:
             self._claim.write_text("")
-            claims = self._folder.children()
+            claims = self._folder.modification_times()
             now = claims.pop(self._claim.name)
             acquired = all(now - seen > self._policy.lease_seconds for seen in claims.values())
         finally:

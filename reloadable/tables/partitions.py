@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reloadable.functions.sql import quote, quoted
+from reloadable.storage import StoragePath
 
 Partition = tuple[str | None, ...]
 
@@ -68,10 +69,23 @@ def outside_partitions(columns: Sequence[str], partitions: Collection[Partition]
 
 def from_folder_name(name: str) -> Partition:
     """The partition behind a name such as ``order_date=2024-01-15/batch=3``."""
-    values = (unquote(level.partition("=")[2]) for level in name.split("/"))
+    values = (unquote(level.partition("=")[2]) for level in name.split("/") if level)
     return tuple(None if value == NULL_FOLDER else value for value in values)
 
 
+def partition_folders(root: StoragePath, depth: int) -> dict[Partition, str]:
+    """The partitions that Spark wrote under ``root``, each with its folder relative to ``root``."""
+    folders = [""]
+    for _ in range(depth):
+        folders = [
+            f"{folder}/{name}".lstrip("/")
+            for folder in folders
+            for name in (root / folder).names()
+            if "=" in name
+        ]
+    return {from_folder_name(folder): folder for folder in folders}
+
+
 def partition_clauses(
     columns: Sequence[str], partitions: Iterable[Partition]
 ) -> tuple[list[str], dict[str, str | None]]:

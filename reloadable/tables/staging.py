@@ -2,49 +2,52 @@
 
 Spark replaces Parquet data by deleting the old files and moving the new ones in, so a run that
 stops in between leaves rows missing. A plain overwrite heals when it is repeated. A merge or a
-delete does not, because the missing rows were its own input. Such a rewrite therefore stores its
-whole result beside the table first, then records what it is about to replace, and only then touches
-the table. Whoever takes the table's lock next finishes any recorded rewrite before going on.
+delete does not, because the missing rows were its own input.
+
+Such a rewrite therefore writes its result beside the table, in the table's own layout, and records
+what it is about to replace. Only then are the old rows cleared and the new files moved in, so the
+rows are written once. Whoever takes the table's lock next finishes a recorded rewrite first.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from reloadable.storage import FreshPath, StoragePath
-from reloadable.tables.layout import refusing_lossy_partitions
-from reloadable.tables.partitions import Partition, in_partitions
+from reloadable.tables.layout import clustered, refusing_lossy_partitions
+from reloadable.tables.partitions import Partition, in_partitions, partition_folders
 
 if TYPE_CHECKING:
     from reloadable.tables.table import Table
 
 log = logging.getLogger(__name__)
 
-_STAGED = "staged"
 _ROWS = "rows"
 
-# A rewrite's record goes by one of these names, and each step is a rename.
+# A rewrite's record takes these names in turn. Each step is a rename, so it is never half done.
 _DRAFT = "draft.json"
-_PENDING = "pending.json"
+_CLEARING = "clearing.json"
+_MOVING = "moving.json"
 _CLOSED = "closed.json"
 
 
 class StagedRewrite:
     """New rows for a table, kept in a folder of their own for the length of a ``with`` block.
 
-    The caller holds the table's lock. The folder outlives the block only if publishing began and
-    did not end.
+    The caller holds the table's lock. The folder outlives the block only if the rewrite was
+    recorded and not finished.
     """
 
-    def __init__(self, table: Table):
+    def __init__(self, table: Table, partition_by: Sequence[str]):
         self._table = table
-        self._folder = FreshPath(table.control_folder / _STAGED, "rewrite")
+        self._partition_by = partition_by
+        self._folder = FreshPath(table.staging_folder, "rewrite")
         self._schema: StructType | None = None
         self._unfinished = False
 
@@ -55,30 +58,42 @@ class StagedRewrite:
         if not self._unfinished:
             self._folder.remove()
 
-    def stage(self, rows: DataFrame) -> DataFrame:
-        """Store ``rows``, which may have columns beyond the table's, and return the stored copy."""
+    def stage(self, rows: DataFrame) -> None:
+        """Write ``rows``, which have the table's columns, without touching the table."""
         self._schema = rows.schema
-        checked = refusing_lossy_partitions(rows, self._table.layout.partition_by)
-        checked.write.parquet((self._folder / _ROWS).uri)
-        return _staged_rows(self._folder, self._schema)
-
-    def publish(self, partitions: Collection[Partition], keep: str = "true") -> None:
-        """Make ``partitions`` hold exactly their staged rows that meet the SQL condition ``keep``."""
-        record = {"schema": self._schema.jsonValue(), "partitions": list(partitions), "keep": keep}
+        checked = refusing_lossy_partitions(rows, self._partition_by)
+        checked.write.partitionBy(*self._partition_by).parquet((self._folder / _ROWS).uri)
+
+    def read(self, partitions: Collection[Partition]) -> DataFrame:
+        """The staged rows of ``partitions``, until they are published."""
+        rows = self._table.spark.read.schema(self._schema).parquet((self._folder / _ROWS).uri)
+        return rows.where(in_partitions(self._partition_by, partitions))
+
+    def record(self, partitions: Collection[Partition] | None = None) -> None:
+        """Commit to replacing ``partitions`` with their staged rows; without any, to adding all."""
+        staged = partition_folders(self._folder / _ROWS, depth=len(self._partition_by))
+        moved = staged if partitions is None else staged.keys() & partitions
+        record = {"clear": list(partitions or ()), "move": [staged[partition] for partition in moved]}
         self._table.confirm_lock()
         (self._folder / _DRAFT).write_text(json.dumps(record))
         self._unfinished = True
-        (self._folder / _DRAFT).rename(self._folder / _PENDING)
-        _carry_out(self._table, self._folder, record)
+        (self._folder / _DRAFT).rename(self._folder / _CLEARING)
+
+    def publish(self) -> None:
+        """Carry out what was recorded."""
+        _carry_out(self._table, self._folder)
         self._unfinished = False
 
 
 def rewrite_partitions(table: Table, rows: DataFrame, partitions: Collection[Partition]) -> None:
     """Replace ``partitions`` with ``rows``, which may be computed from those same partitions."""
-    if partitions:
-        with StagedRewrite(table) as rewrite:
-            rewrite.stage(rows)
-            rewrite.publish(partitions)
+    if not partitions:
+        return
+    layout = table.layout
+    with StagedRewrite(table, layout.partition_by) as rewrite:
+        rewrite.stage(clustered(layout.in_order(rows), layout.partition_by, partitions))
+        rewrite.record(partitions)
+        rewrite.publish()
 
 
 def finish_pending(table: Table) -> None:
@@ -86,32 +101,32 @@ def finish_pending(table: Table) -> None:
 
     Its folder belongs to that run and stays, marked closed, for the storage's retention rule.
     """
-    for folder in _pending_folders(table):
+    for folder, _ in _pending(table):
         log.warning("finishing the interrupted rewrite of %s from %s", table, folder.uri)
-        _carry_out(table, folder, json.loads((folder / _PENDING).read_text()))
+        _carry_out(table, folder)
 
 
 def abandon_pending(table: Table) -> None:
-    """Close unfinished rewrites without publishing them: their table has been dropped."""
-    for folder in _pending_folders(table):
-        (folder / _PENDING).rename(folder / _CLOSED)
-
-
-def _pending_folders(table: Table) -> list[StoragePath]:
-    parent = table.control_folder / _STAGED
-    return [parent / name for name in parent.children() if (parent / name / _PENDING).exists()]
-
-
-def _staged_rows(folder: StoragePath, schema: StructType) -> DataFrame:
-    return folder.spark.read.schema(schema).parquet((folder / _ROWS).uri)
-
-
-def _carry_out(table: Table, folder: StoragePath, record: dict) -> None:
-    partitions = {tuple(values) for values in record["partitions"]}
-    rows = (
-        _staged_rows(folder, StructType.fromJson(record["schema"]))
-        .where(record["keep"])
-        .where(in_partitions(table.layout.partition_by, partitions))
-    )
-    table.replace(rows, clear=partitions, cluster=len(partitions) > 1)
-    (folder / _PENDING).rename(folder / _CLOSED)
+    """Close unfinished rewrites without publishing them, because their table is gone."""
+    for folder, step in _pending(table):
+        (folder / step).rename(folder / _CLOSED)
+
+
+def _pending(table: Table) -> list[tuple[StoragePath, str]]:
+    parent = table.staging_folder
+    return [
+        (parent / name, step)
+        for name in parent.names()
+        for step in (_CLEARING, _MOVING)
+        if (parent / name / step).exists()
+    ]
+
+
+def _carry_out(table: Table, folder: StoragePath) -> None:
+    # Once a file has moved, clearing again would destroy it; hence the two recorded steps.
+    if (folder / _CLEARING).exists():
+        record = json.loads((folder / _CLEARING).read_text())
+        table.clear({tuple(values) for values in record["clear"]})
+        (folder / _CLEARING).rename(folder / _MOVING)
+    table.move_in(folder / _ROWS, json.loads((folder / _MOVING).read_text())["move"])
+    (folder / _MOVING).rename(folder / _CLOSED)

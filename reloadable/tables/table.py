@@ -1,4 +1,4 @@
-"""A named Parquet table: its life cycle, its lock and the two statements that change its rows."""
+"""A named Parquet table: its life cycle, its lock and the steps that change its rows."""
 
 from __future__ import annotations
 
@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reloadable.errors import LoadError
-from reloadable.functions.sql import quote, quoted
+from reloadable.functions.sql import quote
 from reloadable.storage import StoragePath
 from reloadable.tables import ddl, staging
 from reloadable.tables.handover import Handover
-from reloadable.tables.layout import Layout, refusing_lossy_partitions
+from reloadable.tables.layout import Layout, clustered, refusing_lossy_partitions
 from reloadable.tables.lock import StorageLock
-from reloadable.tables.partitions import Partition, in_partitions, partition_of
+from reloadable.tables.partitions import Partition, from_folder_name, in_partitions, partition_of
 
 if TYPE_CHECKING:
     from reloadable.tables.namespace import Namespace
@@ -56,14 +56,24 @@ class Table:
     @property
     def layout(self) -> Layout:
         if self._layout is None:
+            self._require_existence()
             self._layout = ddl.describe_table(self.spark, self.identifier)
         return self._layout
 
     @cached_property
     def control_folder(self) -> StoragePath:
-        """Where the table's lock and staged rewrites live: beside its data, never inside."""
+        """Where the table's lock and records live: in the schema's folder, outside the data."""
         return self.namespace.folder / CONTROL_FOLDER / self.name.lower()
 
+    @property
+    def staging_folder(self) -> StoragePath:
+        """Where rewrites are staged: next to the data, so that moving them in is a rename."""
+        known = self._layout is not None or self.spark.catalog.tableExists(self.identifier)
+        if not known:
+            return self.control_folder / "staged"
+        home = StoragePath(self.spark, self.layout.location)
+        return home.parent / CONTROL_FOLDER / home.name / "staged"
+
     def exists(self) -> bool:
         if self.spark.catalog.tableExists(self.identifier):
             return True
@@ -76,25 +86,21 @@ class Table:
         with self.exclusive():
             if self.exists():
                 return False
-            staging.abandon_pending(self)
-            ddl.create_table(self.spark, self.identifier, columns, partition_by)
-            self._layout = None
-            self._handover.record_creation()
+            self.create(columns, partition_by)
         return True
 
     def drop(self) -> None:
         """Drop the table and its rows; an absent table is no error."""
         with self.exclusive():
             if self.exists() and not self.layout.managed:
-                self.replace(self.read().limit(0), clear=self.partitions())
+                self.clear(self.partitions())
             self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier}")
             self._layout = None
             self._handover.record_drop()
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The stored rows, or those of the given partitions."""
-        if not self.exists():
-            raise LoadError(f"the table {self} does not exist")
+        self._require_existence()
         rows = self.spark.table(self.identifier)
         if partitions is None:
             return rows
@@ -128,6 +134,8 @@ class Table:
         with nullcontext() if self._lock_folder.uri in _held.by_folder else self._take_lock():
             if self.spark.catalog.tableExists(self.identifier):
                 staging.finish_pending(self)
+            else:
+                staging.abandon_pending(self)
             yield
 
     def confirm_lock(self) -> None:
@@ -137,56 +145,66 @@ class Table:
             raise LoadError(f"{self} can only be written inside its exclusive() block")
         lock.confirm()
 
+    def create(self, columns: StructType | str, partition_by: Sequence[str]) -> None:
+        """Declare the table. This and the methods below are for callers that hold the lock."""
+        self.confirm_lock()
+        ddl.create_table(self.spark, self.identifier, columns, partition_by)
+        self._layout = None
+        self._handover.record_creation()
+
     def insert(self, rows: DataFrame) -> None:
-        """``INSERT INTO``, with columns matched by name. The caller holds the lock."""
-        self._write(self._arranged(rows, cluster=True), overwrite=False)
+        """Add ``rows``, with columns matched by name."""
+        self._write(clustered(self.layout.in_order(rows), self.layout.partition_by), overwrite=False)
 
-    def replace(
-        self, rows: DataFrame, clear: Collection[Partition] = (), cluster: bool = True
+    def overwrite(
+        self, rows: DataFrame, within: Collection[Partition] | None = None
     ) -> set[Partition]:
-        """``INSERT OVERWRITE`` the partitions that ``rows`` fall in, and return those.
+        """Replace the partitions that ``rows`` fall in, and return those.
 
-        Partitions in ``clear`` that got no row are dropped. ``cluster=False`` saves a shuffle when
-        all rows share one partition. The caller holds the lock. A table without partition columns
-        is emptied before its new rows are computed, so its callers stage the rows first.
+        Spark deletes their old files only after all rows are written. ``within`` lists the
+        partitions that the rows can fall in, where the caller knows.
         """
         layout = self.layout
-        arranged = self._arranged(rows, cluster)
         if not layout.partition_by:
-            self._write(arranged, overwrite=True)
-            return {()}
+            raise LoadError(f"{self} has no partitions; use overwrite_table to replace its rows")
         if not layout.overwrites_dynamically:
             raise LoadError(
                 f"an overwrite could wipe all of {self}; first run ALTER TABLE {self.identifier}"
                 f" SET SERDEPROPERTIES ('{ddl.OVERWRITE_MODE}' = 'dynamic')"
             )
-        seen = Observation()
+        written = Observation()
         found = F.expr(f"collect_set({partition_of(layout.partition_by)}) AS partitions")
-        self._write(arranged.observe(seen, found), overwrite=True)
-        written = {tuple(values) for values in seen.get["partitions"]}
-        if emptied := set(clear) - written:
+        arranged = clustered(layout.in_order(rows), layout.partition_by, within)
+        self._write(arranged.observe(written, found), overwrite=True)
+        return {tuple(values) for values in written.get["partitions"]}
+
+    def clear(self, partitions: Collection[Partition]) -> None:
+        """Remove these partitions with their rows; an absent one is no error."""
+        if partitions:
             self.confirm_lock()
-            ddl.drop_partitions(self.spark, self.identifier, layout, emptied)
-        return written
+            ddl.clear_partitions(self.spark, self.identifier, self.layout, partitions)
+
+    def move_in(self, staged: StoragePath, folders: Collection[str]) -> None:
+        """Move partition ``folders`` from below ``staged`` into the table, or what is left of them."""
+        home = StoragePath(self.spark, self.layout.location)
+        for folder in folders:
+            self.confirm_lock()
+            _move_data_files(staged / folder, home / folder)
+        if folders:
+            partitions = {from_folder_name(folder) for folder in folders}
+            ddl.register_files(self.spark, self.identifier, self.layout, partitions)
+
+    def _require_existence(self) -> None:
+        if not self.exists():
+            raise LoadError(f"the table {self} does not exist")
 
     def _write(self, rows: DataFrame, overwrite: bool) -> None:
         self.confirm_lock()
-        rows.write.insertInto(self.identifier, overwrite=overwrite)
+        checked = refusing_lossy_partitions(rows, self.layout.partition_by)
+        checked.write.insertInto(self.identifier, overwrite=overwrite)
         if rows.sparkSession is not self.spark:
             self.spark.catalog.refreshTable(self.identifier)
 
-    def _arranged(self, rows: DataFrame, cluster: bool) -> DataFrame:
-        """``rows`` in the table's column order and, to avoid small files, grouped by partition.
-
-        Rebalancing, unlike repartitioning, spreads a very large partition over many tasks.
-        """
-        layout = self.layout
-        rows = rows.selectExpr(*quoted(layout.columns))
-        rows = refusing_lossy_partitions(rows, layout.partition_by)
-        if cluster and layout.partition_by:
-            return rows.hint("rebalance", *map(F.col, quoted(layout.partition_by)))
-        return rows
-
     @contextmanager
     def _take_lock(self) -> Iterator[None]:
         with StorageLock(self._lock_folder, self.namespace.lock_policy) as lock:
@@ -205,3 +223,16 @@ class Table:
     @cached_property
     def _handover(self) -> Handover:
         return Handover(self)
+
+
+def _move_data_files(source: StoragePath, destination: StoragePath) -> None:
+    """Move a folder whole where possible, and file by file into one that is already there."""
+    if not source.exists():
+        return
+    if not destination.exists():
+        destination.parent.make_folder()
+        source.rename(destination)
+        return
+    for name in set(source.names()) - set(destination.names()):
+        if not name.startswith(("_", ".")):
+            (source / name).rename(destination / name)
