@@ -5,6 +5,7 @@ After a retry, a double trigger or a backfill, a table holds the same rows as af
 
 from reloadable.errors import (
     ColumnMismatchError,
+    IncompleteFeedError,
     InvalidDateError,
     LoadError,
     LockLostError,
@@ -30,6 +31,7 @@ from reloadable.tables import Namespace, Table, scratch_namespace
 __all__ = [
     "ColumnMismatchError",
     "DateRange",
+    "IncompleteFeedError",
     "InvalidDateError",
     "LoadError",
     "LockLostError",

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reloadable.errors import IncompleteFeedError
 from reloadable.functions import money
 from reloadable.functions.dates import (
     MICROS_PER_SECOND,
@@ -43,6 +44,13 @@ def validate_feed(
     return counts.withColumn("verdict", verdict)
 
 
+def require_complete_feed(feed: DataFrame, first_date: str, last_date: str, min_rows: int) -> None:
+    """Fail unless the feed has all its columns and enough changes on every date of the range."""
+    faulty = validate_feed(feed, DateRange(first_date, last_date), min_rows).where("verdict != 'ok'")
+    if thin := sorted(f"{day.load_date} has {day.n_rows}" for day in faulty.collect()):
+        raise IncompleteFeedError(f"each date needs {min_rows} changes, but {', '.join(thin)}")
+
+
 def arrival_delays(feed: DataFrame) -> DataFrame:
     """Estimated median, 95th and 99th percentile of seconds from change to arrival, per week."""
     timed = feed.where("changed_at IS NOT NULL").select("change_seq", "changed_at", "received_at")

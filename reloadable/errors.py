@@ -32,3 +32,7 @@ class LockTimeoutError(LoadError):
 
 class LockLostError(LoadError):
     """This run failed to renew its lock in time, so another run may be writing the table."""
+
+
+class IncompleteFeedError(LoadError):
+    """A date of the feed has no rows, or too few to be believed."""

@@ -76,3 +76,10 @@ class DailyTasks:
 
     def _store(self, output: str, rows: DataFrame) -> None:
         replace_dates(self.outputs[output], rows, self._day)
+
+
+def run_daily_tasks(
+    namespace: Namespace, feed: DataFrame, load_date: str, run_time: datetime | None = None
+) -> None:
+    """Stage, screen, merge, total and complete one date of the feed."""
+    DailyTasks(namespace, load_date, run_time).run(feed)
