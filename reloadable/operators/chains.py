@@ -8,10 +8,7 @@ from pyspark.sql import DataFrame
 
 from reloadable.errors import LoadError
 from reloadable.operators.joins import look_up
-from reloadable.storage import checkpointed
-
-# Each pass doubles the distance covered, so a chain that outlasts this many passes is a cycle.
-_MAX_PASSES = 48
+from reloadable.storage import written
 
 
 def trace_to_roots(links: DataFrame) -> DataFrame:
@@ -21,7 +18,7 @@ def trace_to_roots(links: DataFrame) -> DataFrame:
     its ancestor's ancestor, so chains of length n take about log2(n) passes, and only the nodes
     that have not reached their root are written again.
     """
-    latest = checkpointed(
+    latest = written(
         links.selectExpr(
             "node",
             "coalesce(parent, node) AS ancestor",
@@ -30,16 +27,18 @@ def trace_to_roots(links: DataFrame) -> DataFrame:
         )
     )
     settled: list[DataFrame] = []
-    for _ in range(_MAX_PASSES):
-        everyone = reduce(DataFrame.union, settled, latest)
-        climbing = latest.where("NOT rooted")
-        if climbing.isEmpty():
-            return everyone.selectExpr("node", "ancestor AS root", "depth")
+    climbing_before = None
+    while climbing := latest.where("NOT rooted").count():
+        if climbing == climbing_before:
+            raise LoadError("the parent links contain a cycle")
+        climbing_before = climbing
+        jumps = reduce(DataFrame.union, settled, latest).selectExpr(
+            "node AS ancestor", "struct(ancestor, depth, rooted) AS jump"
+        )
         settled.append(latest.where("rooted"))
-        jumps = everyone.selectExpr("node AS ancestor", "struct(ancestor, depth, rooted) AS jump")
-        latest = checkpointed(
-            look_up(climbing, jumps, ["ancestor"], "inner").selectExpr(
+        latest = written(
+            look_up(latest.where("NOT rooted"), jumps, ["ancestor"], "inner").selectExpr(
                 "node", "jump.ancestor", "depth + jump.depth AS depth", "jump.rooted"
             )
         )
-    raise LoadError("the parent links contain a cycle")
+    return reduce(DataFrame.union, settled, latest).selectExpr("node", "ancestor AS root", "depth")

@@ -45,7 +45,8 @@ class OrderedGroups:
         return checkpointed(ranges.withColumn(SLICE, F.spark_partition_id()))
 
     def with_running_sum(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
-        """Add ``name``: the sum of the non-null ``value`` over the group, up to and with the row."""
+        """Add ``name``: the sum of ``value`` over the group up to and with the row; null is 0."""
+        value = F.coalesce(value, F.lit(0))
         so_far = self._within_slice(rows).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         local = F.sum(value).over(so_far)
         if SLICE not in rows.columns:

@@ -120,6 +120,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now into Parquet in the shared folder, and return that copy.
+
+    A checkpoint keeps Spark's guess of its size, which compounds from join to join. Files have a
+    true size, and their columns can be read singly, so this suits loops and large results.
+    """
+    return _copied(rows, FreshPath(shared_folder(rows.sparkSession), "written"))
+
+
 @contextmanager
 def pinned(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
     """Compute ``rows`` once into the shared folder, for a block that reads them several times.
@@ -128,10 +137,13 @@ def pinned(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataF
     Spark knows their true size when it decides on a broadcast. The copy is read through
     ``spark``, by default the rows' own session, and is removed when the block ends.
     """
-    spark = spark or rows.sparkSession
-    folder = FreshPath(shared_folder(spark), "pinned")
+    folder = FreshPath(shared_folder(spark or rows.sparkSession), "pinned")
     try:
-        rows.write.parquet(folder.uri)
-        yield spark.read.schema(rows.schema).parquet(folder.uri)
+        yield _copied(rows, folder)
     finally:
         folder.remove()
+
+
+def _copied(rows: DataFrame, folder: StoragePath) -> DataFrame:
+    rows.write.parquet(folder.uri)
+    return folder.spark.read.schema(rows.schema).parquet(folder.uri)

@@ -1,8 +1,8 @@
 """Passing a table from one Spark application to the next when there is no metastore.
 
 Spark's built-in catalog lives in memory, so tomorrow's run, or a second run today, would know
-neither the table nor its partitions. Each writer therefore leaves the table's declaration on
-storage, signed with its application id. With a metastore nothing here does anything.
+neither the table nor its partitions. The table's creator therefore leaves its declaration on
+storage, and every writer signs with its application id. With a metastore nothing here acts.
 """
 
 from __future__ import annotations
@@ -26,22 +26,27 @@ class Handover:
         self._table = table
         self._needed = table.spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
         self._application = table.spark.sparkContext.applicationId
+        self._data = table.namespace.folder / table.name.lower()
         self._declaration = table.control_folder / "declaration.json"
         self._holder = table.control_folder / "last_holder"
 
+    def is_declared(self) -> bool:
+        """Whether the table was created here. Later applications only see it as an external one."""
+        return self._needed and bool(_text_of(self._declaration)) and self._data.exists()
+
+    def vacated_folder(self) -> str | None:
+        """The emptied folder that dropping such a table leaves, which its successor has to name."""
+        vacated = self._needed and self._declaration.exists() and self._data.exists()
+        return self._data.uri if vacated else None
+
     def record_creation(self) -> None:
         if self._needed:
             layout = self._table.layout
-            declaration = {
-                "schema": layout.schema.jsonValue(),
-                "partition_by": layout.partition_by,
-                "location": layout.location,
-            }
+            declaration = {"schema": layout.schema.jsonValue(), "partition_by": layout.partition_by}
             self._declaration.write_text(json.dumps(declaration))
 
     def record_drop(self) -> None:
-        if self._needed:
-            self._declaration.write_text("")
+        self._declaration.write_text("")
 
     def take_over(self) -> None:
         """Catch up and sign as the table's holder. The caller holds the table's lock."""
@@ -52,13 +57,12 @@ class Handover:
         """Register what another application left; false if this one held the table last."""
         if not self._needed or _text_of(self._holder) == self._application:
             return False
-        if stored := _text_of(self._declaration):
+        if self.is_declared():
             spark, identifier = self._table.spark, self._table.identifier
-            declaration = json.loads(stored)
+            declaration = json.loads(self._declaration.read_text())
             schema = StructType.fromJson(declaration["schema"])
-            partition_by = declaration["partition_by"]
-            ddl.create_table(spark, identifier, schema, partition_by, declaration["location"])
-            if partition_by:
+            ddl.create_table(spark, identifier, schema, declaration["partition_by"], self._data.uri)
+            if declaration["partition_by"]:
                 spark.sql(f"REPAIR TABLE {identifier} SYNC PARTITIONS")
         return True
 

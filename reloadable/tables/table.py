@@ -90,13 +90,13 @@ class Table:
         return True
 
     def drop(self) -> None:
-        """Drop the table and its rows; an absent table is no error."""
+        """``DROP TABLE IF EXISTS``: an absent table is no error."""
         with self.exclusive():
-            if self.exists() and not self.layout.managed:
+            if self._handover.is_declared():
                 self.clear(self.partitions())
+                self._handover.record_drop()
             self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier}")
             self._layout = None
-            self._handover.record_drop()
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The stored rows, or those of the given partitions."""
@@ -148,7 +148,8 @@ class Table:
     def create(self, columns: StructType | str, partition_by: Sequence[str]) -> None:
         """Declare the table. This and the methods below are for callers that hold the lock."""
         self.confirm_lock()
-        ddl.create_table(self.spark, self.identifier, columns, partition_by)
+        location = self._handover.vacated_folder()
+        ddl.create_table(self.spark, self.identifier, columns, partition_by, location)
         self._layout = None
         self._handover.record_creation()
 
