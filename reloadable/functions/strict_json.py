@@ -23,7 +23,8 @@ _STRICT_OPTIONS = {
 def with_json_object(rows: DataFrame, text: str, fields: Iterable[str], name: str) -> DataFrame:
     """Add a struct ``name`` of the top-level ``fields``; null unless ``text`` is one JSON object.
 
-    Each field is a variant, which keeps the JSON type that it was written with.
+    Each field is a variant, which keeps the JSON type that it was written with. A variant cannot
+    hold an object that repeats a name, so a line with one inside these fields counts as malformed.
     """
     # The line is parsed inside an envelope that ends in the line's own hash. The parser only gets
     # as far as that seal if nothing follows the object, and no line can forge its own hash.
