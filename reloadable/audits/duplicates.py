@@ -16,7 +16,7 @@ from reloadable.operators.latest import first_per_key
 from reloadable.operators.sketches import distinct_sketch, in_key_sample
 from reloadable.orders import DATE, KEY, LEDGER_VALUES, LOADED_AT
 from reloadable.sources.changes import first_changes
-from reloadable.storage import checkpointed
+from reloadable.storage import written
 
 PURCHASE_COLUMNS = ("customer_id", "product", "qty", "unit_price")
 
@@ -48,7 +48,7 @@ def audit_duplication(loaded: DataFrame, source: DataFrame, by: Sequence[str] =
 
 
 def screen_for_duplicates(loaded: DataFrame, suspect_ratio: float = 1.25) -> DataFrame:
-    """Per date, keyed rows against an estimate of distinct orders; needs no source and no key shuffle.
+    """Per date, keyed rows against estimated distinct orders, without a source or a key shuffle.
 
     A date is ``suspect`` from ``suspect_ratio`` rows per order.
     """
@@ -118,8 +118,10 @@ def resubmitted_purchases(feed: DataFrame, max_gap_seconds: int = 60) -> DataFra
     Each member of such a group comes with the group's ``first_order_id`` and ``group_size``.
     """
     columns = [KEY, *PURCHASE_COLUMNS, "changed_at", "change_seq"]
-    orders = checkpointed(first_changes(feed, columns).dropna())
-    bursts = with_burst_number(orders, PURCHASE_COLUMNS, "changed_at", max_gap_seconds, "burst")
+    orders = written(first_changes(feed, columns).dropna())
+    bursts = written(
+        with_burst_number(orders, PURCHASE_COLUMNS, "changed_at", max_gap_seconds, "burst")
+    )
     group = [*PURCHASE_COLUMNS, "burst"]
     groups = bursts.groupBy(*group).agg(
         F.expr(f"min_by({KEY}, struct(changed_at, change_seq)) AS first_order_id"),

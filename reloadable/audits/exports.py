@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reloadable.functions.strict_json import with_json_object
 from reloadable.operators.joins import look_up
 from reloadable.sources.exports import LINE_FIELDS
-from reloadable.storage import checkpointed
+from reloadable.storage import written
 
 
 def check_manifests(lines: DataFrame, manifests: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def field_drift(lines: DataFrame, expected: Sequence[str] = tuple(LINE_FIELDS))
         transform(missing, name -> struct(name AS field_name, 'missing' AS drift)),
         transform(unexpected, name -> struct(name AS field_name, 'unexpected' AS drift)),
         array(NULL)))"""
-    counts = checkpointed(
+    counts = written(
         objects.selectExpr("export_id", findings)
         .groupBy("export_id", "field_name", "drift")
         .agg(F.count("*").alias("n_lines"))

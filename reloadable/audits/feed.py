@@ -46,7 +46,8 @@ def validate_feed(
 
 def require_complete_feed(feed: DataFrame, first_date: str, last_date: str, min_rows: int) -> None:
     """Fail unless the feed has all its columns and enough changes on every date of the range."""
-    faulty = validate_feed(feed, DateRange(first_date, last_date), min_rows).where("verdict != 'ok'")
+    dates = DateRange(first_date, last_date)
+    faulty = validate_feed(feed, dates, min_rows).where("verdict != 'ok'")
     if thin := sorted(f"{day.load_date} has {day.n_rows}" for day in faulty.collect()):
         raise IncompleteFeedError(f"each date needs {min_rows} changes, but {', '.join(thin)}")
 

@@ -21,6 +21,11 @@ def struct_of(names: Iterable[str]) -> str:
     return f"struct({', '.join(quoted(names))})"
 
 
+def any_null(names: Iterable[str]) -> str:
+    """The condition that at least one of the named columns is null."""
+    return " OR ".join(f"{name} IS NULL" for name in quoted(names))
+
+
 def columns_equal(left: str, right: str, names: Iterable[str], nulls_equal: bool) -> str:
     """The condition that two aliased relations agree in every named column."""
     operator = "<=>" if nulls_equal else "="

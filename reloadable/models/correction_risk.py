@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reloadable.functions.stamps import instant
 from reloadable.operators.joins import look_up
 from reloadable.orders import KEY
-from reloadable.storage import checkpointed
+from reloadable.storage import written
 
 # SQL over an order's first change. Quantities are banded as 1, 2-3, 4-7 and 8 or more.
 FEATURES = {
@@ -28,7 +28,7 @@ PRIOR_ORDERS = 30
 
 
 def labelled_orders(feed: DataFrame) -> DataFrame:
-    """Each order's features and ``received_at`` from its first change, and if it was ``corrected``."""
+    """Each order's first features and ``received_at``, and whether it was ever ``corrected``."""
     first = "min_by(struct(details.channel, qty, received_at), change_seq) AS first"
     quantities_differ = "coalesce(min(qty) < max(qty) OR count(qty) < count(*), false)"
     corrected = f"count(qty) > 0 AND {quantities_differ} AS corrected"
@@ -52,13 +52,14 @@ def with_risk(orders: DataFrame, training: DataFrame) -> DataFrame:
     scored = orders.withColumn("log_odds", F.lit(overall_odds))
     for feature in FEATURES:
         shifted = look_up(scored, training.groupBy(feature).agg(shift), [feature])
-        scored = shifted.withColumn("log_odds", F.expr("log_odds + coalesce(shift, 0)")).drop("shift")
+        log_odds = F.expr("log_odds + coalesce(shift, 0)")
+        scored = shifted.withColumn("log_odds", log_odds).drop("shift")
     return scored.withColumn("risk", F.expr("1 / (1 + exp(-log_odds))")).drop("log_odds")
 
 
 def score_new_orders(feed: DataFrame, cut_off: datetime) -> DataFrame:
     """Train on the orders first received before ``cut_off``, and score all later ones."""
-    orders = checkpointed(labelled_orders(feed))
+    orders = written(labelled_orders(feed))
     is_training = F.col("received_at") < instant(cut_off)
     scored = with_risk(orders.where(~is_training), orders.where(is_training))
     return scored.select(KEY, "corrected", "risk")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reloadable.audits.runs import FAILED_OUTCOMES, SUCCEEDED
 from reloadable.operators.joins import look_up
-from reloadable.storage import checkpointed
+from reloadable.storage import written
 
 WILDCARD = "<*>"
 
@@ -32,8 +32,9 @@ def with_template(failures: DataFrame, min_support: int = 3) -> DataFrame:
     shaped = failures.withColumn("shape", F.trim(F.regexp_replace(masked, r"\s+", " ")))
     shaped = shaped.withColumn("shape_id", F.md5("shape"))
 
-    shapes = checkpointed(shaped.groupBy("shape_id", "shape").agg(F.count("*").alias("n_runs")))
-    words = shapes.selectExpr("shape_id", "n_runs", "explode(array_distinct(split(shape, ' '))) word")
+    shapes = written(shaped.groupBy("shape_id", "shape").agg(F.count("*").alias("n_runs")))
+    word = F.explode(F.array_distinct(F.split("shape", " "))).alias("word")
+    words = shapes.select("shape_id", "n_runs", word)
     support = words.groupBy("word").agg(F.sum("n_runs").alias("support"))
     rare = (
         look_up(words, support.where(F.col("support") < min_support), ["word"], "left_semi")

@@ -59,5 +59,6 @@ def _daily_growth(history: DataFrame, lag_days: int) -> float:
     """The median log growth per day between dates with orders that lie whole weeks apart."""
     active = history.where("n_rows > 0")
     earlier = active.selectExpr(f"day + {lag_days} AS day", "n_rows AS earlier_rows")
-    ((growth,),) = active.join(earlier, "day").selectExpr("median(ln(n_rows / earlier_rows))").collect()
+    pairs = active.join(earlier, "day")
+    ((growth,),) = pairs.selectExpr("median(ln(n_rows / earlier_rows))").collect()
     return (growth or 0.0) / lag_days

@@ -11,7 +11,7 @@ from reloadable.functions.dates import MICROS_PER_SECOND, period_number
 from reloadable.functions.sql import quote, quoted
 from reloadable.operators.joins import look_up
 from reloadable.operators.ordered import MAX_GROUP_ROWS, OrderedGroups
-from reloadable.storage import checkpointed
+from reloadable.storage import written
 
 _PARTNERS_PER_STEP = 4096
 
@@ -40,10 +40,11 @@ def overlapping_pairs(
         *columns, f"stack(2, {quote(start)}, 1, {quote(end)}, 0) AS (_moment, _opens)"
     )
     timeline = OrderedGroups(keys, ["_moment", "_opens", identity], max_group_rows)
-    spans = checkpointed(
-        timeline.with_running_sum(timeline.sliced(edges), F.col("_opens"), "_begun")
-        .groupBy(*columns)
-        .agg(F.min("_begun").alias("_number"), F.max("_begun").alias("_last"))
+    counted = timeline.transform(
+        edges, lambda part: timeline.with_running_sum(part, F.col("_opens"), "_begun")
+    )
+    spans = written(
+        counted.groupBy(*columns).agg(F.expr("min(_begun) _number"), F.expr("max(_begun) _last"))
     )
     steps = f"explode(sequence(_number + 1, _last, {_PARTNERS_PER_STEP})) AS _from"
     partners = f"explode(sequence(_from, least(_from + {_PARTNERS_PER_STEP - 1}, _last))) _number"
@@ -77,8 +78,12 @@ def with_burst_number(
         F.min(micros).alias("_first"), F.max(micros).alias("_last")
     )
     timeline = OrderedGroups(keys, ["_cell"], max_group_rows)
-    cells = timeline.with_previous(timeline.sliced(cells), "_last", "_before")
-    opens_burst = F.expr(f"IF(_first - _before._last <= {gap}, 0, 1)")
-    bursts = timeline.with_running_sum(cells, opens_burst, name)
+
+    def number_bursts(part: DataFrame) -> DataFrame:
+        opens = F.expr(f"IF(_first - _before._last <= {gap}, 0, 1)")
+        linked = timeline.with_previous(part, "_last", "_before")
+        return timeline.with_running_sum(linked, opens, name)
+
     cell = [*keys, "_cell"]
-    return look_up(placed, bursts.selectExpr(*quoted([*cell, name])), cell).drop("_cell")
+    bursts = timeline.transform(cells, number_bursts).selectExpr(*quoted([*cell, name]))
+    return look_up(placed, bursts, cell).drop("_cell")

@@ -24,15 +24,18 @@ def look_up(
     return rows.join(renamed, same_key, how).drop(*map(_other, keys))
 
 
-def without_keys_of(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+def without_keys_of(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], nulls_equal: bool = True
+) -> DataFrame:
     """The ``rows``, one per key, whose key does not occur in ``stored``, which may be far larger.
 
     A plain anti join would shuffle every stored key. Narrowing them to the batch's keys first lets
-    Spark broadcast a small batch and filter the stored keys during their scan.
+    Spark broadcast a small batch and filter the stored keys during their scan. Keys that cannot be
+    null should turn ``nulls_equal`` off, so that a large batch's joins share one partitioning.
     """
-    wanted = rows.selectExpr(*quoted(keys))
-    known = look_up(stored.selectExpr(*quoted(keys)).distinct(), wanted, keys, "left_semi")
-    return look_up(rows, known, keys, "left_anti")
+    stored_keys, same_key = _with_own_keys(stored.selectExpr(*quoted(keys)), keys, nulls_equal)
+    known = stored_keys.distinct().join(rows, same_key, "left_semi")
+    return rows.join(known, same_key, "left_anti")
 
 
 def side_by_side(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -46,6 +49,9 @@ def _other(key: str) -> str:
     return f"_other_{key}"
 
 
-def _with_own_keys(side: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column]:
-    condition = " AND ".join(f"{quote(key)} <=> {quote(_other(key))}" for key in keys)
+def _with_own_keys(
+    side: DataFrame, keys: Sequence[str], nulls_equal: bool = True
+) -> tuple[DataFrame, Column]:
+    equals = "<=>" if nulls_equal else "="
+    condition = " AND ".join(f"{quote(key)} {equals} {quote(_other(key))}" for key in keys)
     return side.withColumnsRenamed({key: _other(key) for key in keys}), F.expr(condition)

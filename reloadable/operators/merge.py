@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from reloadable.errors import LoadError, UnsafeKeysError
+from reloadable.errors import LoadError
 from reloadable.functions.sql import columns_equal, comparable, quote, quoted
 from reloadable.operators.joins import without_keys_of
+from reloadable.operators.keys import checked_key_ranges
 from reloadable.storage import pinned
 from reloadable.tables import Partition, Table
 from reloadable.tables.layout import clustered, require_same_columns
@@ -119,53 +120,16 @@ def merging(table: Table, source: DataFrame, rule: MergeRule) -> Iterator[Prepar
     """
     _refuse_misfit(table, source, rule)
     with pinned(source, table.spark) as batch:
-        _refuse_unsafe_keys(batch, rule)
+        key_ranges = checked_key_ranges(batch, rule.keys, rule.null_is_key)
         with table.exclusive(), StagedRewrite(table, table.layout.partition_by) as rewrite:
-            counts, changed = _stage(rewrite, table, batch, rule)
+            reachable = _reachable_partitions(table, batch, rule, key_ranges)
+            counts, changed = _stage(rewrite, table, reachable, batch, rule)
             yield PreparedMerge(batch, changed, counts, partial(rewrite.read, changed))
             if changed:
                 rewrite.record(changed)
                 rewrite.publish()
 
 
-def unsafe_keys(source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys for which a merge would refuse ``source``.
-
-    ``problem`` is ``null_key``, ``repeated`` for several equal rows, or ``conflicting`` for several
-    rows that differ. ``n_versions`` counts the distinct rows among the key's ``n_rows``.
-    """
-    versions = source.selectExpr(
-        *(f"{comparable(quote(f.name), f.dataType)} AS {quote(f.name)}" for f in source.schema)
-    )
-    problem = f"""CASE WHEN {_any_null(keys)} THEN 'null_key'
-                       WHEN n_versions > 1 THEN 'conflicting'
-                       WHEN n_rows > 1 THEN 'repeated' END AS problem"""
-    return (
-        versions.groupBy(*quoted(source.columns))
-        .agg(F.count("*").alias("_copies"))
-        .groupBy(*quoted(keys))
-        .agg(F.sum("_copies").alias("n_rows"), F.count("*").alias("n_versions"))
-        .selectExpr(*quoted(keys), problem, "n_rows", "n_versions")
-        .where("problem IS NOT NULL")
-    )
-
-
-def _any_null(keys: Sequence[str]) -> str:
-    return " OR ".join(f"{key} IS NULL" for key in quoted(keys))
-
-
-def _refuse_unsafe_keys(source: DataFrame, rule: MergeRule) -> None:
-    unsafe = "_rows > 1" if rule.null_is_key else f"_rows > 1 OR {_any_null(rule.keys)}"
-    per_key = source.groupBy(*quoted(rule.keys)).agg(F.count("*").alias("_rows"))
-    worst = per_key.where(unsafe).orderBy(F.desc("_rows")).first()
-    if worst is not None:
-        key = {name: worst[name] for name in rule.keys}
-        raise UnsafeKeysError(
-            f"the source has null or repeated keys, such as {key} in {worst['_rows']} row(s);"
-            " unsafe_keys() lists them all"
-        )
-
-
 def _refuse_misfit(table: Table, source: DataFrame, rule: MergeRule) -> None:
     layout = table.layout
     flag = [StructField(rule.delete_flag, BooleanType())] if rule.delete_flag else []
@@ -177,7 +141,9 @@ def _refuse_misfit(table: Table, source: DataFrame, rule: MergeRule) -> None:
             raise LoadError(f"the partition column '{name}' can only take the source's value")
 
 
-def _reachable_partitions(table: Table, source: DataFrame, rule: MergeRule) -> set[Partition]:
+def _reachable_partitions(
+    table: Table, source: DataFrame, rule: MergeRule, key_ranges: Column
+) -> set[Partition]:
     """The partitions that a row can enter, leave or change in. Only keys are scanned for it."""
     partition_by = table.layout.partition_by
     if not partition_by:
@@ -187,7 +153,7 @@ def _reachable_partitions(table: Table, source: DataFrame, rule: MergeRule) -> s
     reached = source.selectExpr(*columns)
     if not set(partition_by) <= set(rule.keys):
         same_key = F.expr(columns_equal("target", "source", rule.keys, rule.null_is_key))
-        matched = stored.join(source.alias("source"), same_key, "left_semi")
+        matched = stored.where(key_ranges).join(source.alias("source"), same_key, "left_semi")
         reached = reached.union(matched.selectExpr(*columns))
     if rule.delete_missing is not None:
         reached = reached.union(stored.where(rule.delete_missing).selectExpr(*columns))
@@ -233,18 +199,19 @@ def _outcomes(
         .withColumn("_outcome", F.expr(outcome))
         .selectExpr(*new_values, "_outcome", f"{partition_of(partition_by, 'target')} _came_from")
     )
-    inserted = without_keys_of(source.where("NOT _doomed"), target, rule.keys).selectExpr(
-        *quoted(schema.fieldNames()), "'inserted'", "NULL"
-    )
-    return stored.union(inserted)
+    unknown = without_keys_of(source.where("NOT _doomed"), target, rule.keys, rule.null_is_key)
+    return stored.union(unknown.selectExpr(*quoted(schema.fieldNames()), "'inserted'", "NULL"))
 
 
 def _stage(
-    rewrite: StagedRewrite, table: Table, source: DataFrame, rule: MergeRule
+    rewrite: StagedRewrite,
+    table: Table,
+    reachable: set[Partition],
+    source: DataFrame,
+    rule: MergeRule,
 ) -> tuple[MergeCounts, frozenset[Partition]]:
-    """Stage the reachable partitions as merged; return the counts and the partitions that differ."""
+    """Stage the reachable partitions as merged; return the counts and those that changed."""
     layout = table.layout
-    reachable = _reachable_partitions(table, source, rule)
     outcomes = _outcomes(table.read(reachable), source, rule, layout.partition_by)
     changes = "_outcome IN ('inserted', 'updated', 'deleted')"
     measures = [
@@ -254,8 +221,8 @@ def _stage(
     ]
     # Measured after the last shuffle, where Spark counts each task once even if it is run again.
     tally = Observation()
-    observed = clustered(outcomes, layout.partition_by, reachable).observe(tally, *map(F.expr, measures))
-    rewrite.stage(layout.in_order(observed.where(_SURVIVES)))
+    arranged = clustered(outcomes, layout.partition_by, reachable)
+    rewrite.stage(layout.in_order(arranged.observe(tally, *map(F.expr, measures)).where(_SURVIVES)))
     counts = dict(tally.get)
     changed = counts.pop("entered") + counts.pop("departed")
     return MergeCounts(**counts), frozenset(map(tuple, changed))

@@ -1,14 +1,14 @@
 """Row numbers, running sums and neighbours over groups of any size.
 
 A window function sorts each group in a single task, which fails when one key holds a large share
-of the data or when the group is the whole table. Here the sorted rows are first cut into slices of
+of the data or when the group is the whole table. Here such groups are first cut into slices of
 about equal size by a range shuffle. Windows run inside a slice, and what a group carries from one
 slice into the next comes from a table with at most one row per slice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reloadable.functions.sql import quote, quoted, struct_of
 from reloadable.operators.joins import look_up
-from reloadable.storage import checkpointed
+from reloadable.storage import checkpointed, written
 
 SLICE = "_slice"
 MAX_GROUP_ROWS = 100_000
@@ -29,20 +29,28 @@ _ROW_BITS = 33
 class OrderedGroups:
     """Groups by ``keys``, each sorted by ``order``, which must leave no ties within a group.
 
-    Pass the rows through :meth:`sliced` once; they may then be filtered and extended freely.
+    The ``with_`` methods are for use inside a function given to :meth:`transform`.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     max_group_rows: int = MAX_GROUP_ROWS
 
-    def sliced(self, rows: DataFrame) -> DataFrame:
-        """``rows`` cut into slices, or as they are if every group is small enough for one task."""
+    def transform(self, rows: DataFrame, function: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply ``function``, which may filter rows and add columns, to all groups.
+
+        It is called once for the groups that fit a task, and once more for the others, sliced.
+        """
         sizes = rows.groupBy(*quoted(self.keys)).agg(F.count("*").alias("_rows"))
-        if (sizes.agg(F.max("_rows")).first()[0] or 0) <= self.max_group_rows:
-            return rows
-        ranges = rows.repartitionByRange(*quoted([*self.keys, *self.order]))
-        return checkpointed(ranges.withColumn(SLICE, F.spark_partition_id()))
+        large = written(sizes.where(F.col("_rows") > self.max_group_rows))
+        if large.isEmpty():
+            return function(rows)
+        ranges = look_up(rows, large, self.keys, "left_semi").repartitionByRange(
+            *quoted([*self.keys, *self.order])
+        )
+        sliced = function(written(ranges.withColumn(SLICE, F.spark_partition_id())))
+        whole = function(look_up(rows, large, self.keys, "left_anti"))
+        return whole.unionByName(sliced.drop(SLICE))
 
     def with_running_sum(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
         """Add ``name``: the sum of ``value`` over the group up to and with the row; null is 0."""
@@ -128,9 +136,11 @@ def lower_median(
     distinct value and walks the counts instead.
     """
     valued = rows.where(f"{quote(value)} IS NOT NULL")
-    counts = valued.groupBy(*quoted([*keys, value])).agg(F.count("*").alias("_count"))
+    counts = written(valued.groupBy(*quoted([*keys, value])).agg(F.count("*").alias("_count")))
     sizes = counts.groupBy(*quoted(keys)).agg(F.sum("_count").alias("_size"))
     ascending = OrderedGroups(keys, [value], max_group_rows)
-    ranked = ascending.with_running_sum(ascending.sliced(counts), F.col("_count"), "_rank")
+    ranked = ascending.transform(
+        counts, lambda part: ascending.with_running_sum(part, F.col("_count"), "_rank")
+    )
     upper_half = look_up(ranked, sizes, keys).where("2 * _rank >= _size")
     return upper_half.groupBy(*quoted(keys)).agg(F.min(quote(value)).alias(name))

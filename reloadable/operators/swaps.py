@@ -37,7 +37,7 @@ class SwappedTable:
         return self._table.read()
 
     def swap_in(self, rows: DataFrame, clear: Collection[Partition] = ()) -> None:
-        """Replace each partition that ``rows`` fall in, and empty the others listed in ``clear``."""
+        """Replace each partition that ``rows`` fall in, and empty any other named in ``clear``."""
         table = self._table
         require_same_columns(rows.schema, table.layout.schema, f"the batch does not fit {table}")
         version = FreshPath(self._versions, "version")

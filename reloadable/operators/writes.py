@@ -58,18 +58,20 @@ def insert_sql(table: Table, query: str, parameters: Mapping[str, object] | None
 
 
 def append_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Append the rows whose key the table lacks, rewriting nothing.
+    """Append one row for each key that the table lacks, rewriting nothing.
 
-    The batch must have one row per key; null counts as a key. If the partition columns are among
-    the keys, only the batch's own partitions are searched. The batch's keys are read more than
-    once, so pin a batch that is costly or may change.
+    Rows that share a key are taken to be copies, and a null key fails the write. If the partition
+    columns are among the keys, only the batch's own partitions are searched. The batch's keys are
+    read more than once, so pin a batch that is costly or may change.
     """
     with table.exclusive():
         _require_fit(table, rows)
         partition_by = table.layout.partition_by
         prunable = partition_by and set(partition_by) <= set(keys)
         stored = table.read(partitions_in(rows, partition_by) if prunable else None)
-        table.insert(without_keys_of(rows, stored, keys))
+        new = without_keys_of(rows.dropDuplicates(list(keys)), stored, keys, nulls_equal=False)
+        refusal = F.raise_error(F.lit(f"a null key would be added to {table} by every run"))
+        table.insert(new.withColumns({key: F.coalesce(quote(key), refusal) for key in keys}))
 
 
 def append_batches_once(table: Table, rows: DataFrame, batch_id: Sequence[str]) -> None:
@@ -131,8 +133,8 @@ def replace_partitions(table: Table, rows: DataFrame, partitions: Collection[Par
         partition_by = table.layout.partition_by
         named = in_partitions(partition_by, partitions)
         stray = F.raise_error(F.lit(f"the batch has a row outside the named partitions of {table}"))
-        checked = {name: F.when(named, F.col(quote(name))).otherwise(stray) for name in partition_by}
-        written = table.overwrite(rows.withColumns(checked), within=partitions)
+        checked = {by: F.when(named, F.col(quote(by))).otherwise(stray) for by in partition_by}
+        written = table.overwrite(rows.withColumns(checked))
         table.clear(set(partitions) - written)
 
 

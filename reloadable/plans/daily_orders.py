@@ -18,14 +18,7 @@ from reloadable.functions.sql import struct_of
 from reloadable.functions.stamps import stamp
 from reloadable.operators.merge import MergeCounts, MergeRule, merge_into
 from reloadable.operators.writes import replace_partitions
-from reloadable.orders import (
-    BOOK_COLUMNS,
-    DATE,
-    KEY,
-    PLACED_COLUMNS,
-    STAMPED_BOOK_SCHEMA,
-    UPDATED_AT,
-)
+from reloadable.orders import BOOK_COLUMNS, DATE, KEY, PLACED_COLUMNS, UPDATED_AT
 from reloadable.tables import Namespace, Table
 from reloadable.tables.layout import require_columns
 from reloadable.tables.partitions import date_partitions
@@ -89,10 +82,10 @@ def replace_dates(table: Table, rows: DataFrame, dates: DateRange) -> None:
 def merge_dates(
     book: Table, rows: DataFrame, dates: DateRange, run_time: datetime | None = None
 ) -> LoadReport:
-    """Merge the extracted feed rows of these dates into the book, creating it if it is absent."""
+    """Merge the extracted feed rows of these dates into the book; the first batch creates it."""
     batch = stamp(net_orders(rows), UPDATED_AT, run_time)
     with book.exclusive():
-        created = book.ensure(STAMPED_BOOK_SCHEMA, partition_by=[DATE])
+        created = book.ensure(batch.schema, partition_by=[DATE])
         counts = merge_into(book, batch, STATUS_ONLY)
         stored = dict(book.read().where(dates.contains(DATE)).groupBy(DATE).count().collect())
     return LoadReport(created, counts, {date: stored.get(date, 0) for date in dates.dates()})

@@ -55,7 +55,7 @@ def _list_held_files(held: Table, files: DataFrame) -> None:
 
 
 def _quarantine(quarantine: Table, bad_lines: DataFrame) -> None:
-    rows = bad_lines.select(*_LINE_ID, "export_date", "raw_line", "faults").distinct()
+    rows = bad_lines.select(*_LINE_ID, "export_date", "raw_line", "faults")
     quarantine.ensure(rows.schema)
     append_new(quarantine, rows, _LINE_ID)
 

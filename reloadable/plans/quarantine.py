@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from reloadable.functions.dates import is_calendar_date, utc_week
 from reloadable.operators.writes import append_new
 from reloadable.orders import DATE, KEY
-from reloadable.sources.changes import without_redeliveries
 from reloadable.tables import Table
 
 ARRIVAL_WEEK = "arrival_week"
@@ -38,4 +37,4 @@ def split_feed(feed: DataFrame, accepted: Table, quarantine: Table) -> None:
     )
     for table, rows in outputs:
         table.ensure(rows.schema, partition_by=[ARRIVAL_WEEK])
-        append_new(table, without_redeliveries(rows), [ARRIVAL_WEEK, "change_seq"])
+        append_new(table, rows, [ARRIVAL_WEEK, "change_seq"])

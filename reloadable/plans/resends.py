@@ -25,7 +25,9 @@ def newest_deliveries(resent: DataFrame) -> DataFrame:
     return newest_version(resent, [DATE], RESEND_NO)
 
 
-def reprocess_resent_dates(table: Table, resent: DataFrame, run_time: datetime | None = None) -> None:
+def reprocess_resent_dates(
+    table: Table, resent: DataFrame, run_time: datetime | None = None
+) -> None:
     """Replace every resent date with its newest delivery, as sent."""
     batch = newest_deliveries(resent).drop(RESEND_NO)
     overwrite_partitions(table, stamp(batch, LOADED_AT, run_time))

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from reloadable.functions.keys import ID_WEEK, id_week
 from reloadable.operators.joins import look_up
-from reloadable.operators.merge import MergeRule, merge_into
 from reloadable.operators.ordered import MAX_GROUP_ROWS, OrderedGroups
 from reloadable.operators.writes import append_new
 from reloadable.orders import KEY
-from reloadable.sources.changes import without_redeliveries
 from reloadable.storage import pinned
 from reloadable.tables import Table
 from reloadable.tables.partitions import partitions_in
+from reloadable.tables.staging import rewrite_partitions
 
 CHANGES_SCHEMA = (
     f"order_id STRING, change_seq BIGINT, status STRING, changed_at TIMESTAMP, {ID_WEEK} STRING"
@@ -28,10 +27,14 @@ PERIODS_SCHEMA = (
 def status_periods(changes: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """One row for each stretch of equal status in an order's distinct changes."""
     by_order = OrderedGroups([KEY], ["change_seq"], max_group_rows)
-    compared = by_order.with_previous(by_order.sliced(changes), "status", "before")
-    starts = compared.where("before IS NULL OR NOT (before.status <=> status)")
-    starts = by_order.with_running_sum(starts, F.lit(1), "period_no")
-    return by_order.with_next(starts, "changed_at", "after").selectExpr(
+
+    def period_starts(part: DataFrame) -> DataFrame:
+        compared = by_order.with_previous(part, "status", "before")
+        starts = compared.where("before IS NULL OR NOT (before.status <=> status)")
+        numbered = by_order.with_running_sum(starts, F.lit(1), "period_no")
+        return by_order.with_next(numbered, "changed_at", "after")
+
+    return by_order.transform(changes, period_starts).selectExpr(
         KEY,
         "period_no",
         "status",
@@ -57,14 +60,16 @@ class StatusHistory:
     def load(self, feed: DataFrame) -> None:
         """Add the feed rows that have an order id to the history."""
         keyed = feed.where(f"{KEY} IS NOT NULL").select(KEY, "change_seq", "status", "changed_at")
-        changes = without_redeliveries(keyed).withColumn(ID_WEEK, id_week())
-        with pinned(changes, self._periods.spark) as batch, self._changes.exclusive():
+        with (
+            pinned(keyed.withColumn(ID_WEEK, id_week()), self._periods.spark) as batch,
+            self._periods.exclusive(),
+        ):
             append_new(self._changes, batch, [ID_WEEK, "change_seq"])
-            nearby = self._changes.read(partitions_in(batch, [ID_WEEK]))
-            touched = look_up(nearby, batch.select(KEY).distinct(), [KEY], "left_semi")
-            # A further change never lowers an order's number of periods, so none needs deleting.
-            periods = status_periods(touched).withColumn(ID_WEEK, id_week())
-            merge_into(self._periods, periods, MergeRule([ID_WEEK, KEY, "period_no"]))
+            weeks, orders = partitions_in(batch, [ID_WEEK]), batch.select(KEY).distinct()
+            with pinned(look_up(self._changes.read(weeks), orders, [KEY], "left_semi")) as touched:
+                fresh = status_periods(touched.drop(ID_WEEK)).withColumn(ID_WEEK, id_week())
+                others = look_up(self._periods.read(weeks), orders, [KEY], "left_anti")
+                rewrite_partitions(self._periods, fresh.unionByName(others), weeks)
 
     def read(self) -> DataFrame:
         return self._periods.read().drop(ID_WEEK)

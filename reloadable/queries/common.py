@@ -1,4 +1,4 @@
-"""The dates, starting tables and SQL fragments that the queries share."""
+"""The dates and starting tables that the queries share."""
 
 from __future__ import annotations
 
@@ -34,7 +34,9 @@ def received_before_march() -> Column:
     return F.col("received_at") < instant(midnight("2024-03-01"))
 
 
-def starting_table(rows: DataFrame, partition_by: Sequence[str] = (), name: str = "orders") -> Table:
+def starting_table(
+    rows: DataFrame, partition_by: Sequence[str] = (), name: str = "orders"
+) -> Table:
     """A table in a new scratch schema that holds ``rows``."""
     table = scratch_namespace(rows.sparkSession).table(name)
     create_if_absent(table, rows, partition_by)
@@ -59,46 +61,3 @@ def stamped_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_of(spark: SparkSession, data_dir: str, day: str) -> DataFrame:
     """The source's orders of one date."""
     return read_dataset(spark, data_dir, "order_extract").where(F.col(DATE) == day)
-
-
-LEDGER = "order_id, customer_id, amount, order_date"
-BOOK = "order_id, customer_id, product, qty, unit_price, status, order_date"
-AT_RUN_TIME = "TIMESTAMPTZ '2024-05-01 00:00:00+00'"
-BEFORE_MARCH = "received_at < TIMESTAMPTZ '2024-03-01 00:00:00+00'"
-REVENUE = "sum(amount::DECIMAL(38, 2))::DOUBLE"
-LINE_AMOUNT = "qty * unit_price::DECIMAL(38, 2)"
-HAS_REAL_DATE = """coalesce(
-    regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND order_date >= '0001'
-    AND try_cast(order_date AS DATE) IS NOT NULL, false)"""
-IN_BACKFILL = (
-    f"({HAS_REAL_DATE} AND order_date BETWEEN '{BACKFILL_DATES.first}' AND '{BACKFILL_DATES.last}')"
-)
-NEWEST_DELIVERIES = """(
-    SELECT * FROM resent_orders QUALIFY resend_no = max(resend_no) OVER (PARTITION BY order_date))"""
-
-
-def newest_sql(log: str, where: str = "true", order: str = "change_seq DESC") -> str:
-    """A subquery for each order's first row of ``log`` by ``order``."""
-    return f"""(
-        SELECT * FROM {log} WHERE order_id IS NOT NULL AND ({where})
-        QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY {order}) = 1)"""
-
-
-def calendar_sql(dates: DateRange) -> str:
-    """A subquery with one ``load_date`` per date of the range."""
-    return f"""(
-        SELECT (DATE '{dates.first}' + day::INT)::VARCHAR AS load_date
-        FROM range({len(dates)}) days(day))"""
-
-
-def status_merge_sql(source: str, when: str = "true") -> str:
-    """The order book after known orders took their status from ``source`` and new ones joined."""
-    touched = f"s.order_id IS NOT NULL AND ({when})"
-    return f"""
-        WITH s AS {source}
-        SELECT t.order_id, t.customer_id, t.product, t.qty, t.unit_price,
-               IF({touched}, s.status, t.status) AS status, t.order_date,
-               IF({touched}, {AT_RUN_TIME}, t.updated_at) AS updated_at
-        FROM order_book t LEFT JOIN s ON s.order_id = t.order_id
-        UNION ALL
-        SELECT {BOOK}, {AT_RUN_TIME} FROM s ANTI JOIN order_book USING (order_id)"""

@@ -24,15 +24,8 @@ from reloadable.orders import (
     STAMPED_BOOK_COLUMNS,
 )
 from reloadable.plans.daily_orders import load_day
-from reloadable.queries.common import (
-    LOAD_DATE,
-    RUN_TIME,
-    extract_of,
-    loaded_ledger,
-    newest_sql,
-    starting_book,
-    status_merge_sql,
-)
+from reloadable.queries.common import LOAD_DATE, RUN_TIME, extract_of, loaded_ledger, starting_book
+from reloadable.queries.sql import newest_sql, status_merge_sql
 from reloadable.session import run_together
 from reloadable.sources.changes import latest_changes
 from reloadable.sources.datasets import read_dataset
@@ -50,7 +43,8 @@ def double_trigger_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def trigger(run_time: datetime) -> None:
         namespace = book.namespace.in_new_session()
-        load_day(namespace, read_dataset(namespace.spark, data_dir, "order_feed"), LOAD_DATE, run_time)
+        feed = read_dataset(namespace.spark, data_dir, "order_feed")
+        load_day(namespace, feed, LOAD_DATE, run_time)
 
     run_times = (RUN_TIME, RUN_TIME + timedelta(minutes=1))
     run_together(spark, [partial(trigger, run_time) for run_time in run_times])

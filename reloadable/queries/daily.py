@@ -8,17 +8,8 @@ from reloadable.orders import DATE, KEY, STAMPED_BOOK_COLUMNS
 from reloadable.plans.daily_orders import BOOK_TABLE, backfill, load_day
 from reloadable.plans.incremental import load_arrivals
 from reloadable.plans.quarantine import split_feed
-from reloadable.queries.common import (
-    BACKFILL_DATES,
-    HAS_REAL_DATE,
-    IN_BACKFILL,
-    LOAD_DATE,
-    RUN_TIME,
-    midnight,
-    newest_sql,
-    starting_book,
-    status_merge_sql,
-)
+from reloadable.queries.common import BACKFILL_DATES, LOAD_DATE, RUN_TIME, midnight, starting_book
+from reloadable.queries.sql import HAS_REAL_DATE, IN_BACKFILL, newest_sql, status_merge_sql
 from reloadable.sources.datasets import read_dataset
 from reloadable.sources.inline import inline_rows
 from reloadable.tables import scratch_namespace

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reloadable.audits import duplicates
 from reloadable.operators.compare import bag_difference, compare_groups
 from reloadable.orders import DATE, KEY, LEDGER_COLUMNS
-from reloadable.queries.common import LEDGER, REVENUE, newest_sql
+from reloadable.queries.sql import LEDGER, REVENUE, newest_sql
 from reloadable.sources.datasets import read_dataset
 
 
@@ -22,8 +22,9 @@ def duplication_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DUPLICATION_AUDIT_SQL = f"""
-    WITH t AS (SELECT order_date, count(*) AS n, {REVENUE} AS revenue FROM loaded_orders GROUP BY 1),
-         s AS (SELECT order_date, count(*) AS n, {REVENUE} AS revenue FROM order_extract GROUP BY 1)
+    WITH
+    t AS (SELECT order_date, count(*) AS n, {REVENUE} AS revenue FROM loaded_orders GROUP BY 1),
+    s AS (SELECT order_date, count(*) AS n, {REVENUE} AS revenue FROM order_extract GROUP BY 1)
     SELECT coalesce(t.order_date, s.order_date) AS order_date,
            coalesce(t.n, 0) AS n_rows, t.revenue,
            coalesce(s.n, 0) AS expected_rows, s.revenue AS expected_revenue,

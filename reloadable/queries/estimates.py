@@ -29,7 +29,8 @@ def approx_rolling_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = read_dataset(spark, data_dir, "loaded_orders")
     for _ in range(2):
         store_daily_sketches(sketches, orders)
-    return rolling_customers(sketches.read(), days=90).withColumnRenamed("est_window", "est_90_days")
+    rolling = rolling_customers(sketches.read(), days=90)
+    return rolling.withColumnRenamed("est_window", "est_90_days")
 
 
 def approx_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +54,7 @@ def approx_new_key_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expected_orders_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn daily order counts from 14 weeks, and flag the next two weeks' dates that fall short."""
+    """Learn daily order counts from 14 weeks, and flag dates of the next two that fall short."""
     return check_order_volume(
         read_dataset(spark, data_dir, "order_feed"),
         training=DateRange("2024-01-01", "2024-04-07"),

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reloadable.audits.exports import check_manifests, field_drift
 from reloadable.orders import STAMPED_BOOK_COLUMNS
 from reloadable.plans.export_ingest import ORDERS_TABLE, ingest_exports
-from reloadable.queries.common import AT_RUN_TIME, LOAD_DATE, RUN_TIME
+from reloadable.queries.common import LOAD_DATE, RUN_TIME
+from reloadable.queries.sql import AT_RUN_TIME
 from reloadable.sources.datasets import read_dataset
 from reloadable.sources.exports import extract_day
 from reloadable.tables import scratch_namespace

@@ -5,19 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reloadable.audits import feed
-from reloadable.queries.common import (
-    HAS_REAL_DATE,
-    LINE_AMOUNT,
-    ORDER_DATES,
-    calendar_sql,
-    newest_sql,
-)
+from reloadable.queries.common import ORDER_DATES
+from reloadable.queries.sql import HAS_REAL_DATE, LINE_AMOUNT, calendar_sql, newest_sql
 from reloadable.sources.datasets import read_dataset
 
 
 def feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the feed's columns, and label every expected date against a floor of 500 changes."""
-    return feed.validate_feed(read_dataset(spark, data_dir, "order_feed"), ORDER_DATES, min_rows=500)
+    changes = read_dataset(spark, data_dir, "order_feed")
+    return feed.validate_feed(changes, ORDER_DATES, min_rows=500)
 
 
 FEED_VALIDATION_SQL = f"""
@@ -82,7 +78,8 @@ BAD_PRICE_DATES_SQL = """
         SELECT order_date, product,
                IF(product IS NOT NULL AND unit_price > 0, unit_price::DECIMAL(38, 2), NULL) AS price
         FROM order_book),
-    compared AS (SELECT *, quantile_disc(price, 0.5) OVER (PARTITION BY product) AS usual FROM priced)
+    compared AS (
+        SELECT *, quantile_disc(price, 0.5) OVER (PARTITION BY product) AS usual FROM priced)
     SELECT order_date, count(price) AS n_checked,
            count(*) FILTER (price > 10 * usual OR 10 * price < usual) AS n_odd,
            20 * n_odd > n_checked AS needs_reload

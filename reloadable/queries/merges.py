@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from reloadable.errors import UnsafeKeysError
 from reloadable.functions.stamps import instant, stamp
 from reloadable.operators.compare import classify_keys
+from reloadable.operators.keys import unsafe_keys
 from reloadable.operators.latest import last_per_key
-from reloadable.operators.merge import MergeRule, merge_into, unsafe_keys
+from reloadable.operators.merge import MergeRule, merge_into
 from reloadable.orders import (
     BOOK_COLUMNS,
     DATE,
@@ -19,22 +20,25 @@ from reloadable.orders import (
     LEDGER_COLUMNS,
     LEDGER_VALUES,
     LOADED_AT,
+    STAMPED_LEDGER_COLUMNS,
     UPDATED_AT,
 )
 from reloadable.plans.ledger_loads import apply_order_changes, mirror_order_dates, upsert_orders
 from reloadable.queries.common import (
-    AT_RUN_TIME,
     BACKFILL_DATES,
-    BEFORE_MARCH,
-    BOOK,
-    IN_BACKFILL,
-    LEDGER,
     RUN_TIME,
     midnight,
-    newest_sql,
     received_before_march,
     stamped_ledger,
     starting_table,
+)
+from reloadable.queries.sql import (
+    AT_RUN_TIME,
+    BEFORE_MARCH,
+    BOOK,
+    IN_BACKFILL,
+    LEDGER,
+    newest_sql,
     status_merge_sql,
 )
 from reloadable.sources.changes import latest_changes
@@ -44,7 +48,9 @@ from reloadable.tables import scratch_namespace
 log = logging.getLogger(__name__)
 
 
-def _ledger_merge_sql(source: str, source_stays: str = "true", unmatched_stays: str = "true") -> str:
+def _ledger_merge_sql(
+    source: str, source_stays: str = "true", unmatched_stays: str = "true"
+) -> str:
     """The loaded table with every copy of a source key replaced, and new keys added once."""
     return f"""
         WITH s AS {source}
@@ -69,11 +75,11 @@ MERGE_UPSERT_JOB_SQL = _ledger_merge_sql("(SELECT * FROM order_extract)")
 
 def merge_delete_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply a change log of inserts, updates and flagged deletes, twice."""
-    table = starting_table(stamped_ledger(spark, data_dir))
+    table = starting_table(stamped_ledger(spark, data_dir), [DATE])
     changes = read_dataset(spark, data_dir, "order_changes")
     for _ in range(2):
         apply_order_changes(table, changes, RUN_TIME)
-    return table.read()
+    return table.read().select(*STAMPED_LEDGER_COLUMNS)
 
 
 MERGE_DELETE_FLAGGED_SQL = _ledger_merge_sql(newest_sql("order_changes"), "NOT s.is_deleted")
@@ -81,11 +87,11 @@ MERGE_DELETE_FLAGGED_SQL = _ledger_merge_sql(newest_sql("order_changes"), "NOT s
 
 def merge_delete_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring 90 dates in line with the extract, twice, deleting orders that it no longer has."""
-    table = starting_table(stamped_ledger(spark, data_dir))
+    table = starting_table(stamped_ledger(spark, data_dir), [DATE])
     extract = read_dataset(spark, data_dir, "order_extract")
     for _ in range(2):
         mirror_order_dates(table, extract, BACKFILL_DATES, RUN_TIME)
-    return table.read()
+    return table.read().select(*STAMPED_LEDGER_COLUMNS)
 
 
 MERGE_DELETE_MISSING_SQL = _ledger_merge_sql(
@@ -155,7 +161,8 @@ def merge_newer_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MERGE_NEWER_ONLY_SQL = f"""
-    WITH s AS {newest_sql("order_feed", "changed_at IS NOT NULL", "changed_at DESC, change_seq DESC")}
+    WITH timed AS (SELECT * FROM order_feed WHERE changed_at IS NOT NULL),
+         s AS {newest_sql("timed", order="changed_at DESC, change_seq DESC")}
     SELECT {BOOK}, updated_at FROM (
         SELECT {BOOK}, updated_at, 1 AS precedence FROM order_book
         UNION ALL SELECT {BOOK}, changed_at, 2 FROM s)
@@ -191,7 +198,8 @@ def merge_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
     table = scratch_namespace(spark).table("load_outcomes")
     table.ensure(runs.schema)
     started = F.col("started_at")
-    for span in (started < instant(midnight("2024-03-01")), started >= instant(midnight("2024-02-01"))):
+    february, march = instant(midnight("2024-02-01")), instant(midnight("2024-03-01"))
+    for span in (started < march, started >= february):
         batch = last_per_key(runs.where(span), keys, ["started_at", "run_id"])
         merge_into(table, batch, MergeRule(keys))
     return table.read()
@@ -207,7 +215,8 @@ MERGE_COMPOSITE_KEY_SQL = """
 def merge_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell what merging the extract into the loaded table would do to each key, writing nothing."""
     loaded = read_dataset(spark, data_dir, "loaded_orders")
-    return classify_keys(loaded, read_dataset(spark, data_dir, "order_extract"), [KEY], LEDGER_VALUES)
+    extract = read_dataset(spark, data_dir, "order_extract")
+    return classify_keys(loaded, extract, [KEY], LEDGER_VALUES)
 
 
 MERGE_CLASSIFY_SQL = """

@@ -23,20 +23,22 @@ from reloadable.plans.ledger_loads import insert_overwrite_date, overwrite_order
 from reloadable.plans.resends import RESEND_NO, newest_deliveries, reprocess_resent_dates
 from reloadable.plans.restate import restate_amounts
 from reloadable.queries.common import (
-    AT_RUN_TIME,
     BACKFILL_DATES,
+    LOAD_DATE,
+    RUN_TIME,
+    extract_of,
+    stamped_ledger,
+    starting_table,
+)
+from reloadable.queries.sql import (
+    AT_RUN_TIME,
     BOOK,
     IN_BACKFILL,
     LEDGER,
     LINE_AMOUNT,
-    LOAD_DATE,
     NEWEST_DELIVERIES,
     REVENUE,
-    RUN_TIME,
-    extract_of,
     newest_sql,
-    stamped_ledger,
-    starting_table,
 )
 from reloadable.sources.changes import latest_changes
 from reloadable.sources.datasets import dataset_in_sql, read_dataset

@@ -18,16 +18,13 @@ from reloadable.plans.resumable import ResumableReload
 from reloadable.queries.common import (
     BACKFILL_DATES,
     LOAD_DATE,
-    REVENUE,
     RUN_TIME,
-    calendar_sql,
     loaded_ledger,
-    newest_sql,
     starting_book,
     starting_table,
-    status_merge_sql,
 )
 from reloadable.queries.daily import DAILY_ORDERS_JOB_SQL
+from reloadable.queries.sql import REVENUE, calendar_sql, newest_sql, status_merge_sql
 from reloadable.sources.changes import latest_changes
 from reloadable.sources.datasets import read_dataset
 from reloadable.storage import StoragePath
@@ -84,7 +81,7 @@ MERGE_RESTART_AFTER_STOP_SQL = status_merge_sql(newest_sql("order_feed"))
 
 
 def backfill_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a 90-day reload after its first step, resume it, and tell which attempt did each date."""
+    """Stop a 90-day reload in its second step, resume it, and tell which attempt did each date."""
     table = starting_table(loaded_ledger(spark, data_dir), [DATE])
     extract = read_dataset(spark, data_dir, "order_extract")
     first, last = BACKFILL_DATES.first, BACKFILL_DATES.last

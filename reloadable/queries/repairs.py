@@ -8,8 +8,10 @@ from reloadable.operators.joins import look_up
 from reloadable.operators.totals import totals
 from reloadable.orders import DATE
 from reloadable.plans import repairs
-from reloadable.queries.common import LEDGER, loaded_ledger, stamped_ledger, starting_table
+from reloadable.plans.resends import publish_sound_dates
+from reloadable.queries.common import loaded_ledger, stamped_ledger, starting_table
 from reloadable.queries.duplicates import DUPLICATION_AUDIT_SQL, TABLE_DIFF_SQL
+from reloadable.queries.sql import LEDGER, NEWEST_DELIVERIES
 from reloadable.sources.datasets import read_dataset
 
 
@@ -23,7 +25,7 @@ def rollback_failed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ROLLBACK_FAILED_RUNS_SQL = f"""
     SELECT {LEDGER}, _loaded_at, run_id FROM loaded_orders
-    ANTI JOIN (SELECT run_id FROM load_runs WHERE outcome IN ('failed', 'evicted')) USING (run_id)"""
+    ANTI JOIN (SELECT * FROM load_runs WHERE outcome IN ('failed', 'evicted')) USING (run_id)"""
 
 
 def repair_duplicated_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +62,27 @@ REPAIR_MISMATCHED_DATES_SQL = f"""
            n_rows AS rows_before, expected_rows AS rows_after, expected_revenue AS revenue_after
     FROM ({DUPLICATION_AUDIT_SQL}) dates
     LEFT JOIN differing ON differing.order_date IS NOT DISTINCT FROM dates.order_date"""
+
+
+def audit_before_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the resent dates before they replace stored ones, holding back the unsound."""
+    table = starting_table(loaded_ledger(spark, data_dir), [DATE])
+    held_back = table.namespace.table("orders_held_back")
+    return publish_sound_dates(table, held_back, read_dataset(spark, data_dir, "resent_orders"))
+
+
+AUDIT_BEFORE_PUBLISH_SQL = f"""
+    WITH offered AS (
+        SELECT order_date, resend_no, count(*) AS candidate_rows, count(order_id) AS keyed_rows,
+               count(DISTINCT order_id) AS keys
+        FROM {NEWEST_DELIVERIES} GROUP BY order_date, resend_no),
+    stored AS (
+        SELECT order_date, count(*) AS n_rows, count(DISTINCT order_id) AS n_orders
+        FROM loaded_orders GROUP BY order_date)
+    SELECT offered.order_date, resend_no, candidate_rows, coalesce(n_orders, 0) AS known_orders,
+           CASE WHEN keyed_rows < candidate_rows THEN 'null_key'
+                WHEN keys < keyed_rows THEN 'repeated_key'
+                WHEN 2 * candidate_rows < known_orders THEN 'too_few'
+                ELSE 'published' END AS verdict,
+           IF(verdict = 'published', candidate_rows, coalesce(n_rows, 0)) AS rows_after
+    FROM offered LEFT JOIN stored ON stored.order_date IS NOT DISTINCT FROM offered.order_date"""

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reloadable.audits import runs
-from reloadable.queries.common import ORDER_DATES, calendar_sql
+from reloadable.queries.common import ORDER_DATES
+from reloadable.queries.sql import calendar_sql
 from reloadable.sources.datasets import read_dataset
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reloadable.operators.totals import totals
 from reloadable.orders import DATE, KEY
 from reloadable.plans.resends import RESEND_NO
-from reloadable.queries.common import (
+from reloadable.queries.recovery import DrillStop
+from reloadable.queries.sql import (
     BOOK,
     HAS_REAL_DATE,
     LEDGER,
@@ -20,7 +21,6 @@ from reloadable.queries.common import (
     REVENUE,
     newest_sql,
 )
-from reloadable.queries.recovery import DrillStop
 from reloadable.sources.datasets import STREAM_SCHEMAS, read_dataset
 from reloadable.sources.replay import Replay
 from reloadable.streaming.job import StreamJob
@@ -84,7 +84,8 @@ STREAM_APPEND_EXACTLY_ONCE_SQL = """
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the at-least-once change stream into a table with every change once."""
     schema = STREAM_SCHEMAS["order_changes"]
-    return _stream_dataset(spark, data_dir, "order_changes", partial(DistinctChanges, schema=schema))
+    new_job = partial(DistinctChanges, schema=schema)
+    return _stream_dataset(spark, data_dir, "order_changes", new_job)
 
 
 STREAM_DROP_REDELIVERIES_SQL = f"""
@@ -111,7 +112,8 @@ STREAM_STATUS_UPSERT_SQL = f"""
 def stream_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mirror the source's order table from its out-of-order updates and deletes."""
     snapshot = read_dataset(spark, data_dir, "order_extract")
-    return _stream_dataset(spark, data_dir, "order_changes", partial(ChangeMirror, snapshot=snapshot))
+    new_job = partial(ChangeMirror, snapshot=snapshot)
+    return _stream_dataset(spark, data_dir, "order_changes", new_job)
 
 
 STREAM_APPLY_CHANGES_SQL = f"""

@@ -7,13 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reloadable.orders import DATE
 from reloadable.plans.status_history import StatusHistory
 from reloadable.plans.summaries import CustomerTotals, DailyRevenue
-from reloadable.queries.common import (
-    LEDGER,
-    REVENUE,
-    newest_sql,
-    received_before_march,
-    starting_table,
-)
+from reloadable.queries.common import received_before_march, starting_table
+from reloadable.queries.sql import LEDGER, REVENUE, newest_sql
 from reloadable.sources.datasets import read_dataset
 from reloadable.tables import scratch_namespace
 

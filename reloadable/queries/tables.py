@@ -15,14 +15,8 @@ from reloadable.orders import (
     LOADED_AT,
     STAMPED_LEDGER_COLUMNS,
 )
-from reloadable.queries.common import (
-    LEDGER,
-    LOAD_DATE,
-    REVENUE,
-    loaded_ledger,
-    stamped_ledger,
-    starting_table,
-)
+from reloadable.queries.common import LOAD_DATE, loaded_ledger, stamped_ledger, starting_table
+from reloadable.queries.sql import LEDGER, REVENUE
 from reloadable.sources.datasets import read_dataset
 from reloadable.sources.inline import inline_rows
 from reloadable.tables import scratch_namespace
@@ -117,7 +111,8 @@ PARTITION_TOTALS_SQL = f"""
 
 def sorted_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded table numbered by date, order and load time, so that copies stand together."""
-    return numbered(stamped_ledger(spark, data_dir), [DATE, KEY, LOADED_AT, "customer_id", "amount"])
+    order = [DATE, KEY, LOADED_AT, "customer_id", "amount"]
+    return numbered(stamped_ledger(spark, data_dir), order)
 
 
 SORTED_LISTING_SQL = f"""

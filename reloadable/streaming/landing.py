@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from reloadable.functions.dates import utc_date
 from reloadable.operators.writes import append_new, overwrite_partition
-from reloadable.sources.changes import without_redeliveries
 from reloadable.streaming.job import BATCH_ID, StreamJob
 from reloadable.tables import Table
 
@@ -40,7 +39,7 @@ class DistinctChanges(StreamJob):
         table.ensure(f"{schema}, change_date STRING", partition_by=["change_date"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changes = without_redeliveries(batch).withColumn("change_date", utc_date("changed_at"))
+        changes = batch.withColumn("change_date", utc_date("changed_at"))
         append_new(self.table, changes, ["change_date", "change_seq"])
 
     def read(self) -> DataFrame:

@@ -80,15 +80,16 @@ class FeedVolume(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        delay = F.unix_micros("received_at") - F.unix_micros("changed_at")
         timed = batch.where("changed_at IS NOT NULL").select(
             "change_seq",
             utc_hour("changed_at").alias("hour_start"),
-            F.expr(f"unix_micros(received_at) - unix_micros(changed_at) > {MICROS_PER_HOUR} is_late"),
+            (delay > MICROS_PER_HOUR).alias("is_late"),
             F.expr(f"{batch_id}L AS {BATCH_ID}"),
             utc_week("changed_at").alias("week"),
         )
         with pinned(timed, self.table.spark) as rows:
-            append_new(self._seen, rows.distinct(), ["week", "change_seq"])
+            append_new(self._seen, rows, ["week", "change_seq"])
             new = self._seen.read(partitions_in(rows, ["week"])).where(f"{BATCH_ID} = {batch_id}")
             counts = (
                 rows.withColumn("is_new", F.lit(False))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from reloadable.storage import FreshPath, StoragePath
-from reloadable.tables.layout import clustered, refusing_lossy_partitions
+from reloadable.tables.layout import clustered, refusing_lossy_partitions, require_same_columns
 from reloadable.tables.partitions import Partition, in_partitions, partition_folders
 
 if TYPE_CHECKING:
@@ -73,7 +73,7 @@ class StagedRewrite:
         """Commit to replacing ``partitions`` with their staged rows; without any, to adding all."""
         staged = partition_folders(self._folder / _ROWS, depth=len(self._partition_by))
         moved = staged if partitions is None else staged.keys() & partitions
-        record = {"clear": list(partitions or ()), "move": [staged[partition] for partition in moved]}
+        record = {"clear": list(partitions or ()), "move": [staged[each] for each in moved]}
         self._table.confirm_lock()
         (self._folder / _DRAFT).write_text(json.dumps(record))
         self._unfinished = True
@@ -90,12 +90,18 @@ def rewrite_partitions(table: Table, rows: DataFrame, partitions: Collection[Par
     if not partitions:
         return
     layout = table.layout
+    require_same_columns(rows.schema, layout.schema, f"the rewritten rows do not fit {table}")
     with StagedRewrite(table, layout.partition_by) as rewrite:
         rewrite.stage(clustered(layout.in_order(rows), layout.partition_by, partitions))
         rewrite.record(partitions)
         rewrite.publish()
 
 
+def has_pending(table: Table) -> bool:
+    """Whether a rewrite of the table is recorded and not finished."""
+    return bool(_pending(table))
+
+
 def finish_pending(table: Table) -> None:
     """Complete the rewrite, if any, that a stopped run left half published.
 

@@ -99,8 +99,14 @@ class Table:
             self._layout = None
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """The stored rows, or those of the given partitions."""
+        """The stored rows, or those of the given partitions.
+
+        If a rewrite is half published, this first waits for its run, or finishes it for that run.
+        """
         self._require_existence()
+        if staging.has_pending(self):
+            with self.exclusive():
+                self.refresh()
         rows = self.spark.table(self.identifier)
         if partitions is None:
             return rows
@@ -108,6 +114,7 @@ class Table:
 
     def refresh(self) -> None:
         """Forget what this session has cached about the table, to see other sessions' writes."""
+        self._handover.catch_up()
         self._layout = None
         if self.spark.catalog.tableExists(self.identifier):
             self.spark.catalog.refreshTable(self.identifier)
@@ -155,15 +162,13 @@ class Table:
 
     def insert(self, rows: DataFrame) -> None:
         """Add ``rows``, with columns matched by name."""
-        self._write(clustered(self.layout.in_order(rows), self.layout.partition_by), overwrite=False)
+        layout = self.layout
+        self._write(clustered(layout.in_order(rows), layout.partition_by), overwrite=False)
 
-    def overwrite(
-        self, rows: DataFrame, within: Collection[Partition] | None = None
-    ) -> set[Partition]:
+    def overwrite(self, rows: DataFrame) -> set[Partition]:
         """Replace the partitions that ``rows`` fall in, and return those.
 
-        Spark deletes their old files only after all rows are written. ``within`` lists the
-        partitions that the rows can fall in, where the caller knows.
+        Spark deletes their old files only after all rows are written.
         """
         layout = self.layout
         if not layout.partition_by:
@@ -175,7 +180,7 @@ class Table:
             )
         written = Observation()
         found = F.expr(f"collect_set({partition_of(layout.partition_by)}) AS partitions")
-        arranged = clustered(layout.in_order(rows), layout.partition_by, within)
+        arranged = clustered(layout.in_order(rows), layout.partition_by)
         self._write(arranged.observe(written, found), overwrite=True)
         return {tuple(values) for values in written.get["partitions"]}
 
@@ -186,7 +191,7 @@ class Table:
             ddl.clear_partitions(self.spark, self.identifier, self.layout, partitions)
 
     def move_in(self, staged: StoragePath, folders: Collection[str]) -> None:
-        """Move partition ``folders`` from below ``staged`` into the table, or what is left of them."""
+        """Move partition ``folders``, or what is left of them, from ``staged`` into the table."""
         home = StoragePath(self.spark, self.layout.location)
         for folder in folders:
             self.confirm_lock()

@@ -137,7 +137,8 @@ class _Maker:
 
     def loaded_row(self) -> dict:
         run_id = self.pick([None, 999, *range(10)])
-        return {**self.ledger_row(self.any_key()), "_loaded_at": self.pick(INSTANTS), "run_id": run_id}
+        audit = {"_loaded_at": self.pick(INSTANTS), "run_id": run_id}
+        return self.ledger_row(self.any_key()) | audit
 
     def resent_row(self) -> dict:
         return {**self.ledger_row(self.any_key()), "resend_no": self.pick([1, 2, 2, 2])}
@@ -169,7 +170,7 @@ class _Maker:
             date = self.pick(["2024-01-14", "2024-01-15", "2024-01-15", "2024-01-22", "2024/01/9"])
             first = self.pick([0, 2, *[1] * 8])
             rows += [
-                {"export_id": export_id, "line_no": n, "export_date": date, "raw_line": self.raw_line()}
+                dict(export_id=export_id, line_no=n, export_date=date, raw_line=self.raw_line())
                 for n in range(first, first + size)
             ]
         return rows

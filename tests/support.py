@@ -67,7 +67,7 @@ def stored_ledger(table: Table) -> Counter:
 def data_files(table: Table, *dates: str) -> set[str]:
     """The table's files, or those of some dates. A rewrite always changes their names."""
     files = set(table.read().inputFiles())
-    return {name for name in files if any(f"={date}/" in name for date in dates)} if dates else files
+    return {name for name in files if not dates or any(f"={date}/" in name for date in dates)}
 
 
 def final_plan(rows: DataFrame) -> str:

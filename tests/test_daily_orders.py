@@ -56,8 +56,10 @@ def test_each_date_keeps_its_count_however_often_it_is_loaded(spark, namespace):
 
 
 def test_known_order_takes_only_the_status_and_the_run_time(spark, namespace):
-    load_day(namespace, feed(spark, [(1, "A", "C1", "hub", 2, 5.0, "PENDING", JAN_15)]), JAN_15, MAY_1)
-    load_day(namespace, feed(spark, [(2, "A", "C2", "cap", 9, 6.0, "SHIPPED", JAN_16)]), JAN_16, MAY_2)
+    placed = (1, "A", "C1", "hub", 2, 5.0, "PENDING", JAN_15)
+    corrected = (2, "A", "C2", "cap", 9, 6.0, "SHIPPED", JAN_16)
+    load_day(namespace, feed(spark, [placed]), JAN_15, MAY_1)
+    load_day(namespace, feed(spark, [corrected]), JAN_16, MAY_2)
     assert bag(book(namespace)) == bag([("A", "C1", "hub", 2, 5.0, "SHIPPED", JAN_15, MAY_2)])
 
 
@@ -126,7 +128,8 @@ def test_restating_clears_dates_that_come_out_empty_and_spares_the_others(spark,
 
 def test_double_trigger_ends_like_one_of_its_two_runs(spark, odd_data):
     first = list(bag(sql_over(odd_data, DAILY_ORDERS_JOB_SQL)).elements())
-    batch = bag(sql_over(odd_data, f"SELECT order_id FROM order_feed WHERE order_date = '{JAN_15}'"))
+    fed = f"SELECT order_id FROM order_feed WHERE order_date = '{JAN_15}'"
+    batch = bag(sql_over(odd_data, fed))
     later = MAY_1 + timedelta(minutes=1)
     second = [(*row[:-1], later) if row[:1] in batch else row for row in first]
     assert bag(double_trigger_load(spark, odd_data)) in (bag(first), bag(second))

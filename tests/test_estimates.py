@@ -37,7 +37,7 @@ def test_fingerprints_tell_bags_apart_and_ignore_row_order(spark):
     bags += [[("x", None), ("z", "y")], [a, ("z", "")], [a, (None, "z")], [("xy", ""), b]]
     rows = [(number, *row) for number, content in enumerate(bags) for row in content]
     frame = inline_rows(spark, rows, "bag INT, one STRING, two STRING")
-    prints = {row.bag: row.fingerprint for row in fingerprints(frame, ["bag"], ["one", "two"]).collect()}
+    prints = dict(fingerprints(frame, ["bag"], ["one", "two"]).drop("n_rows").collect())
     assert prints[0] == prints[1]
     assert len(set(prints.values())) == len(bags) - 1
 
@@ -79,7 +79,7 @@ def test_duplicate_screen_is_near_the_exact_count(spark, data_dir):
 
 def test_sketch_stays_small_and_near_for_a_million_values(spark):
     values = spark.range(1_000_000).agg(sketches.distinct_sketch("id").alias("sketch"))
-    ((size, estimate),) = values.selectExpr("length(sketch)", "hll_sketch_estimate(sketch)").collect()
+    size, estimate = values.selectExpr("length(sketch)", "hll_sketch_estimate(sketch)").first()
     assert size < 20_000 and near(estimate, 1_000_000)
 
 

@@ -51,7 +51,8 @@ def test_faults_name_every_wrong_field(spark):
         '{"order_no": 9223372036854775808, "unit_price": "5"}': "bad_order_no,bad_unit_price",
         '{"order_no": 1.0, "qty": 1e0, "unit_price": 1}': "bad_order_no,bad_qty",
         '{"order_no": -1, "unit_price": 1, "status": 7}': "bad_order_no,bad_status",
-        '{"Order_No": 1, "unit_price": null, "product": []}': "no_order_no,bad_product,no_unit_price",
+        '{"Order_No": 1, "unit_price": null}': "no_order_no,no_unit_price",
+        '{"order_no": 1, "unit_price": 1, "product": []}': "bad_product",
         '{"order_no": 1, "unit_price": NaN}': "not_json",
         '{"order_no": 01, "unit_price": 1}': "not_json",
         '{"order_no": 1, "unit_price": 1}],"seal":0}': "not_json",
@@ -80,8 +81,13 @@ def corrupted_lines(draw):
     return text[:place] + noise + text[place + draw(st.integers(0, 1)) :]
 
 
+def has_no_surrogate(text):
+    """A cut can leave half of an escaped surrogate pair, which no UTF-8 text can hold."""
+    return "\\ud" not in text
+
+
 @settings(max_examples=12, deadline=None, derandomize=True, database=None)
-@given(st.lists(corrupted_lines().filter(lambda text: "\\ud" not in text), min_size=30, max_size=60))
+@given(st.lists(corrupted_lines().filter(has_no_surrogate), min_size=30, max_size=60))
 def test_parser_agrees_with_python(spark, texts):
     parsed = parse_lines(export_lines(spark, texts))
     expected = [(text, python_object(text) is None, *python_order(text)) for text in texts]
@@ -93,7 +99,8 @@ def test_parser_agrees_with_python(spark, texts):
 @pytest.mark.parametrize("data", ["medium_data", "odd_data"])
 def test_daily_extract_agrees_with_python(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    lines = sql_over(data_dir, f"SELECT DISTINCT * FROM export_lines WHERE export_date = '{JAN_15}'")
+    statement = f"SELECT DISTINCT * FROM export_lines WHERE export_date = '{JAN_15}'"
+    lines = sql_over(data_dir, statement)
     expected = []
     for export_id, line_no, date, text in bag(lines):
         number, status = python_order(text)
@@ -114,7 +121,7 @@ def test_short_file_is_held_until_it_is_whole_and_reruns_add_nothing(spark, name
         return bag(namespace.table(name).read().select(*columns))
 
     # The second line is deliberately cut off for the test.
-    texts = ['{"order_no": 1, "unit_price": 2}', '{"order_no": 2,', '{"order_no": 1, "unit_price": 3}']
+    texts = ['{"order_no":1,"unit_price":2}', '{"order_no":2,', '{"order_no":1,"unit_price":3}']
     manifests = inline_rows(spark, [(1, 7, JAN_15, 3, MAY_1)], STREAM_SCHEMAS["export_manifests"])
     for _ in range(2):
         export_ingest.ingest_exports(namespace, export_lines(spark, texts[:2]), manifests)
@@ -128,4 +135,5 @@ def test_short_file_is_held_until_it_is_whole_and_reruns_add_nothing(spark, name
     assert stored(export_ingest.ORDERS_TABLE, "order_id", "unit_price") == bag(
         [("ORD-2024-01-15-001", 3.0)]
     )
-    assert stored(export_ingest.QUARANTINE_TABLE, "raw_line", "faults") == bag([(texts[1], "not_json")])
+    quarantined = stored(export_ingest.QUARANTINE_TABLE, "raw_line", "faults")
+    assert quarantined == bag([(texts[1], "not_json")])

@@ -162,9 +162,11 @@ def merge_row_by_row(target, source, amount_only, delete_missing):
             if not (delete_missing and date == JAN_15):
                 result.append(row)
         elif not source[key][3]:
-            result.append((key, customer, source[key][1], date) if amount_only else (key, *source[key][:3]))
+            values = (customer, source[key][1], date) if amount_only else source[key][:3]
+            result.append((key, *values))
     known = {row[0] for row in target}
-    return result + [(key, *new[:3]) for key, new in source.items() if key not in known and not new[3]]
+    inserts = [(key, *new[:3]) for key, new in source.items() if key not in known and not new[3]]
+    return result + inserts
 
 
 KEYS = st.sampled_from(["a", "A", "a ", "", "b"])

@@ -11,7 +11,8 @@ from reloadable.models.correction_risk import score_new_orders
 from reloadable.models.failure_groups import failure_groups, with_template
 from reloadable.models.order_volume import check_order_volume
 from reloadable.queries import estimates
-from reloadable.queries.common import ORDER_DATES, calendar_sql, midnight, newest_sql
+from reloadable.queries.common import ORDER_DATES, midnight
+from reloadable.queries.sql import calendar_sql, newest_sql
 from reloadable.sources.datasets import read_dataset
 from reloadable.sources.inline import inline_rows
 from tests.support import JAN_15, MAY_1, MAY_2, bag, sql_over
@@ -87,7 +88,7 @@ def test_templates_keep_common_words_and_drop_the_rest(spark):
     expected = {
         "Host alpha timed out after 30 ms": "host <*> timed out after <*> ms",
         "host beta 7 timed out after 4,100 ms": "host <*> timed out after <*> ms",
-        "host db-3  timed out after 9 ms\n  in a, line 1\n\tat b": "host <*> timed out after <*> ms",
+        "host db-3  timed out after 9 ms\n  in a\n\tat b": "host <*> timed out after <*> ms",
         "host 1 timed out\n  in a, line 1\nafter 2 ms": "host <*> timed out after <*> ms",
         None: "",
     }

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reloadable import LoadError
 from reloadable.operators.chains import trace_to_roots
 from reloadable.operators.intervals import overlapping_pairs, with_burst_number
-from reloadable.operators.ordered import SLICE, OrderedGroups, lower_median, numbered
+from reloadable.operators.ordered import OrderedGroups, lower_median, numbered
 from reloadable.plans.status_history import status_periods
 from reloadable.queries.summaries import ORDER_STATUS_HISTORY_SQL
 from reloadable.sources.datasets import read_dataset
@@ -35,23 +35,27 @@ def test_running_sums_and_neighbours_cross_slices(spark, dice, max_group_rows):
     rows += [("only nulls", place, None) for place in range(60)]
     rows += [("trailing nulls", place, None if place else 1) for place in range(150)]
     groups = OrderedGroups(["key"], ["place"], max_group_rows)
-    result = groups.sliced(inline_rows(spark, rows, "key STRING, place INT, value BIGINT"))
-    result = groups.with_running_sum(result, F.col("value"), "total")
-    result = groups.with_next(groups.with_previous(result, "value", "before"), "value", "after")
 
+    def extend(part):
+        summed = groups.with_running_sum(part, F.col("value"), "total")
+        return groups.with_next(groups.with_previous(summed, "value", "before"), "value", "after")
+
+    frame = inline_rows(spark, rows, "key STRING, place INT, value BIGINT")
     expected = []
     for key in {row[0] for row in rows}:
         group = [row for row in rows if row[0] == key]
         boxed = [None, *(row[2:] for row in group), None]
         sums = accumulate(row[2] or 0 for row in group)
         expected += [(*row, *rest) for row, *rest in zip(group, sums, boxed, boxed[2:])]
-    assert bag(result.drop(SLICE)) == bag(expected)
+    assert bag(groups.transform(frame, extend)) == bag(expected)
 
 
 def test_hot_key_is_spread_evenly_over_the_slices(spark):
     rows = spark.range(20_000).selectExpr("'hot' AS key", "id")
-    sliced = OrderedGroups(["key"], ["id"], max_group_rows=100).sliced(rows)
-    assert max(size for _, size in sliced.groupBy(SLICE).count().collect()) < 20_000 / 2
+    sizes = OrderedGroups(["key"], ["id"], max_group_rows=100).transform(
+        rows, lambda part: part.groupBy(part.drop("id").columns).count()
+    )
+    assert max(size for _, size in sizes.collect()) < 20_000 / 2
 
 
 def test_rows_are_numbered_in_order_without_gaps(spark, dice):
@@ -64,7 +68,7 @@ def test_rows_are_numbered_in_order_without_gaps(spark, dice):
 def test_equal_rows_are_numbered_by_several_tasks(spark):
     listed = numbered(spark.range(50_000).selectExpr("'same' AS text"), ["text"])
     assert listed.select(F.spark_partition_id()).distinct().count() > 1
-    assert bag(listed.selectExpr("count(DISTINCT row_no)", "max(row_no)")) == bag([(50_000, 50_000)])
+    assert listed.selectExpr("count(DISTINCT row_no)", "max(row_no)").first() == (50_000, 50_000)
 
 
 @WHOLE_AND_SLICED
@@ -80,7 +84,8 @@ def test_median_is_the_lower_middle_value(spark, dice, max_group_rows):
 @WHOLE_AND_SLICED
 def test_overlaps_are_those_found_by_trying_all_pairs(spark, dice, max_group_rows):
     starts = [dice.randrange(60) for _ in range(120)]
-    rows = [(dice.choice(KEYS), n, s, s + dice.choice([-1, 0, 1, 2, 40])) for n, s in enumerate(starts)]
+    lengths = [-1, 0, 1, 2, 40]
+    rows = [(dice.choice(KEYS), n, s, s + dice.choice(lengths)) for n, s in enumerate(starts)]
     frame = inline_rows(spark, rows, "key STRING, id INT, start INT, stop INT")
     pairs = overlapping_pairs(frame, ["key"], "id", "start", "stop", max_group_rows)
     expected = [

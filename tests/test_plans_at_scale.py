@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from reloadable import DateRange, MergeRule, create_if_absent, merge_into, merged, scratch_namespace
 from reloadable.operators.joins import look_up, without_keys_of
+from reloadable.operators.keys import checked_key_ranges
 from reloadable.plans.daily_orders import extract_dates, net_orders
 from reloadable.sources.datasets import read_dataset
 from reloadable.sources.exports import extract_day
+from reloadable.sources.inline import inline_rows
 from tests.support import JAN_14, JAN_15, THREE_DAYS, data_files, final_plan, ledger
 
 
@@ -63,6 +65,15 @@ def test_small_batch_filters_the_stored_keys_before_they_are_shuffled(spark):
     assert plan.index("Exchange hashpartitioning") < plan.index("LeftSemi, BuildRight")
 
 
+def test_search_for_a_batch_reaches_the_scan_as_narrow_key_ranges(spark, small_data):
+    keys = ["ORD-2024-01-15-001", "ORD-2024-01-15-900", "ord-2024-01-15-007", " ORD"]
+    batch = inline_rows(spark, zip(keys), "order_id STRING")
+    ranges = checked_key_ranges(batch, ["order_id"], null_is_key=False)
+    searched = read_dataset(spark, small_data, "order_book").select("order_id").where(ranges)
+    assert "PushedFilters: [Or(" in final_plan(searched)
+    assert {key[:14] for (key,) in searched.collect()} == {"ORD-2024-01-15"}
+
+
 def test_reading_a_date_prunes_the_other_partitions(spark, table):
     create_if_absent(table, ledger(spark, THREE_DAYS), ["order_date"])
     assert re.search(r"PartitionFilters: \[.*order_date", final_plan(table.read([(JAN_15,)])))

@@ -84,11 +84,18 @@ def test_any_later_write_first_finishes_a_stopped_merge(spark, table, partition_
     create_if_absent(table, ledger(spark, THREE_DAYS), partition_by)
     with pytest.raises(DrillStop):
         merge_into(TornTable(table), ledger(spark, SOURCE), AMOUNT_ONLY)
-    assert table.read().count() <= 2
+    assert spark.table(table.identifier).count() <= 2
     append(table, ledger(spark, ONE_DAY))
     assert stored_ledger(table) == bag(MERGED + ONE_DAY)
 
 
+def test_reader_never_gets_a_half_published_table(spark, table):
+    create_if_absent(table, ledger(spark, THREE_DAYS), ["order_date"])
+    with pytest.raises(DrillStop):
+        merge_into(TornTable(table), ledger(spark, SOURCE), AMOUNT_ONLY)
+    assert stored_ledger(table) == bag(MERGED)
+
+
 def test_stopped_merge_does_not_reach_a_new_table_of_the_same_name(spark, table):
     create_if_absent(table, ledger(spark, THREE_DAYS))
     with pytest.raises(DrillStop):

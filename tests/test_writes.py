@@ -74,7 +74,8 @@ def test_sql_load_of_a_named_date_gives_the_same_three_times(table):
     writes.insert_sql(table, seed, {"day": JAN_14})
     query = " UNION ALL ".join(f"SELECT {key!r}, {who!r}, {paid}" for key, who, paid, _ in ONE_DAY)
     assert [ledger_loads.insert_overwrite_date(table, JAN_15, query) for _ in range(3)] == [3, 3, 3]
-    assert bag(totals(table.read(), ["order_date"])) == bag([(JAN_14, 2, 185.0), (JAN_15, 3, 450.0)])
+    by_date = totals(table.read(), ["order_date"])
+    assert bag(by_date) == bag([(JAN_14, 2, 185.0), (JAN_15, 3, 450.0)])
 
 
 def test_sql_load_refuses_a_bad_date_or_column_count(table):
@@ -163,9 +164,11 @@ def test_only_the_first_successful_batch_creates_a_table(spark, table):
 
 
 def test_append_new_adds_unknown_keys_once_and_rewrites_nothing(spark, dated):
-    files, new = data_files(dated), [("O007", "C7", 1.0, JAN_15), (None, "C8", 2.0, JAN_15)]
+    files, new = data_files(dated), [("O007", "C7", 1.0, JAN_15), ("", "C8", 2.0, JAN_15)]
     for _ in range(2):
-        writes.append_new(dated, ledger(spark, ONE_DAY + new), ["order_id"])
+        writes.append_new(dated, ledger(spark, ONE_DAY + new * 2), ["order_id"])
+    with pytest.raises(Exception, match="null key"):
+        writes.append_new(dated, ledger(spark, [(None, "C8", 2.0, JAN_15)]), ["order_id"])
     assert stored_ledger(dated) == bag(THREE_DAYS + new)
     assert files < data_files(dated)
 
