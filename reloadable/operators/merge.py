@@ -2,7 +2,7 @@
 
 A merge pins its source, refuses it if a key is null or repeated, and finds the partitions that it
 can reach. It joins only those, stages the result, and publishes the partitions in which a row
-really changed, so repeating a merge rewrites nothing.
+really changed, so repeating a merge leaves every file of the table in place.
 
 The join is a left join plus an anti join. A full outer join would be shorter, but Spark can
 neither broadcast a small source into it nor split a hot target key in it.
@@ -60,17 +60,18 @@ class MergeRule:
         if isinstance(self.keys, str) or not self.keys:
             raise ValueError("a merge needs a list of one or more key columns")
 
-    def assignments(self, columns: Sequence[str]) -> dict[str, str]:
+    def assignments(self, schema: StructType) -> dict[str, str]:
         """The SQL for the new value of every column that an update sets."""
-        if isinstance(self.update, Mapping):
-            chosen = dict(self.update)
-        else:
-            others = [name for name in columns if name not in self.keys]
-            names = others if self.update is None else self.update
-            chosen = {name: f"source.{quote(name)}" for name in names}
-        if refused := [name for name in chosen if name in self.keys or name not in columns]:
+        updatable = [name for name in schema.names if name not in self.keys]
+        names = updatable if self.update is None else list(self.update)
+        if refused := [name for name in names if name not in updatable]:
             raise LoadError(f"a merge cannot update the key or unknown columns {refused}")
-        return chosen
+        if not isinstance(self.update, Mapping):
+            return {name: f"source.{quote(name)}" for name in names}
+        return {
+            name: f"CAST({value} AS {schema[name].dataType.simpleString()})"
+            for name, value in self.update.items()
+        }
 
 
 @dataclass(frozen=True)
@@ -108,7 +109,8 @@ def merged(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
 def merge_into(table: Table, source: DataFrame, rule: MergeRule) -> MergeCounts:
     """Merge ``source`` into the stored table. A refused source leaves the table as it was."""
     with merging(table, source, rule) as merge:
-        return merge.counts
+        counts = merge.counts
+    return counts
 
 
 @contextmanager
@@ -136,7 +138,8 @@ def _refuse_misfit(table: Table, source: DataFrame, rule: MergeRule) -> None:
     expected = StructType(layout.schema.fields + flag)
     require_same_columns(source.schema, expected, f"the source does not fit {table}")
     # Any other value could send a row to a partition that was not read, which would then be lost.
-    for name, value in rule.assignments(layout.columns).items():
+    expressions = rule.update if isinstance(rule.update, Mapping) else {}
+    for name, value in expressions.items():
         if name in layout.partition_by and value.replace("`", "") != f"source.{name}":
             raise LoadError(f"the partition column '{name}' can only take the source's value")
 
@@ -165,42 +168,38 @@ def _outcomes(
 ) -> DataFrame:
     """Every target row and every insert, with ``_outcome`` and the partition it ``_came_from``."""
     schema = target.schema
-    assignments = {
-        name: f"CAST({value} AS {schema[name].dataType.simpleString()})"
-        if isinstance(rule.update, Mapping)
-        else value
-        for name, value in rule.assignments(schema.fieldNames()).items()
-    }
-    stays_equal = " AND ".join(
-        f"{comparable(value, schema[name].dataType)}"
-        f" <=> {comparable(f'target.{quote(name)}', schema[name].dataType)}"
-        for name, value in assignments.items()
-    )
-    outcome = f"""CASE
-        WHEN source._doomed IS NULL THEN IF(target._in_scope, 'deleted', 'unmatched')
-        WHEN source._doomed THEN 'deleted'
-        WHEN ({rule.update_when}) AND NOT ({stays_equal or "true"}) THEN 'updated'
-        ELSE 'unchanged' END"""
-    new_values = [
-        f"IF(_outcome = 'updated', {assignments[name]}, target.{quote(name)}) AS {quote(name)}"
-        if name in assignments
-        else f"target.{quote(name)}"
-        for name in schema.fieldNames()
-    ]
-
     doomed = f"{quote(rule.delete_flag)} IS TRUE" if rule.delete_flag else "false"
+    in_scope = F.lit(False) if rule.delete_missing is None else rule.delete_missing
     source = source.withColumn("_doomed", F.expr(doomed))
     same_key = F.expr(columns_equal("target", "source", rule.keys, rule.null_is_key))
-    in_scope = F.lit(False) if rule.delete_missing is None else rule.delete_missing
+
+    values = {name: f"target.{quote(name)}" for name in schema.names}
+    for name, new in rule.assignments(schema).items():
+        values[name] = f"IF(_outcome = 'updated', {new}, {values[name]}) AS {quote(name)}"
+    came_from = f"{partition_of(partition_by, 'target')} AS _came_from"
     stored = (
         target.withColumn("_in_scope", in_scope)
         .alias("target")
         .join(source.alias("source"), same_key, "left")
-        .withColumn("_outcome", F.expr(outcome))
-        .selectExpr(*new_values, "_outcome", f"{partition_of(partition_by, 'target')} _came_from")
+        .withColumn("_outcome", _outcome_of_stored_row(rule, schema))
+        .selectExpr(*values.values(), "_outcome", came_from)
     )
     unknown = without_keys_of(source.where("NOT _doomed"), target, rule.keys, rule.null_is_key)
-    return stored.union(unknown.selectExpr(*quoted(schema.fieldNames()), "'inserted'", "NULL"))
+    return stored.union(unknown.selectExpr(*quoted(schema.names), "'inserted'", "NULL"))
+
+
+def _outcome_of_stored_row(rule: MergeRule, schema: StructType) -> Column:
+    """``_doomed`` is never null in the source, so after the join null means there was no match."""
+    stays_equal = " AND ".join(
+        f"{comparable(new, schema[name].dataType)}"
+        f" <=> {comparable(f'target.{quote(name)}', schema[name].dataType)}"
+        for name, new in rule.assignments(schema).items()
+    )
+    return F.expr(f"""CASE
+        WHEN source._doomed IS NULL THEN IF(target._in_scope, 'deleted', 'unmatched')
+        WHEN source._doomed THEN 'deleted'
+        WHEN ({rule.update_when}) AND NOT ({stays_equal or "true"}) THEN 'updated'
+        ELSE 'unchanged' END""")
 
 
 def _stage(

@@ -19,6 +19,9 @@ SKETCH_LOG_REGISTERS = 14
 _WORDS = [f"word_{index}" for index in range(8)]
 _KEYS_PER_BLOCK = 32
 
+# One task merges every other task's counters, so their number must not grow with the input.
+_MAX_COUNTER_SETS = 16_384
+
 
 def distinct_sketch(column: str) -> Column:
     """An aggregate: the HyperLogLog sketch of a column's distinct non-null values."""
@@ -43,7 +46,8 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -
     no frequent value. A second pass counts only those, so rare values are never shuffled.
     """
     texts = rows.selectExpr(*(f"string({name}) AS {name}" for name in quoted(columns)))
-    candidates = texts.freqItems(quoted(columns), support=min_share / 2).first()
+    counted = texts.coalesce(_MAX_COUNTER_SETS).freqItems(quoted(columns), support=min_share / 2)
+    (candidates,) = counted.collect()
     total_rows = rows.count()
     cells = []
     for name, values in zip(columns, candidates, strict=True):

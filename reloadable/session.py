@@ -35,6 +35,9 @@ def local_session(
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
         # Recording the Python call site of every column costs several JVM calls each.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Loads repeat the same few plans, so their compiled code is kept and shared by sessions.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName(APP_NAME)
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -20,10 +21,23 @@ def queries_with_sql():
                 yield pytest.param(query, getattr(module, f"{name.upper()}_SQL"), id=name)
 
 
-@pytest.mark.parametrize("data", ["small_data", "odd_data"])
+@pytest.fixture(scope="module", params=["small_data", "odd_data"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries, run a few at a time because each spends most of its time planning."""
+    own_tests = [item for item in request.session.items if item.module is request.module]
+    selected = dict.fromkeys(item.callspec.params["query"] for item in own_tests)
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {query: pool.submit(lambda q: q(spark, data_dir).toArrow(), query) for query in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("query", "statement"), list(queries_with_sql()))
-def test_query_matches_its_sql(spark, request, query, statement, data):
-    data_dir = request.getfixturevalue(data)
-    result, expected = query(spark, data_dir), sql_over(data_dir, statement)
-    assert result.columns == expected.column_names
+def test_query_matches_its_sql(results, data_dir, query, statement):
+    result, expected = results[query].result(), sql_over(data_dir, statement)
+    assert result.column_names == expected.column_names
     assert bag(result) == bag(expected)
