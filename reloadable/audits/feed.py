@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reloadable.errors import IncompleteFeedError
 from reloadable.functions import money
 from reloadable.functions.dates import (
+    MICROS_PER_DAY,
     MICROS_PER_SECOND,
     DateRange,
     is_calendar_date,
@@ -88,6 +89,33 @@ def late_data_by_date(feed: DataFrame, load_hour: int = 2) -> DataFrame:
     )
 
 
+def coverage_by_lookback(feed: DataFrame, days: Sequence[int], load_hour: int = 2) -> DataFrame:
+    """What a daily load would still miss if it also reloaded that many earlier dates each morning.
+
+    With ``lookback_days`` of 0 a date is loaded once, the next morning at ``load_hour`` UTC. Of all
+    ``n_orders``, counted once per date they were fed under, ``missed_orders`` first arrived after
+    their date's last load, and ``stale_orders`` were loaded but got their newest change too late.
+    """
+    wait = F.unix_micros("received_at") - F.unix_micros(utc_time_on(DATE, hours=24 + load_hour))
+    needed = F.floor(wait / MICROS_PER_DAY) + 1
+    orders = (
+        feed.where(F.col(KEY).isNotNull() & is_calendar_date(DATE))
+        .groupBy(DATE, KEY)
+        .agg(F.min(needed).alias("to_see"), F.max_by(needed, "change_seq").alias("to_settle"))
+    )
+    return (
+        orders.groupBy("to_see", "to_settle")
+        .agg(F.count("*").alias("n"))
+        .withColumn("lookback_days", F.explode(F.lit(list(days))))
+        .groupBy("lookback_days")
+        .agg(
+            F.expr("sum(n) AS n_orders"),
+            F.expr("sum(IF(lookback_days < to_see, n, 0)) AS missed_orders"),
+            F.expr("sum(IF(lookback_days BETWEEN to_see AND to_settle - 1, n, 0)) AS stale_orders"),
+        )
+    )
+
+
 def missed_corrections(book: DataFrame, feed: DataFrame) -> DataFrame:
     """Orders whose newest change differs from the book in a column that the load never updates."""
     current = latest_changes(feed, [KEY, *PLACED_COLUMNS])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reloadable.audits.feed import require_complete_feed
 from reloadable.errors import LoadError
-from reloadable.plans import daily_orders, ledger_loads, repairs
+from reloadable.plans import book_repairs, daily_orders, ledger_loads, repairs
 from reloadable.plans.daily_tasks import run_daily_tasks
 from reloadable.plans.export_ingest import ingest_exports
 from reloadable.plans.incremental import load_arrivals
@@ -28,6 +28,8 @@ from reloadable.tables.namespace import SESSION_CATALOG
 JOBS: dict[str, Callable] = {
     "daily-load": daily_orders.load_day,
     "backfill": daily_orders.backfill,
+    "backfill-gaps": book_repairs.backfill_gaps,
+    "apply-corrections": book_repairs.apply_corrections,
     "daily-tasks": run_daily_tasks,
     "validate-feed": require_complete_feed,
     "load-arrivals": load_arrivals,

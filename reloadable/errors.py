@@ -23,7 +23,7 @@ class ColumnMismatchError(LoadError):
 
 
 class UnsafeKeysError(LoadError):
-    """A merge source has a null or repeated key, so a re-run would not repeat the first run."""
+    """A batch has a null or repeated key, so a re-run would not repeat the first run."""
 
 
 class LockTimeoutError(LoadError):

@@ -6,45 +6,51 @@ is touched, so a run that stops halfway loses nothing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reloadable.functions.sql import quoted
+from reloadable.functions.sql import any_null, quoted
 from reloadable.operators.joins import look_up
 from reloadable.operators.latest import last_per_key
 from reloadable.storage import pinned
-from reloadable.tables import Partition, Table
+from reloadable.tables import Table
 from reloadable.tables.partitions import partitions_in
 from reloadable.tables.staging import rewrite_partitions
 
 
-def delete_matching(table: Table, doomed: DataFrame, keys: Sequence[str]) -> set[Partition]:
-    """Delete every row whose key occurs in ``doomed``; return the partitions that lost rows.
+def delete_matching(table: Table, doomed: DataFrame, keys: Sequence[str]) -> int:
+    """Delete every row whose key occurs in ``doomed``, and return how many that were.
 
     A null key matches nothing.
     """
-    doomed_keys = doomed.selectExpr(*quoted(keys)).dropna().distinct()
+    doomed_keys = doomed.selectExpr(*quoted(keys)).where(f"NOT ({any_null(keys)})").distinct()
     with pinned(doomed_keys, table.spark) as known, table.exclusive():
         hits = look_up(table.read(), known, keys, "left_semi")
-        affected = partitions_in(hits, table.layout.partition_by)
-        rewrite_partitions(table, look_up(table.read(affected), known, keys, "left_anti"), affected)
-    return affected
+        return _thin_out(table, hits, lambda rows: look_up(rows, known, keys, "left_anti"))
 
 
-def delete_older_copies(table: Table, keys: Sequence[str], order: Sequence[str]) -> set[Partition]:
-    """Keep only each key's greatest row by ``order``; return the partitions that were rewritten.
+def delete_older_copies(table: Table, keys: Sequence[str], order: Sequence[str]) -> int:
+    """Keep only each key's greatest row by ``order``, and return how many rows were deleted.
 
     Copies are found across partitions. Rows with a null key cannot be matched, and all stay.
     """
-    has_key = " AND ".join(f"{key} IS NOT NULL" for key in quoted(keys))
+    keyless = F.expr(any_null(keys))
+
+    def newest_copies(rows: DataFrame) -> DataFrame:
+        return last_per_key(rows.where(~keyless), keys, order).unionByName(rows.where(keyless))
+
     with table.exclusive():
-        stored = table.read().where(has_key)
+        stored = table.read().where(~keyless)
         copies = stored.groupBy(*quoted(keys)).agg(F.count("*").alias("_copies"))
         repeated = look_up(stored, copies.where("_copies > 1"), keys, "left_semi")
-        affected = partitions_in(repeated, table.layout.partition_by)
-        rows = table.read(affected)
-        kept = last_per_key(rows.where(has_key), keys, order)
-        rewrite_partitions(table, kept.unionByName(rows.where(f"NOT ({has_key})")), affected)
-    return affected
+        return _thin_out(table, repeated, newest_copies)
+
+
+def _thin_out(table: Table, hits: DataFrame, survivors: Callable[[DataFrame], DataFrame]) -> int:
+    """Reduce the partitions that hold any of ``hits`` to their survivors."""
+    affected = partitions_in(hits, table.layout.partition_by)
+    rows_before = table.read(affected).count()
+    rewrite_partitions(table, survivors(table.read(affected)), affected)
+    return rows_before - table.read(affected).count()

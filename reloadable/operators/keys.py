@@ -1,8 +1,9 @@
-"""Checking a merge source's keys, and using them to narrow the search of the table."""
+"""Checking a batch's keys, and using them to narrow the search of a table."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
@@ -12,6 +13,36 @@ from pyspark.sql.types import IntegralType, StringType
 
 from reloadable.errors import UnsafeKeysError
 from reloadable.functions.sql import any_null, comparable, quote, quoted, struct_of
+from reloadable.tables.partitions import Partition, partition_of
+
+
+@dataclass(frozen=True)
+class KeySpan:
+    """Where in a table the keys of a batch can be.
+
+    Attributes:
+        partitions: The batch's partitions if the partition columns are among the keys, else None.
+        ranges: A condition that all its keys meet: a few ranges of one key column. Parquet keeps
+            the least and greatest value of each row group, so where keys grow with time a search
+            skips most of an old table unread.
+    """
+
+    partitions: set[Partition] | None
+    ranges: Column
+
+
+def span_of_keys(rows: DataFrame, keys: Sequence[str], partition_by: Sequence[str] = ()) -> KeySpan:
+    """The span of a batch whose keys may repeat. A null key is refused."""
+    return _span(rows, keys, partition_by, unsafe=any_null(keys))
+
+
+def span_of_unique_keys(
+    rows: DataFrame, keys: Sequence[str], partition_by: Sequence[str], null_is_key: bool
+) -> KeySpan:
+    """The span of a merge source. A repeated key is refused, and a null one unless allowed."""
+    per_key = rows.groupBy(*quoted(keys)).agg(F.count("*").alias("_rows"))
+    unsafe = "_rows > 1" if null_is_key else f"_rows > 1 OR {any_null(keys)}"
+    return _span(per_key, keys, partition_by, unsafe)
 
 
 def unsafe_keys(source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -36,34 +67,32 @@ def unsafe_keys(source: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def checked_key_ranges(source: DataFrame, keys: Sequence[str], null_is_key: bool) -> Column:
-    """Refuse a null or repeated key, and return a condition that every key of ``source`` meets.
-
-    The condition is a few ranges of the first key column. Parquet keeps the least and greatest
-    value of each row group, so where keys grow with time a search skips most of an old table
-    unread. Text gets one range per first character, at most 128, so that a few padded or
-    lower-cased keys do not stretch the range of all the others.
-    """
-    first, key_type = quote(keys[0]), source.schema[keys[0]].dataType
-    family = f"least(ascii({first}), 127)" if isinstance(key_type, StringType) else "true"
-    unsafe = "_rows > 1" if null_is_key else f"_rows > 1 OR {any_null(keys)}"
-    families = (
-        source.groupBy(*quoted(keys))
-        .agg(F.count("*").alias("_rows"))
-        .groupBy(F.expr(family))
+def _span(
+    rows: DataFrame, keys: Sequence[str], partition_by: Sequence[str], unsafe: str
+) -> KeySpan:
+    located = set(partition_by) <= set(keys)
+    name = next((key for key in keys if key not in partition_by), keys[0])
+    column, column_type = quote(name), rows.schema[name].dataType
+    # Text gets one range per first character, at most 128, so that a few padded or lower-cased
+    # keys do not stretch the range of all the others.
+    initial = f"least(ascii({column}), 127)" if isinstance(column_type, StringType) else "true"
+    groups = (
+        rows.groupBy(F.expr(initial))
         .agg(
-            F.expr(f"min({first}) AS least"),
-            F.expr(f"max({first}) AS greatest"),
-            F.expr(f"max(IF({unsafe}, {struct_of(['_rows', *keys])}, NULL)) AS worst"),
+            F.expr(f"min({column}) AS least"),
+            F.expr(f"max({column}) AS greatest"),
+            F.expr(f"collect_set({partition_of(partition_by if located else ())}) AS partitions"),
+            F.expr(f"min(IF({unsafe}, {struct_of(keys)}, NULL)) AS offender"),
         )
         .collect()
     )
-    if worst := next((found.worst for found in families if found.worst), None):
+    if offenders := [group.offender.asDict() for group in groups if group.offender]:
         raise UnsafeKeysError(
-            f"the source has null or repeated keys, such as {worst[1:]} in {worst[0]} row(s);"
-            " unsafe_keys() lists them all"
+            f"the batch has null or repeated keys, such as {offenders[0]}; see unsafe_keys()"
         )
-    if not isinstance(key_type, StringType | IntegralType):
-        return F.lit(True)
-    ranges = (F.col(first).between(found.least, found.greatest) for found in families)
-    return reduce(or_, ranges, F.col(first).isNull() if null_is_key else F.lit(False))
+    partitions = {tuple(values) for group in groups for values in group.partitions}
+    ranges = F.lit(True)
+    if isinstance(column_type, StringType | IntegralType):
+        between = (F.col(column).between(group.least, group.greatest) for group in groups)
+        ranges = reduce(or_, between, F.col(column).isNull())
+    return KeySpan(partitions if located else None, ranges)

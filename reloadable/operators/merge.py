@@ -22,7 +22,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from reloadable.errors import LoadError
 from reloadable.functions.sql import columns_equal, comparable, quote, quoted
 from reloadable.operators.joins import without_keys_of
-from reloadable.operators.keys import checked_key_ranges
+from reloadable.operators.keys import KeySpan, span_of_unique_keys
 from reloadable.storage import pinned
 from reloadable.tables import Partition, Table
 from reloadable.tables.layout import clustered, require_same_columns
@@ -121,10 +121,11 @@ def merging(table: Table, source: DataFrame, rule: MergeRule) -> Iterator[Prepar
     nothing is published, so the retry finds the same changes and updates both.
     """
     _refuse_misfit(table, source, rule)
+    partition_by = table.layout.partition_by
     with pinned(source, table.spark) as batch:
-        key_ranges = checked_key_ranges(batch, rule.keys, rule.null_is_key)
-        with table.exclusive(), StagedRewrite(table, table.layout.partition_by) as rewrite:
-            reachable = _reachable_partitions(table, batch, rule, key_ranges)
+        span = span_of_unique_keys(batch, rule.keys, partition_by, rule.null_is_key)
+        with table.exclusive(), StagedRewrite(table, partition_by) as rewrite:
+            reachable = _reachable_partitions(table, batch, rule, span)
             counts, changed = _stage(rewrite, table, reachable, batch, rule)
             yield PreparedMerge(batch, changed, counts, partial(rewrite.read, changed))
             if changed:
@@ -145,22 +146,21 @@ def _refuse_misfit(table: Table, source: DataFrame, rule: MergeRule) -> None:
 
 
 def _reachable_partitions(
-    table: Table, source: DataFrame, rule: MergeRule, key_ranges: Column
+    table: Table, source: DataFrame, rule: MergeRule, span: KeySpan
 ) -> set[Partition]:
     """The partitions that a row can enter, leave or change in. Only keys are scanned for it."""
     partition_by = table.layout.partition_by
-    if not partition_by:
-        return {()}
     columns = quoted(partition_by)
     stored = table.read().alias("target")
-    reached = source.selectExpr(*columns)
-    if not set(partition_by) <= set(rule.keys):
+    reachable = span.partitions
+    if reachable is None:
         same_key = F.expr(columns_equal("target", "source", rule.keys, rule.null_is_key))
-        matched = stored.where(key_ranges).join(source.alias("source"), same_key, "left_semi")
-        reached = reached.union(matched.selectExpr(*columns))
-    if rule.delete_missing is not None:
-        reached = reached.union(stored.where(rule.delete_missing).selectExpr(*columns))
-    return partitions_in(reached, partition_by)
+        matched = stored.where(span.ranges).join(source.alias("source"), same_key, "left_semi")
+        either = source.selectExpr(*columns).union(matched.selectExpr(*columns))
+        reachable = partitions_in(either, partition_by)
+    if rule.delete_missing is None:
+        return reachable
+    return reachable | partitions_in(stored.where(rule.delete_missing), partition_by)
 
 
 def _outcomes(

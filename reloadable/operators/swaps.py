@@ -16,6 +16,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from reloadable.errors import LoadError
 from reloadable.storage import FreshPath, StoragePath
 from reloadable.tables import Namespace, Partition
 from reloadable.tables.layout import clustered, refusing_lossy_partitions, require_same_columns
@@ -30,6 +31,8 @@ class SwappedTable:
         self._by = by
         self._versions = self._table.control_folder / "versions"
         self._table.ensure(columns, [by])
+        if not self._table.layout.managed:
+            raise LoadError(f"this catalog does not manage {self._table}, so it lacks its pointers")
 
     def read(self) -> DataFrame:
         """The rows that the catalog points to now."""

@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 from reloadable.errors import LoadError
 from reloadable.functions.sql import quote, quoted
 from reloadable.operators.joins import look_up, without_keys_of
+from reloadable.operators.keys import span_of_keys
 from reloadable.tables import Partition, Table
 from reloadable.tables.layout import clustered, require_same_columns
-from reloadable.tables.partitions import in_partitions, partition_of, partitions_in
+from reloadable.tables.partitions import in_partitions, partition_of
 from reloadable.tables.staging import StagedRewrite, rewrite_partitions
 
 APPEND_NO = "append_no"
@@ -60,18 +61,16 @@ def insert_sql(table: Table, query: str, parameters: Mapping[str, object] | None
 def append_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     """Append one row for each key that the table lacks, rewriting nothing.
 
-    Rows that share a key are taken to be copies, and a null key fails the write. If the partition
+    Rows that share a key are taken to be copies, and a null key is refused. If the partition
     columns are among the keys, only the batch's own partitions are searched. The batch's keys are
     read more than once, so pin a batch that is costly or may change.
     """
     with table.exclusive():
         _require_fit(table, rows)
-        partition_by = table.layout.partition_by
-        prunable = partition_by and set(partition_by) <= set(keys)
-        stored = table.read(partitions_in(rows, partition_by) if prunable else None)
-        new = without_keys_of(rows.dropDuplicates(list(keys)), stored, keys, nulls_equal=False)
-        refusal = F.raise_error(F.lit(f"a null key would be added to {table} by every run"))
-        table.insert(new.withColumns({key: F.coalesce(quote(key), refusal) for key in keys}))
+        span = span_of_keys(rows, keys, table.layout.partition_by)
+        stored = table.read(span.partitions).where(span.ranges)
+        distinct = rows.dropDuplicates(list(keys))
+        table.insert(without_keys_of(distinct, stored, keys, nulls_equal=False))
 
 
 def append_batches_once(table: Table, rows: DataFrame, batch_id: Sequence[str]) -> None:

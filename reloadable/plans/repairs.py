@@ -11,17 +11,17 @@ from reloadable.operators.deletes import delete_matching, delete_older_copies
 from reloadable.operators.writes import replace_partitions
 from reloadable.orders import DATE, KEY, LOADED_AT
 from reloadable.storage import checkpointed
-from reloadable.tables import Partition, Table
+from reloadable.tables import Table
 from reloadable.tables.partitions import in_partitions, partitions_in
 
 
-def roll_back_failed_runs(table: Table, runs: DataFrame) -> set[Partition]:
-    """Delete the rows written by runs that the log shows as failed or evicted."""
+def roll_back_failed_runs(table: Table, runs: DataFrame) -> int:
+    """Delete the rows written by runs that failed or were evicted, and return their number."""
     return delete_matching(table, runs.where(F.col("outcome").isin(*FAILED_OUTCOMES)), ["run_id"])
 
 
-def drop_older_copies(table: Table) -> set[Partition]:
-    """Keep each order's most recently loaded row.
+def drop_older_copies(table: Table) -> int:
+    """Keep each order's most recently loaded row, and return the number of rows deleted.
 
     Ties go by the remaining columns, so that every run of the repair keeps the same row.
     """

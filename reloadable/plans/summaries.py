@@ -16,6 +16,7 @@ from reloadable.operators.merge import MergeRule, PreparedMerge, merge_into, mer
 from reloadable.operators.writes import create_if_absent, overwrite_table
 from reloadable.orders import DATE, KEY
 from reloadable.plans.ledger_loads import APPLY_CHANGES, net_changes
+from reloadable.storage import pinned
 from reloadable.tables import Table
 from reloadable.tables.partitions import outside_partitions
 
@@ -91,17 +92,23 @@ class CustomerTotals:
         """Apply a change log to the ledger and recount the customers who lose or gain by it."""
         with merging(self._orders, net_changes(changes), APPLY_CHANGES) as merge:
             if merge.partitions:
-                merge_into(self._totals, self._recount(merge), self._RULE)
+                with pinned(self._affected_customers(merge)) as affected:
+                    merge_into(self._totals, self._recount(merge, affected), self._RULE)
 
     def read(self) -> DataFrame:
         return self._totals.read().withColumn("revenue", F.col("revenue").cast("double"))
 
-    def _recount(self, merge: PreparedMerge) -> DataFrame:
+    def _affected_customers(self, merge: PreparedMerge) -> DataFrame:
         replaced = self._orders.read(merge.partitions).join(merge.source, KEY, "left_semi")
-        affected = replaced.select(CUSTOMER).union(merge.source.select(CUSTOMER)).distinct()
+        return replaced.select(CUSTOMER).union(merge.source.select(CUSTOMER)).distinct()
+
+    def _recount(self, merge: PreparedMerge, affected: DataFrame) -> DataFrame:
+        """A customer's last date cannot be taken back by arithmetic, so all dates are scanned."""
         elsewhere = outside_partitions(self._orders.layout.partition_by, merge.partitions)
         ledger_after = merge.new_rows().unionByName(self._orders.read().where(elsewhere))
-        recounted = look_up(affected, self._count(ledger_after), [CUSTOMER])
+        # Spark moves this filter down to the scan when the affected are few enough to broadcast.
+        remaining = look_up(self._count(ledger_after), affected, [CUSTOMER], "left_semi")
+        recounted = look_up(affected, remaining, [CUSTOMER])
         return recounted.withColumn("has_no_orders", F.col("n_orders").isNull())
 
     @staticmethod

@@ -5,11 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reloadable.orders import DATE, KEY, STAMPED_BOOK_COLUMNS
+from reloadable.plans.book_repairs import apply_corrections, backfill_gaps
 from reloadable.plans.daily_orders import BOOK_TABLE, backfill, load_day
 from reloadable.plans.incremental import load_arrivals
 from reloadable.plans.quarantine import split_feed
 from reloadable.queries.common import BACKFILL_DATES, LOAD_DATE, RUN_TIME, midnight, starting_book
-from reloadable.queries.sql import HAS_REAL_DATE, IN_BACKFILL, newest_sql, status_merge_sql
+from reloadable.queries.sql import (
+    AT_RUN_TIME,
+    BOOK,
+    HAS_REAL_DATE,
+    IN_BACKFILL,
+    newest_sql,
+    status_merge_sql,
+)
 from reloadable.sources.datasets import read_dataset
 from reloadable.sources.inline import inline_rows
 from reloadable.tables import scratch_namespace
@@ -79,13 +87,52 @@ def backfill_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return book.read().select(*STAMPED_BOOK_COLUMNS)
 
 
-BACKFILL_MERGE_JOB_SQL = status_merge_sql(
-    f"""(
-    SELECT earliest.* REPLACE (latest.status AS status)
-    FROM {newest_sql("order_feed", IN_BACKFILL, "order_date, change_seq DESC")} earliest
-    JOIN {newest_sql("order_feed", IN_BACKFILL, "order_date DESC, change_seq DESC")} latest
-      ON latest.order_id = earliest.order_id)"""
-)
+def _backfill_sql(dates: str) -> str:
+    """The book after one daily load, in date order, for each date that meets the condition."""
+    return status_merge_sql(f"""(
+        SELECT earliest.* REPLACE (latest.status AS status)
+        FROM {newest_sql("order_feed", dates, "order_date, change_seq DESC")} earliest
+        JOIN {newest_sql("order_feed", dates, "order_date DESC, change_seq DESC")} latest
+          ON latest.order_id = earliest.order_id)""")
+
+
+BACKFILL_MERGE_JOB_SQL = _backfill_sql(IN_BACKFILL)
+
+
+def backfill_missing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the dates whose orders the book lacks and load only those again; a re-run finds none."""
+    book = starting_book(spark, data_dir)
+    feed = read_dataset(spark, data_dir, "order_feed")
+    for run_time in (RUN_TIME, midnight("2024-05-02")):
+        backfill_gaps(book.namespace, feed, BACKFILL_DATES.first, BACKFILL_DATES.last, run_time)
+    return book.read().select(*STAMPED_BOOK_COLUMNS)
+
+
+BACKFILL_MISSING_DATES_SQL = _backfill_sql(f"""order_date IN (
+    SELECT min(order_date) FROM order_feed ANTI JOIN order_book USING (order_id)
+    WHERE order_id IS NOT NULL AND {IN_BACKFILL} GROUP BY order_id)""")
+
+
+def apply_missed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the corrections that the status-only merge left out; a re-run changes nothing."""
+    book = starting_book(spark, data_dir)
+    feed = read_dataset(spark, data_dir, "order_feed")
+    for run_time in (RUN_TIME, midnight("2024-05-02")):
+        apply_corrections(book.namespace, feed, run_time)
+    return book.read().select(*STAMPED_BOOK_COLUMNS)
+
+
+APPLY_MISSED_CORRECTIONS_SQL = f"""
+    WITH s AS (
+        SELECT * REPLACE (IF({HAS_REAL_DATE}, order_date, NULL) AS order_date)
+        FROM {newest_sql("order_feed")}),
+    corrected AS (
+        SELECT order_id, s.customer_id, s.product, s.qty, s.unit_price, t.status,
+               coalesce(s.order_date, t.order_date) AS order_date
+        FROM order_book t JOIN s USING (order_id)
+        EXCEPT SELECT {BOOK} FROM order_book)
+    SELECT {BOOK}, updated_at FROM order_book ANTI JOIN corrected USING (order_id)
+    UNION ALL SELECT {BOOK}, {AT_RUN_TIME} FROM corrected"""
 
 
 def incremental_load_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:

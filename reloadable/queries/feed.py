@@ -48,6 +48,28 @@ LATE_DATA_IMPACT_SQL = f"""
     FROM final LEFT JOIN early USING (order_date, order_id) GROUP BY order_date"""
 
 
+_LOOKBACKS = [0, 1, 2, 3, 7, 14, 30, 90]
+
+
+def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how many orders a daily load would miss or leave stale for each length of lookback."""
+    return feed.coverage_by_lookback(read_dataset(spark, data_dir, "order_feed"), _LOOKBACKS)
+
+
+LOOKBACK_COVERAGE_SQL = f"""
+    WITH changes AS (
+        SELECT *, unnest({_LOOKBACKS}) AS lookback_days FROM order_feed
+        WHERE order_id IS NOT NULL AND {HAS_REAL_DATE}),
+    orders AS (
+        SELECT lookback_days, max(change_seq) AS newest,
+               max(change_seq) FILTER (epoch_us(received_at) < epoch_us(
+                   try_cast(order_date AS DATE) + lookback_days + INTERVAL 26 HOUR)) AS loaded
+        FROM changes GROUP BY lookback_days, order_date, order_id)
+    SELECT lookback_days, count(*) AS n_orders, count(*) - count(loaded) AS missed_orders,
+           count(*) FILTER (loaded < newest) AS stale_orders
+    FROM orders GROUP BY lookback_days"""
+
+
 def unapplied_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the source's corrections that the status-only merge has left out of the book."""
     book = read_dataset(spark, data_dir, "order_book")

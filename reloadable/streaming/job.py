@@ -16,7 +16,8 @@ class StreamJob(ABC):
     """A load that applies a stream to ``table``, one micro-batch at a time.
 
     The stream's progress is kept beside the table, because batch numbers only mean something
-    together with the rows that they produced. A new job on the same table resumes from there.
+    together with the rows that they produced. A new job on the same table resumes from there;
+    to start over, use a table of another name.
     """
 
     def __init__(self, table: Table):

@@ -139,8 +139,8 @@ def test_maps_and_nested_nulls_pass_through_and_count_as_changes(spark, table):
 def test_deleting_by_key_rewrites_only_the_partitions_that_lose_rows(spark, dated):
     untouched = data_files(dated, JAN_16)
     doomed = inline_rows(spark, [("C1",), ("C4",), ("C2",), ("C2",), (None,)], "customer_id STRING")
-    assert delete_matching(dated, doomed, ["customer_id"]) == {(JAN_14,), (JAN_15,)}
-    assert delete_matching(dated, doomed, ["customer_id"]) == set()
+    assert delete_matching(dated, doomed, ["customer_id"]) == 3
+    assert delete_matching(dated, doomed, ["customer_id"]) == 0
     assert dated.partitions() == {(JAN_15,), (JAN_16,)}
     assert data_files(dated, JAN_16) == untouched
 
@@ -148,8 +148,11 @@ def test_deleting_by_key_rewrites_only_the_partitions_that_lose_rows(spark, date
 def test_older_copies_are_found_across_partitions(spark, table):
     newer, keyless = ("O001", "C1", 999.0, JAN_15), (None, "C9", 1.0, JAN_15)
     create_if_absent(table, ledger(spark, [*THREE_DAYS, newer, keyless, keyless]), ["order_date"])
-    assert delete_older_copies(table, ["order_id"], ["amount"]) == {(JAN_14,), (JAN_15,)}
-    assert delete_older_copies(table, ["order_id"], ["amount"]) == set()
+    untouched = data_files(table, JAN_16)
+    assert delete_older_copies(table, ["order_id"], ["amount"]) == 1
+    repaired = data_files(table)
+    assert delete_older_copies(table, ["order_id"], ["amount"]) == 0
+    assert untouched < repaired == data_files(table)
     assert stored_ledger(table) == bag([*THREE_DAYS[1:], newer, keyless, keyless])
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reloadable import DateRange, MergeRule, create_if_absent, merge_into, merged, scratch_namespace
 from reloadable.operators.joins import look_up, without_keys_of
-from reloadable.operators.keys import checked_key_ranges
+from reloadable.operators.keys import span_of_keys
 from reloadable.plans.daily_orders import extract_dates, net_orders
 from reloadable.sources.datasets import read_dataset
 from reloadable.sources.exports import extract_day
@@ -68,7 +68,7 @@ def test_small_batch_filters_the_stored_keys_before_they_are_shuffled(spark):
 def test_search_for_a_batch_reaches_the_scan_as_narrow_key_ranges(spark, small_data):
     keys = ["ORD-2024-01-15-001", "ORD-2024-01-15-900", "ord-2024-01-15-007", " ORD"]
     batch = inline_rows(spark, zip(keys), "order_id STRING")
-    ranges = checked_key_ranges(batch, ["order_id"], null_is_key=False)
+    ranges = span_of_keys(batch, ["order_id"]).ranges
     searched = read_dataset(spark, small_data, "order_book").select("order_id").where(ranges)
     assert "PushedFilters: [Or(" in final_plan(searched)
     assert {key[:14] for (key,) in searched.collect()} == {"ORD-2024-01-15"}

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-from itertools import count
+import threading
+from functools import partial
 
 import pytest
 
-from reloadable import MergeRule, append, create_if_absent, merge_into
+from reloadable import MergeRule, Namespace, append, create_if_absent, merge_into, scratch_namespace
 from reloadable.orders import LEDGER_SCHEMA
 from reloadable.plans.resumable import ResumableReload
 from reloadable.plans.summaries import CustomerTotals, DailyRevenue
 from reloadable.queries.recovery import DrillStop, TornTable
+from reloadable.session import run_together
 from reloadable.sources.inline import inline_rows
 from reloadable.storage import StoragePath
 from tests.support import (
@@ -33,50 +34,62 @@ SOURCE = [("O001", None, 1.0, None), ("O002", None, 2.0, None), ("O007", "C7", 7
 MERGED = [("O001", "C1", 1.0, JAN_14), ("O002", "C2", 2.0, JAN_15), *THREE_DAYS[2:], SOURCE[2]]
 
 
-@contextmanager
-def stop_at_rename(number: int):
-    """Stops the run at one of its renames. Every step of publishing begins or ends with one."""
-    renames, rename = count(), StoragePath.rename
-    stops = []
+@pytest.fixture
+def after_every_stop(spark, monkeypatch):
+    """Runs a job once per step at which it can stop, stops it there, and runs it again.
+
+    Every step of publishing begins or ends with a rename, so the job is stopped at each of its
+    renames in turn. Returns the schema of each trial.
+    """
+    run, rename = threading.local(), StoragePath.rename
 
     def rename_or_stop(source, destination):
-        if next(renames) == number:
+        run.renames = getattr(run, "renames", 0) + 1
+        if run.renames == getattr(run, "stop_at", None):
             raise DrillStop
         rename(source, destination)
 
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(StoragePath, "rename", rename_or_stop)
-        try:
-            yield stops
-        except DrillStop:
-            stops.append(number)
+    def ready(prepare, stop_at):
+        namespace, run.stop_at = scratch_namespace(spark), None
+        prepare(namespace)
+        run.renames, run.stop_at = 0, stop_at
+        return namespace
+
+    def trial(prepare, job, stop_at):
+        namespace = ready(prepare, stop_at)
+        with pytest.raises(DrillStop):
+            job(namespace)
+        job(namespace)
+        return namespace
+
+    def trials(prepare, job):
+        job(ready(prepare, stop_at=None))
+        steps = range(1, run.renames + 1)
+        assert len(steps) >= 4
+        return run_together(spark, [partial(trial, prepare, job, step) for step in steps])
+
+    monkeypatch.setattr(StoragePath, "rename", rename_or_stop)
+    return trials
+
+
+def create_orders(namespace, partition_by=("order_date",), rows=THREE_DAYS):
+    create_if_absent(namespace.table("orders"), ledger(namespace.spark, rows), partition_by)
 
 
 @LAYOUTS
-def test_merge_stopped_at_any_step_ends_like_an_undisturbed_one(spark, namespace, partition_by):
-    for step in count():
-        name = f"stopped_at_{step}"
-        create_if_absent(namespace.table(name), ledger(spark, THREE_DAYS), partition_by)
-        with stop_at_rename(step) as stopped:
-            merge_into(namespace.table(name), ledger(spark, SOURCE), AMOUNT_ONLY)
-        merge_into(namespace.table(name), ledger(spark, SOURCE), AMOUNT_ONLY)
-        assert stored_ledger(namespace.table(name)) == bag(MERGED)
-        if not stopped:
-            break
-    assert step >= 4
+def test_merge_stopped_at_any_step_ends_like_an_undisturbed_one(after_every_stop, partition_by):
+    def merge(namespace):
+        merge_into(namespace.table("orders"), ledger(namespace.spark, SOURCE), AMOUNT_ONLY)
+
+    for namespace in after_every_stop(partial(create_orders, partition_by=partition_by), merge):
+        assert stored_ledger(namespace.table("orders")) == bag(MERGED)
 
 
 @LAYOUTS
-def test_creation_stopped_at_any_step_stores_the_batch_once(spark, namespace, partition_by):
-    for step in count():
-        name = f"stopped_at_{step}"
-        with stop_at_rename(step) as stopped:
-            create_if_absent(namespace.table(name), ledger(spark, THREE_DAYS), partition_by)
-        create_if_absent(namespace.table(name), ledger(spark, THREE_DAYS), partition_by)
-        assert stored_ledger(namespace.table(name)) == bag(THREE_DAYS)
-        if not stopped:
-            break
-    assert step >= 4
+def test_creation_stopped_at_any_step_stores_the_batch_once(after_every_stop, partition_by):
+    create = partial(create_orders, partition_by=partition_by)
+    for namespace in after_every_stop(Namespace.ensure, create):
+        assert stored_ledger(namespace.table("orders")) == bag(THREE_DAYS)
 
 
 @LAYOUTS
@@ -123,26 +136,23 @@ def test_resumed_reload_leaves_recorded_dates_alone(spark, table):
 
 
 @pytest.mark.parametrize("summary_type", [DailyRevenue, CustomerTotals])
-def test_summary_is_right_after_a_stop_at_any_step_and_a_retry(spark, namespace, summary_type):
-    def with_summary(name, rows):
-        create_if_absent(namespace.table(name), ledger(spark, rows), ["order_date"])
-        return summary_type(namespace.table(name), namespace.table(f"{name}_summary"))
+def test_summary_is_right_after_a_stop_at_any_step(namespace, after_every_stop, summary_type):
+    def summary(schema):
+        return summary_type(schema.table("orders"), schema.table("summary"))
+
+    def prepare(schema):
+        create_orders(schema)
+        summary(schema)
 
     moved = ("O001", "C2", 5.0, JAN_16)
     changes = inline_rows(
-        spark,
+        namespace.spark,
         [(1, *moved, False), (2, "O004", None, None, None, True)],
         f"change_seq BIGINT, {LEDGER_SCHEMA}, is_deleted BOOLEAN",
     )
     changed = [moved, *(row for row in THREE_DAYS if row[3] != JAN_14)]
-    from_scratch = bag(with_summary("changed", changed).read())
-    for step in count():
-        summary = with_summary(f"stopped_at_{step}", THREE_DAYS)
-        with stop_at_rename(step) as stopped:
-            summary.apply(changes)
-        summary.apply(changes)
-        assert stored_ledger(namespace.table(f"stopped_at_{step}")) == bag(changed)
-        assert bag(summary.read()) == from_scratch
-        if not stopped:
-            break
-    assert step >= 8
+    create_orders(namespace, rows=changed)
+    from_scratch = bag(summary(namespace).read())
+    for trial in after_every_stop(prepare, lambda schema: summary(schema).apply(changes)):
+        assert stored_ledger(trial.table("orders")) == bag(changed)
+        assert bag(summary(trial).read()) == from_scratch

@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from reloadable import ColumnMismatchError, InvalidDateError, LoadError
+from reloadable import ColumnMismatchError, InvalidDateError, LoadError, UnsafeKeysError
 from reloadable.operators import writes
 from reloadable.operators.swaps import SwappedTable
 from reloadable.operators.totals import totals
@@ -167,7 +167,7 @@ def test_append_new_adds_unknown_keys_once_and_rewrites_nothing(spark, dated):
     files, new = data_files(dated), [("O007", "C7", 1.0, JAN_15), ("", "C8", 2.0, JAN_15)]
     for _ in range(2):
         writes.append_new(dated, ledger(spark, ONE_DAY + new * 2), ["order_id"])
-    with pytest.raises(Exception, match="null key"):
+    with pytest.raises(UnsafeKeysError):
         writes.append_new(dated, ledger(spark, [(None, "C8", 2.0, JAN_15)]), ["order_id"])
     assert stored_ledger(dated) == bag(THREE_DAYS + new)
     assert files < data_files(dated)
