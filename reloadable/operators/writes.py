@@ -58,19 +58,23 @@ def insert_sql(table: Table, query: str, parameters: Mapping[str, object] | None
         table.insert(by_position(table, table.spark.sql(query, parameters)))
 
 
-def append_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Append one row for each key that the table lacks, rewriting nothing.
+def unstored_rows(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row for each key of the batch that the table lacks.
 
     Rows that share a key are taken to be copies, and a null key is refused. If the partition
     columns are among the keys, only the batch's own partitions are searched. The batch's keys are
     read more than once, so pin a batch that is costly or may change.
     """
+    _require_fit(table, rows)
+    span = span_of_keys(rows, keys, table.layout.partition_by)
+    stored = table.read(span.partitions).where(span.ranges)
+    return without_keys_of(rows.dropDuplicates(list(keys)), stored, keys, nulls_equal=False)
+
+
+def append_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Append the batch's :func:`unstored_rows`, rewriting nothing."""
     with table.exclusive():
-        _require_fit(table, rows)
-        span = span_of_keys(rows, keys, table.layout.partition_by)
-        stored = table.read(span.partitions).where(span.ranges)
-        distinct = rows.dropDuplicates(list(keys))
-        table.insert(without_keys_of(distinct, stored, keys, nulls_equal=False))
+        table.insert(unstored_rows(table, rows, keys))
 
 
 def append_batches_once(table: Table, rows: DataFrame, batch_id: Sequence[str]) -> None:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from reloadable.functions.keys import ID_WEEK, id_week
 from reloadable.operators.joins import look_up
 from reloadable.operators.ordered import MAX_GROUP_ROWS, OrderedGroups
-from reloadable.operators.writes import append_new
+from reloadable.operators.writes import append, unstored_rows
 from reloadable.orders import KEY
 from reloadable.storage import pinned
-from reloadable.tables import Table
+from reloadable.tables import Partition, Table
 from reloadable.tables.partitions import partitions_in
 from reloadable.tables.staging import rewrite_partitions
 
@@ -48,7 +48,7 @@ class StatusHistory:
     """A table of status periods that accepts changes late, twice or out of order.
 
     A late change can split a period, and the periods alone cannot tell where. So the changes are
-    kept in a second table, and the periods of every order in a batch are derived from them afresh.
+    kept in a second table, and an order that gets a new one has its periods derived afresh.
     """
 
     def __init__(self, periods: Table):
@@ -58,18 +58,28 @@ class StatusHistory:
         self._changes.ensure(CHANGES_SCHEMA, partition_by=[ID_WEEK])
 
     def load(self, feed: DataFrame) -> None:
-        """Add the feed rows that have an order id to the history."""
+        """Add the feed rows that have an order id to the history.
+
+        New changes are stored after their periods, so a run that stops finds them new again.
+        """
         keyed = feed.where(f"{KEY} IS NOT NULL").select(KEY, "change_seq", "status", "changed_at")
+        batch = keyed.withColumn(ID_WEEK, id_week())
         with (
-            pinned(keyed.withColumn(ID_WEEK, id_week()), self._periods.spark) as batch,
+            self._changes.exclusive(),
             self._periods.exclusive(),
+            pinned(unstored_rows(self._changes, batch, [ID_WEEK, "change_seq"])) as new,
         ):
-            append_new(self._changes, batch, [ID_WEEK, "change_seq"])
-            weeks, orders = partitions_in(batch, [ID_WEEK]), batch.select(KEY).distinct()
-            with pinned(look_up(self._changes.read(weeks), orders, [KEY], "left_semi")) as touched:
-                fresh = status_periods(touched.drop(ID_WEEK)).withColumn(ID_WEEK, id_week())
-                others = look_up(self._periods.read(weeks), orders, [KEY], "left_anti")
-                rewrite_partitions(self._periods, fresh.unionByName(others), weeks)
+            if weeks := partitions_in(new, [ID_WEEK]):
+                self._derive_periods(new, weeks)
+                append(self._changes, new)
 
     def read(self) -> DataFrame:
         return self._periods.read().drop(ID_WEEK)
+
+    def _derive_periods(self, new: DataFrame, weeks: set[Partition]) -> None:
+        with pinned(new.select(KEY).distinct()) as orders:
+            known = look_up(self._changes.read(weeks), orders, [KEY], "left_semi")
+            fresh = status_periods(new.unionByName(known).drop(ID_WEEK))
+            others = look_up(self._periods.read(weeks), orders, [KEY], "left_anti")
+            periods = others.unionByName(fresh.withColumn(ID_WEEK, id_week()))
+            rewrite_partitions(self._periods, periods, weeks)

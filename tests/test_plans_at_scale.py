@@ -3,11 +3,21 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from reloadable import DateRange, MergeRule, create_if_absent, merge_into, merged, scratch_namespace
+from reloadable import (
+    DateRange,
+    MergeRule,
+    append,
+    create_if_absent,
+    merge_into,
+    merged,
+    overwrite_partitions,
+    scratch_namespace,
+)
 from reloadable.operators.joins import look_up, without_keys_of
 from reloadable.operators.keys import span_of_keys
 from reloadable.plans.daily_orders import extract_dates, net_orders
@@ -50,12 +60,21 @@ def test_look_up_of_an_aggregate_splits_a_hot_key(cramped):
     assert "skew=true" in final_plan(counted.agg(F.max("payload"), F.max("count")))
 
 
-def test_hot_partition_is_written_by_several_tasks_and_a_small_one_by_one(cramped):
+@pytest.mark.parametrize(
+    "write",
+    [append, overwrite_partitions, partial(merge_into, rule=MergeRule(["payload"]))],
+    ids=["append", "overwrite", "merge"],
+)
+def test_hot_partition_is_written_by_several_tasks_and_a_small_one_by_one(cramped, write):
     table = scratch_namespace(cramped).table("orders")
     rows = third_under_one_key(cramped).withColumn("day", F.expr("IF(key = 1, 'thin', 'peak')"))
     create_if_absent(table, rows, ["day"])
+    first_files = data_files(table)
     assert len(data_files(table, "peak")) > 4
     assert len(data_files(table, "thin")) == 1
+    write(table, rows.withColumn("key", F.col("key") + 1))
+    assert len(data_files(table, "peak") - first_files) > 4
+    assert len(data_files(table, "thin") - first_files) == 1
 
 
 def test_small_batch_filters_the_stored_keys_before_they_are_shuffled(spark):

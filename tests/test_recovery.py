@@ -10,6 +10,7 @@ import pytest
 from reloadable import MergeRule, Namespace, append, create_if_absent, merge_into, scratch_namespace
 from reloadable.orders import LEDGER_SCHEMA
 from reloadable.plans.resumable import ResumableReload
+from reloadable.plans.status_history import StatusHistory
 from reloadable.plans.summaries import CustomerTotals, DailyRevenue
 from reloadable.queries.recovery import DrillStop, TornTable
 from reloadable.session import run_together
@@ -135,6 +136,18 @@ def test_resumed_reload_leaves_recorded_dates_alone(spark, table):
     assert ResumableReload(table, "another fix").run(source, JAN_14, JAN_14) == [JAN_14]
 
 
+def test_late_change_splits_a_period_after_a_stop_at_any_step(spark, after_every_stop):
+    def load(namespace, changes):
+        schema = "order_id STRING, change_seq BIGINT, status STRING, changed_at TIMESTAMP"
+        rows = inline_rows(spark, [("A", *change, None) for change in changes], schema)
+        StatusHistory(namespace.table("history")).load(rows)
+
+    in_time, late = [(1, "PENDING"), (3, "PENDING")], [(2, "ON_HOLD")]
+    for namespace in after_every_stop(partial(load, changes=in_time), partial(load, changes=late)):
+        periods = namespace.table("history").read().select("period_no", "status")
+        assert bag(periods) == bag(in_time + late)
+
+
 @pytest.mark.parametrize("summary_type", [DailyRevenue, CustomerTotals])
 def test_summary_is_right_after_a_stop_at_any_step(namespace, after_every_stop, summary_type):
     def summary(schema):
