@@ -27,15 +27,12 @@ def look_up(
 def without_keys_of(
     rows: DataFrame, stored: DataFrame, keys: Sequence[str], nulls_equal: bool = True
 ) -> DataFrame:
-    """The ``rows``, one per key, whose key does not occur in ``stored``, which may be far larger.
+    """The ``rows``, one per key, whose key does not occur in ``stored``.
 
-    A plain anti join would shuffle every stored key. Narrowing them to the batch's keys first lets
-    Spark broadcast a small batch and filter the stored keys during their scan. Keys that cannot be
-    null should turn ``nulls_equal`` off, so that a large batch's joins share one partitioning.
+    Keys that cannot be null should turn ``nulls_equal`` off, which saves a shuffle.
     """
     stored_keys, same_key = _with_own_keys(stored.selectExpr(*quoted(keys)), keys, nulls_equal)
-    known = stored_keys.distinct().join(rows, same_key, "left_semi")
-    return rows.join(known, same_key, "left_anti")
+    return rows.join(stored_keys.distinct(), same_key, "left_anti")
 
 
 def side_by_side(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -3,46 +3,75 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
 from reloadable.errors import UnsafeKeysError
 from reloadable.functions.sql import any_null, comparable, quote, quoted, struct_of
+from reloadable.operators.joins import look_up
 from reloadable.tables.partitions import Partition, partition_of
 
+# A batch's keys are broadcast only if they were measured to take at most this much memory.
+MAX_BROADCAST_BYTES = 16 * 2**20
+_BYTES_PER_ROW = 32
 
-@dataclass(frozen=True)
-class KeySpan:
-    """Where in a table the keys of a batch can be.
+
+class BatchKeys:
+    """The keys of a batch, checked and measured in one pass, ready for searching a large table.
+
+    A null key is refused unless ``null_is_key``, and a repeated one if they must be ``unique``.
 
     Attributes:
         partitions: The batch's partitions if the partition columns are among the keys, else None.
-        ranges: A condition that all its keys meet: a few ranges of one key column. Parquet keeps
-            the least and greatest value of each row group, so where keys grow with time a search
-            skips most of an old table unread.
     """
 
-    partitions: set[Partition] | None
-    ranges: Column
-
-
-def span_of_keys(rows: DataFrame, keys: Sequence[str], partition_by: Sequence[str] = ()) -> KeySpan:
-    """The span of a batch whose keys may repeat. A null key is refused."""
-    return _span(rows, keys, partition_by, unsafe=any_null(keys))
-
-
-def span_of_unique_keys(
-    rows: DataFrame, keys: Sequence[str], partition_by: Sequence[str], null_is_key: bool
-) -> KeySpan:
-    """The span of a merge source. A repeated key is refused, and a null one unless allowed."""
-    per_key = rows.groupBy(*quoted(keys)).agg(F.count("*").alias("_rows"))
-    unsafe = "_rows > 1" if null_is_key else f"_rows > 1 OR {any_null(keys)}"
-    return _span(per_key, keys, partition_by, unsafe)
+    def __init__(
+        self,
+        batch: DataFrame,
+        keys: Sequence[str],
+        partition_by: Sequence[str] = (),
+        unique: bool = False,
+        null_is_key: bool = False,
+    ):
+        self._names = keys
+        self._keys = batch.selectExpr(*quoted(keys))
+        ranged = next((key for key in keys if key not in partition_by), keys[0])
+        located = set(partition_by) <= set(keys)
+
+        counted = self._keys.groupBy(*quoted(keys)).agg(F.count("*").alias("_rows"))
+        rows = counted if unique else self._keys.withColumn("_rows", F.lit(1))
+        unsafe = "_rows > 1" if null_is_key else f"_rows > 1 OR {any_null(keys)}"
+        groups = _measure(rows, keys, ranged, partition_by if located else (), unsafe)
+        if offenders := [group.offender.asDict() for group in groups if group.offender]:
+            raise UnsafeKeysError(
+                f"the batch has null or repeated keys, such as {offenders[0]}; see unsafe_keys()"
+            )
+
+        found = {tuple(values) for group in groups for values in group.partitions}
+        self.partitions: set[Partition] | None = found if located else None
+        self._few = sum(group.n_bytes for group in groups) <= MAX_BROADCAST_BYTES
+        self._in_ranges = F.lit(True)
+        if isinstance(batch.schema[ranged].dataType, StringType | IntegralType):
+            column = F.col(quote(ranged))
+            ranges = (column.between(group.least, group.greatest) for group in groups)
+            self._in_ranges = reduce(or_, ranges, column.isNull())
+
+    def matches(self, stored: DataFrame) -> DataFrame:
+        """Exactly the ``stored`` rows that have one of these keys.
+
+        The keys' ranges reach the scan. Parquet keeps the least and greatest value of each row
+        group, so where keys grow with time most of an old table is skipped unread.
+        """
+        keys = F.broadcast(self._keys) if self._few else self._keys.distinct()
+        return look_up(stored.where(self._in_ranges), keys, self._names, "left_semi")
+
+    def candidates(self, stored: DataFrame) -> DataFrame:
+        """The :meth:`matches`, and any other rows that it would take a shuffle to rule out."""
+        return self.matches(stored) if self._few else stored.where(self._in_ranges)
 
 
 def unsafe_keys(source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -67,32 +96,24 @@ def unsafe_keys(source: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _span(
-    rows: DataFrame, keys: Sequence[str], partition_by: Sequence[str], unsafe: str
-) -> KeySpan:
-    located = set(partition_by) <= set(keys)
-    name = next((key for key in keys if key not in partition_by), keys[0])
-    column, column_type = quote(name), rows.schema[name].dataType
-    # Text gets one range per first character, at most 128, so that a few padded or lower-cased
-    # keys do not stretch the range of all the others.
-    initial = f"least(ascii({column}), 127)" if isinstance(column_type, StringType) else "true"
-    groups = (
-        rows.groupBy(F.expr(initial))
+def _measure(
+    rows: DataFrame, keys: Sequence[str], ranged: str, partition_by: Sequence[str], unsafe: str
+) -> list[Row]:
+    """The range, size, partitions and first unsafe key of ``rows``.
+
+    Text is measured per first character, in at most 128 groups, so that a few padded or lower-cased
+    keys do not stretch the range of all the others.
+    """
+    column = quote(ranged)
+    is_text = isinstance(rows.schema[ranged].dataType, StringType)
+    return (
+        rows.groupBy(F.expr(f"least(ascii({column}), 127)" if is_text else "true"))
         .agg(
             F.expr(f"min({column}) AS least"),
             F.expr(f"max({column}) AS greatest"),
-            F.expr(f"collect_set({partition_of(partition_by if located else ())}) AS partitions"),
+            F.expr(f"sum({_BYTES_PER_ROW} + octet_length(string({struct_of(keys)}))) AS n_bytes"),
+            F.expr(f"collect_set({partition_of(partition_by)}) AS partitions"),
             F.expr(f"min(IF({unsafe}, {struct_of(keys)}, NULL)) AS offender"),
         )
         .collect()
     )
-    if offenders := [group.offender.asDict() for group in groups if group.offender]:
-        raise UnsafeKeysError(
-            f"the batch has null or repeated keys, such as {offenders[0]}; see unsafe_keys()"
-        )
-    partitions = {tuple(values) for group in groups for values in group.partitions}
-    ranges = F.lit(True)
-    if isinstance(column_type, StringType | IntegralType):
-        between = (F.col(column).between(group.least, group.greatest) for group in groups)
-        ranges = reduce(or_, between, F.col(column).isNull())
-    return KeySpan(partitions if located else None, ranges)

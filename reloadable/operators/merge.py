@@ -22,7 +22,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from reloadable.errors import LoadError
 from reloadable.functions.sql import columns_equal, comparable, quote, quoted
 from reloadable.operators.joins import without_keys_of
-from reloadable.operators.keys import KeySpan, span_of_unique_keys
+from reloadable.operators.keys import BatchKeys
 from reloadable.storage import pinned
 from reloadable.tables import Partition, Table
 from reloadable.tables.layout import clustered, require_same_columns
@@ -60,6 +60,11 @@ class MergeRule:
         if isinstance(self.keys, str) or not self.keys:
             raise ValueError("a merge needs a list of one or more key columns")
 
+    @property
+    def doomed(self) -> Column:
+        """True for a source row that deletes its key, and false, never null, for any other."""
+        return F.expr(f"{quote(self.delete_flag)} IS TRUE" if self.delete_flag else "false")
+
     def assignments(self, schema: StructType) -> dict[str, str]:
         """The SQL for the new value of every column that an update sets."""
         updatable = [name for name in schema.names if name not in self.keys]
@@ -103,7 +108,8 @@ class PreparedMerge:
 
 def merged(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
     """What ``target`` would hold after the merge. The source must have one row per key."""
-    return _outcomes(target, source, rule, ()).where(_SURVIVES).selectExpr(*quoted(target.columns))
+    outcomes = _stored_rows(target, source, rule, ()).union(_inserted_rows(target, source, rule))
+    return outcomes.where(_SURVIVES).selectExpr(*quoted(target.columns))
 
 
 def merge_into(table: Table, source: DataFrame, rule: MergeRule) -> MergeCounts:
@@ -123,10 +129,9 @@ def merging(table: Table, source: DataFrame, rule: MergeRule) -> Iterator[Prepar
     _refuse_misfit(table, source, rule)
     partition_by = table.layout.partition_by
     with pinned(source, table.spark) as batch:
-        span = span_of_unique_keys(batch, rule.keys, partition_by, rule.null_is_key)
+        keys = BatchKeys(batch, rule.keys, partition_by, unique=True, null_is_key=rule.null_is_key)
         with table.exclusive(), StagedRewrite(table, partition_by) as rewrite:
-            reachable = _reachable_partitions(table, batch, rule, span)
-            counts, changed = _stage(rewrite, table, reachable, batch, rule)
+            counts, changed = _stage(rewrite, table, batch, keys, rule)
             yield PreparedMerge(batch, changed, counts, partial(rewrite.read, changed))
             if changed:
                 rewrite.record(changed)
@@ -146,46 +151,46 @@ def _refuse_misfit(table: Table, source: DataFrame, rule: MergeRule) -> None:
 
 
 def _reachable_partitions(
-    table: Table, source: DataFrame, rule: MergeRule, span: KeySpan
+    table: Table, source: DataFrame, keys: BatchKeys, rule: MergeRule
 ) -> set[Partition]:
     """The partitions that a row can enter, leave or change in. Only keys are scanned for it."""
-    partition_by = table.layout.partition_by
-    columns = quoted(partition_by)
-    stored = table.read().alias("target")
-    reachable = span.partitions
+    stored, partition_by = table.read(), table.layout.partition_by
+    reachable = keys.partitions
     if reachable is None:
-        same_key = F.expr(columns_equal("target", "source", rule.keys, rule.null_is_key))
-        matched = stored.where(span.ranges).join(source.alias("source"), same_key, "left_semi")
-        either = source.selectExpr(*columns).union(matched.selectExpr(*columns))
+        columns = quoted(partition_by)
+        either = source.selectExpr(*columns).union(keys.matches(stored).selectExpr(*columns))
         reachable = partitions_in(either, partition_by)
     if rule.delete_missing is None:
         return reachable
     return reachable | partitions_in(stored.where(rule.delete_missing), partition_by)
 
 
-def _outcomes(
+def _inserted_rows(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
+    """The source's unknown keys, in the columns of :func:`_stored_rows`."""
+    unknown = without_keys_of(source.where(~rule.doomed), target, rule.keys, rule.null_is_key)
+    return unknown.selectExpr(*quoted(target.columns), "'inserted'", "NULL")
+
+
+def _stored_rows(
     target: DataFrame, source: DataFrame, rule: MergeRule, partition_by: Sequence[str]
 ) -> DataFrame:
-    """Every target row and every insert, with ``_outcome`` and the partition it ``_came_from``."""
+    """Every target row as merged, with its ``_outcome`` and the partition it ``_came_from``."""
     schema = target.schema
-    doomed = f"{quote(rule.delete_flag)} IS TRUE" if rule.delete_flag else "false"
     in_scope = F.lit(False) if rule.delete_missing is None else rule.delete_missing
-    source = source.withColumn("_doomed", F.expr(doomed))
+    source = source.withColumn("_doomed", rule.doomed)
     same_key = F.expr(columns_equal("target", "source", rule.keys, rule.null_is_key))
 
     values = {name: f"target.{quote(name)}" for name in schema.names}
     for name, new in rule.assignments(schema).items():
         values[name] = f"IF(_outcome = 'updated', {new}, {values[name]}) AS {quote(name)}"
     came_from = f"{partition_of(partition_by, 'target')} AS _came_from"
-    stored = (
+    return (
         target.withColumn("_in_scope", in_scope)
         .alias("target")
         .join(source.alias("source"), same_key, "left")
         .withColumn("_outcome", _outcome_of_stored_row(rule, schema))
         .selectExpr(*values.values(), "_outcome", came_from)
     )
-    unknown = without_keys_of(source.where("NOT _doomed"), target, rule.keys, rule.null_is_key)
-    return stored.union(unknown.selectExpr(*quoted(schema.names), "'inserted'", "NULL"))
 
 
 def _outcome_of_stored_row(rule: MergeRule, schema: StructType) -> Column:
@@ -203,15 +208,15 @@ def _outcome_of_stored_row(rule: MergeRule, schema: StructType) -> Column:
 
 
 def _stage(
-    rewrite: StagedRewrite,
-    table: Table,
-    reachable: set[Partition],
-    source: DataFrame,
-    rule: MergeRule,
+    rewrite: StagedRewrite, table: Table, source: DataFrame, keys: BatchKeys, rule: MergeRule
 ) -> tuple[MergeCounts, frozenset[Partition]]:
     """Stage the reachable partitions as merged; return the counts and those that changed."""
     layout = table.layout
-    outcomes = _outcomes(table.read(reachable), source, rule, layout.partition_by)
+    reachable = _reachable_partitions(table, source, keys, rule)
+    target = table.read(reachable)
+    stored = _stored_rows(target, source, rule, layout.partition_by)
+    outcomes = stored.union(_inserted_rows(keys.candidates(target), source, rule))
+
     changes = "_outcome IN ('inserted', 'updated', 'deleted')"
     measures = [
         f"collect_set(IF({changes}, {partition_of(layout.partition_by)}, NULL)) AS entered",

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from reloadable.errors import LoadError
 from reloadable.functions.sql import quote, quoted
 from reloadable.operators.joins import look_up, without_keys_of
-from reloadable.operators.keys import span_of_keys
+from reloadable.operators.keys import BatchKeys
 from reloadable.tables import Partition, Table
 from reloadable.tables.layout import clustered, require_same_columns
 from reloadable.tables.partitions import in_partitions, partition_of
@@ -66,8 +66,8 @@ def unstored_rows(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFra
     read more than once, so pin a batch that is costly or may change.
     """
     _require_fit(table, rows)
-    span = span_of_keys(rows, keys, table.layout.partition_by)
-    stored = table.read(span.partitions).where(span.ranges)
+    offered = BatchKeys(rows, keys, table.layout.partition_by)
+    stored = offered.candidates(table.read(offered.partitions))
     return without_keys_of(rows.dropDuplicates(list(keys)), stored, keys, nulls_equal=False)
 
 

@@ -11,6 +11,7 @@ from reloadable.functions.dates import DateRange, is_calendar_date
 from reloadable.functions.sql import struct_of
 from reloadable.functions.stamps import stamp
 from reloadable.operators.joins import without_keys_of
+from reloadable.operators.keys import BatchKeys
 from reloadable.operators.merge import MergeCounts, MergeRule, merge_into
 from reloadable.orders import BOOK_COLUMNS, DATE, KEY, PLACED_COLUMNS, UPDATED_AT
 from reloadable.plans.daily_orders import BOOK_TABLE, STATUS_ONLY, extract_dates, net_orders
@@ -34,10 +35,12 @@ def backfill_gaps(
     range counts for the earliest. Afterwards no order is missing, so a re-run finds no date.
     """
     rows = extract_dates(feed, DateRange(first_date, last_date))
-    fed = rows.where(f"{KEY} IS NOT NULL").groupBy(KEY).agg(F.min(F.to_date(DATE)).alias(DATE))
+    keyed = rows.where(f"{KEY} IS NOT NULL")
+    fed = keyed.groupBy(KEY).agg(F.min(F.to_date(DATE)).alias(DATE))
     book = namespace.table(BOOK_TABLE)
     with book.exclusive():
-        gaps = partitions_in(without_keys_of(fed, book.read(), [KEY], nulls_equal=False), [DATE])
+        stored = BatchKeys(keyed, [KEY]).candidates(book.read())
+        gaps = partitions_in(without_keys_of(fed, stored, [KEY], nulls_equal=False), [DATE])
         if gaps:
             orders = net_orders(rows.where(in_partitions([DATE], gaps)))
             merge_into(book, stamp(orders, UPDATED_AT, run_time), STATUS_ONLY)

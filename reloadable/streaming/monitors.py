@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reloadable.functions import money
 from reloadable.functions.dates import MICROS_PER_HOUR, is_calendar_date, utc_hour, utc_week
 from reloadable.operators.joins import look_up
-from reloadable.operators.keys import span_of_keys
+from reloadable.operators.keys import BatchKeys
 from reloadable.operators.merge import MergeRule, merge_into, merging
 from reloadable.operators.writes import append_new, overwrite_partition, overwrite_table
 from reloadable.orders import DATE, KEY
@@ -140,8 +140,7 @@ class ExportRelease(StreamJob):
         overwrite_partition(self._arrivals, packed, {BATCH_ID: batch_id})
         arrivals = self._arrivals.read()
         touched = arrivals.where(f"{BATCH_ID} = {batch_id}").select("export_id").distinct()
-        nearby = arrivals.where(span_of_keys(touched, ["export_id"]).ranges)
-        with pinned(self._ready(look_up(nearby, touched, ["export_id"], "left_semi"))) as ready:
+        with pinned(self._ready(BatchKeys(touched, ["export_id"]).matches(arrivals))) as ready:
             append_new(self.table, ready, ["export_id"])
 
     def read(self) -> DataFrame:

@@ -55,7 +55,9 @@ def test_every_target_copy_is_updated_and_stays_and_null_overwrites(spark, table
     assert stored_ledger(table) == bag(blanked * 3)
 
 
-def test_moving_all_rows_out_of_a_partition_drops_it(spark, dated):
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20], ids=["shuffled", "broadcast"])
+def test_moving_all_rows_out_of_a_partition_drops_it(spark, dated, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("reloadable.operators.keys.MAX_BROADCAST_BYTES", broadcast_bytes)
     untouched = data_files(dated, JAN_16)
     moved = [("O001", "C1", 100.0, JAN_15), ("O004", "C4", 120.0, None)]
     merge_into(dated, ledger(spark, moved), BY_ID)

@@ -19,7 +19,7 @@ from reloadable import (
     scratch_namespace,
 )
 from reloadable.operators.joins import look_up, without_keys_of
-from reloadable.operators.keys import span_of_keys
+from reloadable.operators.keys import BatchKeys
 from reloadable.plans.daily_orders import extract_dates, net_orders
 from reloadable.sources.datasets import read_dataset
 from reloadable.sources.exports import extract_day
@@ -77,18 +77,26 @@ def test_hot_partition_is_written_by_several_tasks_and_a_small_one_by_one(crampe
     assert len(data_files(table, "thin") - first_files) == 1
 
 
-def test_small_batch_filters_the_stored_keys_before_they_are_shuffled(spark):
-    stored = spark.range(3_000_000).selectExpr("xxhash64(id) AS key")
-    batch = spark.range(-5, 5).selectExpr("xxhash64(id) AS key")
-    plan = final_plan(without_keys_of(batch, stored, ["key"]))
-    assert plan.index("Exchange hashpartitioning") < plan.index("LeftSemi, BuildRight")
+def test_small_batch_filters_the_stored_keys_before_they_are_shuffled(cramped):
+    stored = cramped.range(3_000_000).selectExpr("xxhash64(id) AS key")
+    batch = cramped.range(-5, 5).selectExpr("xxhash64(id) AS key")
+    candidates = BatchKeys(batch, ["key"]).candidates(stored)
+    assert "Exchange hashpartitioning" not in final_plan(candidates)
+    assert candidates.count() == without_keys_of(batch, candidates, ["key"]).count() == 5
 
 
-def test_search_for_a_batch_reaches_the_scan_as_narrow_key_ranges(spark, small_data):
+def test_batch_of_few_but_very_long_keys_is_not_broadcast(cramped):
+    batch = cramped.range(20).selectExpr("rpad(id, 1000000, 'x') AS key")
+    matches = BatchKeys(batch, ["key"]).matches(batch.where("key > '9'")).selectExpr("length(key)")
+    assert "Broadcast" not in final_plan(matches)
+    assert matches.count() == 1
+
+
+def test_search_for_a_large_batch_reaches_the_scan_as_narrow_ranges(spark, small_data, monkeypatch):
+    monkeypatch.setattr("reloadable.operators.keys.MAX_BROADCAST_BYTES", 0)
     keys = ["ORD-2024-01-15-001", "ORD-2024-01-15-900", "ord-2024-01-15-007", " ORD"]
-    batch = inline_rows(spark, zip(keys), "order_id STRING")
-    ranges = span_of_keys(batch, ["order_id"]).ranges
-    searched = read_dataset(spark, small_data, "order_book").select("order_id").where(ranges)
+    batch = BatchKeys(inline_rows(spark, zip(keys), "order_id STRING"), ["order_id"])
+    searched = batch.candidates(read_dataset(spark, small_data, "order_book").select("order_id"))
     assert "PushedFilters: [Or(" in final_plan(searched)
     assert {key[:14] for (key,) in searched.collect()} == {"ORD-2024-01-15"}
 
