@@ -22,6 +22,7 @@ from reloadable.operators.ordered import lower_median
 from reloadable.operators.totals import count_per_date
 from reloadable.orders import BOOK_COLUMNS, DATE, KEY, PLACED_COLUMNS
 from reloadable.sources.changes import latest_changes, without_redeliveries
+from reloadable.storage import written
 from reloadable.tables.layout import require_columns
 
 # The rank of an estimated quantile is off by at most one part in this many.
@@ -144,7 +145,7 @@ def odd_prices_by_date(book: DataFrame, factor: int = 10, max_odd_percent: int =
     price, usual_price = money.exact("unit_price"), money.exact("usual_price")
     odd = checkable & ((price > usual_price * factor) | (price * factor < usual_price))
     return (
-        look_up(book, usual, ["product"])
+        look_up(book, written(usual), ["product"])
         .groupBy(DATE)
         .agg(F.count_if(checkable).alias("n_checked"), F.count_if(odd).alias("n_odd"))
         .withColumn("needs_reload", F.col("n_odd") * 100 > F.col("n_checked") * max_odd_percent)

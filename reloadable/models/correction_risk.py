@@ -51,7 +51,7 @@ def with_risk(orders: DataFrame, training: DataFrame) -> DataFrame:
 
     scored = orders.withColumn("log_odds", F.lit(overall_odds))
     for feature in FEATURES:
-        shifted = look_up(scored, training.groupBy(feature).agg(shift), [feature])
+        shifted = look_up(scored, written(training.groupBy(feature).agg(shift)), [feature])
         log_odds = F.expr("log_odds + coalesce(shift, 0)")
         scored = shifted.withColumn("log_odds", log_odds).drop("shift")
     return scored.withColumn("risk", F.expr("1 / (1 + exp(-log_odds))")).drop("log_odds")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reloadable.functions.sql import quote, quoted, struct_of
 from reloadable.operators.joins import look_up
+from reloadable.storage import written
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -28,7 +29,7 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def newest_version(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """Per key, all rows of the highest ``version``; rows without one count if no row has one."""
     newest = rows.groupBy(*quoted(keys)).agg(F.max(quote(version)).alias(version))
-    return look_up(rows, newest, [*keys, version], "left_semi")
+    return look_up(rows, written(newest), [*keys, version], "left_semi")
 
 
 def _one_per_key(

@@ -28,6 +28,7 @@ from reloadable.errors import LoadError
 from reloadable.functions.sql import quote, quoted
 from reloadable.operators.joins import look_up, without_keys_of
 from reloadable.operators.keys import BatchKeys
+from reloadable.storage import pinned
 from reloadable.tables import Partition, Table
 from reloadable.tables.layout import clustered, require_same_columns
 from reloadable.tables.partitions import in_partitions, partition_of
@@ -88,8 +89,10 @@ def append_batches_once(table: Table, rows: DataFrame, batch_id: Sequence[str])
         table.ensure(rows.withColumn(APPEND_NO, F.lit(0)).schema, partition_by=[APPEND_NO])
         number = 1 + max((int(value) for (value,) in table.partitions()), default=0)
         offered = rows.selectExpr(*quoted(batch_id)).distinct()
-        new = without_keys_of(offered, table.read(), batch_id)
-        overwrite_partition(table, look_up(rows, new, batch_id, "left_semi"), {APPEND_NO: number})
+        with pinned(without_keys_of(offered, table.read(), batch_id)) as new:
+            if not new.isEmpty():
+                added = look_up(rows, new, batch_id, "left_semi")
+                overwrite_partition(table, added, {APPEND_NO: number})
 
 
 def create_if_absent(table: Table, rows: DataFrame, partition_by: Sequence[str] = ()) -> bool:

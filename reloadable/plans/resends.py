@@ -12,7 +12,7 @@ from reloadable.operators.joins import look_up
 from reloadable.operators.latest import newest_version
 from reloadable.operators.writes import overwrite_partitions, replace_partitions
 from reloadable.orders import DATE, KEY, LOADED_AT
-from reloadable.storage import checkpointed, pinned
+from reloadable.storage import checkpointed, pinned, written
 from reloadable.tables import Table
 from reloadable.tables.partitions import in_partitions, partitions_in
 
@@ -43,7 +43,7 @@ def publish_sound_dates(
     """
     with pinned(newest_deliveries(resent), table.spark) as candidates, table.exclusive():
         dates = partitions_in(candidates, [DATE])
-        verdicts = checkpointed(judge_deliveries(candidates, table.read(dates), min_share))
+        verdicts = written(judge_deliveries(candidates, table.read(dates), min_share))
         sound = partitions_in(verdicts.where(F.col("verdict") == PUBLISHED), [DATE])
 
         unsound = candidates.where(in_partitions([DATE], dates - sound))

@@ -25,7 +25,7 @@ from reloadable.orders import (
 )
 from reloadable.plans.daily_orders import load_day
 from reloadable.queries.common import LOAD_DATE, RUN_TIME, extract_of, loaded_ledger, starting_book
-from reloadable.queries.sql import newest_sql, status_merge_sql
+from reloadable.queries.sql import LEDGER, REVENUE, newest_sql, status_merge_sql
 from reloadable.session import run_together
 from reloadable.sources.changes import latest_changes
 from reloadable.sources.datasets import read_dataset
@@ -104,6 +104,15 @@ def consistent_reads_during_load(spark: SparkSession, data_dir: str) -> DataFram
     return inline_rows(spark, seen, "saw STRING, n_rows BIGINT, revenue DOUBLE")
 
 
+CONSISTENT_READS_DURING_LOAD_SQL = f"""
+    WITH old AS (SELECT {LEDGER} FROM loaded_orders WHERE order_date = '{LOAD_DATE}'),
+         new AS (SELECT {LEDGER} FROM order_extract WHERE order_date = '{LOAD_DATE}')
+    SELECT 'new' AS saw, count(*) AS n_rows, {REVENUE} AS revenue FROM new
+    UNION ALL
+    SELECT 'old', count(*), {REVENUE} FROM old
+    HAVING EXISTS (FROM old EXCEPT ALL FROM new) OR EXISTS (FROM new EXCEPT ALL FROM old)"""
+
+
 def _summary_of_date(rows: DataFrame) -> Row:
     day = rows.where(F.col(DATE) == LOAD_DATE)
     (summary,) = day.agg(

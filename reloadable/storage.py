@@ -123,8 +123,9 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def written(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now into Parquet in the shared folder, and return that copy.
 
-    A checkpoint keeps Spark's guess of its size, which compounds from join to join. Files have a
-    true size, and their columns can be read singly, so this suits loops and large results.
+    Unlike a checkpoint, which keeps Spark's guess, files have a true size. So an aggregate that
+    turns out small is broadcast and spares the other side of its join a shuffle, and guesses do
+    not compound in a loop.
     """
     return _copied(rows, FreshPath(shared_folder(rows.sparkSession), "written"))
 

@@ -5,7 +5,8 @@ finds no other live file it holds the lock; otherwise it withdraws and tries aga
 runs that announce together at least one sees the other, so this needs only a listing that shows
 finished writes, which HDFS and the major object stores give. It needs no atomic create or rename.
 
-The holder keeps rewriting its file. The file of a run that died stops counting after the lease.
+The holder keeps rewriting its file. The file of a run that died stops counting after the lease that
+is written in its name.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ class StorageLock:
     def __init__(self, folder: StoragePath, policy: LockPolicy):
         self._folder = folder
         self._policy = policy
-        self._claim = FreshPath(folder, "run")
+        self._claim = FreshPath(folder, f"lease_{policy.lease_seconds}")
         self._released = threading.Event()
         self._renewer = threading.Thread(target=self._keep_renewing, daemon=True)
         self._renewed_at = 0.0
@@ -77,7 +78,7 @@ class StorageLock:
             self._claim.write_text("")
             claims = self._folder.modification_times()
             now = claims.pop(self._claim.name)
-            acquired = all(now - seen > self._policy.lease_seconds for seen in claims.values())
+            acquired = all(now - renewed > _lease_of(name) for name, renewed in claims.items())
         finally:
             if not acquired:
                 self._claim.remove()
@@ -93,3 +94,7 @@ class StorageLock:
                 continue
             if not self._lapsed():
                 self._renewed_at = attempted_at
+
+
+def _lease_of(claim: str) -> float:
+    return float(claim.split("_")[1])

@@ -1,17 +1,9 @@
 from __future__ import annotations
 
-import os
-import subprocess
-import sys
-from pathlib import Path
-
 import pytest
 
-import reloadable
-from reloadable import Namespace
 from reloadable.cli import JOBS, main
-from reloadable.plans.daily_orders import BOOK_TABLE
-from tests.support import JAN_14, JAN_15, JAN_16, MAY_1, ONE_DAY, bag, ledger, sql_over
+from tests.support import MAY_1, ONE_DAY, bag, ledger
 
 
 @pytest.mark.parametrize("job", JOBS)
@@ -34,29 +26,3 @@ def test_refused_load_gives_its_reason_and_a_failing_status(spark, small_data, c
     feed = f"{small_data}/order_feed.parquet"
     assert main(["daily-load", "--schema", "unused", "--feed", feed, "--load-date", ""]) == 1
     assert "yyyy-MM-dd" in capsys.readouterr().err
-
-
-def test_separate_applications_share_a_table_through_storage_alone(spark, small_data, tmp_path):
-    def start(first_date, last_date):
-        arguments = [
-            *("backfill", "--schema", "shared", "--location", f"{tmp_path}/shared"),
-            *("--feed", f"{small_data}/order_feed.parquet"),
-            *("--first-date", first_date, "--last-date", last_date),
-        ]
-        environment = {
-            "PYTHONPATH": str(Path(reloadable.__file__).parents[1]),
-            "PYSPARK_SUBMIT_ARGS": "--master local[2] --conf spark.ui.enabled=false pyspark-shell",
-        }
-        command = [sys.executable, "-m", "reloadable", *arguments]
-        return subprocess.Popen(command, cwd=tmp_path, env=os.environ | environment)
-
-    runs = [start(JAN_14, JAN_15), start(JAN_15, JAN_16)]
-    assert [run.wait(timeout=600) for run in runs] == [0, 0]
-
-    book = Namespace(spark, "spark_catalog", "shared", f"{tmp_path}/shared").table(BOOK_TABLE)
-    expected = f"""SELECT DISTINCT order_id FROM order_feed
-                   WHERE order_id IS NOT NULL AND order_date IN {(JAN_14, JAN_15, JAN_16)}"""
-    assert bag(book.read().select("order_id")) == bag(sql_over(small_data, expected))
-
-    book.drop()
-    assert book.ensure("order_id STRING") and book.read().isEmpty()

@@ -37,17 +37,18 @@ def test_holders_never_overlap(spark, folder):
 
 def test_living_holder_keeps_the_lock_beyond_one_lease(folder):
     with StorageLock(folder, BRIEF) as holder:
-        with pytest.raises(LockTimeoutError), StorageLock(folder, BRIEF):
+        impatient = LockPolicy(lease_seconds=0.01, wait_seconds=4)
+        with pytest.raises(LockTimeoutError), StorageLock(folder, impatient):
             pass
         holder.confirm()
 
 
 def test_dead_holder_is_waited_out_and_its_file_is_left_alone(folder):
-    (folder / "run_that_died").write_text("")
+    (folder / "lease_2_of_a_run_that_died").write_text("")
     started = time.monotonic()
     with StorageLock(folder, BRIEF):
         assert time.monotonic() - started > BRIEF.lease_seconds / 2
-    assert folder.names() == ["run_that_died"]
+    assert folder.names() == ["lease_2_of_a_run_that_died"]
 
 
 def test_holder_that_cannot_renew_must_not_go_on(folder, monkeypatch):
