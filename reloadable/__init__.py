@@ -14,7 +14,9 @@ from reloadable.errors import (
 )
 from reloadable.functions.dates import DateRange
 from reloadable.functions.stamps import stamp
+from reloadable.operators.keys import unsafe_keys
 from reloadable.operators.merge import MergeCounts, MergeRule, merge_into, merged, merging
+from reloadable.operators.swaps import SwappedTable
 from reloadable.operators.writes import (
     append,
     append_batches_once,
@@ -27,6 +29,7 @@ from reloadable.operators.writes import (
     replace_partitions,
 )
 from reloadable.tables import Namespace, Table, scratch_namespace
+from reloadable.tables.lock import LockPolicy
 
 __all__ = [
     "ColumnMismatchError",
@@ -35,10 +38,12 @@ __all__ = [
     "InvalidDateError",
     "LoadError",
     "LockLostError",
+    "LockPolicy",
     "LockTimeoutError",
     "MergeCounts",
     "MergeRule",
     "Namespace",
+    "SwappedTable",
     "Table",
     "UnsafeKeysError",
     "append",
@@ -55,4 +60,5 @@ __all__ = [
     "replace_partitions",
     "scratch_namespace",
     "stamp",
+    "unsafe_keys",
 ]

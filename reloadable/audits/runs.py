@@ -61,12 +61,10 @@ def retry_families(runs: DataFrame) -> DataFrame:
     links = look_up(runs, retried, ["retry_of"]).selectExpr(
         "run_id AS node", "IF(retried_at < started_at, retry_of, NULL) AS parent"
     )
-    traced = (
-        trace_to_roots(links)
-        .selectExpr("node AS run_id", "root AS root_run_id", "depth")
-        .join(runs.select("run_id", "outcome"), "run_id")
+    traced = trace_to_roots(links).selectExpr("node AS run_id", "root AS root_run_id", "depth")
+    families = (
+        traced.join(runs, "run_id")
+        .groupBy("root_run_id")
+        .agg(F.expr("count(*) AS family_runs"), F.expr(f"count_if({SUCCEEDED}) family_successes"))
     )
-    families = traced.groupBy("root_run_id").agg(
-        F.expr("count(*) AS family_runs"), F.expr(f"count_if({SUCCEEDED}) AS family_successes")
-    )
-    return look_up(traced.drop("outcome"), families, ["root_run_id"])
+    return look_up(traced, families, ["root_run_id"])

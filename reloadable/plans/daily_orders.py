@@ -67,9 +67,10 @@ def backfill(
 
 
 def extract_dates(feed: DataFrame, dates: DateRange) -> DataFrame:
-    """The feed's rows of these dates. A feed that lacks a needed column is refused."""
-    require_columns(feed, ["change_seq", *BOOK_COLUMNS], "the feed cannot be loaded")
-    return feed.where(dates.contains(DATE))
+    """The feed's rows of these dates. A missing column is refused, and an unneeded one ignored."""
+    needed = ["change_seq", *BOOK_COLUMNS]
+    require_columns(feed, needed, "the feed cannot be loaded")
+    return feed.where(dates.contains(DATE)).selectExpr(*needed)
 
 
 def replace_dates(table: Table, rows: DataFrame, dates: DateRange) -> None:

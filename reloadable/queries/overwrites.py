@@ -77,8 +77,8 @@ def insert_overwrite_job(spark: SparkSession, data_dir: str) -> DataFrame:
         WHERE order_date = :load_date"""
     for _ in range(3):
         insert_overwrite_date(table, LOAD_DATE, query)
-    neighbours = table.read(date_partitions(["2024-01-14", LOAD_DATE]))
-    log.info("stored rows by date: %s", dict(neighbours.groupBy(DATE).count().collect()))
+    for day in ("2024-01-14", LOAD_DATE):
+        log.info("%s holds %d rows for %s", table, table.read(date_partitions([day])).count(), day)
     return table.read()
 
 

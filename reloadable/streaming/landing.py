@@ -13,7 +13,8 @@ from reloadable.tables import Table
 class ExactlyOnceAppend(StreamJob):
     """Lands every row of a stream of the DDL ``schema``, with its UTC ``arrival_date``.
 
-    Each micro-batch is a partition of its own, so a batch that is replayed replaces itself.
+    Each micro-batch is a partition of its own, so a batch that is replayed replaces itself. Pick
+    a trigger interval of minutes rather than seconds, to keep the partitions few.
     """
 
     def __init__(self, table: Table, schema: str):

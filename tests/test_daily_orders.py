@@ -68,10 +68,10 @@ def test_date_without_orders_still_creates_the_table(spark, namespace):
     assert report.created_table and report.rows_by_date == {JAN_15: 0}
 
 
-def test_rows_without_a_key_are_set_aside_once(spark, namespace):
+def test_rows_without_a_key_are_set_aside_once_also_when_the_feed_gains_a_column(spark, namespace):
     keyless = (99, None, "C1", "hub", 1, 5.0, "PENDING", JAN_15)
     backfill(namespace, feed(spark, [*FIVE_A_DAY, keyless]), JAN_14, JAN_16)
-    load_day(namespace, feed(spark, [*FIVE_A_DAY, keyless]), JAN_15)
+    load_day(namespace, feed(spark, [*FIVE_A_DAY, keyless]).selectExpr("*", "1 coupon"), JAN_15)
     assert bag(namespace.table(SET_ASIDE_TABLE).read()) == bag([keyless])
 
 
