@@ -6,7 +6,7 @@ value, and turns a number into text when text is declared. A loader must reject
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,26 +20,18 @@ _STRICT_OPTIONS = {
 }
 
 
-def with_json_object(rows: DataFrame, text: str, fields: Iterable[str], name: str) -> DataFrame:
+def with_json_object(rows: DataFrame, text: str, fields: Sequence[str], name: str) -> DataFrame:
     """Add a struct ``name`` of the top-level ``fields``; null unless ``text`` is one JSON object.
 
     Each field is a variant, which keeps the JSON type that it was written with. A variant cannot
-    hold an object that repeats a name, so a line with one inside these fields counts as malformed.
+    hold an object that repeats a member name, so a value containing one is given as ``{}``.
     """
-    # The line is parsed inside an envelope that ends in the line's own hash. The parser only gets
-    # as far as that seal if nothing follows the object, and no line can forge its own hash.
-    seal = f"xxhash64({quote(text)})"
-    envelope = F.expr(f"""concat('{{"values":[', {quote(text)}, '],"seal":', {seal}, '}}')""")
-    members = ", ".join(f"{quote(field)}: VARIANT" for field in fields)
-    schema = f"`values` ARRAY<STRUCT<{members}>>, seal BIGINT, damage STRING"
-    whole = f"_json.damage IS NULL AND _json.seal = {seal} AND size(_json.`values`) = 1"
+    parsed = _parse_object(text, fields)
+    if fields:
+        field_by_field = F.struct(*(_parse_field(text, field).alias(field) for field in fields))
+        parsed = F.coalesce(parsed, F.when(_parse_object(text, ()).isNotNull(), field_by_field))
     # Exploding a one-element array keeps later filters from each repeating the parse.
-    parsed = F.explode(F.array(F.from_json(envelope, schema, _STRICT_OPTIONS))).alias("_json")
-    return (
-        rows.select("*", parsed)
-        .withColumn(name, F.expr(f"IF({whole}, get(_json.`values`, 0), NULL)"))
-        .drop("_json")
-    )
+    return rows.withColumn(name, F.explode(F.array(parsed)))
 
 
 def is_absent(variant: str) -> Column:
@@ -67,3 +59,23 @@ def _if_written_as(variant: str, json_types: str, sql_type: str) -> Column:
         f"IF(schema_of_variant({variant}) RLIKE '{json_types}',"
         f" try_cast({variant} AS {sql_type}), NULL)"
     )
+
+
+def _parse_object(text: str, fields: Sequence[str]) -> Column:
+    # The line is parsed inside an envelope that ends in the line's own hash. The parser only gets
+    # as far as that seal if nothing follows the object, and no line can forge its own hash.
+    seal = f"xxhash64({quote(text)})"
+    envelope = F.expr(f"""concat('{{"items":[', {quote(text)}, '],"seal":', {seal}, '}}')""")
+    members = ", ".join(f"{quote(field)}: VARIANT" for field in fields)
+    schema = f"items ARRAY<STRUCT<{members}>>, seal BIGINT, damage STRING"
+
+    def unwrap(parsed: Column) -> Column:
+        sealed = parsed["damage"].isNull() & (parsed["seal"] == F.expr(seal))
+        return F.when(sealed & (F.size(parsed["items"]) == 1), F.get(parsed["items"], 0))
+
+    return F.transform(F.array(F.from_json(envelope, schema, _STRICT_OPTIONS)), unwrap)[0]
+
+
+def _parse_field(text: str, field: str) -> Column:
+    alone = _parse_object(text, [field])
+    return F.when(alone.isNull(), F.parse_json(F.lit("{}"))).otherwise(alone[field])

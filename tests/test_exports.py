@@ -63,10 +63,11 @@ def test_faults_name_every_wrong_field(spark):
     assert dict(parsed.select("raw_line", "faults").collect()) == expected
 
 
-@pytest.mark.xfail(strict=True, reason="Spark reads no variant with a repeated member name")
-def test_field_holding_an_object_with_a_repeated_name_is_named_as_the_fault(spark):
-    line = '{"order_no": 1, "unit_price": 1, "status": {"a": 1, "a": 2}}'
-    assert parse_lines(export_lines(spark, [line])).first().faults == "bad_status"
+@pytest.mark.parametrize("value", ['{"a": 1, "a": 2}', '[{"b": {"a": 1, "a": 2}}, 3]'])
+def test_field_holding_an_object_with_a_repeated_name_is_the_only_fault(spark, value):
+    line = f'{{"status": {value}, "order_no": 1, "unit_price": 1}}'
+    parsed = parse_lines(export_lines(spark, [line])).first()
+    assert (parsed.faults, parsed.order_no) == ("bad_status", 1)
 
 
 @st.composite

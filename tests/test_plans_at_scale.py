@@ -126,6 +126,7 @@ def test_daily_batch_is_filtered_and_pruned_in_the_scan_and_reduced_before_its_s
     assert plan.count("Exchange") == 1 and plan.index("Exchange") < plan.index("partial_min_by")
 
 
-def test_each_export_line_is_parsed_once(spark, small_data):
+def test_export_lines_are_parsed_in_one_step_and_not_again_in_filters(spark, small_data):
     plan = final_plan(extract_day(read_dataset(spark, small_data, "export_lines"), JAN_15))
-    assert plan.count("from_json") == 1
+    (parsing,) = [step for step in plan.splitlines() if "from_json" in step]
+    assert "Generate explode(array(coalesce(" in parsing
