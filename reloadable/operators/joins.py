@@ -7,7 +7,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reloadable.functions.sql import quote, quoted
+from reloadable.functions.sql import quote, quoted, struct_of
+
+# A side of a join is broadcast only if it was measured to take at most this much memory.
+MAX_BROADCAST_BYTES = 16 * 2**20
+_BYTES_PER_ROW = 32
+
+
+def broadcast_size(columns: Sequence[str]) -> Column:
+    """The aggregate that estimates how many bytes these columns take in a broadcast."""
+    return F.expr(
+        f"coalesce(sum({_BYTES_PER_ROW} + octet_length(string({struct_of(columns)}))), 0)"
+    )
+
+
+def broadcast_if_small(side: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``side``, marked for a broadcast if it measures at most ``max_bytes``; else it is shuffled.
+
+    Measuring reads it once, so it should be a stored copy.
+    """
+    (n_bytes,) = side.agg(broadcast_size(side.columns)).first()
+    return F.broadcast(side) if n_bytes <= max_bytes else side
 
 
 def look_up(

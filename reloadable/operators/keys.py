@@ -12,13 +12,9 @@ from pyspark.sql.types import IntegralType, StringType
 
 from reloadable.errors import UnsafeKeysError
 from reloadable.functions.sql import any_null, comparable, quote, quoted, struct_of
-from reloadable.operators.joins import look_up
+from reloadable.operators.joins import MAX_BROADCAST_BYTES, broadcast_size, look_up
 from reloadable.tables.partitions import Partition, partition_of
 
-# A batch's keys are broadcast only if they were measured to take at most this much memory.
-MAX_BROADCAST_BYTES = 16 * 2**20
-_BYTES_PER_ROW = 32
-
 
 class BatchKeys:
     """The keys of a batch, checked and measured in one pass, ready for searching a large table.
@@ -111,7 +107,7 @@ def _measure(
         .agg(
             F.expr(f"min({column}) AS least"),
             F.expr(f"max({column}) AS greatest"),
-            F.expr(f"sum({_BYTES_PER_ROW} + octet_length(string({struct_of(keys)}))) AS n_bytes"),
+            broadcast_size(keys).alias("n_bytes"),
             F.expr(f"collect_set({partition_of(partition_by)}) AS partitions"),
             F.expr(f"min(IF({unsafe}, {struct_of(keys)}, NULL)) AS offender"),
         )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,9 +70,12 @@ class StoragePath:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         stream = self._file_system.create(self._path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
@@ -145,6 +148,14 @@ def pinned(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataF
         folder.remove()
 
 
+class Scratch(ExitStack):
+    """The intermediate results of a job of many steps, all removed when its block ends."""
+
+    def pin(self, rows: DataFrame) -> DataFrame:
+        """A :func:`pinned` copy of ``rows`` that lasts as long as this block."""
+        return self.enter_context(pinned(rows))
+
+
 def _copied(rows: DataFrame, folder: StoragePath) -> DataFrame:
     rows.write.parquet(folder.uri)
     return folder.spark.read.schema(rows.schema).parquet(folder.uri)
