@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from reloadable.functions.sql import quote
 
+# Spark's parser gives up at 1,000 levels of nesting, of which the envelope below takes two.
+MAX_DEPTH = 998
+
+_SEAL = "_seal"
 _STRICT_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -34,6 +38,18 @@ def with_json_object(rows: DataFrame, text: str, fields: Sequence[str], name: st
     return rows.withColumn(name, F.explode(F.array(parsed)))
 
 
+def is_too_deep(text: str) -> Column:
+    """True where brackets nest beyond :data:`MAX_DEPTH`, so that even valid JSON cannot be read."""
+    brackets = F.regexp_replace(quote(text), r'(?s)"(?:[^"\\]++|\\.)*+"?|[^"\[\]{}]++', "")
+
+    def follow(levels: Column, bracket: Column) -> Column:
+        now = levels[0] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.array(now, F.greatest(now, levels[1]))
+
+    deepest = F.aggregate(F.split(brackets, ""), F.array(F.lit(0), F.lit(0)), follow)[1]
+    return (F.length(quote(text)) > MAX_DEPTH) & (deepest > MAX_DEPTH)
+
+
 def is_absent(variant: str) -> Column:
     """True where a field is missing or is JSON ``null``."""
     return F.expr(f"{variant} IS NULL OR is_variant_null({variant})")
@@ -62,16 +78,19 @@ def _if_written_as(variant: str, json_types: str, sql_type: str) -> Column:
 
 
 def _parse_object(text: str, fields: Sequence[str]) -> Column:
-    # The line is parsed inside an envelope that ends in the line's own hash. The parser only gets
-    # as far as that seal if nothing follows the object, and no line can forge its own hash.
-    seal = f"xxhash64({quote(text)})"
-    envelope = F.expr(f"""concat('{{"items":[', {quote(text)}, '],"seal":', {seal}, '}}')""")
-    members = ", ".join(f"{quote(field)}: VARIANT" for field in fields)
-    schema = f"items ARRAY<STRUCT<{members}>>, seal BIGINT, damage STRING"
+    # The line is parsed as the middle of an array, between two seals that hold its own hash. It
+    # cannot forge those, so all three end up in one array only if the line is exactly one value.
+    line_hash = f"string(xxhash64({quote(text)}))"
+    seal = f"""'{{"{_SEAL}":"', {line_hash}, '"}}'"""
+    envelope = F.expr(f"""concat('{{"items":[', {seal}, ',', {quote(text)}, ',', {seal}, ']}}')""")
+    members = "".join(f"{quote(field)}: VARIANT, " for field in fields)
+    schema = f"items ARRAY<STRUCT<{members}{_SEAL}: STRING>>, damage STRING"
 
     def unwrap(parsed: Column) -> Column:
-        sealed = parsed["damage"].isNull() & (parsed["seal"] == F.expr(seal))
-        return F.when(sealed & (F.size(parsed["items"]) == 1), F.get(parsed["items"], 0))
+        before, line, after = (F.get(parsed["items"], index) for index in range(3))
+        sealed = (before[_SEAL] == F.expr(line_hash)) & (after[_SEAL] == before[_SEAL])
+        sound = parsed["damage"].isNull() & (F.size(parsed["items"]) == 3) & line.isNotNull()
+        return F.when(sealed & sound, F.struct(*(line[field].alias(field) for field in fields)))
 
     return F.transform(F.array(F.from_json(envelope, schema, _STRICT_OPTIONS)), unwrap)[0]
 

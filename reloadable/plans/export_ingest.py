@@ -27,13 +27,20 @@ QUARANTINE_TABLE = "export_lines_quarantined"
 
 _LINE_ID = ("export_id", "line_no")
 
+# The date is part of an order's id, so the order never moves and its date can be a key too.
+_LATER_LINE_WINS = MergeRule(
+    [DATE, KEY],
+    update_when="(source.export_id, source.line_no) >= (target.export_id, target.line_no)",
+)
+
 
 def ingest_exports(
     namespace: Namespace, lines: DataFrame, manifests: DataFrame, run_time: datetime | None = None
 ) -> MergeCounts:
     """Upsert the good lines of complete files, quarantine their bad ones, and list the other files.
 
-    A re-run adds nothing to any of the three tables.
+    A re-run adds nothing to any of the three tables. An order remembers its file and line, so a
+    file that comes late cannot undo a newer one.
     """
     with pinned(check_manifests(lines, manifests)) as files:
         _list_held_files(namespace.table(HELD_FILES_TABLE), files)
@@ -61,8 +68,6 @@ def _quarantine(quarantine: Table, bad_lines: DataFrame) -> None:
 
 
 def _upsert(orders: Table, good_lines: DataFrame, run_time: datetime | None) -> MergeCounts:
-    """The date is part of an order's id, so the order never moves and its date can be a key too."""
     newest = last_per_key(good_lines.select(*_LINE_ID, *BOOK_COLUMNS), [KEY], _LINE_ID)
-    orders.ensure(STAMPED_BOOK_SCHEMA, partition_by=[DATE])
-    batch = stamp(newest.drop(*_LINE_ID), UPDATED_AT, run_time)
-    return merge_into(orders, batch, MergeRule([DATE, KEY]))
+    orders.ensure(f"{STAMPED_BOOK_SCHEMA}, export_id BIGINT, line_no BIGINT", partition_by=[DATE])
+    return merge_into(orders, stamp(newest, UPDATED_AT, run_time), _LATER_LINE_WINS)

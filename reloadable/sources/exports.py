@@ -29,8 +29,9 @@ def parse_lines(lines: DataFrame, fields: tuple[str, ...] = tuple(LINE_FIELDS))
     """Add the typed ``fields``, ``order_id``, ``order_date`` and ``faults`` to raw lines.
 
     A field of the wrong type is null. ``faults`` is empty for a good line; otherwise it is
-    ``not_json`` or a list such as ``bad_qty,no_unit_price``. The order id comes from the file's
-    date and the line's number alone, so every re-run derives the same one.
+    ``not_json``, ``too_deep`` for the parser, or a list such as ``bad_qty,no_unit_price``. The
+    order id comes from the file's date and the line's number alone, so every re-run derives the
+    same one.
     """
     parsed = strict_json.with_json_object(lines, "raw_line", fields, "_line")
     values = {name: LINE_FIELDS[name](f"_line.{name}") for name in fields}
@@ -40,10 +41,11 @@ def parse_lines(lines: DataFrame, fields: tuple[str, ...] = tuple(LINE_FIELDS))
         missing = f"no_{name}" if name in REQUIRED_FIELDS else None
         fault = F.when(strict_json.is_absent(f"_line.{name}"), missing)
         faults.append(fault.when(F.col(name).isNull(), f"bad_{name}"))
+    unreadable = F.when(strict_json.is_too_deep("raw_line"), "too_deep").otherwise("not_json")
     derived = {
         "order_id": order_key("export_date", "order_no"),
         "order_date": F.col("export_date"),
-        "faults": F.when(F.col("_line").isNull(), "not_json").otherwise(F.concat_ws(",", *faults)),
+        "faults": F.when(F.col("_line").isNull(), unreadable).otherwise(F.concat_ws(",", *faults)),
     }
     return parsed.withColumns(values).withColumns(derived).drop("_line")
 

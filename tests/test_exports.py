@@ -7,10 +7,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reloadable.audits.exports import field_drift
+from reloadable.functions.strict_json import MAX_DEPTH
 from reloadable.plans import export_ingest
 from reloadable.queries.exports import daily_extract
 from reloadable.sources.datasets import STREAM_SCHEMAS
-from reloadable.sources.exports import parse_lines
+from reloadable.sources.exports import extract_day, parse_lines
 from reloadable.sources.inline import inline_rows
 from tests.support import JAN_15, MAY_1, bag, sql_over
 
@@ -70,15 +71,19 @@ def test_field_holding_an_object_with_a_repeated_name_is_the_only_fault(spark, v
     assert (parsed.faults, parsed.order_no) == ("bad_status", 1)
 
 
+FRAGMENTS = ['],"items":[', '],"x":[', '{"order_no":7}', '{"_seal":"0"}', "null", "]}", ",", "1"]
+
+
 @st.composite
 def corrupted_lines(draw):
-    """Lines made up for the test: valid JSON with a few characters cut out or put in."""
+    """Lines made up for the test: valid JSON with characters cut out, or fragments put in."""
     values = st.none() | st.booleans() | st.integers() | st.floats() | st.text(max_size=5)
     names = st.sampled_from(["order_no", "status", "extra"])
     fields = draw(st.dictionaries(names, values | st.lists(values, max_size=2)))
     text = json.dumps(fields, ensure_ascii=draw(st.booleans()))
-    place = draw(st.integers(0, len(text)))
-    noise = draw(st.text(" \t\n\x0c{}[],:'\"\\/0-+.e", max_size=2))
+    place = draw(st.integers(0, len(text)) | st.just(len(text)))
+    characters = st.text(" \t\n\x0c{}[],:'\"\\/0-+.e", max_size=2)
+    noise = draw(characters | st.lists(st.sampled_from(FRAGMENTS), max_size=4).map("".join))
     return text[:place] + noise + text[place + draw(st.integers(0, 1)) :]
 
 
@@ -138,3 +143,44 @@ def test_short_file_is_held_until_it_is_whole_and_reruns_add_nothing(spark, name
     )
     quarantined = stored(export_ingest.QUARANTINE_TABLE, "raw_line", "faults")
     assert quarantined == bag([(texts[1], "not_json")])
+
+
+def ingest_file(namespace, texts, export_id=1):
+    manifest = (export_id, 7, JAN_15, len(texts), MAY_1)
+    manifests = inline_rows(namespace.spark, [manifest], STREAM_SCHEMAS["export_manifests"])
+    lines = export_lines(namespace.spark, texts, export_id)
+    export_ingest.ingest_exports(namespace, lines, manifests)
+
+
+def test_line_that_closes_one_array_and_opens_another_is_no_order(spark, namespace):
+    # These lines are made up and deliberately malformed for the test.
+    texts = [
+        '{"order_no":1,"unit_price":1}],"x":[1',
+        '{"order_no":2,"unit_price":1}],"items":[{"order_no":99,"unit_price":5}',
+        '],"items":[{"order_no":3,"unit_price":1}',
+        '{}],"items":[{},{"order_no":4,"unit_price":1}',
+    ]
+    assert extract_day(export_lines(spark, texts), JAN_15).isEmpty()
+    assert field_drift(export_lines(spark, texts)).isEmpty()
+    ingest_file(namespace, texts)
+    assert namespace.table(export_ingest.ORDERS_TABLE).read().isEmpty()
+    quarantined = namespace.table(export_ingest.QUARANTINE_TABLE).read()
+    assert bag(quarantined.select("raw_line", "faults")) == bag([(t, "not_json") for t in texts])
+
+
+def test_line_nested_beyond_the_parser_has_a_fault_of_its_own(spark):
+    def nested(depth):
+        return f'{{"order_no":1,"unit_price":1,"extra":{"[" * (depth - 1)}{"]" * (depth - 1)}}}'
+
+    # The last line is deliberately cut off, inside a string, for the test.
+    texts = [nested(MAX_DEPTH), nested(MAX_DEPTH + 1), '{"note":"' + '[\\"' * 50_000]
+    parsed = parse_lines(export_lines(spark, texts)).orderBy("line_no")
+    assert [row.faults for row in parsed.collect()] == ["", "too_deep", "not_json"]
+
+
+@pytest.mark.parametrize("export_ids", [(2, 9), (9, 2)])
+def test_newest_file_wins_in_whatever_order_the_files_come(namespace, export_ids):
+    for export_id in export_ids:
+        ingest_file(namespace, [f'{{"order_no":1,"unit_price":{export_id}}}'], export_id)
+    orders = namespace.table(export_ingest.ORDERS_TABLE).read()
+    assert bag(orders.select("unit_price")) == bag([(9.0,)])
