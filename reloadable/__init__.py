@@ -14,6 +14,7 @@ from reloadable.errors import (
 )
 from reloadable.functions.dates import DateRange
 from reloadable.functions.stamps import stamp
+from reloadable.operators.compaction import compact
 from reloadable.operators.keys import unsafe_keys
 from reloadable.operators.merge import MergeCounts, MergeRule, merge_into, merged, merging
 from reloadable.operators.swaps import SwappedTable
@@ -49,6 +50,7 @@ __all__ = [
     "append",
     "append_batches_once",
     "append_new",
+    "compact",
     "create_if_absent",
     "insert_sql",
     "merge_into",

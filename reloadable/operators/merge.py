@@ -1,8 +1,9 @@
 """Keyed upserts and deletes on Parquet tables, which have no ``MERGE`` statement.
 
-A merge pins its source, refuses it if a key is null or repeated, and finds the partitions that it
-can reach. It joins only those, stages the result, and publishes the partitions in which a row
-really changed, so repeating a merge leaves every file of the table in place.
+A merge pins its source and refuses it if a key is null or repeated. It then compares the source
+with the table, reading only the columns and key ranges that this takes, and notes each difference
+with the file and row that it concerns. Only files with a difference are rewritten, and new keys are
+appended. So a merge costs what it changes, and repeating one writes nothing.
 
 The join is a left join plus an anti join. A full outer join would be shorter, but Spark can
 neither broadcast a small source into it nor split a hot target key in it.
@@ -10,26 +11,26 @@ neither broadcast a small source into it nor split a hot target key in it.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, fields
-from functools import partial
+from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from reloadable.errors import LoadError
 from reloadable.functions.sql import columns_equal, comparable, quote, quoted
-from reloadable.operators.joins import without_keys_of
+from reloadable.operators.joins import MAX_BROADCAST_BYTES, broadcast_size, without_keys_of
 from reloadable.operators.keys import BatchKeys
-from reloadable.storage import pinned
+from reloadable.storage import StoragePath, pinned
 from reloadable.tables import Partition, Table
 from reloadable.tables.layout import clustered, require_same_columns
-from reloadable.tables.partitions import partition_of, partitions_in
+from reloadable.tables.partitions import partition_of
 from reloadable.tables.staging import StagedRewrite
-
-_SURVIVES = "_outcome != 'deleted'"
+from reloadable.tables.table import FILE, PLACE, ROW_IN_FILE
 
 
 @dataclass(frozen=True)
@@ -108,8 +109,10 @@ class PreparedMerge:
 
 def merged(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
     """What ``target`` would hold after the merge. The source must have one row per key."""
-    outcomes = _stored_rows(target, source, rule, ()).union(_inserted_rows(target, source, rule))
-    return outcomes.where(_SURVIVES).selectExpr(*quoted(target.columns))
+    values = _updated_values(target.columns, rule.assignments(target.schema))
+    stored = _matched(target, source, rule, target.schema).where("_outcome != 'deleted'")
+    inserted = _unknown(target, source, rule).selectExpr(*quoted(target.columns))
+    return stored.selectExpr(*values).union(inserted)
 
 
 def merge_into(table: Table, source: DataFrame, rule: MergeRule) -> MergeCounts:
@@ -130,12 +133,94 @@ def merging(table: Table, source: DataFrame, rule: MergeRule) -> Iterator[Prepar
     partition_by = table.layout.partition_by
     with pinned(source, table.spark) as batch:
         keys = BatchKeys(batch, rule.keys, partition_by, unique=True, null_is_key=rule.null_is_key)
-        with table.exclusive(), StagedRewrite(table, partition_by) as rewrite:
-            counts, changed = _stage(rewrite, table, batch, keys, rule)
-            yield PreparedMerge(batch, changed, counts, partial(rewrite.read, changed))
-            if changed:
-                rewrite.record(changed)
-                rewrite.publish()
+        with (
+            table.exclusive(),
+            pinned(_differences(table, batch, keys, rule)) as differences,
+            StagedRewrite(table, partition_by) as rewrite,
+        ):
+            changes = _Changes(table, differences, rule)
+            if not changes.partitions:
+                yield PreparedMerge(batch, frozenset(), changes.counts, lambda: table.read(()))
+                return
+            rewrite.stage(changes.new_files(), sort_by=rule.keys)
+            yield PreparedMerge(
+                batch,
+                changes.partitions,
+                changes.counts,
+                lambda: rewrite.read().unionByName(changes.untouched_rows()),
+            )
+            rewrite.record(*changes.replaced())
+            rewrite.publish()
+
+
+class _Changes:
+    """The stored :func:`_differences` of a merge. One summary row per touched file is collected."""
+
+    def __init__(self, table: Table, differences: DataFrame, rule: MergeRule):
+        self._table, self._differences, self._keys = table, differences, rule.keys
+        self._assigned = list(rule.assignments(table.layout.schema))
+        goes_to = F.expr(partition_of(table.layout.partition_by))
+        groups = differences.groupBy("_outcome", FILE, "_came_from").agg(
+            F.count("*"), F.collect_set(goes_to), broadcast_size([*PLACE, *self._assigned])
+        )
+        counts, entered = Counter(), set()
+        self._files: dict[Partition, set[str]] = defaultdict(set)
+        self._n_bytes = 0
+        for outcome, file, came_from, n_rows, destinations, n_bytes in groups.collect():
+            counts[outcome] += n_rows
+            if outcome in ("inserted", "updated"):
+                entered.update(map(tuple, destinations))
+            if file is not None:
+                self._files[tuple(came_from)].add(file)
+                self._n_bytes += n_bytes
+        self.counts = MergeCounts(**counts)
+        self.partitions = frozenset(entered | set(self._files))
+
+    def new_files(self) -> DataFrame:
+        """The rows of the touched files as merged, and the new rows, arranged for writing."""
+        layout = self._table.layout
+        inserted = self._differences.where("_outcome = 'inserted'")
+        rows = inserted.selectExpr(*quoted(layout.columns), ROW_IN_FILE)
+        if self._files:
+            rows = self._edited_rows().union(rows)
+        if layout.partition_by:
+            return clustered(layout.in_order(rows), layout.partition_by)
+        # With consecutive keys together, later merges can skip most files and rewrite few.
+        return layout.in_order(rows.repartitionByRange(*quoted(self._keys), ROW_IN_FILE))
+
+    def untouched_rows(self) -> DataFrame:
+        """The rows of the changed partitions that lie in files which stay."""
+        return self._table.read_placed(self.partitions).where(~self._is_touched()).drop(*PLACE)
+
+    def replaced(self) -> tuple[list[Partition], list[str]]:
+        """The partitions in which every file is touched, and the touched files of the others."""
+        whole, single = [], []
+        home = StoragePath(self._table.spark, self._table.layout.location)
+        for partition, files in self._files.items():
+            paths = [StoragePath(home.spark, unquote(file), home) for file in files]
+            if paths[0].parent.data_names() == {path.name for path in paths}:
+                whole.append(partition)
+            else:
+                single += [path.uri for path in paths]
+        return whole, single
+
+    def _edited_rows(self) -> DataFrame:
+        edits = self._differences.where(f"{FILE} IS NOT NULL")
+        edits = edits.selectExpr(*PLACE, "_outcome", *quoted(self._assigned)).alias("edit")
+        if self._n_bytes <= MAX_BROADCAST_BYTES:
+            edits = F.broadcast(edits)
+        new_values = {name: f"edit.{quote(name)}" for name in self._assigned}
+        return (
+            self._table.read_placed(list(self._files))
+            .where(self._is_touched())
+            .alias("target")
+            .join(edits, list(PLACE), "left")
+            .where("NOT _outcome <=> 'deleted'")
+            .selectExpr(*_updated_values(self._table.layout.columns, new_values), ROW_IN_FILE)
+        )
+
+    def _is_touched(self) -> Column:
+        return F.col(FILE).isin([file for files in self._files.values() for file in files])
 
 
 def _refuse_misfit(table: Table, source: DataFrame, rule: MergeRule) -> None:
@@ -143,56 +228,77 @@ def _refuse_misfit(table: Table, source: DataFrame, rule: MergeRule) -> None:
     flag = [StructField(rule.delete_flag, BooleanType())] if rule.delete_flag else []
     expected = StructType(layout.schema.fields + flag)
     require_same_columns(source.schema, expected, f"the source does not fit {table}")
-    # Any other value could send a row to a partition that was not read, which would then be lost.
+    # Any other value could move the row on with every re-run.
     expressions = rule.update if isinstance(rule.update, Mapping) else {}
     for name, value in expressions.items():
         if name in layout.partition_by and value.replace("`", "") != f"source.{name}":
             raise LoadError(f"the partition column '{name}' can only take the source's value")
 
 
-def _reachable_partitions(
-    table: Table, source: DataFrame, keys: BatchKeys, rule: MergeRule
-) -> set[Partition]:
-    """The partitions that a row can enter, leave or change in. Only keys are scanned for it."""
-    stored, partition_by = table.read(), table.layout.partition_by
-    reachable = keys.partitions
-    if reachable is None:
-        columns = quoted(partition_by)
-        either = source.selectExpr(*columns).union(keys.matches(stored).selectExpr(*columns))
-        reachable = partitions_in(either, partition_by)
-    if rule.delete_missing is None:
-        return reachable
-    return reachable | partitions_in(stored.where(rule.delete_missing), partition_by)
+def _differences(table: Table, source: DataFrame, keys: BatchKeys, rule: MergeRule) -> DataFrame:
+    """What the merge does, as rows with an ``_outcome`` and the table's columns.
+
+    An insert has all its values. An update has only the new ones and its partition, and like a
+    delete it has its place and the partition that it ``_came_from``. Of a match that stays the same
+    nothing is kept but the outcome, to be counted.
+    """
+    layout = table.layout
+    searched = table.read_placed(keys.partitions)
+    compared = candidates = keys.candidates(searched)
+    if rule.delete_missing is not None:
+        out_of_scope = candidates.where(~F.coalesce(rule.delete_missing, F.lit(False)))
+        compared = table.read_placed().where(rule.delete_missing).union(out_of_scope)
+
+    noted = {name: f"target.{quote(name)}" for name in (*layout.partition_by, *PLACE)}
+    noted |= rule.assignments(layout.schema)
+    noted["_came_from"] = partition_of(layout.partition_by, "target")
+    outcomes = {
+        name: "'updated'" if name in layout.columns else "'updated', 'deleted'" for name in noted
+    }
+    stored = (
+        _matched(compared, source, rule, layout.schema)
+        .where("_outcome != 'unmatched'")
+        .selectExpr(
+            "_outcome",
+            *(
+                f"IF(_outcome IN ({outcomes[name]}), {value}, NULL) AS {quote(name)}"
+                for name, value in noted.items()
+            ),
+        )
+    )
+    inserted = _unknown(candidates, source, rule).selectExpr(
+        "'inserted' AS _outcome", *quoted(layout.columns)
+    )
+    return stored.unionByName(inserted, allowMissingColumns=True)
 
 
-def _inserted_rows(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
-    """The source's unknown keys, in the columns of :func:`_stored_rows`."""
-    unknown = without_keys_of(source.where(~rule.doomed), target, rule.keys, rule.null_is_key)
-    return unknown.selectExpr(*quoted(target.columns), "'inserted'", "NULL")
+def _unknown(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
+    """The source rows to insert."""
+    return without_keys_of(source.where(~rule.doomed), target, rule.keys, rule.null_is_key)
 
 
-def _stored_rows(
-    target: DataFrame, source: DataFrame, rule: MergeRule, partition_by: Sequence[str]
+def _matched(
+    target: DataFrame, source: DataFrame, rule: MergeRule, schema: StructType
 ) -> DataFrame:
-    """Every target row as merged, with its ``_outcome`` and the partition it ``_came_from``."""
-    schema = target.schema
+    """Every ``target`` row beside its ``source`` row, with its ``_outcome``."""
     in_scope = F.lit(False) if rule.delete_missing is None else rule.delete_missing
-    source = source.withColumn("_doomed", rule.doomed)
     same_key = F.expr(columns_equal("target", "source", rule.keys, rule.null_is_key))
-
-    values = {name: f"target.{quote(name)}" for name in schema.names}
-    for name, new in rule.assignments(schema).items():
-        values[name] = f"IF(_outcome = 'updated', {new}, {values[name]}) AS {quote(name)}"
-    came_from = f"{partition_of(partition_by, 'target')} AS _came_from"
     return (
         target.withColumn("_in_scope", in_scope)
         .alias("target")
-        .join(source.alias("source"), same_key, "left")
+        .join(source.withColumn("_doomed", rule.doomed).alias("source"), same_key, "left")
         .withColumn("_outcome", _outcome_of_stored_row(rule, schema))
-        .selectExpr(*values.values(), "_outcome", came_from)
     )
 
 
+def _updated_values(columns: Sequence[str], new_values: Mapping[str, str]) -> list[str]:
+    """SQL for each column of ``target``, with its new value where the row is updated."""
+    values = {name: f"target.{quote(name)}" for name in columns}
+    for name, new in new_values.items():
+        values[name] = f"IF(_outcome = 'updated', {new}, {values[name]}) AS {quote(name)}"
+    return list(values.values())
+
+
 def _outcome_of_stored_row(rule: MergeRule, schema: StructType) -> Column:
     """``_doomed`` is never null in the source, so after the join null means there was no match."""
     stays_equal = " AND ".join(
@@ -205,28 +311,3 @@ def _outcome_of_stored_row(rule: MergeRule, schema: StructType) -> Column:
         WHEN source._doomed THEN 'deleted'
         WHEN ({rule.update_when}) AND NOT ({stays_equal or "true"}) THEN 'updated'
         ELSE 'unchanged' END""")
-
-
-def _stage(
-    rewrite: StagedRewrite, table: Table, source: DataFrame, keys: BatchKeys, rule: MergeRule
-) -> tuple[MergeCounts, frozenset[Partition]]:
-    """Stage the reachable partitions as merged; return the counts and those that changed."""
-    layout = table.layout
-    reachable = _reachable_partitions(table, source, keys, rule)
-    target = table.read(reachable)
-    stored = _stored_rows(target, source, rule, layout.partition_by)
-    outcomes = stored.union(_inserted_rows(keys.candidates(target), source, rule))
-
-    changes = "_outcome IN ('inserted', 'updated', 'deleted')"
-    measures = [
-        f"collect_set(IF({changes}, {partition_of(layout.partition_by)}, NULL)) AS entered",
-        f"collect_set(IF({changes}, _came_from, NULL)) AS departed",
-        *(f"count_if(_outcome = '{count.name}') AS {count.name}" for count in fields(MergeCounts)),
-    ]
-    # Measured after the last shuffle, where Spark counts each task once even if it is run again.
-    tally = Observation()
-    arranged = clustered(outcomes, layout.partition_by, reachable)
-    rewrite.stage(layout.in_order(arranged.observe(tally, *map(F.expr, measures)).where(_SURVIVES)))
-    counts = dict(tally.get)
-    changed = counts.pop("entered") + counts.pop("departed")
-    return MergeCounts(**counts), frozenset(map(tuple, changed))

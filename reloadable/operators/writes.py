@@ -82,7 +82,7 @@ def append_batches_once(table: Table, rows: DataFrame, batch_id: Sequence[str])
     """Append each batch, identified by the columns ``batch_id``, unless the table has it already.
 
     This suits data without a row key. Everything that one call adds goes into one new partition,
-    which Spark moves into place and lists in the catalog only when all of it is written, so a
+    which is moved into place and listed in the catalog only when all of it is written, so a
     half-stored batch never counts as stored. The table is created if absent.
     """
     with table.exclusive():
@@ -95,14 +95,16 @@ def append_batches_once(table: Table, rows: DataFrame, batch_id: Sequence[str])
                 overwrite_partition(table, added, {APPEND_NO: number})
 
 
-def create_if_absent(table: Table, rows: DataFrame, partition_by: Sequence[str] = ()) -> bool:
+def create_if_absent(
+    table: Table, rows: DataFrame, partition_by: Sequence[str] = (), max_file_rows: int = 0
+) -> bool:
     """Create the table from the batch, or leave an existing one alone; true if it was created."""
     with table.exclusive():
         if table.exists():
             return False
         # The rows come first: a table left empty by a stop would make the retry skip the batch.
         with StagedRewrite(table, partition_by) as rewrite:
-            rewrite.stage(clustered(rows, partition_by))
+            rewrite.stage(clustered(rows, partition_by), max_file_rows=max_file_rows)
             rewrite.record()
             table.create(rows.schema, partition_by)
             rewrite.publish()
@@ -114,7 +116,7 @@ def overwrite_table(table: Table, rows: DataFrame) -> None:
     with table.exclusive():
         _require_fit(table, rows)
         if table.layout.partition_by:
-            table.clear(table.partitions() - table.overwrite(rows))
+            table.overwrite(rows, also_clear=table.partitions())
         else:
             rewrite_partitions(table, rows, table.partitions())
 
@@ -140,8 +142,7 @@ def replace_partitions(table: Table, rows: DataFrame, partitions: Collection[Par
         named = in_partitions(partition_by, partitions)
         stray = F.raise_error(F.lit(f"the batch has a row outside the named partitions of {table}"))
         checked = {by: F.when(named, F.col(quote(by))).otherwise(stray) for by in partition_by}
-        written = table.overwrite(rows.withColumns(checked))
-        table.clear(set(partitions) - written)
+        table.overwrite(rows.withColumns(checked), also_clear=partitions)
 
 
 def overwrite_partition(table: Table, rows: DataFrame, partition: Mapping[str, object]) -> None:

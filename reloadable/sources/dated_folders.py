@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reloadable.functions.dates import parse_load_date
 from reloadable.functions.sql import quoted
+from reloadable.storage import pinned
 from reloadable.tables.layout import clustered, refusing_lossy_partitions, require_same_columns
 
 
@@ -32,12 +33,11 @@ class DatedFolders:
     def replace_date(self, load_date: str, rows: DataFrame) -> None:
         """Make one date's folder hold exactly ``rows``, which come without the date column."""
         parse_load_date(load_date)
-        written = Observation()
-        dated = rows.select("*", F.lit(load_date).alias(self._date_column))
-        self._writer(dated.observe(written, F.count("*").alias("n_rows"))).json(self._root)
-        if written.get["n_rows"] == 0:
-            folder = f"{self._root}/{self._date_column}={load_date}"
-            rows.limit(0).write.mode("overwrite").json(folder)
+        with pinned(rows.select("*", F.lit(load_date).alias(self._date_column))) as dated:
+            self._writer(dated).json(self._root)
+            if dated.isEmpty():
+                folder = f"{self._root}/{self._date_column}={load_date}"
+                rows.limit(0).write.mode("overwrite").json(folder)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """A dynamic overwrite moves a folder into place only after all of it has been written."""

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
-from functools import cached_property
+from contextvars import ContextVar
+from functools import cached_property, wraps
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +17,11 @@ from reloadable.errors import LoadError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_RENAMES_AT_ONCE = 16
+
+_stored_copies: WeakSet[DataFrame] = WeakSet()
+_copy_removals: ContextVar[ExitStack | None] = ContextVar("copy_removals", default=None)
+
 
 class StoragePath:
     """A file or folder on any file system that Spark can reach.
@@ -55,6 +63,10 @@ class StoragePath:
         """The names in this folder; none if it does not exist."""
         return [status.getPath().getName() for status in self._listing()]
 
+    def data_names(self) -> set[str]:
+        """The names in this folder that Spark would read as data."""
+        return {name for name in self.names() if not name.startswith(("_", "."))}
+
     def modification_times(self) -> dict[str, float]:
         """The names in this folder, each with its last change in seconds by the storage's clock."""
         return {
@@ -101,6 +113,16 @@ class FreshPath(StoragePath):
         self._file_system.delete(self._path, True)
 
 
+def rename_all(moves: Sequence[tuple[StoragePath, StoragePath]]) -> None:
+    """Rename each source to its destination; many side by side, as object stores are slow."""
+    if len(moves) <= _RENAMES_AT_ONCE:
+        for source, destination in moves:
+            source.rename(destination)
+        return
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(StoragePath.rename, *zip(*moves, strict=True)))
+
+
 def shared_folder(spark: SparkSession) -> StoragePath:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -128,9 +150,30 @@ def written(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, which keeps Spark's guess, files have a true size. So an aggregate that
     turns out small is broadcast and spares the other side of its join a shuffle, and guesses do
-    not compound in a loop.
+    not compound in a loop. The copy stays, unless it is made within :func:`removing_copies`.
     """
-    return _copied(rows, FreshPath(shared_folder(rows.sparkSession), "written"))
+    return _copied(rows, _folder_for_copy(rows.sparkSession, _copy_removals.get()))
+
+
+@contextmanager
+def removing_copies() -> Iterator[None]:
+    """When the block ends, remove the :func:`written` copies that this thread has made in it."""
+    with ExitStack() as removals:
+        removals.callback(_copy_removals.reset, _copy_removals.set(removals))
+        yield
+
+
+def leaves_one_copy(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make ``compute`` return its result :func:`written`, and remove its copies along the way."""
+
+    @wraps(compute)
+    def tidy(*arguments, **options) -> DataFrame:
+        callers_removals = _copy_removals.get()
+        with removing_copies():
+            rows = compute(*arguments, **options)
+            return _copied(rows, _folder_for_copy(rows.sparkSession, callers_removals))
+
+    return tidy
 
 
 @contextmanager
@@ -139,8 +182,12 @@ def pinned(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataF
 
     Every read then sees the same rows, even if the source moves on or an executor is lost, and
     Spark knows their true size when it decides on a broadcast. The copy is read through
-    ``spark``, by default the rows' own session, and is removed when the block ends.
+    ``spark``, by default the rows' own session, and is removed when the block ends. Rows that are
+    such a copy already are not copied again.
     """
+    if rows in _stored_copies and spark in (None, rows.sparkSession):
+        yield rows
+        return
     folder = FreshPath(shared_folder(spark or rows.sparkSession), "pinned")
     try:
         yield _copied(rows, folder)
@@ -156,6 +203,15 @@ class Scratch(ExitStack):
         return self.enter_context(pinned(rows))
 
 
+def _folder_for_copy(spark: SparkSession, removals: ExitStack | None) -> FreshPath:
+    folder = FreshPath(shared_folder(spark), "written")
+    if removals is not None:
+        removals.callback(folder.remove)
+    return folder
+
+
 def _copied(rows: DataFrame, folder: StoragePath) -> DataFrame:
     rows.write.parquet(folder.uri)
-    return folder.spark.read.schema(rows.schema).parquet(folder.uri)
+    copy = folder.spark.read.schema(rows.schema).parquet(folder.uri)
+    _stored_copies.add(copy)
+    return copy

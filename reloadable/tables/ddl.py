@@ -13,8 +13,8 @@ from reloadable.functions.sql import quote, quoted
 from reloadable.tables.layout import Layout
 from reloadable.tables.partitions import Partition, from_folder_name, partition_clauses
 
-# As a table option this outranks the session setting of the same name, so no write has to change
-# the session, and none can wipe other partitions because somebody else did.
+# As a table option this outranks the session setting of the same name, so a plain INSERT OVERWRITE
+# from outside the library cannot wipe other partitions either.
 OVERWRITE_MODE = "partitionOverwriteMode"
 
 
@@ -41,13 +41,11 @@ def describe_table(spark: SparkSession, identifier: str) -> Layout:
     details = json.loads(description)
     if details.get("provider", "").lower() != "parquet" or "num_buckets" in details:
         raise LoadError(f"{identifier} is not a plain Parquet table")
-    options = {key.lower(): value for key, value in details.get("storage_properties", {}).items()}
     return Layout(
         schema=spark.table(identifier).schema,
         partition_by=tuple(details.get("partition_columns", ())),
         location=details["location"],
         managed=details["type"] == "MANAGED",
-        overwrites_dynamically=options.get(OVERWRITE_MODE.lower(), "").lower() == "dynamic",
     )
 
 

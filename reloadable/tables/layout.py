@@ -23,7 +23,6 @@ class Layout:
     partition_by: tuple[str, ...]
     location: str
     managed: bool
-    overwrites_dynamically: bool
 
     @property
     def columns(self) -> list[str]:

@@ -1,12 +1,12 @@
-"""Rewrites that a later run can finish.
+"""Writes that a later run can finish.
 
 Spark replaces Parquet data by deleting the old files and moving the new ones in, so a run that
-stops in between leaves rows missing. A plain overwrite heals when it is repeated. A merge or a
-delete does not, because the missing rows were its own input.
+stops in between leaves rows missing. It also commits whether or not the writer still has the lock.
 
-Such a rewrite therefore writes its result beside the table, in the table's own layout, and records
-what it is about to replace. Only then are the old rows cleared and the new files moved in, so the
-rows are written once. Whoever takes the table's lock next finishes a recorded rewrite first.
+Every write therefore puts its rows beside the table, in the table's own layout. If the lock still
+holds, it records which partitions or files it is about to replace. Only then do the old rows leave
+and the new files move in, so the rows are written once. Whoever takes the table's lock next
+finishes a recorded write first.
 """
 
 from __future__ import annotations
@@ -14,14 +14,16 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Collection, Sequence
+from functools import cached_property
 from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from reloadable.functions.sql import quoted
 from reloadable.storage import FreshPath, StoragePath
 from reloadable.tables.layout import clustered, refusing_lossy_partitions, require_same_columns
-from reloadable.tables.partitions import Partition, in_partitions, partition_folders
+from reloadable.tables.partitions import Partition, partition_folders
 
 if TYPE_CHECKING:
     from reloadable.tables.table import Table
@@ -58,22 +60,31 @@ class StagedRewrite:
         if not self._unfinished:
             self._folder.remove()
 
-    def stage(self, rows: DataFrame) -> None:
-        """Write ``rows``, which have the table's columns, without touching the table."""
+    def stage(self, rows: DataFrame, sort_by: Sequence[str] = (), max_file_rows: int = 0) -> None:
+        """Write ``rows``, which have the table's columns, without touching the table.
+
+        Each file is sorted by ``sort_by``, and has at most ``max_file_rows`` unless that is 0.
+        """
         self._schema = rows.schema
         checked = refusing_lossy_partitions(rows, self._partition_by)
-        checked.write.partitionBy(*self._partition_by).parquet((self._folder / _ROWS).uri)
-
-    def read(self, partitions: Collection[Partition]) -> DataFrame:
-        """The staged rows of ``partitions``, until they are published."""
-        rows = self._table.spark.read.schema(self._schema).parquet((self._folder / _ROWS).uri)
-        return rows.where(in_partitions(self._partition_by, partitions))
-
-    def record(self, partitions: Collection[Partition] | None = None) -> None:
-        """Commit to replacing ``partitions`` with their staged rows; without any, to adding all."""
-        staged = partition_folders(self._folder / _ROWS, depth=len(self._partition_by))
-        moved = staged if partitions is None else staged.keys() & partitions
-        record = {"clear": list(partitions or ()), "move": [staged[each] for each in moved]}
+        if sort_by:
+            checked = checked.sortWithinPartitions(*quoted([*self._partition_by, *sort_by]))
+        limit = {"maxRecordsPerFile": max_file_rows} if max_file_rows else {}
+        writer = checked.write.options(**limit).partitionBy(*self._partition_by)
+        writer.parquet((self._folder / _ROWS).uri)
+
+    def read(self) -> DataFrame:
+        """The staged rows, until they are published."""
+        return self._table.spark.read.schema(self._schema).parquet((self._folder / _ROWS).uri)
+
+    @cached_property
+    def folders(self) -> dict[Partition, str]:
+        """The partitions that were staged, each with its folder."""
+        return partition_folders(self._folder / _ROWS, depth=len(self._partition_by))
+
+    def record(self, clear: Collection[Partition] = (), retire: Collection[str] = ()) -> None:
+        """Commit to putting the staged rows in place of some partitions and some single files."""
+        record = {"clear": list(clear), "retire": list(retire), "move": list(self.folders.values())}
         self._table.confirm_lock()
         (self._folder / _DRAFT).write_text(json.dumps(record))
         self._unfinished = True
@@ -133,6 +144,7 @@ def _carry_out(table: Table, folder: StoragePath) -> None:
     if (folder / _CLEARING).exists():
         record = json.loads((folder / _CLEARING).read_text())
         table.clear({tuple(values) for values in record["clear"]})
+        table.retire(record.get("retire", ()))
         (folder / _CLEARING).rename(folder / _MOVING)
     table.move_in(folder / _ROWS, json.loads((folder / _MOVING).read_text())["move"])
     (folder / _MOVING).rename(folder / _CLOSED)

@@ -3,29 +3,34 @@
 from __future__ import annotations
 
 import threading
+import uuid
+from collections import defaultdict
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 from functools import cached_property
 from typing import TYPE_CHECKING
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from reloadable.errors import LoadError
 from reloadable.functions.sql import quote
-from reloadable.storage import StoragePath
+from reloadable.storage import FreshPath, StoragePath, rename_all
 from reloadable.tables import ddl, staging
 from reloadable.tables.handover import Handover
-from reloadable.tables.layout import Layout, clustered, refusing_lossy_partitions
+from reloadable.tables.layout import Layout, clustered
 from reloadable.tables.lock import StorageLock
-from reloadable.tables.partitions import Partition, from_folder_name, in_partitions, partition_of
+from reloadable.tables.partitions import Partition, from_folder_name, in_partitions
 
 if TYPE_CHECKING:
     from reloadable.tables.namespace import Namespace
 
 CONTROL_FOLDER = "_reloadable"
 
+# The columns that tell where a row is stored.
+FILE, ROW_IN_FILE = PLACE = ("_file", "_row_in_file")
+
 
 class _HeldLocks(threading.local):
     """The locks that the current thread holds, by folder, so that it can take one again."""
@@ -71,9 +76,23 @@ class Table:
         known = self._layout is not None or self.spark.catalog.tableExists(self.identifier)
         if not known:
             return self.control_folder / "staged"
-        home = StoragePath(self.spark, self.layout.location)
+        home = self._home
         return home.parent / CONTROL_FOLDER / home.name / "staged"
 
+    @property
+    def life(self) -> str:
+        """An id that lasts from the table's creation to its drop. Progress is kept under it."""
+        self._require_existence()
+        if not self._recorded_life():
+            with self.exclusive():
+                if not self._recorded_life():
+                    self._begin_life()
+        return self._recorded_life()
+
+    def companion(self, purpose: str) -> Table:
+        """A table for a job's records about this one. A later table of this name gets a new one."""
+        return self.namespace.table(f"{self.name}_{purpose}_{self.life}")
+
     def exists(self) -> bool:
         if self.spark.catalog.tableExists(self.identifier):
             return True
@@ -90,13 +109,19 @@ class Table:
         return True
 
     def drop(self) -> None:
-        """``DROP TABLE IF EXISTS``: an absent table is no error."""
+        """Drop the table and its companions. An absent table is no error."""
         with self.exclusive():
+            # Progress goes first, so a stop can never leave it in force over an emptied table.
+            life = self._recorded_life()
+            self._life_file.write_text("")
             if self._handover.is_declared():
                 self.clear(self.partitions())
                 self._handover.record_drop()
             self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier}")
             self._layout = None
+        for name in self.control_folder.parent.names() if life else ():
+            if name.endswith(f"_{life}"):
+                self.namespace.table(name).drop()
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The stored rows, or those of the given partitions.
@@ -112,6 +137,19 @@ class Table:
             return rows
         return rows.where(in_partitions(self.layout.partition_by, partitions))
 
+    def read_placed(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """Like :meth:`read`, with each row's :data:`PLACE`. A filter on the file prunes."""
+        rows = self.read(partitions)
+        source = rows.metadataColumn("_metadata")
+        return rows.withColumns({FILE: source["file_path"], ROW_IN_FILE: source["row_index"]})
+
+    def files(self) -> dict[Partition, list[str]]:
+        """The paths of each partition's data files."""
+        depth, files = len(self.layout.partition_by), defaultdict(list)
+        for path in map(unquote, self.read().inputFiles()):
+            files[from_folder_name("/".join(path.split("/")[-1 - depth : -1]))].append(path)
+        return dict(files)
+
     def refresh(self) -> None:
         """Forget what this session has cached about the table, to see other sessions' writes."""
         self._handover.catch_up()
@@ -155,6 +193,7 @@ class Table:
     def create(self, columns: StructType | str, partition_by: Sequence[str]) -> None:
         """Declare the table. This and the methods below are for callers that hold the lock."""
         self.confirm_lock()
+        self._begin_life()
         location = self._handover.vacated_folder()
         ddl.create_table(self.spark, self.identifier, columns, partition_by, location)
         self._layout = None
@@ -162,27 +201,17 @@ class Table:
 
     def insert(self, rows: DataFrame) -> None:
         """Add ``rows``, with columns matched by name."""
-        layout = self.layout
-        self._write(clustered(layout.in_order(rows), layout.partition_by), overwrite=False)
+        self._write(rows, overwrite=False)
 
-    def overwrite(self, rows: DataFrame) -> set[Partition]:
+    def overwrite(self, rows: DataFrame, also_clear: Collection[Partition] = ()) -> set[Partition]:
         """Replace the partitions that ``rows`` fall in, and return those.
 
-        Spark deletes their old files only after all rows are written.
+        They, and the partitions to ``also_clear``, lose their files only after all rows are
+        written.
         """
-        layout = self.layout
-        if not layout.partition_by:
+        if not self.layout.partition_by:
             raise LoadError(f"{self} has no partitions; use overwrite_table to replace its rows")
-        if not layout.overwrites_dynamically:
-            raise LoadError(
-                f"an overwrite could wipe all of {self}; first run ALTER TABLE {self.identifier}"
-                f" SET SERDEPROPERTIES ('{ddl.OVERWRITE_MODE}' = 'dynamic')"
-            )
-        written = Observation()
-        found = F.expr(f"collect_set({partition_of(layout.partition_by)}) AS partitions")
-        arranged = clustered(layout.in_order(rows), layout.partition_by)
-        self._write(arranged.observe(written, found), overwrite=True)
-        return {tuple(values) for values in written.get["partitions"]}
+        return self._write(rows, overwrite=True, also_clear=also_clear)
 
     def clear(self, partitions: Collection[Partition]) -> None:
         """Remove these partitions with their rows; an absent one is no error."""
@@ -190,12 +219,27 @@ class Table:
             self.confirm_lock()
             ddl.clear_partitions(self.spark, self.identifier, self.layout, partitions)
 
+    def retire(self, files: Collection[str]) -> None:
+        """Take single data ``files`` out of the table, if they are still in it.
+
+        They are kept, in a folder under ``retired`` beside the staging folder.
+        """
+        home = self._home
+        paths = [StoragePath(self.spark, file, home) for file in files]
+        if paths := [path for path in paths if path.exists()]:
+            self.confirm_lock()
+            retired = FreshPath(self.staging_folder.parent / "retired", "files")
+            retired.make_folder()
+            rename_all([(path, retired / f"{n}_{path.name}") for n, path in enumerate(paths)])
+        if files:
+            self.spark.catalog.refreshTable(self.identifier)
+
     def move_in(self, staged: StoragePath, folders: Collection[str]) -> None:
         """Move partition ``folders``, or what is left of them, from ``staged`` into the table."""
-        home = StoragePath(self.spark, self.layout.location)
-        for folder in folders:
-            self.confirm_lock()
-            _move_data_files(staged / folder, home / folder)
+        home = self._home
+        moves = [move for folder in folders for move in _moves(staged / folder, home / folder)]
+        self.confirm_lock()
+        rename_all(moves)
         if folders:
             partitions = {from_folder_name(folder) for folder in folders}
             ddl.register_files(self.spark, self.identifier, self.layout, partitions)
@@ -204,12 +248,31 @@ class Table:
         if not self.exists():
             raise LoadError(f"the table {self} does not exist")
 
-    def _write(self, rows: DataFrame, overwrite: bool) -> None:
+    def _write(
+        self, rows: DataFrame, overwrite: bool, also_clear: Collection[Partition] = ()
+    ) -> set[Partition]:
         self.confirm_lock()
-        checked = refusing_lossy_partitions(rows, self.layout.partition_by)
-        checked.write.insertInto(self.identifier, overwrite=overwrite)
-        if rows.sparkSession is not self.spark:
-            self.spark.catalog.refreshTable(self.identifier)
+        layout = self.layout
+        with staging.StagedRewrite(self, layout.partition_by) as rewrite:
+            rewrite.stage(clustered(layout.in_order(rows), layout.partition_by))
+            written = set(rewrite.folders)
+            rewrite.record(clear={*written, *also_clear} if overwrite else ())
+            rewrite.publish()
+        return written
+
+    def _begin_life(self) -> None:
+        self._life_file.write_text(uuid.uuid4().hex[:12])
+
+    def _recorded_life(self) -> str:
+        return self._life_file.read_text() if self._life_file.exists() else ""
+
+    @property
+    def _life_file(self) -> StoragePath:
+        return self.control_folder / "life"
+
+    @property
+    def _home(self) -> StoragePath:
+        return StoragePath(self.spark, self.layout.location)
 
     @contextmanager
     def _take_lock(self) -> Iterator[None]:
@@ -231,14 +294,10 @@ class Table:
         return Handover(self)
 
 
-def _move_data_files(source: StoragePath, destination: StoragePath) -> None:
-    """Move a folder whole where possible, and file by file into one that is already there."""
-    if not source.exists():
-        return
-    if not destination.exists():
-        destination.parent.make_folder()
-        source.rename(destination)
-        return
-    for name in set(source.names()) - set(destination.names()):
-        if not name.startswith(("_", ".")):
-            (source / name).rename(destination / name)
+def _moves(source: StoragePath, destination: StoragePath) -> list[tuple[StoragePath, StoragePath]]:
+    """A folder moves whole where possible, and file by file into one that is already there."""
+    if destination.exists():
+        moves = [(source / name, destination / name) for name in source.data_names()]
+        return [(file, place) for file, place in moves if not place.exists()]
+    destination.parent.make_folder()
+    return [(source, destination)] if source.exists() else []

@@ -1,16 +1,27 @@
 from __future__ import annotations
 
 import time
+from functools import partial
 
 import pytest
 from py4j.protocol import Py4JError
 
-from reloadable import LockLostError, LockTimeoutError, append
+from reloadable import (
+    LockLostError,
+    LockTimeoutError,
+    MergeRule,
+    append,
+    create_if_absent,
+    merge_into,
+    overwrite_partitions,
+    overwrite_table,
+)
 from reloadable.orders import LEDGER_SCHEMA
 from reloadable.session import run_together
 from reloadable.storage import StoragePath
 from reloadable.tables.lock import LockPolicy, StorageLock
-from tests.support import ONE_DAY, bag, ledger, stored_ledger
+from reloadable.tables.staging import StagedRewrite
+from tests.support import ONE_DAY, THREE_DAYS, bag, ledger, stored_ledger
 
 BRIEF = LockPolicy(lease_seconds=2, wait_seconds=4)
 
@@ -79,3 +90,27 @@ def test_sessions_that_create_and_append_together_lose_no_rows(spark, namespace,
 
     assert sorted(run_together(spark, [load] * 4)) == [False, False, False, True]
     assert stored_ledger(table) == bag(ONE_DAY * 4)
+
+
+@pytest.mark.parametrize(
+    "write",
+    [
+        append,
+        overwrite_partitions,
+        overwrite_table,
+        partial(merge_into, rule=MergeRule(["amount"])),
+    ],
+)
+def test_writer_whose_lease_lapses_mid_write_publishes_nothing(spark, table, monkeypatch, write):
+    def stage_for_too_long(rewrite, *arguments, **options):
+        stage(rewrite, *arguments, **options)
+        monkeypatch.setattr(StorageLock, "_lapsed", lambda _: True)
+
+    create_if_absent(table, ledger(spark, THREE_DAYS), ["order_date"])
+    stage = StagedRewrite.stage
+    monkeypatch.setattr(StagedRewrite, "stage", stage_for_too_long)
+    with pytest.raises(LockLostError):
+        write(table, ledger(spark, ONE_DAY))
+    monkeypatch.undo()
+    assert stored_ledger(table) == bag(THREE_DAYS)
+    assert table.staging_folder.names() == []

@@ -178,6 +178,7 @@ KEYS = st.sampled_from(["a", "A", "a ", "", "b"])
 VALUES = [st.sampled_from(v) for v in (["C1", None], [1.0, 2.5, None], [JAN_14, JAN_15, None])]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20], ids=["shuffled", "broadcast"])
 @settings(max_examples=20, deadline=None, derandomize=True, database=None)
 @given(
     target=st.lists(st.tuples(st.none() | KEYS, *VALUES), max_size=12),
@@ -187,10 +188,12 @@ VALUES = [st.sampled_from(v) for v in (["C1", None], [1.0, 2.5, None], [JAN_14,
     partition_by=st.sampled_from([["order_date"], [], ["customer_id", "order_date"]]),
 )
 def test_merge_agrees_with_doing_it_row_by_row(
-    spark, target, source, amount_only, delete_missing, partition_by
+    spark, broadcast_bytes, target, source, amount_only, delete_missing, partition_by
 ):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes - 1)
     table = scratch_namespace(spark).table("orders")
-    create_if_absent(table, ledger(spark, target), partition_by)
+    create_if_absent(table, ledger(spark, target), partition_by, max_file_rows=2)
     rows = [(key, *values) for key, values in source.items()]
     rule = MergeRule(
         ["order_id"],
@@ -198,7 +201,10 @@ def test_merge_agrees_with_doing_it_row_by_row(
         delete_flag="gone",
         delete_missing=F.col("order_date") == JAN_15 if delete_missing else None,
     )
-    counts = merge_into(table, inline_rows(spark, rows, f"{LEDGER_SCHEMA}, gone BOOLEAN"), rule)
+    with pytest.MonkeyPatch.context() as patch:
+        for module in ("keys", "merge"):
+            patch.setattr(f"reloadable.operators.{module}.MAX_BROADCAST_BYTES", broadcast_bytes)
+        counts = merge_into(table, inline_rows(spark, rows, f"{LEDGER_SCHEMA}, gone BOOLEAN"), rule)
     expected = merge_row_by_row(target, source, amount_only, delete_missing)
     assert stored_ledger(table) == bag(expected)
     assert len(target) + counts.inserted - counts.deleted == len(expected)

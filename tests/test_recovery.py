@@ -8,6 +8,7 @@ from functools import partial
 import pytest
 
 from reloadable import MergeRule, Namespace, append, create_if_absent, merge_into, scratch_namespace
+from reloadable.operators.compaction import compact
 from reloadable.orders import LEDGER_SCHEMA
 from reloadable.plans.resumable import ResumableReload
 from reloadable.plans.status_history import StatusHistory
@@ -86,6 +87,36 @@ def test_merge_stopped_at_any_step_ends_like_an_undisturbed_one(after_every_stop
         assert stored_ledger(namespace.table("orders")) == bag(MERGED)
 
 
+def create_in_single_rows(namespace, partition_by):
+    rows = ledger(namespace.spark, THREE_DAYS)
+    create_if_absent(namespace.table("orders"), rows, partition_by, max_file_rows=1)
+
+
+@LAYOUTS
+def test_merge_of_single_files_recovers_from_a_stop_at_any_step(after_every_stop, partition_by):
+    def merge(namespace):
+        merge_into(namespace.table("orders"), ledger(namespace.spark, SOURCE), AMOUNT_ONLY)
+
+    prepare = partial(create_in_single_rows, partition_by=partition_by)
+    for namespace in after_every_stop(prepare, merge):
+        assert stored_ledger(namespace.table("orders")) == bag(MERGED)
+
+
+def test_plain_reader_of_a_stopped_merge_misses_only_the_touched_files(spark, namespace, table):
+    create_in_single_rows(namespace, partition_by=[])
+    with pytest.raises(DrillStop):
+        merge_into(TornTable(table), ledger(spark, SOURCE), AMOUNT_ONLY)
+    assert bag(spark.table(table.identifier)) == bag(THREE_DAYS[2:])
+
+
+@LAYOUTS
+def test_compaction_stopped_at_any_step_keeps_every_row(after_every_stop, partition_by):
+    prepare = partial(create_in_single_rows, partition_by=partition_by)
+    for namespace in after_every_stop(prepare, lambda schema: compact(schema.table("orders"), 9)):
+        assert stored_ledger(namespace.table("orders")) == bag(THREE_DAYS)
+        assert {len(files) for files in namespace.table("orders").files().values()} == {1}
+
+
 @LAYOUTS
 def test_creation_stopped_at_any_step_stores_the_batch_once(after_every_stop, partition_by):
     create = partial(create_orders, partition_by=partition_by)
@@ -98,7 +129,7 @@ def test_any_later_write_first_finishes_a_stopped_merge(spark, table, partition_
     create_if_absent(table, ledger(spark, THREE_DAYS), partition_by)
     with pytest.raises(DrillStop):
         merge_into(TornTable(table), ledger(spark, SOURCE), AMOUNT_ONLY)
-    assert spark.table(table.identifier).count() <= 2
+    assert spark.table(table.identifier).where("order_id IN ('O001', 'O002', 'O007')").isEmpty()
     append(table, ledger(spark, ONE_DAY))
     assert stored_ledger(table) == bag(MERGED + ONE_DAY)
 
