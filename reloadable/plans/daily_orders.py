@@ -18,9 +18,9 @@ from reloadable.functions.sql import struct_of
 from reloadable.functions.stamps import stamp
 from reloadable.operators.merge import MergeCounts, MergeRule, merge_into
 from reloadable.operators.writes import replace_partitions
-from reloadable.orders import BOOK_COLUMNS, DATE, KEY, PLACED_COLUMNS, UPDATED_AT
+from reloadable.orders import DATE, KEY, PLACED_COLUMNS, UPDATED_AT
+from reloadable.sources.changes import declared_feed
 from reloadable.tables import Namespace, Table
-from reloadable.tables.layout import require_columns
 from reloadable.tables.partitions import date_partitions
 
 log = logging.getLogger(__name__)
@@ -67,10 +67,8 @@ def backfill(
 
 
 def extract_dates(feed: DataFrame, dates: DateRange) -> DataFrame:
-    """The feed's rows of these dates. A missing column is refused, and an unneeded one ignored."""
-    needed = ["change_seq", *BOOK_COLUMNS]
-    require_columns(feed, needed, "the feed cannot be loaded")
-    return feed.where(dates.contains(DATE)).selectExpr(*needed)
+    """The rows of these dates of the :func:`declared_feed`."""
+    return declared_feed(feed).where(dates.contains(DATE))
 
 
 def replace_dates(table: Table, rows: DataFrame, dates: DateRange) -> None:
@@ -83,11 +81,14 @@ def replace_dates(table: Table, rows: DataFrame, dates: DateRange) -> None:
 def merge_dates(
     book: Table, rows: DataFrame, dates: DateRange, run_time: datetime | None = None
 ) -> LoadReport:
-    """Merge the extracted feed rows of these dates into the book; the first batch creates it."""
+    """Merge the extracted feed rows of these dates into the book; the first batch creates it.
+
+    The feed is read and checked before the book is locked, so loads of other dates can go on.
+    """
     batch = stamp(net_orders(rows), UPDATED_AT, run_time)
+    created = book.ensure(batch.schema, partition_by=[DATE])
+    counts = merge_into(book, batch, STATUS_ONLY)
     with book.exclusive():
-        created = book.ensure(batch.schema, partition_by=[DATE])
-        counts = merge_into(book, batch, STATUS_ONLY)
         stored = dict(book.read().where(dates.contains(DATE)).groupBy(DATE).count().collect())
     return LoadReport(created, counts, {date: stored.get(date, 0) for date in dates.dates()})
 

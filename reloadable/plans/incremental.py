@@ -14,7 +14,7 @@ from reloadable.functions.stamps import instant
 from reloadable.operators.merge import MergeCounts, MergeRule, merge_into
 from reloadable.operators.writes import append
 from reloadable.orders import KEY
-from reloadable.sources.changes import latest_changes
+from reloadable.sources.changes import declared_feed, latest_changes
 from reloadable.sources.inline import inline_rows
 from reloadable.tables import Table
 
@@ -39,12 +39,13 @@ def load_arrivals(table: Table, feed: DataFrame, cut_off: datetime) -> ArrivalRe
     The new cut-off is stored last. A run that stops before that takes the same rows again, and
     they change nothing, because only a newer change replaces a stored one.
     """
-    cut_offs = table.namespace.table(f"{table.name}_cut_offs")
+    feed = declared_feed(feed, ["received_at"]).withColumn(ID_WEEK, id_week())
+    table.ensure(feed.schema, partition_by=[ID_WEEK])
+    cut_offs = table.companion("cut_offs")
     with cut_offs.exclusive():
         cut_offs.ensure(CUT_OFF_SCHEMA)
         arrived = feed.where(_not_yet_taken(cut_offs) & (F.col("received_at") < instant(cut_off)))
-        batch = latest_changes(arrived, feed.columns).withColumn(ID_WEEK, id_week())
-        table.ensure(batch.schema, partition_by=[ID_WEEK])
+        batch = latest_changes(arrived, feed.columns)
         rows_taken = arrived.count()
         counts = merge_into(table, batch, NEWER_CHANGE_WINS) if rows_taken else MergeCounts()
         append(cut_offs, inline_rows(table.spark, [(cut_off, rows_taken)], CUT_OFF_SCHEMA))

@@ -1,17 +1,29 @@
-"""Splitting the raw feed into loadable rows and a quarantine."""
+"""Splitting the raw feed into loadable rows and a quarantine, and releasing rows after a fix."""
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reloadable.functions.dates import is_calendar_date, utc_week
+from reloadable.operators.deletes import delete_matching
+from reloadable.operators.joins import without_keys_of
+from reloadable.operators.keys import BatchKeys
 from reloadable.operators.writes import append_new
 from reloadable.orders import DATE, KEY
+from reloadable.sources.changes import declared_feed
+from reloadable.storage import pinned
 from reloadable.tables import Table
 
+log = logging.getLogger(__name__)
+
 ARRIVAL_WEEK = "arrival_week"
 
+_CHANGE = [ARRIVAL_WEEK, "change_seq"]
+
 
 def failed_checks() -> Column:
     """The names of the checks that a feed row fails, joined by commas; empty for a sound row."""
@@ -30,11 +42,47 @@ def split_feed(feed: DataFrame, accepted: Table, quarantine: Table) -> None:
     Nothing is repaired, so the quarantine shows what the source really sent. A redelivery keeps
     its first arrival time, so only the feed's own arrival weeks are searched for known changes.
     """
-    judged = feed.withColumns({"reasons": failed_checks(), ARRIVAL_WEEK: utc_week("received_at")})
-    outputs = (
-        (accepted, judged.where("reasons = ''").drop("reasons")),
-        (quarantine, judged.where("reasons != ''")),
+    judged = declared_feed(feed, ["received_at"]).withColumns(
+        {"reasons": failed_checks(), ARRIVAL_WEEK: utc_week("received_at")}
     )
-    for table, rows in outputs:
-        table.ensure(rows.schema, partition_by=[ARRIVAL_WEEK])
-        append_new(table, rows, [ARRIVAL_WEEK, "change_seq"])
+    sound, faulty = _as_accepted(judged, released=False), judged.where("reasons != ''")
+    accepted.ensure(sound.schema, partition_by=[ARRIVAL_WEEK])
+    append_new(accepted, sound, _CHANGE)
+    with pinned(faulty, quarantine.spark) as held, quarantine.exclusive(), accepted.exclusive():
+        quarantine.ensure(held.schema, partition_by=[ARRIVAL_WEEK])
+        unreleased = without_keys_of(held, _released(held, accepted), _CHANGE, nulls_equal=False)
+        append_new(quarantine, unreleased, _CHANGE)
+
+
+def replay_quarantine(
+    accepted: Table, quarantine: Table, fix: Callable[[DataFrame], DataFrame]
+) -> int:
+    """Move the quarantined rows that pass after ``fix`` to the accepted table, and count them.
+
+    They are stored as fixed and marked ``released``, while all others stay as they were fed. A row
+    leaves the quarantine only once the accepted table has it. So a run that stops between the two
+    tables loses nothing, and the next one neither accepts the row again nor leaves it behind.
+    """
+    with quarantine.exclusive(), accepted.exclusive():
+        checked_again = fix(quarantine.read()).withColumn("reasons", failed_checks())
+        with pinned(_as_accepted(checked_again, released=True)) as passing:
+            append_new(accepted, passing, _CHANGE)
+        n_released = delete_matching(quarantine, _released(quarantine.read(), accepted), _CHANGE)
+    log.info("released %d rows from %s into %s", n_released, quarantine, accepted)
+    return n_released
+
+
+def fix_date_spelling(rows: DataFrame) -> DataFrame:
+    """Strip the spaces around each order date, and turn dd/MM/yyyy into yyyy-MM-dd."""
+    day_first = r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
+    return rows.withColumn(DATE, F.regexp_replace(F.trim(DATE), day_first, "$3-$2-$1"))
+
+
+def _as_accepted(judged: DataFrame, released: bool) -> DataFrame:
+    return judged.where("reasons = ''").drop("reasons").withColumn("released", F.lit(released))
+
+
+def _released(held: DataFrame, accepted: Table) -> DataFrame:
+    """The accepted rows that a replay has made of any of the ``held`` changes."""
+    changes = BatchKeys(held, _CHANGE, [ARRIVAL_WEEK])
+    return changes.matches(accepted.read(changes.partitions).where("released"))

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 
 from reloadable.functions.dates import DateRange
 from reloadable.functions.stamps import stamp
+from reloadable.operators.keys import BatchKeys
 from reloadable.operators.writes import replace_partitions
-from reloadable.orders import BOOK_COLUMNS, DATE, LEDGER_COLUMNS, LOADED_AT
+from reloadable.orders import DATE, KEY, LEDGER_COLUMNS, LOADED_AT
 from reloadable.sources.changes import latest_changes
 from reloadable.tables import Table
 from reloadable.tables.partitions import date_partitions
@@ -43,10 +44,19 @@ def restate_amounts(
     amount: Column,
     run_time: datetime | None = None,
 ) -> None:
-    """Restate a ledger from each order's newest change, with ``amount`` as the calculation."""
+    """Restate a ledger from each order's newest change, with ``amount`` as the calculation.
+
+    Only an order that was fed under one of the dates can end up there, so no other is aggregated.
+    """
 
     def recalculate(changes: DataFrame) -> DataFrame:
-        orders = latest_changes(changes, BOOK_COLUMNS).withColumn("amount", amount.cast("double"))
-        return stamp(orders.select(*LEDGER_COLUMNS), LOADED_AT, run_time)
+        orders = latest_changes(changes.withColumn("amount", amount.cast("double")), LEDGER_COLUMNS)
+        return stamp(orders, LOADED_AT, run_time)
+
+    relevant = changes_of_orders_in(feed, DateRange(first_date, last_date))
+    restate(table, relevant, first_date, last_date, recalculate)
+
 
-    restate(table, feed, first_date, last_date, recalculate)
+def changes_of_orders_in(feed: DataFrame, dates: DateRange) -> DataFrame:
+    """All changes, under whatever date, of the orders that have a change under one of ``dates``."""
+    return BatchKeys(feed.where(dates.contains(DATE)).dropna(subset=KEY), [KEY]).matches(feed)

@@ -5,9 +5,34 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from reloadable.operators.latest import first_per_key, last_per_key
-from reloadable.orders import KEY
+from reloadable.orders import BOOK_COLUMNS, KEY
+from reloadable.sources.datasets import STREAM_SCHEMAS
+from reloadable.tables.layout import require_same_columns
+
+
+def declared_feed(feed: DataFrame, also_required: Sequence[str] = ()) -> DataFrame:
+    """The order feed in exactly its declared columns, checked before anything is written.
+
+    A retyped column is refused, and so is a missing one that a load needs. Other missing ones are
+    null and undeclared ones are left out, so that stored copies of the feed always have one schema.
+    """
+    declared = StructType.fromDDL(STREAM_SCHEMAS["order_feed"])
+    wanted = {"change_seq", *BOOK_COLUMNS, *also_required, *feed.columns}
+    require_same_columns(
+        StructType([field for field in feed.schema if field.name in declared.names]),
+        StructType([field for field in declared if field.name in wanted]),
+        "the feed cannot be loaded",
+    )
+    absent = "CAST(NULL AS {}) AS {}".format
+    return feed.selectExpr(
+        *(
+            f.name if f.name in wanted else absent(f.dataType.simpleString(), f.name)
+            for f in declared
+        )
+    )
 
 
 def latest_changes(log: DataFrame, columns: Sequence[str]) -> DataFrame:

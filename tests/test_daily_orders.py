@@ -3,6 +3,7 @@ from __future__ import annotations
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from reloadable import (
     ColumnMismatchError,
@@ -13,10 +14,12 @@ from reloadable import (
     scratch_namespace,
 )
 from reloadable.audits.feed import require_complete_feed
-from reloadable.orders import STAMPED_BOOK_COLUMNS
+from reloadable.orders import BOOK_COLUMNS, STAMPED_BOOK_COLUMNS
 from reloadable.plans.daily_orders import BOOK_TABLE, SET_ASIDE_TABLE, backfill, load_day
 from reloadable.plans.daily_tasks import DailyTasks
-from reloadable.plans.restate import restate
+from reloadable.plans.incremental import load_arrivals
+from reloadable.plans.quarantine import split_feed
+from reloadable.plans.restate import changes_of_orders_in, restate, restate_amounts
 from reloadable.queries.concurrency import double_trigger_load
 from reloadable.queries.daily import DAILY_ORDERS_JOB_SQL
 from reloadable.queries.recovery import DrillStop, TornTable
@@ -72,7 +75,58 @@ def test_rows_without_a_key_are_set_aside_once_also_when_the_feed_gains_a_column
     keyless = (99, None, "C1", "hub", 1, 5.0, "PENDING", JAN_15)
     backfill(namespace, feed(spark, [*FIVE_A_DAY, keyless]), JAN_14, JAN_16)
     load_day(namespace, feed(spark, [*FIVE_A_DAY, keyless]).selectExpr("*", "1 coupon"), JAN_15)
-    assert bag(namespace.table(SET_ASIDE_TABLE).read()) == bag([keyless])
+    assert bag(
+        namespace.table(SET_ASIDE_TABLE).read().select("change_seq", *BOOK_COLUMNS)
+    ) == bag([keyless])
+
+
+def test_set_aside_and_staged_rows_keep_every_column_of_the_feed(spark, namespace, odd_data):
+    changes = read_dataset(spark, odd_data, "order_feed")
+    day = changes.where(f"order_date = '{JAN_15}'")
+    load_day(namespace, changes, JAN_15)
+    set_aside = bag(namespace.table(SET_ASIDE_TABLE).read().select(changes.columns))
+    assert set_aside and set_aside == bag(day.where("order_id IS NULL"))
+    tasks = DailyTasks(namespace, JAN_15)
+    tasks.stage(changes)
+    assert bag(tasks.outputs["staged"].read().select(changes.columns)) == bag(day)
+
+
+@pytest.mark.parametrize(
+    "load",
+    [
+        lambda schema, rows: load_day(schema, rows, JAN_15),
+        lambda schema, rows: DailyTasks(schema, JAN_15).run(rows),
+        lambda schema, rows: load_arrivals(schema.table(BOOK_TABLE), rows, MAY_2),
+        lambda schema, rows: split_feed(rows, schema.table(BOOK_TABLE), schema.table("held")),
+    ],
+    ids=["day", "tasks", "arrivals", "split"],
+)
+def test_retyped_feed_creates_nothing_and_a_good_one_then_loads(spark, namespace, load):
+    good = feed(spark, FIVE_A_DAY[5:10]).withColumn("received_at", F.lit(MAY_1))
+    with pytest.raises(ColumnMismatchError, match="'qty' is string"):
+        load(namespace, good.withColumn("qty", F.col("qty").cast("string")))
+    assert not spark.catalog.databaseExists(namespace.schema)
+    load(namespace, good)
+    assert namespace.table(BOOK_TABLE).read().count() == 5
+
+
+def test_restating_a_day_follows_orders_that_moved_and_reads_no_others(spark, table):
+    paths = {"in": (JAN_14, JAN_15), "out": (JAN_15, JAN_16), "stays": (JAN_15, JAN_15)}
+    paths |= {"other": (JAN_14, JAN_16), None: (JAN_15, JAN_15)}
+    changes = feed(
+        spark,
+        [
+            (n, key, "C", "hub", n, 2.0, None, day)
+            for key in paths
+            for n, day in enumerate(paths[key])
+        ],
+    )
+    relevant = changes_of_orders_in(changes, DateRange(JAN_15, JAN_15))
+    assert bag(relevant.select("order_id")) == bag([("in",), ("out",), ("stays",)] * 2)
+    stale = ledger(spark, [("out", "C", 9.0, JAN_15)]).withColumn("_loaded_at", F.lit(MAY_1))
+    create_if_absent(table, stale, ["order_date"])
+    restate_amounts(table, changes, JAN_15, JAN_15, F.expr("qty * unit_price"))
+    assert stored_ledger(table) == bag([("in", "C", 2.0, JAN_15), ("stays", "C", 2.0, JAN_15)])
 
 
 def test_backfill_equals_daily_loads_in_date_order(spark, odd_data):
