@@ -25,7 +25,7 @@ class ResumableReload:
 
     A date is recorded only after it is stored. A stop in between makes the next attempt replace
     that date again, which is harmless. Attempts with the same ``reload_id`` share their progress;
-    a new id reloads everything.
+    a new id reloads everything, and so does any id after the table was dropped.
     """
 
     def __init__(self, table: Table, reload_id: str, dates_per_step: int = 30):
@@ -34,7 +34,6 @@ class ResumableReload:
         self._table = table
         self._reload_id = reload_id
         self._dates_per_step = dates_per_step
-        self._progress = table.namespace.table(f"{table.name}_reload_progress")
 
     def run(self, source: DataFrame, first_date: str, last_date: str) -> list[str]:
         """Reload the range's unrecorded dates, and return them."""
@@ -60,6 +59,10 @@ class ResumableReload:
         rows = source.where(F.col(DATE).isin(*dates))
         replace_partitions(self._table, rows, date_partitions(dates))
 
+    @property
+    def _progress(self) -> Table:
+        return self._table.companion("reload_progress")
+
     def _record(self, dates: Sequence[str], attempt: int) -> None:
         records = [(self._reload_id, date, attempt) for date in dates]
         append(self._progress, inline_rows(self._table.spark, records, PROGRESS_SCHEMA).coalesce(1))

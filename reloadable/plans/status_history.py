@@ -10,7 +10,7 @@ from reloadable.operators.joins import look_up
 from reloadable.operators.ordered import MAX_GROUP_ROWS, OrderedGroups
 from reloadable.operators.writes import append, unstored_rows
 from reloadable.orders import KEY
-from reloadable.storage import pinned
+from reloadable.storage import pinned, removing_copies
 from reloadable.tables import Partition, Table
 from reloadable.tables.partitions import partitions_in
 from reloadable.tables.staging import rewrite_partitions
@@ -53,8 +53,8 @@ class StatusHistory:
 
     def __init__(self, periods: Table):
         self._periods = periods
-        self._changes = periods.namespace.table(f"{periods.name}_changes")
         periods.ensure(PERIODS_SCHEMA, partition_by=[ID_WEEK])
+        self._changes = periods.companion("changes")
         self._changes.ensure(CHANGES_SCHEMA, partition_by=[ID_WEEK])
 
     def load(self, feed: DataFrame) -> None:
@@ -77,7 +77,7 @@ class StatusHistory:
         return self._periods.read().drop(ID_WEEK)
 
     def _derive_periods(self, new: DataFrame, weeks: set[Partition]) -> None:
-        with pinned(new.select(KEY).distinct()) as orders:
+        with pinned(new.select(KEY).distinct()) as orders, removing_copies():
             known = look_up(self._changes.read(weeks), orders, [KEY], "left_semi")
             fresh = status_periods(new.unionByName(known).drop(ID_WEEK))
             others = look_up(self._periods.read(weeks), orders, [KEY], "left_anti")

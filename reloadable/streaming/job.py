@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from reloadable.storage import removing_copies
 from reloadable.tables import Table
 
 BATCH_ID = "batch_id"
@@ -17,7 +18,7 @@ class StreamJob(ABC):
 
     The stream's progress is kept beside the table, because batch numbers only mean something
     together with the rows that they produced. A new job on the same table resumes from there;
-    to start over, use a table of another name.
+    to start over, drop the table.
     """
 
     def __init__(self, table: Table):
@@ -33,9 +34,9 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the load; ``trigger`` takes the arguments of Spark's ``trigger()``."""
-        writer = stream.writeStream.foreachBatch(self.apply).option(
-            "checkpointLocation", (self.table.control_folder / "stream").uri
-        )
+        progress = self.table.control_folder / f"stream_{self.table.life}"
+        writer = stream.writeStream.foreachBatch(removing_copies()(self.apply))
+        writer = writer.option("checkpointLocation", progress.uri)
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:

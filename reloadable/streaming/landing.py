@@ -3,27 +3,33 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reloadable.functions.dates import utc_date
-from reloadable.operators.writes import append_new, overwrite_partition
+from reloadable.operators.writes import append, append_new
 from reloadable.streaming.job import BATCH_ID, StreamJob
 from reloadable.tables import Table
+from reloadable.tables.partitions import date_partitions
 
 
 class ExactlyOnceAppend(StreamJob):
     """Lands every row of a stream of the DDL ``schema``, with its UTC ``arrival_date``.
 
-    Each micro-batch is a partition of its own, so a batch that is replayed replaces itself. Pick
-    a trigger interval of minutes rather than seconds, to keep the partitions few.
+    The table is partitioned by that date, and every row remembers its micro-batch. An append is
+    stored whole or not at all, so a batch of which one date has a row is a replay and is skipped.
     """
 
     def __init__(self, table: Table, schema: str):
         super().__init__(table)
-        table.ensure(f"{schema}, arrival_date STRING, {BATCH_ID} BIGINT", partition_by=[BATCH_ID])
+        table.ensure(f"{schema}, {BATCH_ID} BIGINT, arrival_date STRING", ["arrival_date"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        dated = batch.withColumn("arrival_date", utc_date("received_at"))
-        overwrite_partition(self.table, dated, {BATCH_ID: batch_id})
+        own_id = F.lit(batch_id).cast("long")
+        rows = batch.withColumns({BATCH_ID: own_id, "arrival_date": utc_date("received_at")})
+        one_date = date_partitions(date for (date,) in rows.select("arrival_date").take(1))
+        with self.table.exclusive():
+            if one_date and self.table.read(one_date).where(F.col(BATCH_ID) == own_id).isEmpty():
+                append(self.table, rows)
 
     def read(self) -> DataFrame:
         return self.table.read().drop(BATCH_ID)

@@ -14,9 +14,10 @@ from reloadable.plans.resends import RESEND_NO, newest_deliveries
 from reloadable.sources.changes import latest_changes
 from reloadable.storage import pinned
 from reloadable.streaming.job import BATCH_ID, StreamJob
-from reloadable.tables import Table
-from reloadable.tables.partitions import partitions_in
-from reloadable.tables.staging import rewrite_partitions
+from reloadable.tables import Partition, Table
+from reloadable.tables.layout import clustered
+from reloadable.tables.partitions import in_partitions
+from reloadable.tables.staging import StagedRewrite
 
 _IS_NEWER = "target.last_seq IS NULL OR source.last_seq > target.last_seq"
 _IS_OLDER = "source.first_seq < target.first_seq"
@@ -89,9 +90,8 @@ class ChangeMirror(StreamJob):
 class ResentDates(StreamJob):
     """Replaces the dates of a table that starts as ``ledger`` while their deliveries stream in.
 
-    A batch may hold only part of a delivery, or an outdated one. So its rows are added to what its
-    dates hold, and the newest delivery among them is kept. Every row remembers its batch, which
-    lets a replayed batch take the place of its own earlier rows.
+    A newer delivery replaces its date, more of the stored one is appended, and an outdated one is
+    skipped. Every row remembers its batch, so a replayed batch is skipped too.
     """
 
     def __init__(self, table: Table, ledger: DataFrame):
@@ -104,9 +104,24 @@ class ResentDates(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         tagged = batch.selectExpr(*LEDGER_COLUMNS, RESEND_NO, f"{batch_id}L AS {BATCH_ID}")
         with pinned(tagged, self.table.spark) as arrived, self.table.exclusive():
-            dates = partitions_in(arrived, [DATE])
-            stored = self.table.read(dates).where(f"NOT {BATCH_ID} <=> {batch_id}")
-            rewrite_partitions(self.table, newest_deliveries(stored.unionByName(arrived)), dates)
+            offered = self._newest_by_date(arrived)
+            stored = self._newest_by_date(self.table.read(offered))
+            taken = {date for date in offered if date not in stored or offered[date] > stored[date]}
+            continued = {date for date in stored if offered[date][0] == stored[date][0]}
+            if taken:
+                rows = newest_deliveries(arrived.where(in_partitions([DATE], taken)))
+                with StagedRewrite(self.table, [DATE]) as rewrite:
+                    rewrite.stage(clustered(self.table.layout.in_order(rows), [DATE]))
+                    rewrite.record(clear=taken - continued)
+                    rewrite.publish()
+
+    @staticmethod
+    def _newest_by_date(rows: DataFrame) -> dict[Partition, tuple[int, int]]:
+        """For each date with resent rows, its newest round and that round's last batch."""
+        newest = rows.dropna(subset=RESEND_NO).groupBy(DATE).agg(
+            F.max(F.struct(RESEND_NO, BATCH_ID))
+        )
+        return {(date,): tuple(latest) for date, latest in newest.collect()}
 
     def read(self) -> DataFrame:
         return self.table.read().select(*LEDGER_COLUMNS, RESEND_NO)

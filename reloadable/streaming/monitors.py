@@ -10,7 +10,7 @@ from reloadable.functions.dates import MICROS_PER_HOUR, is_calendar_date, utc_ho
 from reloadable.operators.joins import look_up
 from reloadable.operators.keys import BatchKeys
 from reloadable.operators.merge import MergeRule, merge_into, merging
-from reloadable.operators.writes import append_new, overwrite_partition, overwrite_table
+from reloadable.operators.writes import append_new, overwrite_table
 from reloadable.orders import DATE, KEY
 from reloadable.plans.summaries import date_totals_after
 from reloadable.sources.changes import latest_changes
@@ -32,7 +32,7 @@ class LiveRevenue(StreamJob):
     def __init__(self, table: Table):
         super().__init__(table)
         table.ensure(f"{DATE} STRING, n_orders BIGINT, revenue {money.MONEY}")
-        self._orders = table.namespace.table(f"{table.name}_orders")
+        self._orders = table.companion("orders")
         self._orders.ensure(
             f"{KEY} STRING, change_seq BIGINT, amount {money.MONEY}, {DATE} STRING",
             partition_by=[DATE],
@@ -73,7 +73,7 @@ class FeedVolume(StreamJob):
             "hour_start TIMESTAMP, n_rows BIGINT, n_changes BIGINT, n_late BIGINT,"
             f" {BATCH_ID} BIGINT"
         )
-        self._seen = table.namespace.table(f"{table.name}_seen")
+        self._seen = table.companion("seen")
         self._seen.ensure(
             f"change_seq BIGINT, hour_start TIMESTAMP, is_late BOOLEAN, {BATCH_ID} BIGINT,"
             " week STRING",
@@ -119,29 +119,35 @@ class ExportRelease(StreamJob):
     """Releases each export file once, when its manifest and all announced lines have arrived.
 
     Arrived line numbers are kept as bits, 64 to a row. Setting a bit twice changes nothing, and a
-    very large file spreads over many rows instead of growing one.
+    very large file spreads over many rows instead of growing one. A file's rows are deleted when it
+    is released, so that state is only as large as the files that are still incomplete.
     """
 
     COLUMNS = ("export_id", "shop_id", "export_date", "declared_lines")
 
+    _RULE = MergeRule([*COLUMNS, "word"], delete_flag="is_released", null_is_key=True)
+
     def __init__(self, table: Table):
         super().__init__(table)
         manifest = "export_id BIGINT, shop_id BIGINT, export_date STRING, declared_lines BIGINT"
         table.ensure(manifest)
-        self._arrivals = table.namespace.table(f"{table.name}_arrivals")
-        self._arrivals.ensure(
-            f"{manifest}, word BIGINT, bits BIGINT, {BATCH_ID} BIGINT", partition_by=[BATCH_ID]
-        )
+        self.incomplete = table.companion("incomplete")
+        self.incomplete.ensure(f"{manifest}, word BIGINT, bits BIGINT")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         packed = batch.groupBy(*self.COLUMNS, F.expr("(line_no - 1) DIV 64 AS word")).agg(
             F.expr("bit_or(shiftleft(1L, int((line_no - 1) & 63))) AS bits")
         )
-        overwrite_partition(self._arrivals, packed, {BATCH_ID: batch_id})
-        arrivals = self._arrivals.read()
-        touched = arrivals.where(f"{BATCH_ID} = {batch_id}").select("export_id").distinct()
-        with pinned(self._ready(BatchKeys(touched, ["export_id"]).matches(arrivals))) as ready:
-            append_new(self.table, ready, ["export_id"])
+        with pinned(packed, self.table.spark) as arrived:
+            files = BatchKeys(arrived, ["export_id"])
+            both = arrived.unionByName(files.matches(self.incomplete.read()))
+            combined = both.groupBy(*self._RULE.keys).agg(F.bit_or("bits").alias("bits"))
+            with pinned(combined) as so_far, pinned(self._ready(so_far)) as ready:
+                append_new(self.table, ready, ["export_id"])
+                released = files.matches(self.table.read()).selectExpr(
+                    "export_id", "true is_released"
+                )
+                merge_into(self.incomplete, look_up(so_far, released, ["export_id"]), self._RULE)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -13,7 +13,7 @@ from reloadable.sources.replay import Replay
 from reloadable.streaming.landing import DistinctChanges, ExactlyOnceAppend
 from reloadable.streaming.mirrors import ChangeMirror, ResentDates, StatusUpsert
 from reloadable.streaming.monitors import ExportRelease, FeedVolume, LiveRevenue, export_arrivals
-from tests.support import JAN_15, MAY_1, bag, sql_over
+from tests.support import JAN_15, MAY_1, ONE_DAY, THREE_DAYS, bag, data_files, ledger, sql_over
 
 
 @pytest.fixture
@@ -93,6 +93,17 @@ def test_file_is_released_once_by_the_batch_that_completes_it(spark, table):
         for _ in range(2):
             job.apply(batch, batch_id)
         assert sorted(row.export_id for row in job.read().collect()) == released
+        assert job.incomplete.read().where(F.col("export_id").isin(released)).isEmpty()
+
+
+def test_resent_date_is_rewritten_only_for_a_newer_round(spark, table):
+    def resend(batch_id, resend_no):
+        job.apply(ledger(spark, ONE_DAY).withColumn("resend_no", F.lit(resend_no)), batch_id)
+        return data_files(table, JAN_15)
+
+    job = ResentDates(table, ledger(spark, THREE_DAYS))
+    first, outdated, continued, newer = resend(0, 2), resend(1, 1), resend(2, 2), resend(3, 3)
+    assert first == outdated < continued and not continued & newer
 
 
 def test_new_job_resumes_from_stored_progress(spark, table, odd_data, dataset):
@@ -100,5 +111,5 @@ def test_new_job_resumes_from_stored_progress(spark, table, odd_data, dataset):
     for deliveries, batches in ((0, 0), (1, 1), (None, 4), (None, 4)):
         replay.release(deliveries)
         ExactlyOnceAppend(table, STREAM_SCHEMAS["order_feed"]).catch_up(replay.stream())
-        assert len(table.partitions()) == batches
+        assert table.read().select("batch_id").distinct().count() == batches
     assert table.read().count() == dataset("order_feed").count()
