@@ -16,7 +16,7 @@ from reloadable.operators.latest import first_per_key
 from reloadable.operators.sketches import distinct_sketch, in_key_sample
 from reloadable.orders import DATE, KEY, LEDGER_VALUES, LOADED_AT
 from reloadable.sources.changes import first_changes
-from reloadable.storage import written
+from reloadable.storage import leaves_one_copy, written
 
 PURCHASE_COLUMNS = ("customer_id", "product", "qty", "unit_price")
 
@@ -112,6 +112,7 @@ def surplus_by_trigger(loaded: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+@leaves_one_copy
 def resubmitted_purchases(feed: DataFrame, max_gap_seconds: int = 60) -> DataFrame:
     """Orders that repeat one purchase under new ids within moments, which no keyed merge catches.
 

@@ -9,6 +9,7 @@ from reloadable.functions.dates import DateRange
 from reloadable.operators.chains import trace_to_roots
 from reloadable.operators.intervals import overlapping_pairs
 from reloadable.operators.joins import look_up
+from reloadable.storage import leaves_one_copy
 
 SUCCEEDED = "outcome <=> 'succeeded'"
 FAILED_OUTCOMES = ("failed", "evicted")
@@ -52,15 +53,18 @@ def double_triggers(runs: DataFrame) -> DataFrame:
     )
 
 
-def retry_families(runs: DataFrame) -> DataFrame:
-    """Every run with its first attempt, its distance from it, and how that family fared.
-
-    A link counts only if the retried run is in the log and started earlier, which rules out cycles.
-    """
+def retries(runs: DataFrame) -> DataFrame:
+    """The runs that repeat one which is in the log and started earlier. That rules out cycles."""
     retried = runs.selectExpr("run_id AS retry_of", "started_at AS retried_at")
-    links = look_up(runs, retried, ["retry_of"]).selectExpr(
-        "run_id AS node", "IF(retried_at < started_at, retry_of, NULL) AS parent"
-    )
+    linked = look_up(runs.where("retry_of IS NOT NULL"), retried, ["retry_of"], "inner")
+    return linked.where("retried_at < started_at").drop("retried_at")
+
+
+@leaves_one_copy
+def retry_families(runs: DataFrame) -> DataFrame:
+    """Every run with its first attempt, its distance from it, and how that family fared."""
+    parents = runs.select("run_id").join(retries(runs), "run_id", "left")
+    links = parents.selectExpr("run_id AS node", "retry_of AS parent")
     traced = trace_to_roots(links).selectExpr("node AS run_id", "root AS root_run_id", "depth")
     families = (
         traced.join(runs, "run_id")

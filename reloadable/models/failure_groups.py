@@ -10,15 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reloadable.audits.runs import FAILED_OUTCOMES, SUCCEEDED
+from reloadable.audits.runs import FAILED_OUTCOMES, SUCCEEDED, retries
+from reloadable.operators.chains import trace_to_roots
 from reloadable.operators.joins import look_up
-from reloadable.storage import written
+from reloadable.storage import leaves_one_copy, written
 
 WILDCARD = "<*>"
 
 # Stack frames are the indented lines below a message; they tell where it failed, not why.
 _STACK_FRAME = r"\R[ \t]+.*"
 _WORD_WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*"
+_MIN_STEM_WORDS = 5
 _WILDCARD_RUN = r"<\*>(?: <\*>)++"
 
 
@@ -51,37 +53,71 @@ def with_template(failures: DataFrame, min_support: int = 3) -> DataFrame:
     return look_up(shaped.drop("shape"), templates, ["shape_id"]).drop("shape_id")
 
 
-def failure_groups(runs: DataFrame, min_support: int = 3, min_cure_rate: float = 0.75) -> DataFrame:
-    """One row per learned cause, with how often retrying helped and the ``advice`` that follows.
+@leaves_one_copy
+def failure_groups(
+    runs: DataFrame,
+    other_log: DataFrame | None = None,
+    min_support: int = 3,
+    min_success_rate: float = 0.5,
+) -> DataFrame:
+    """One row per learned cause of failed ``runs``, with what retries achieved and an ``advice``.
 
-    A failure was retried if a retry for its shop and date started after it, and cured if such a
-    retry succeeded. The advice is ``retry`` from ``min_cure_rate`` on, ``backfill`` below it, and
-    ``unknown`` for a cause that was never retried.
+    ``next_success_rate`` is the share of retried failures whose very next attempt succeeded. The
+    advice is ``retry`` from ``min_success_rate`` on, ``backfill`` below it, and ``unknown`` for a
+    cause that was never retried. ``n_cured`` failures led to a success in the end, on average after
+    ``attempts_to_cure``. Failures in ``other_log`` add to this evidence, but not to ``n_runs``.
     """
-    load = ["shop_id", "load_date"]
-    retries = (
-        runs.where("retry_of IS NOT NULL")
-        .groupBy(*load)
-        .agg(
-            F.expr("max(started_at) AS last_retry_at"),
-            F.expr(f"max(IF({SUCCEEDED}, started_at, NULL)) AS last_cure_at"),
-        )
-    )
-    failures = with_template(runs.where(F.col("outcome").isin(*FAILED_OUTCOMES)), min_support)
+    failures = _with_sequels(runs)
+    if other_log is not None:
+        others = _with_sequels(other_log).drop("run_id")
+        failures = failures.unionByName(others, allowMissingColumns=True)
     advice = (
-        F.when(F.col("cure_rate").isNull(), "unknown")
-        .when(F.col("cure_rate") >= min_cure_rate, "retry")
+        F.when(F.col("next_success_rate").isNull(), "unknown")
+        .when(F.col("next_success_rate") >= min_success_rate, "retry")
         .otherwise("backfill")
     )
     return (
-        look_up(failures, retries, load)
+        _under_own_templates(written(with_template(written(failures), min_support)))
         .groupBy("template")
         .agg(
             F.expr("min(run_id) AS example_run_id"),
-            F.expr("count(*) AS n_runs"),
-            F.expr("count_if(last_retry_at > started_at) AS n_retried"),
-            F.expr("count_if(last_cure_at > started_at) AS n_cured"),
+            F.expr("count(run_id) AS n_runs"),
+            F.expr("count_if(n_later > 0) AS n_retried"),
+            F.expr("avg(IF(n_later > 0, int(cured AND n_later = 1), NULL)) AS next_success_rate"),
+            F.expr("count_if(cured) AS n_cured"),
+            F.expr("avg(IF(cured, n_later, NULL)) AS attempts_to_cure"),
         )
-        .withColumn("cure_rate", F.try_divide("n_cured", "n_retried"))
+        .where("n_runs > 0")
         .withColumn("advice", advice)
     )
+
+
+def _under_own_templates(failures: DataFrame) -> DataFrame:
+    """File the other log's messages under the longest own template that they only add words to."""
+    opening = F.substring_index("template", " ", _MIN_STEM_WORDS).alias("opening")
+    stems = failures.where("run_id IS NOT NULL").select(opening, F.col("template").alias("stem"))
+    others = failures.where("run_id IS NULL").select(opening, "template").distinct()
+    longest = (
+        others.join(stems.distinct(), "opening")
+        .where("startswith(template || ' ', stem || ' ')")
+        .groupBy("template")
+        .agg(F.max("stem").alias("stem"))
+    )
+    filed = look_up(failures, longest, ["template"])
+    return filed.withColumn("template", F.coalesce("stem", "template"))
+
+
+def _with_sequels(runs: DataFrame) -> DataFrame:
+    """The failures, each with the ``n_later`` attempts that followed and whether they ``cured`` it.
+
+    A run's next attempt is its earliest retry, and the attempts end at the first success.
+    """
+    next_run = F.expr("min_by(run_id, struct(started_at, run_id))")
+    following = retries(runs).groupBy("retry_of").agg(next_run).toDF("run_id", "next_run")
+    links = runs.join(following, "run_id", "left").selectExpr(
+        "run_id AS node", f"IF({SUCCEEDED}, NULL, next_run) AS parent"
+    )
+    endings = runs.selectExpr("run_id AS root", f"{SUCCEEDED} AS cured")
+    sequels = look_up(trace_to_roots(links), endings, ["root"]).withColumnRenamed("node", "run_id")
+    failures = runs.where(F.col("outcome").isin(*FAILED_OUTCOMES)).join(sequels, "run_id")
+    return failures.selectExpr("run_id", "error_text", "depth AS n_later", "cured")

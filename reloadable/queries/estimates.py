@@ -68,5 +68,10 @@ def correction_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failure_message_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the causes behind failed runs' messages, and which of them are worth a retry."""
-    return failure_groups(read_dataset(spark, data_dir, "load_runs"))
+    """Learn the causes behind failed runs' messages, and which of them are worth a retry.
+
+    The extractor meets many of the same faults far more often, so its log is evidence too.
+    """
+    attempts = read_dataset(spark, data_dir, "extract_attempts")
+    runs = read_dataset(spark, data_dir, "load_runs")
+    return failure_groups(runs, attempts.withColumnRenamed("attempt_id", "run_id"))

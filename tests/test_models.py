@@ -124,3 +124,23 @@ def test_every_failure_falls_in_one_of_a_few_groups(spark, medium_data):
     failures = sql_over(medium_data, "FROM load_runs WHERE outcome IN ('failed', 'evicted')")
     assert sum(group.n_runs for group in groups) == failures.num_rows
     assert 5 <= len(groups) <= 12
+
+
+def test_a_cure_after_many_attempts_is_no_reason_to_retry(spark):
+    # These runs and their error messages are made up for the test.
+    runs = [(0, None, 0, "failed", "too few"), (1, 0, 1, "failed", "too few")]
+    runs += [(2, 1, 2, "failed", "too few"), (3, 2, 3, "succeeded", None)]
+    runs += [(4, 0, 4, "succeeded", None), (5, 3, 5, None, None)]
+    schema = "run_id INT, retry_of INT, started_at INT, outcome STRING, error_text STRING"
+    (group,) = failure_groups(inline_rows(spark, runs, schema)).collect()
+    assert tuple(group) == ("too few", 0, 3, 3, pytest.approx(1 / 3), 3, 2.0, "backfill")
+
+
+def test_source_faults_need_a_backfill_and_timeouts_a_retry(spark, data_root):
+    groups = estimates.failure_message_groups(spark, str(data_root / "sf0.1")).collect()
+
+    def advice_for(words):
+        return {group.advice for group in groups if words in group.template}
+
+    assert advice_for("too few") == advice_for("listing") == advice_for("unknown") == {"backfill"}
+    assert advice_for("gave up") == advice_for("taken away") == {"retry"}
