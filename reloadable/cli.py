@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from reloadable.audits.feed import require_complete_feed
 from reloadable.errors import LoadError
+from reloadable.operators.compaction import compact
 from reloadable.plans import book_repairs, daily_orders, ledger_loads, repairs
 from reloadable.plans.daily_tasks import run_daily_tasks
 from reloadable.plans.export_ingest import ingest_exports
 from reloadable.plans.incremental import load_arrivals
 from reloadable.plans.resends import reprocess_resent_dates
 from reloadable.plans.restate import restate_amounts
+from reloadable.plans.row_upserts import upsert_rows
 from reloadable.session import submitted_session
 from reloadable.tables import Namespace
 from reloadable.tables.namespace import SESSION_CATALOG
@@ -37,18 +39,21 @@ JOBS: dict[str, Callable] = {
     "append": ledger_loads.append_orders,
     "overwrite-dates": ledger_loads.overwrite_order_dates,
     "insert-overwrite": ledger_loads.insert_overwrite_date,
+    "swap-date": ledger_loads.swap_order_date,
     "upsert": ledger_loads.upsert_orders,
+    "upsert-rows": upsert_rows,
     "apply-changes": ledger_loads.apply_order_changes,
     "restate": restate_amounts,
     "reprocess-resent": reprocess_resent_dates,
     "roll-back": repairs.roll_back_failed_runs,
     "drop-copies": repairs.drop_older_copies,
+    "compact": compact,
 }
 
 # Options that name a Parquet file or folder, which the job gets as a DataFrame.
 INPUTS = {
     "feed": "the order feed",
-    "batch": "orders with order_id, customer_id, amount and order_date",
+    "batch": "the rows to load; orders have order_id, customer_id, amount and order_date",
     "changes": "the source's change log",
     "resent": "the dates that the source sent again",
     "lines": "the raw lines of the export files",
@@ -67,6 +72,8 @@ VALUES: dict[str, tuple[Callable[[str], object], str]] = {
     "query": (str, "Spark SQL that gives the batch"),
     "amount": (str, "SQL expression over the feed's columns that gives an order's amount"),
     "min_rows": (int, "fewest changes that a date may have"),
+    "max_rows": (int, "most rows that a file may hold"),
+    "keys": (lambda names: names.split(","), "the key columns, separated by commas"),
 }
 
 

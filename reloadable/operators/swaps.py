@@ -5,8 +5,8 @@ A swap never touches a file that a reader could have open. It writes the new row
 their own and then points the catalog's partition at it, which is a single step. A query planned
 before that step reads all the old rows, and one planned after it all the new rows.
 
-The price is that replaced folders stay on storage, and that the pointers live only in the catalog,
-so separate applications need a shared metastore.
+The price is that replaced folders stay on storage until their owner removes them, and that the
+pointers live only in the catalog, so separate applications need a shared metastore.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from reloadable.tables import Namespace, Partition
 from reloadable.tables.layout import clustered, refusing_lossy_partitions, require_same_columns
 from reloadable.tables.partitions import partition_clauses, partition_folders
 
+_PUBLISHED = "_published"
+
 
 class SwappedTable:
     """A table with one partition column whose partitions are only ever swapped."""
@@ -56,6 +58,23 @@ class SwappedTable:
             self._add([item for item in folders.items() if item[0] not in known])
             for partition in known & set(folders):
                 self._point(partition, folders[partition])
+            (version / _PUBLISHED).write_text("")
+
+    def replaced_folders(self) -> list[str]:
+        """The folders that swaps have replaced. They may go once older queries have ended.
+
+        Age alone does not tell: a folder of any age may still be a partition's current one.
+        """
+        with self._table.exclusive():
+            files = (file.split("/") for files in self._table.files().values() for file in files)
+            current = {(version, name) for *_, version, name, _ in files}
+            return sorted(
+                (self._versions / version / name).uri
+                for version in self._versions.names()
+                if (self._versions / version / _PUBLISHED).exists()
+                for name in (self._versions / version).names()
+                if "=" in name and (version, name) not in current
+            )
 
     def _add(self, folders: Sequence[tuple[Partition, StoragePath]]) -> None:
         if not folders:

@@ -16,6 +16,7 @@ from reloadable.functions.dates import DateRange, parse_load_date
 from reloadable.functions.stamps import stamp
 from reloadable.operators import writes
 from reloadable.operators.merge import MergeCounts, MergeRule, merge_into
+from reloadable.operators.swaps import SwappedTable
 from reloadable.operators.totals import totals
 from reloadable.orders import (
     DATE,
@@ -74,11 +75,23 @@ def insert_overwrite_date(table: Table, load_date: str, query: str) -> int:
     return stored
 
 
+def swap_order_date(table: Table, batch: DataFrame, load_date: str) -> list[str]:
+    """Replace one date with the batch's orders of that date while readers go on undisturbed.
+
+    A batch without any empties the date. Returns the folders that swaps have replaced so far.
+    """
+    day = batch.where(DateRange(load_date, load_date).contains(DATE))
+    swapped = SwappedTable(table.namespace, table.name, LEDGER_SCHEMA, by=DATE)
+    swapped.swap_in(day, clear=date_partitions([load_date]))
+    log.info("swapped %s of %s", load_date, table)
+    return swapped.replaced_folders()
+
+
 def upsert_orders(table: Table, batch: DataFrame, run_time: datetime | None = None) -> Row:
     """Update known orders in every column and insert the others; return the table's totals."""
+    table.ensure(STAMPED_LEDGER_SCHEMA)
+    counts = merge_into(table, stamp(batch, LOADED_AT, run_time), MergeRule([KEY]))
     with table.exclusive():
-        table.ensure(STAMPED_LEDGER_SCHEMA)
-        counts = merge_into(table, stamp(batch, LOADED_AT, run_time), MergeRule([KEY]))
         (stored,) = totals(table.read()).collect()
     log.info("merged into %s: %s, now %s", table, counts, stored)
     return stored

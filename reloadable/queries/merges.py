@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from reloadable.operators.compare import classify_keys
 from reloadable.operators.keys import unsafe_keys
 from reloadable.operators.latest import last_per_key
 from reloadable.operators.merge import MergeRule, merge_into
+from reloadable.operators.totals import totals
+from reloadable.operators.writes import create_if_absent
 from reloadable.orders import (
     BOOK_COLUMNS,
     DATE,
@@ -24,8 +27,10 @@ from reloadable.orders import (
     UPDATED_AT,
 )
 from reloadable.plans.ledger_loads import apply_order_changes, mirror_order_dates, upsert_orders
+from reloadable.plans.row_upserts import upsert_rows
 from reloadable.queries.common import (
     BACKFILL_DATES,
+    LOAD_DATE,
     RUN_TIME,
     midnight,
     received_before_march,
@@ -43,6 +48,8 @@ from reloadable.queries.sql import (
 )
 from reloadable.sources.changes import latest_changes
 from reloadable.sources.datasets import read_dataset
+from reloadable.sources.inline import inline_rows
+from reloadable.storage import pinned
 from reloadable.tables import scratch_namespace
 
 log = logging.getLogger(__name__)
@@ -253,3 +260,29 @@ MERGE_SOURCE_GUARD_SQL = """
                 WHEN n_versions = 1 THEN 'repeated' ELSE 'conflicting' END AS problem,
            n_rows, n_versions
     FROM keys WHERE order_id IS NULL OR n_rows > 1"""
+
+
+def row_level_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert four batches into a table of eight or more files, and tell how much each wrote."""
+    extract = read_dataset(spark, data_dir, "order_extract").select(*LEDGER_COLUMNS)
+    table = scratch_namespace(spark).table("orders")
+    create_if_absent(table, extract.orderBy(KEY), max_file_rows=math.ceil(extract.count() / 8))
+    changes = read_dataset(spark, data_dir, "order_changes").where("NOT is_deleted")
+    runs = []
+    with pinned(latest_changes(changes, LEDGER_COLUMNS)) as source:
+        batches = {
+            "new": source.join(extract, KEY, "left_anti"),
+            "one_date": source.where(F.col(DATE) == LOAD_DATE),
+            "all": source,
+            "replay": source,
+        }
+        for name, batch in batches.items():
+            report = upsert_rows(table, batch, [KEY])
+            found = (report.counts.inserted, report.counts.updated, report.counts.unchanged)
+            runs.append((name, *found, *totals(table.read()).first(), report.rows_written))
+    return inline_rows(
+        spark,
+        runs,
+        "batch_name STRING, inserted BIGINT, updated BIGINT, unchanged BIGINT, n_rows BIGINT,"
+        " revenue DOUBLE, rows_written BIGINT",
+    )

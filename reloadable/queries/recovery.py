@@ -7,13 +7,19 @@ from contextlib import suppress
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reloadable.functions.stamps import stamp
+from reloadable.operators.compaction import compact
+from reloadable.operators.joins import look_up
 from reloadable.operators.merge import merge_into
+from reloadable.operators.ordered import OrderedGroups
 from reloadable.operators.totals import totals
-from reloadable.orders import BOOK_COLUMNS, DATE, UPDATED_AT
+from reloadable.operators.writes import append
+from reloadable.orders import BOOK_COLUMNS, DATE, KEY, UPDATED_AT
 from reloadable.plans.daily_orders import STATUS_ONLY
 from reloadable.plans.daily_tasks import DailyTasks
+from reloadable.plans.quarantine import fix_date_spelling, replay_quarantine, split_feed
 from reloadable.plans.resumable import ResumableReload
 from reloadable.queries.common import (
     BACKFILL_DATES,
@@ -24,11 +30,18 @@ from reloadable.queries.common import (
     starting_table,
 )
 from reloadable.queries.daily import DAILY_ORDERS_JOB_SQL
-from reloadable.queries.sql import REVENUE, calendar_sql, newest_sql, status_merge_sql
+from reloadable.queries.sql import (
+    HAS_REAL_DATE,
+    REVENUE,
+    calendar_sql,
+    newest_sql,
+    status_merge_sql,
+)
 from reloadable.sources.changes import latest_changes
 from reloadable.sources.datasets import read_dataset
-from reloadable.storage import StoragePath
-from reloadable.tables import Table
+from reloadable.sources.inline import inline_rows
+from reloadable.storage import Scratch, StoragePath, removing_copies
+from reloadable.tables import Table, scratch_namespace
 
 
 class DrillStop(Exception):
@@ -45,6 +58,14 @@ class TornTable(Table):
         raise DrillStop(f"stopped halfway through rewriting {self}")
 
 
+class _StopsAfterInsert(Table):
+    """A handle whose run ends as soon as it has added rows."""
+
+    def insert(self, rows: DataFrame) -> None:
+        super().insert(rows)
+        raise DrillStop(f"stopped after adding to {self}")
+
+
 class _StoppedReload(ResumableReload):
     """An attempt that ends when it has written this date and not yet recorded it."""
 
@@ -66,7 +87,7 @@ class _TasksFailingInMerge(DailyTasks):
 
 
 def merge_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a merge when it has emptied the table, then start it again; no order is lost."""
+    """Stop a merge when its old files have gone, then start it again; no order is lost."""
     table = starting_table(read_dataset(spark, data_dir, "order_book"))
     orders = latest_changes(read_dataset(spark, data_dir, "order_feed"), BOOK_COLUMNS)
     source = stamp(orders, UPDATED_AT, RUN_TIME)
@@ -129,3 +150,59 @@ MULTI_TASK_RETRIGGER_SQL = f"""
     UNION ALL SELECT 'totals', count(*)
               FROM (SELECT DISTINCT status FROM merged WHERE order_date = '{LOAD_DATE}')
     UNION ALL SELECT 'completed', 1"""
+
+
+def quarantine_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release quarantined rows after a date fix, through a stop between the two tables' updates."""
+    namespace = scratch_namespace(spark)
+    accepted, quarantine = namespace.table("accepted"), namespace.table("quarantine")
+    split_feed(read_dataset(spark, data_dir, "order_feed"), accepted, quarantine)
+    with suppress(DrillStop):
+        replay_quarantine(_StopsAfterInsert(namespace, "accepted"), quarantine, fix_date_spelling)
+    for _ in range(2):
+        replay_quarantine(accepted, quarantine, fix_date_spelling)
+    passed = accepted.read().selectExpr("change_seq", "'accepted' stored_in", KEY, DATE, "released")
+    held = quarantine.read().selectExpr("change_seq", "'quarantine'", KEY, DATE, "false")
+    return passed.union(held)
+
+
+QUARANTINE_REPLAY_JOB_SQL = rf"""
+    WITH fed AS (
+        SELECT DISTINCT change_seq, order_id, order_date AS as_fed, {HAS_REAL_DATE} AS was_real,
+               order_id IS NOT NULL AND qty IS NOT NULL AND unit_price IS NOT NULL AS filled
+        FROM order_feed),
+    fixed AS (
+        SELECT *, regexp_replace(trim(as_fed, ' '), '^(\d\d)/(\d\d)/(\d{{4}})$', '\3-\2-\1')
+                  AS order_date
+        FROM fed)
+    SELECT change_seq, IF(passes, 'accepted', 'quarantine') AS stored_in, order_id,
+           IF(passes, order_date, as_fed) AS order_date, passes AND NOT was_real AS released
+    FROM (SELECT *, filled AND {HAS_REAL_DATE} AS passes FROM fixed)"""
+
+
+def compact_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact a table that small loads have left in pieces, through a stop, and count its files."""
+    table = _loaded_in_parts(read_dataset(spark, data_dir, "loaded_orders"), n_loads=4)
+    before, max_rows = table.files(), 1_000_000
+    with suppress(DrillStop):
+        compact(TornTable(table), max_rows)
+    for _ in range(2):
+        compact(table.namespace.table(table.name), max_rows)
+    counts = [(*date, len(before[date]), len(files)) for date, files in table.files().items()]
+    files = inline_rows(spark, counts, f"{DATE} STRING, files_before BIGINT, files_after BIGINT")
+    return look_up(files, totals(table.read(), [DATE]), [DATE])
+
+
+def _loaded_in_parts(rows: DataFrame, n_loads: int) -> Table:
+    """A table by date, filled by several appends that take each date's rows in turn."""
+    table = scratch_namespace(rows.sparkSession).table("orders")
+    table.ensure(rows.schema, [DATE])
+    by_date = OrderedGroups([DATE], ["row_id"])
+    with Scratch() as scratch, removing_copies():
+        named = scratch.pin(rows.withColumn("row_id", F.monotonically_increasing_id()))
+        numbered = scratch.pin(
+            by_date.transform(named, lambda part: by_date.with_running_sum(part, F.lit(1), "turn"))
+        )
+        for load in range(n_loads):
+            append(table, numbered.where(f"turn % {n_loads} = {load}").select(rows.columns))
+    return table
