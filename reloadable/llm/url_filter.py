@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from reloadable.llm.common.tasks import Columns, map_batches, per_text, readable
 from reloadable.llm.common.text import ascii_lower
+from reloadable.llm.common.vocabulary import most_frequent
 from reloadable.llm.kernels.segmenter import MAX_WORD_LETTERS, Segmenter
 from reloadable.operators.joins import look_up
-from reloadable.storage import Scratch, written
+from reloadable.storage import Scratch, pinned, written
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -45,7 +46,7 @@ _SMOOTHING = 0.1
 
 @dataclass(frozen=True)
 class UrlRule:
-    """A ``verdict`` for a lower-case ``host`` and its subdomains, on paths that start with ``path``."""
+    """A ``verdict`` for a lower-case ``host`` and its subdomains, on paths under ``path``."""
 
     verdict: str
     host: str
@@ -77,14 +78,9 @@ def fit_segmenter(
         docs.select(readable().alias("text")), count_pieces, "piece STRING, n LONG"
     )
     word = rf"(?<!\p{{L}})[a-z]{{1,{MAX_WORD_LETTERS}}}+(?!\p{{L}})"
-    counts = dict(
-        pieces.select(F.explode(F.regexp_extract_all("piece", F.lit(word), 0)).alias("word"), "n")
-        .groupBy("word")
-        .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "word")
-        .limit(vocabulary_size)
-        .collect()
-    )
+    words = pieces.withColumn("word", F.explode(F.regexp_extract_all("piece", F.lit(word), 0)))
+    with pinned(words.groupBy("word").agg(F.sum("n").alias("n"))) as totals:
+        counts = most_frequent(totals, vocabulary_size)
     least = max(_SEED_SHARE * sum(counts.values()), 1)
     return Segmenter(counts | {seed: max(counts.get(seed, 0), least) for seed in seed_words})
 

@@ -12,6 +12,7 @@ from reloadable.llm.common.components import components
 from reloadable.llm.common.markup import declared_language, visible_text
 from reloadable.llm.common.tasks import RUN_BYTES, per_text, text_runs
 from reloadable.llm.common.text import replace_spans
+from reloadable.llm.common.vocabulary import most_frequent
 from reloadable.llm.common.words import Words, letters_and_digits, shingle_sets, unspaced
 from reloadable.storage import Scratch
 from tests.llm.support import least_reachable, shingles
@@ -74,3 +75,10 @@ def test_markup_gives_text_and_language_even_if_it_is_broken(spark):
         F.split(F.trim(visible_text("html")), " +"), declared_language("html")
     )
     assert read.collect() == [(["c", "d", "<", "e"], "de"), (["f"], None), (None, None)]
+
+
+def test_vocabulary_takes_whole_levels_of_frequency(spark):
+    counts = spark.createDataFrame(zip("edcba", [1, 5, 5, 9, 9], strict=True), "word STRING, n INT")
+    assert [
+        "".join(most_frequent(counts, size)) for size in (1, 3, 4, 9)
+    ] == ["", "ab", "abcd", "abcde"]
