@@ -32,6 +32,7 @@ from reloadable.llm.common.tasks import (
     readable,
     text_runs,
 )
+from reloadable.llm.common.vocabulary import most_frequent
 from reloadable.llm.common.words import Words, letters_and_digits, scrambled
 from reloadable.llm.kernels.window_network import Shape, WindowNetwork
 from reloadable.storage import pinned
@@ -46,7 +47,7 @@ class Training:
     """The size of the model and how it is trained.
 
     Attributes:
-        vocabulary_size: How many of the most frequent words have a token of their own.
+        vocabulary_size: How many of the most frequent words, at most, have a token of their own.
         reach: The words on each side that a word is predicted from.
         mask_rate: The share of every document's words that are masked and predicted in training.
         steps: How often per pass over the corpus the shards' networks are averaged.
@@ -157,10 +158,10 @@ def _vocabulary(docs: DataFrame, size: int) -> Vocabulary:
     counted = map_batches(docs.select(readable().alias("text")), count_words, "word LONG, n LONG")
     with pinned(counted.groupBy("word").agg(F.sum("n").alias("n"))) as counts:
         n_distinct, total = counts.selectExpr("count(*)", "coalesce(sum(n), 0)").first()
-        common = counts.orderBy(F.desc("n"), "word").limit(size).collect()
+        common = most_frequent(counts, size)
     return Vocabulary(
-        hashes=pa.array([row.word for row in common], pa.int64()),
-        counts=np.array([total - sum(row.n for row in common), *(row.n for row in common)]),
+        hashes=pa.array(list(common), pa.int64()),
+        counts=np.array([total - sum(common.values()), *common.values()]),
         n_rare_words=n_distinct - len(common),
     )
 
