@@ -20,12 +20,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reloadable.llm.common.tasks import Columns, map_batches, per_text, readable, text_runs
 from reloadable.llm.common.text import replace_spans, with_edited_text
 from reloadable.llm.kernels.format_automaton import FormatAutomaton
+from reloadable.operators.joins import look_up
+from reloadable.storage import pinned
 
 LEARNED = "learned"
 
@@ -149,18 +151,15 @@ def fit_scanner(
     if credentials is None:
         credentials = _matched_credentials(docs, patterns)
     usable = credentials.select("kind", "secret").dropna()
-    turn = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("secret"), "secret"))
-    sample = (
-        usable.where(F.length("secret").between(1, max_example_length))
-        .distinct()
-        .withColumn("turn", turn)
-        .where(F.col("turn") <= max_examples)
-        .orderBy("turn", "kind")
-        .limit(max_examples)
-    )
+    usable = usable.where(F.length("secret").between(1, max_example_length))
     examples = defaultdict(list)
-    for kind, secret, _ in sample.collect():
-        examples[kind].append(secret)
+    with pinned(usable.distinct()) as distinct:
+        # A hash times the kind's size stands in for a rank, which would put a kind in one task.
+        turn = F.expr("(xxhash64(secret) / pow(2, 64) + 0.5) * count")
+        sized = look_up(distinct, distinct.groupBy("kind").count(), ["kind"])
+        early = sized.where(turn < 2 * max_examples).orderBy(turn, "kind", "secret")
+        for row in early.limit(max_examples).collect():
+            examples[row.kind].append(row.secret)
     formats = {kind: FormatAutomaton.learn(secrets) for kind, secrets in examples.items()}
     return SecretScanner(patterns, formats, _spelling(docs))
 
