@@ -21,7 +21,7 @@ from reloadable.operators.joins import look_up
 from reloadable.storage import Scratch
 
 CELL_LOAD = 2**19
-_ITEMS_PER_CELL = 2**11
+_ITEMS_PER_CELL = 2**10
 
 # Given a tile's items and the row numbers of its two sides: a boolean matrix of left by right.
 Compare = Callable[[pa.Table, np.ndarray, np.ndarray], np.ndarray]
