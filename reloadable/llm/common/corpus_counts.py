@@ -37,7 +37,7 @@ def with_corpus_counts(
 ) -> DataFrame:
     """The rows that ``finish`` makes of each shard of ``texts``, given a way to look up counts.
 
-    ``texts`` has ``doc_id``, a ``text`` that is never null, and maybe more; equal rows count once.
+    ``texts`` has ``doc_id``, a ``text`` that is never null, and maybe more. Rows are distinct.
     ``keys_of`` returns a shard's 64-bit hashes. A key travels as its bucket and 31 more bits, so
     about one in two thousand shares its count with another. A count is thus never too low, and
     every shard gets the same one.
@@ -50,22 +50,16 @@ def with_corpus_counts(
     shards = texts.withColumn("shard", shard_of_text).repartition("shard")
 
     def ask(shard: pa.Table) -> Columns:
-        return _parcels(shard["shard"][0].as_py(), _slots(keys_of(_distinct(shard)), n_shards))
+        return _parcels(shard["shard"][0].as_py(), _slots(keys_of(shard), n_shards))
 
     def use(shard: pa.Table, answers: pa.Table) -> Columns:
-        return finish(_distinct(shard), lambda keys: _counts(answers, _slots(keys, n_shards)))
+        return finish(shard, lambda keys: _counts(answers, _slots(keys, n_shards)))
 
     questions = map_groups(shards, ["shard"], ask, _PARCELS)
     answers = map_groups(questions, ["bucket"], _answers, _PARCELS)
     return map_cogroups(shards, answers, ["shard"], use, schema)
 
 
-def _distinct(shard: pa.Table) -> pa.Table:
-    if pc.count_distinct(shard["doc_id"]).as_py() == shard.num_rows:
-        return shard
-    return shard.group_by(shard.column_names, use_threads=False).aggregate([])
-
-
 def _slots(keys: np.ndarray, n_buckets: int) -> np.ndarray:
     return ((keys >> _TAG_BITS) % n_buckets) << _TAG_BITS | (keys & _MAX_INT)
 

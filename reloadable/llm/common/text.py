@@ -1,4 +1,4 @@
-"""Small operations on single texts."""
+"""Small operations on texts and tables of them."""
 
 from __future__ import annotations
 
@@ -19,6 +19,12 @@ def digest(text: Column | str) -> Column:
     return F.unhex(F.md5(text))
 
 
+def without_repeated_rows(texts: DataFrame) -> DataFrame:
+    """The distinct rows. Where no ``doc_id`` repeats, as is usual, no text is shuffled for it."""
+    repeated = texts.groupBy("doc_id").count().where("count > 1")
+    return texts if repeated.isEmpty() else texts.distinct()
+
+
 def with_edited_text(docs: DataFrame, edited: Column) -> DataFrame:
     """``docs`` with ``edited`` as their text where it is not null, and ``n_chars`` to match."""
     changes = {"text": F.coalesce(edited, "text")}

@@ -24,6 +24,7 @@ from reloadable.llm.common.components import components
 from reloadable.llm.common.corpus_counts import CountOf, with_corpus_counts
 from reloadable.llm.common.ragged import Ragged
 from reloadable.llm.common.tasks import Columns, per_text, readable, text_runs
+from reloadable.llm.common.text import without_repeated_rows
 from reloadable.llm.common.tiles import CELL_LOAD, link_in_tiles
 from reloadable.llm.common.words import (
     FINGERPRINT_TYPE,
@@ -62,7 +63,7 @@ def jaccard_components(
     texts = texts.where("doc_id IS NOT NULL").withColumn("text_hash", F.xxhash64("text"))
     with Scratch() as scratch:
         members = scratch.pin(_class_members(texts, shingle_words, scratch))
-        firsts = _first_of_each_class(texts, members)
+        firsts = _first_of_each_class(without_repeated_rows(texts), members)
         links = _links(firsts, exact_threshold(threshold), shingle_words, cell_load, scratch)
         edges = links.select("node", "root").union(members.select("doc_id", "node"))
         reached = components(edges, scratch).toDF("doc_id", "component_id")

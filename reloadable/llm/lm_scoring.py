@@ -32,6 +32,7 @@ from reloadable.llm.common.tasks import (
     readable,
     text_runs,
 )
+from reloadable.llm.common.text import without_repeated_rows
 from reloadable.llm.common.vocabulary import most_frequent
 from reloadable.llm.common.words import Words, letters_and_digits, scrambled
 from reloadable.llm.kernels.window_network import Shape, WindowNetwork
@@ -117,10 +118,10 @@ class MaskedLanguageModel:
 def fit_masked_model(docs: DataFrame, training: Training | None = None) -> MaskedLanguageModel:
     """Count the words of all ``docs``, and train on masked words from every one of them.
 
-    The result does not depend on the order or partitioning of the rows. Null texts have no words,
-    and a corpus without any gives an untrained model.
+    The result does not depend on the order or partitioning of the rows, and repeated rows count
+    once. Null texts have no words, and a corpus without any gives an untrained model.
     """
-    training = training or Training()
+    training, docs = training or Training(), without_repeated_rows(docs.select("doc_id", "text"))
     vocabulary = _vocabulary(docs, training.vocabulary_size)
     shape = Shape(
         len(vocabulary.counts), training.reach, training.embedding_size, training.hidden_size

@@ -26,7 +26,7 @@ from reloadable.llm.common.components import components
 from reloadable.llm.common.corpus_counts import CountOf, with_corpus_counts
 from reloadable.llm.common.ragged import Ragged
 from reloadable.llm.common.tasks import per_text, readable, text_runs
-from reloadable.llm.common.text import replace_spans
+from reloadable.llm.common.text import replace_spans, without_repeated_rows
 from reloadable.llm.common.tiles import CELL_LOAD, link_in_tiles
 from reloadable.llm.common.words import (
     FINGERPRINT_TYPE,
@@ -133,7 +133,7 @@ def _repeated_spans(texts: DataFrame, rule: PassageRule, cell_load: int) -> Data
         passages = passages.drop_columns("keys").append_column("keys", bands)
         return passages.filter(keys.where(collides).lengths > 0)
 
-    named = texts.where("doc_id IS NOT NULL").withColumn("text", readable())
+    named = without_repeated_rows(texts.where("doc_id IS NOT NULL")).withColumn("text", readable())
     with Scratch() as scratch:
         passages = scratch.pin(
             with_corpus_counts(named, keys_of, colliding, _PASSAGES)

@@ -67,8 +67,8 @@ def test_unseen_fluent_text_beats_the_same_words_shuffled(spark, model):
     assert min(scored[each].pseudo_perplexity for each in range(20, 40)) > 30
 
 
-def test_partitioning_does_not_change_the_model(corpus, model):
-    again = fit_masked_model(corpus.repartition(5), SMALL)
+def test_partitioning_and_repeats_do_not_change_the_model(corpus, model):
+    again = fit_masked_model(corpus.union(corpus.limit(9)).repartition(5), SMALL)
     assert np.array_equal(again.network.parameters, model.network.parameters)
 
 
