@@ -15,7 +15,7 @@ from reloadable.llm.language_id import fit_languages
 from reloadable.llm.queries import training_mix
 from reloadable.llm.secret_scan import fit_scanner
 from reloadable.sources.datasets import read_dataset
-from reloadable.storage import Scratch, written
+from reloadable.storage import leaves_one_copy, written
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,11 +61,11 @@ STAGES = [
 ]
 
 
+@leaves_one_copy
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Only the last stage's copy is kept."""
     *cleaning, (_, last_stage) = STAGES
     docs = read_dataset(spark, sf_dir, "documents")
-    with Scratch() as scratch:
-        for _, stage in cleaning:
-            docs = scratch.pin(stage(spark, docs, sf_dir))
-        return written(last_stage(spark, docs, sf_dir))
+    for _, stage in cleaning:
+        docs = written(stage(spark, docs, sf_dir))
+    return last_stage(spark, docs, sf_dir)
