@@ -54,7 +54,7 @@ def test_run_mixes_only_what_the_stages_kept_and_cleans_up(spark, folder, tmp_pa
     mixed = corpus_pipeline.run(spark, folder).collect()
     assert {30, 400, None} <= {row.doc_id for row in mixed} <= {*range(31), 400, None}
     assert not any(SECRET in row.text for row in mixed)
-    assert sum("text" in spark.read.parquet(str(left)).columns for left in tmp_path.iterdir()) == 1
+    assert len(list(tmp_path.glob("written_*"))) == 1 and not any(tmp_path.glob("pinned_*"))
 
 
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
