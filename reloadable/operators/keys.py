@@ -8,13 +8,18 @@ from operator import or_
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType
+from pyspark.sql.types import DateType, IntegerType, IntegralType, LongType, StringType
 
 from reloadable.errors import UnsafeKeysError
 from reloadable.functions.sql import any_null, comparable, quote, quoted, struct_of
 from reloadable.operators.joins import MAX_BROADCAST_BYTES, broadcast_size, look_up
 from reloadable.tables.partitions import Partition, partition_of
 
+# The Bloom filter has at most this many rows of two 64-bit numbers, or 16 MiB.
+_FILTER_WORDS = 2**20
+# Equal values of these types always hash alike, which is not so under a collation, for instance.
+_HASHED_BY_VALUE = (StringType(), IntegerType(), LongType(), DateType())
+
 
 class BatchKeys:
     """The keys of a batch, checked and measured in one pass, ready for searching a large table.
@@ -66,8 +71,22 @@ class BatchKeys:
         return look_up(stored.where(self._in_ranges), keys, self._names, "left_semi")
 
     def candidates(self, stored: DataFrame) -> DataFrame:
-        """The :meth:`matches`, and any other rows that it would take a shuffle to rule out."""
-        return self.matches(stored) if self._few else stored.where(self._in_ranges)
+        """The :meth:`matches`, and any other rows that it would take a shuffle to rule out.
+
+        A few old keys can stretch the ranges over the whole table. So keys that are too many to
+        broadcast are sent as a Bloom filter of fixed size, which stops most other rows in the scan.
+        """
+        if self._few:
+            return self.matches(stored)
+        in_ranges = stored.where(self._in_ranges)
+        if not all(field.dataType in _HASHED_BY_VALUE for field in self._keys.schema):
+            return in_ranges
+        hashed = f"xxhash64({', '.join(quoted(self._names))})"
+        word = f"({hashed} & {_FILTER_WORDS - 1})"
+        bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (32, 40))
+        bloom = self._keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) _bits"))
+        passes = F.expr(f"_word = {word} AND (~_bits & ({bits})) = 0")
+        return in_ranges.join(F.broadcast(bloom), passes, "left_semi")
 
 
 def unsafe_keys(source: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -11,6 +11,7 @@ neither broadcast a small source into it nor split a hot target key in it.
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -23,7 +24,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from reloadable.errors import LoadError
 from reloadable.functions.sql import columns_equal, comparable, quote, quoted
-from reloadable.operators.joins import MAX_BROADCAST_BYTES, broadcast_size, without_keys_of
+from reloadable.operators.joins import without_keys_of
 from reloadable.operators.keys import BatchKeys
 from reloadable.storage import StoragePath, pinned
 from reloadable.tables import Partition, Table
@@ -32,6 +33,8 @@ from reloadable.tables.partitions import partition_of
 from reloadable.tables.staging import StagedRewrite
 from reloadable.tables.table import FILE, PLACE, ROW_IN_FILE
 
+_NEW_FILE_ROWS = 1_000_000
+
 
 @dataclass(frozen=True)
 class MergeRule:
@@ -161,18 +164,16 @@ class _Changes:
         self._assigned = list(rule.assignments(table.layout.schema))
         goes_to = F.expr(partition_of(table.layout.partition_by))
         groups = differences.groupBy("_outcome", FILE, "_came_from").agg(
-            F.count("*"), F.collect_set(goes_to), broadcast_size([*PLACE, *self._assigned])
+            F.count("*"), F.collect_set(goes_to)
         )
         counts, entered = Counter(), set()
         self._files: dict[Partition, set[str]] = defaultdict(set)
-        self._n_bytes = 0
-        for outcome, file, came_from, n_rows, destinations, n_bytes in groups.collect():
+        for outcome, file, came_from, n_rows, destinations in groups.collect():
             counts[outcome] += n_rows
             if outcome in ("inserted", "updated"):
                 entered.update(map(tuple, destinations))
             if file is not None:
                 self._files[tuple(came_from)].add(file)
-                self._n_bytes += n_bytes
         self.counts = MergeCounts(**counts)
         self.partitions = frozenset(entered | set(self._files))
 
@@ -186,7 +187,8 @@ class _Changes:
         if layout.partition_by:
             return clustered(layout.in_order(rows), layout.partition_by)
         # With consecutive keys together, later merges can skip most files and rewrite few.
-        return layout.in_order(rows.repartitionByRange(*quoted(self._keys), ROW_IN_FILE))
+        n_files = len(self._files.get((), ())) + math.ceil(self.counts.inserted / _NEW_FILE_ROWS)
+        return layout.in_order(rows.repartitionByRange(n_files, *quoted(self._keys), ROW_IN_FILE))
 
     def untouched_rows(self) -> DataFrame:
         """The rows of the changed partitions that lie in files which stay."""
@@ -205,14 +207,16 @@ class _Changes:
         return whole, single
 
     def _edited_rows(self) -> DataFrame:
-        edits = self._differences.where(f"{FILE} IS NOT NULL")
+        """The differences are stored, so Spark knows their size and can broadcast a few."""
+        # Paths are long and begin alike, which makes them slow to sort and large to broadcast.
+        short_file = {FILE: F.xxhash64(FILE)}
+        edits = self._differences.where(f"{FILE} IS NOT NULL").withColumns(short_file)
         edits = edits.selectExpr(*PLACE, "_outcome", *quoted(self._assigned)).alias("edit")
-        if self._n_bytes <= MAX_BROADCAST_BYTES:
-            edits = F.broadcast(edits)
         new_values = {name: f"edit.{quote(name)}" for name in self._assigned}
         return (
             self._table.read_placed(list(self._files))
             .where(self._is_touched())
+            .withColumns(short_file)
             .alias("target")
             .join(edits, list(PLACE), "left")
             .where("NOT _outcome <=> 'deleted'")

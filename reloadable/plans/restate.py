@@ -46,7 +46,7 @@ def restate_amounts(
 ) -> None:
     """Restate a ledger from each order's newest change, with ``amount`` as the calculation.
 
-    Only an order that was fed under one of the dates can end up there, so no other is aggregated.
+    Only an order that was fed under one of the dates can end up there, so the scan skips the rest.
     """
 
     def recalculate(changes: DataFrame) -> DataFrame:
@@ -58,5 +58,5 @@ def restate_amounts(
 
 
 def changes_of_orders_in(feed: DataFrame, dates: DateRange) -> DataFrame:
-    """All changes, under whatever date, of the orders that have a change under one of ``dates``."""
-    return BatchKeys(feed.where(dates.contains(DATE)).dropna(subset=KEY), [KEY]).matches(feed)
+    """All changes of the orders that have one under ``dates``, and maybe all of a few others."""
+    return BatchKeys(feed.where(dates.contains(DATE)).dropna(subset=KEY), [KEY]).candidates(feed)

@@ -202,8 +202,7 @@ def test_merge_agrees_with_doing_it_row_by_row(
         delete_missing=F.col("order_date") == JAN_15 if delete_missing else None,
     )
     with pytest.MonkeyPatch.context() as patch:
-        for module in ("keys", "merge"):
-            patch.setattr(f"reloadable.operators.{module}.MAX_BROADCAST_BYTES", broadcast_bytes)
+        patch.setattr("reloadable.operators.keys.MAX_BROADCAST_BYTES", broadcast_bytes)
         counts = merge_into(table, inline_rows(spark, rows, f"{LEDGER_SCHEMA}, gone BOOLEAN"), rule)
     expected = merge_row_by_row(target, source, amount_only, delete_missing)
     assert stored_ledger(table) == bag(expected)

@@ -95,12 +95,24 @@ def test_batch_of_few_but_very_long_keys_is_not_broadcast(cramped):
 def test_search_for_a_large_batch_reaches_the_scan_as_narrow_ranges(spark, small_data, monkeypatch):
     monkeypatch.setattr("reloadable.operators.keys.MAX_BROADCAST_BYTES", 0)
     keys = ["ORD-2024-01-15-001", "ORD-2024-01-15-900", "ord-2024-01-15-007", " ORD"]
+    keys += [f"ORD-2024-01-15-{number:03}" for number in range(2, 20)]
     batch = BatchKeys(inline_rows(spark, zip(keys), "order_id STRING"), ["order_id"])
     searched = batch.candidates(read_dataset(spark, small_data, "order_book").select("order_id"))
     assert "PushedFilters: [Or(" in final_plan(searched)
+    assert re.search(
+        r">= ORD-2024-01-15-001\) AND \(\S+ <= ORD-2024-01-15-900", final_plan(searched)
+    )
     assert {key[:14] for (key,) in searched.collect()} == {"ORD-2024-01-15"}
 
 
+def test_large_batch_with_a_few_old_keys_lets_hardly_any_other_row_through(cramped, monkeypatch):
+    monkeypatch.setattr("reloadable.operators.keys.MAX_BROADCAST_BYTES", 0)
+    batch = cramped.range(950_000, 1_000_000).union(cramped.range(3))
+    searched = BatchKeys(batch, ["id"]).candidates(cramped.range(1_000_000))
+    assert batch.exceptAll(searched).isEmpty() and searched.count() < 50_200
+    assert "SortMergeJoin" not in final_plan(searched)
+
+
 def test_reading_a_date_prunes_the_other_partitions(spark, table):
     create_if_absent(table, ledger(spark, THREE_DAYS), ["order_date"])
     assert re.search(r"PartitionFilters: \[.*order_date", final_plan(table.read([(JAN_15,)])))
