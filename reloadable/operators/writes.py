@@ -34,8 +34,6 @@ from reloadable.tables.layout import clustered, require_same_columns
 from reloadable.tables.partitions import in_partitions, partition_of
 from reloadable.tables.staging import StagedRewrite, rewrite_partitions
 
-APPEND_NO = "append_no"
-
 
 def by_position(table: Table, rows: DataFrame, without: Collection[str] = ()) -> DataFrame:
     """``rows`` renamed and cast to the table's columns by position, skipping those ``without``."""
@@ -81,18 +79,16 @@ def append_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
 def append_batches_once(table: Table, rows: DataFrame, batch_id: Sequence[str]) -> None:
     """Append each batch, identified by the columns ``batch_id``, unless the table has it already.
 
-    This suits data without a row key. Everything that one call adds goes into one new partition,
-    which is moved into place and listed in the catalog only when all of it is written, so a
-    half-stored batch never counts as stored. The table is created if absent.
+    This suits data without a row key. An append that has begun to move its files in is finished
+    before the table is read again, so a half-stored batch never counts as stored. The table is
+    created if absent.
     """
     with table.exclusive():
-        table.ensure(rows.withColumn(APPEND_NO, F.lit(0)).schema, partition_by=[APPEND_NO])
-        number = 1 + max((int(value) for (value,) in table.partitions()), default=0)
+        table.ensure(rows.schema)
         offered = rows.selectExpr(*quoted(batch_id)).distinct()
         with pinned(without_keys_of(offered, table.read(), batch_id)) as new:
             if not new.isEmpty():
-                added = look_up(rows, new, batch_id, "left_semi")
-                overwrite_partition(table, added, {APPEND_NO: number})
+                append(table, look_up(rows, new, batch_id, "left_semi"))
 
 
 def create_if_absent(

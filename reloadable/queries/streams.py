@@ -42,6 +42,8 @@ def _run_with_restart(
             replay.release(deliveries)
         job = new_job(namespace.table("streamed"))
         job.catch_up(stream)
+    for replay in replays:
+        replay.close()
     return job.read()
 
 
@@ -72,6 +74,7 @@ def stream_append_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
             raise
     restarted = ExactlyOnceAppend(table, schema)
     restarted.catch_up(replay.stream())
+    replay.close()
     return restarted.read().select("change_seq", KEY, "status", "arrival_date")
 
 

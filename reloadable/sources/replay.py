@@ -20,8 +20,8 @@ class Replay:
     def __init__(self, spark: SparkSession, data_dir: str, name: str, deliveries: int):
         self._spark = spark
         self._schema = STREAM_SCHEMAS[name]
-        root = FreshPath(shared_folder(spark), "replay")
-        self._waiting, self._landing = root / "waiting", root / "landing"
+        self._root = FreshPath(shared_folder(spark), "replay")
+        self._waiting, self._landing = self._root / "waiting", self._root / "landing"
         place = "xxhash64(_metadata.file_name, _metadata.row_index)"
         dealt = read_dataset(spark, data_dir, name).withColumn(
             "delivery", F.expr(f"pmod({place}, {deliveries})")
@@ -46,3 +46,7 @@ class Replay:
         for name in self._unreleased[:deliveries]:
             (self._waiting / name).rename(self._landing / name)
         del self._unreleased[:deliveries]
+
+    def close(self) -> None:
+        """Remove this replay's copy of the dataset."""
+        self._root.remove()

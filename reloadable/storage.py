@@ -131,7 +131,7 @@ def shared_folder(spark: SparkSession) -> StoragePath:
     context = spark.sparkContext
     uri = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if uri is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise LoadError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         uri = tempfile.mkdtemp(prefix="reloadable_")
     if context.getCheckpointDir() is None:
