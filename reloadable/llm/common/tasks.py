@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
@@ -11,18 +11,19 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 import reloadable
-from reloadable.storage import FreshPath, shared_folder
 
 # Work on a text takes some tens of bytes per character. Runs of this size stay in the CPU's cache.
 RUN_BYTES = 2**18
 
 _ARCHIVE = "reloadable_code.zip"
+_shipping = threading.Lock()
 
 Columns = Mapping[str, object] | pa.Table
 
@@ -102,17 +103,21 @@ def map_cogroups(
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Send this package to the executors, once per application, in case they lack it."""
-    context, package = spark.sparkContext, Path(reloadable.__file__).parent
-    if not package.is_dir() or any(uri.endswith(_ARCHIVE) for uri in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in package.rglob("*.py"):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = FreshPath(shared_folder(spark), "code") / _ARCHIVE
-    path.write_bytes(content.getvalue())
-    context.addPyFile(path.uri)
+    """Send this package to the executors, once per application, as ``--py-files`` would.
+
+    Spark itself hands the archive to every executor, also to one that replaces a lost one. It is
+    not put into the shared folder, where a retention rule could take it from a running application.
+    """
+    package = Path(reloadable.__file__).parent
+    path = Path(SparkFiles.getRootDirectory(), "packaged", _ARCHIVE)
+    with _shipping:
+        if path.exists() or not package.is_dir():
+            return
+        path.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(path, "w") as archive:
+            for source in package.rglob("*.py"):
+                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        spark.sparkContext.addPyFile(str(path))
 
 
 def _table_maker(spark: SparkSession, schema: str) -> Callable[[Columns], pa.Table]:
