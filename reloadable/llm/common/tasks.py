@@ -102,6 +102,14 @@ def map_cogroups(
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(apply, schema)
 
 
+def spread_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` dealt by ``keys`` to all shuffle partitions, for groups that are small but slow.
+
+    Left alone, adaptive execution would pack them into a few tasks by their bytes.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, once per application, as ``--py-files`` would.
 

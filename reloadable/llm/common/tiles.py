@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reloadable.llm.common.tasks import Columns, map_groups
+from reloadable.llm.common.tasks import Columns, map_groups, spread_out
 from reloadable.operators.joins import look_up
 from reloadable.storage import Scratch
 
@@ -43,8 +43,8 @@ def link_in_tiles(
     seated = items.join(seats, "node").withColumns(
         {"low": F.least("cell", "partner"), "high": F.greatest("cell", "partner")}
     )
-    schema = "node BIGINT, root BIGINT, n_links BIGINT"
-    return scratch.pin(map_groups(seated, ["low", "high"], partial(_link, compare), schema))
+    tile, schema = ["low", "high"], "node BIGINT, root BIGINT, n_links BIGINT"
+    return scratch.pin(map_groups(spread_out(seated, tile), tile, partial(_link, compare), schema))
 
 
 def _homes(keyed: DataFrame) -> DataFrame:
