@@ -40,7 +40,7 @@ from reloadable.storage import pinned
 
 _RARE = 0
 _NETWORKS = "shard BIGINT, n_windows BIGINT, parameters BINARY"
-_AVERAGED_AT_ONCE = 32
+_AVERAGED_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
