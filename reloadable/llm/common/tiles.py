@@ -4,6 +4,7 @@ Items are gathered into cells of bounded load, so that those which share keys mo
 tile is one cell, or two that hold a common key; any two items with a common key therefore meet in
 exactly one tile. A task compares one tile and returns just a spanning forest and a count of links
 per item. A huge group of look-alikes becomes many cells, and its work is spread over many tasks.
+Counting its links takes every tile; finding only its components takes few of them.
 """
 
 from __future__ import annotations
@@ -16,12 +17,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reloadable.llm.common.components import components
 from reloadable.llm.common.tasks import Columns, map_groups, spread_out
 from reloadable.operators.joins import look_up
 from reloadable.storage import Scratch
 
 CELL_LOAD = 2**19
 _ITEMS_PER_CELL = 2**10
+# Up to this many cells, comparing all of a region's tiles is cheaper than first looking for clans.
+_CROWDED_CELLS = 8
+_ANCHORS = 16
 
 # Given a tile's items and the row numbers of its two sides: a boolean matrix of left by right.
 Compare = Callable[[pa.Table, np.ndarray, np.ndarray], np.ndarray]
@@ -37,14 +42,40 @@ def link_in_tiles(
     unit of ``cell_load``. The result has ``node``, ``root`` (the least node that it reaches within
     the tile) and ``n_links`` (the copies of the items that it is linked with there).
     """
+    cells = scratch.pin(_cells(_regions(items, keys, load / cell_load, scratch)))
+    return scratch.pin(_compared(items, _seats(cells, _partners(cells)), compare))
+
+
+def connect_in_tiles(
+    items: DataFrame, keys: Column, load: Column, compare: Compare, scratch: Scratch, cell_load: int
+) -> DataFrame:
+    """Edges from ``node`` to ``root`` with exactly the components of :func:`link_in_tiles`.
+
+    The items of a crowded region first meet a few central ones. Where that connects more than a
+    cell's worth, they form a clan, within which no further link could change a component. So a huge
+    group of look-alikes costs work in proportion to its size, and all others still meet it in full.
+    """
+    cells = scratch.pin(_cells(_regions(items, keys, load / cell_load, scratch)))
+    crowded = cells.where(F.col("n_cells") > _CROWDED_CELLS)
+
+    def edges(seats: DataFrame) -> DataFrame:
+        return scratch.pin(_compared(items, seats, compare).select("node", "root"))
+
+    if crowded.isEmpty():
+        return edges(_seats(cells, _partners(cells)))
+    connected = components(edges(_seats_with_anchors(crowded)), scratch)
+    cells = scratch.pin(_cells(_with_clans(cells, connected)))
+    return edges(_seats(cells, _partners_across_clans(cells))).union(connected)
+
+
+def _regions(items: DataFrame, keys: Column, load: Column, scratch: Scratch) -> DataFrame:
+    """The items that share ``keys``, their ``share`` of a cell, and their home's home as region."""
     keyed = items.select("node", load.alias("load"), F.explode(keys).alias("key"))
-    cells = scratch.pin(_cells(scratch.pin(_homes(keyed)), cell_load))
-    seats = cells.select("node", "cell").join(_partners(cells), "cell")
-    seated = items.join(seats, "node").withColumns(
-        {"low": F.least("cell", "partner"), "high": F.greatest("cell", "partner")}
-    )
-    tile, schema = ["low", "high"], "node BIGINT, root BIGINT, n_links BIGINT"
-    return scratch.pin(map_groups(spread_out(seated, tile), tile, partial(_link, compare), schema))
+    homes = scratch.pin(_homes(keyed))
+    placed = look_up(homes, homes.selectExpr("node AS home", "home AS region"), ["home"], "inner")
+    # Decimals add up the same in any order, so a task that is run again slices alike.
+    share = F.greatest("load", F.lit(1 / _ITEMS_PER_CELL)).cast("decimal(18,6)")
+    return placed.select("node", "keys", share.alias("share"), "region")
 
 
 def _homes(keyed: DataFrame) -> DataFrame:
@@ -58,15 +89,22 @@ def _homes(keyed: DataFrame) -> DataFrame:
     )
 
 
-def _cells(homes: DataFrame, cell_load: int) -> DataFrame:
-    """Each item's cell: a slice of all that have the same home's home."""
-    onward = homes.selectExpr("node AS home", "home AS region")
-    placed = look_up(homes, onward, ["home"], "inner")
-    share = F.greatest(F.col("load") / cell_load, F.lit(1 / _ITEMS_PER_CELL))
-    # Decimals add up the same in any order, so a task that is run again slices alike.
-    slices = placed.groupBy("region").agg(F.ceil(F.sum(share.cast("decimal(18,6)"))).alias("n"))
-    sliced = look_up(placed, slices, ["region"], "inner")
-    return sliced.selectExpr("node", "keys", "xxhash64(region, pmod(hash(node), int(n))) AS cell")
+def _cells(placed: DataFrame) -> DataFrame:
+    """Slice each region into ``n_cells``, and give each item its ``cell``."""
+    sizes = placed.groupBy("region").agg(F.expr("int(ceil(sum(share))) AS n_cells"))
+    cell = F.expr("xxhash64(region, pmod(hash(node), n_cells))")
+    return look_up(placed, sizes, ["region"], "inner").withColumn("cell", cell)
+
+
+def _with_clans(cells: DataFrame, connected: DataFrame) -> DataFrame:
+    """Make each component that overfills a cell a ``clan``, with a region of its own."""
+    members = cells.join(connected, "node", "left")
+    members = members.withColumn("component", F.coalesce("component", "node"))
+    large = members.groupBy("component").agg(F.sum("share").alias("size")).where("size > 1")
+    clans = large.selectExpr("component", "component AS clan")
+    return look_up(members, clans, ["component"]).selectExpr(
+        "node", "keys", "share", "clan", "IF(clan IS NULL, region, xxhash64(clan)) AS region"
+    )
 
 
 def _partners(cells: DataFrame) -> DataFrame:
@@ -75,6 +113,39 @@ def _partners(cells: DataFrame) -> DataFrame:
     return held.join(held.toDF("partner", "key"), "key").select("cell", "partner").distinct()
 
 
+def _partners_across_clans(cells: DataFrame) -> DataFrame:
+    """The :func:`_partners`, less those within a clan, which are not even enumerated."""
+    held = cells.select("cell", "clan", F.explode("keys").alias("key")).distinct()
+    clans_of_key = held.selectExpr("key", "clan AS other").distinct()
+    facing = held.join(clans_of_key, "key").where("(clan = other) IS NOT TRUE")
+    met = look_up(facing, held.toDF("partner", "other", "key"), ["key", "other"], "inner")
+    return met.select("cell", "partner").distinct()
+
+
+def _seats(cells: DataFrame, partners: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``cell``, once for every ``partner`` that it is to meet."""
+    return cells.select("node", "cell").join(partners, "cell")
+
+
+def _seats_with_anchors(cells: DataFrame) -> DataFrame:
+    """Seat each cell opposite a few items of its region that share many keys with others."""
+    anchors = cells.groupBy("region", F.pmod(F.xxhash64("node"), F.lit(_ANCHORS))).agg(
+        F.expr("max_by(node, struct(size(keys), node)) AS node")
+    )
+    visits = cells.select("region", "cell").distinct().join(anchors, "region")
+    # The complement of a cell's number names the side on which its visitors sit.
+    hosts = cells.selectExpr("node", "cell", "~cell AS partner")
+    return hosts.union(visits.selectExpr("node", "~cell", "cell"))
+
+
+def _compared(items: DataFrame, seats: DataFrame, compare: Compare) -> DataFrame:
+    seated = items.join(seats, "node").withColumns(
+        {"low": F.least("cell", "partner"), "high": F.greatest("cell", "partner")}
+    )
+    tile, schema = ["low", "high"], "node BIGINT, root BIGINT, n_links BIGINT"
+    return map_groups(spread_out(seated, tile), tile, partial(_link, compare), schema)
+
+
 def _link(compare: Compare, tile: pa.Table) -> Columns:
     nodes, copies, cell, low, high = (
         tile[name].to_numpy() for name in ("node", "copies", "cell", "low", "high")

@@ -25,7 +25,7 @@ from reloadable.llm.common.corpus_counts import CountOf, with_corpus_counts
 from reloadable.llm.common.ragged import Ragged
 from reloadable.llm.common.tasks import Columns, per_text, readable, text_runs
 from reloadable.llm.common.text import without_repeated_rows
-from reloadable.llm.common.tiles import CELL_LOAD, link_in_tiles
+from reloadable.llm.common.tiles import CELL_LOAD, connect_in_tiles, link_in_tiles
 from reloadable.llm.common.words import (
     FINGERPRINT_TYPE,
     Words,
@@ -42,7 +42,11 @@ _ORDERED_SETS = "node BIGINT, copies BIGINT, size BIGINT, n_prefix INT, tokens A
 
 
 def jaccard_components(
-    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, cell_load: int = CELL_LOAD
+    docs: DataFrame,
+    threshold: float = 0.8,
+    shingle_words: int = 5,
+    cell_load: int = CELL_LOAD,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link every two documents whose shingle sets are at least ``threshold`` similar.
 
@@ -54,6 +58,9 @@ def jaccard_components(
     once. If an id has several texts, the links of all of them count towards its component.
     ``cell_load`` is the number of shingles that a task holds per side; it never changes the result.
 
+    Counting the links in a group of near copies takes work that grows with its square. Without
+    ``count_links`` there is no ``n_links``, and the same components come without that work.
+
     Returns:
         Per ``doc_id``: ``n_shingles``, ``component_id`` (the least id that its links reach, itself
         included), ``n_links`` (the other documents that it is linked with) and ``n_rows`` (how
@@ -64,21 +71,23 @@ def jaccard_components(
     with Scratch() as scratch:
         members = scratch.pin(_class_members(texts, shingle_words, scratch))
         firsts = _first_of_each_class(without_repeated_rows(texts), members)
-        links = _links(firsts, exact_threshold(threshold), shingle_words, cell_load, scratch)
+        similarity = exact_threshold(threshold)
+        sets = scratch.pin(_hopeful_sets(firsts, similarity, shingle_words))
+        in_tiles = link_in_tiles if count_links else connect_in_tiles
+        prefix, compare = F.expr("slice(tokens, 1, n_prefix)"), partial(_compare, similarity)
+        links = in_tiles(sets, prefix, F.size("tokens"), compare, scratch, cell_load)
         edges = links.select("node", "root").union(members.select("doc_id", "node"))
         reached = components(edges, scratch).toDF("doc_id", "component_id")
-        outside = links.groupBy("node").agg(F.sum("n_links").alias("n_outside"))
-        return written(
-            look_up(members, outside, ["node"])
-            .join(reached, "doc_id", "left")
-            .groupBy("doc_id")
-            .agg(
-                F.expr("max(n_shingles) AS n_shingles"),
-                F.expr("min(coalesce(component_id, doc_id)) AS component_id"),
-                F.expr("max(copies - 1 + coalesce(n_outside, 0)) AS n_links"),
-                F.expr("sum(n_rows) AS n_rows"),
-            )
-        )
+        figures = [
+            F.expr("max(n_shingles) AS n_shingles"),
+            F.expr("min(coalesce(component_id, doc_id)) AS component_id"),
+        ]
+        if count_links:
+            outside = links.groupBy("node").agg(F.sum("n_links").alias("n_outside"))
+            members = look_up(members, outside, ["node"])
+            figures.append(F.expr("max(copies - 1 + coalesce(n_outside, 0)) AS n_links"))
+        documents = members.join(reached, "doc_id", "left").groupBy("doc_id")
+        return written(documents.agg(*figures, F.expr("sum(n_rows) AS n_rows")))
 
 
 def drop_near_duplicates(
@@ -88,7 +97,7 @@ def drop_near_duplicates(
 
     All columns stay as they are. So do rows without an id, and documents without words.
     """
-    groups = jaccard_components(docs, threshold, shingle_words)
+    groups = jaccard_components(docs, threshold, shingle_words, count_links=False)
 
     def among(condition: str, how: str) -> DataFrame:
         ids = broadcast_if_small(groups.where(condition).select("doc_id"))
@@ -136,20 +145,19 @@ def _first_of_each_class(texts: DataFrame, members: DataFrame) -> DataFrame:
     return counted.where("copies > 0").drop("text_hash")
 
 
-def _links(
-    texts: DataFrame, threshold: Fraction, shingle_words: int, cell_load: int, scratch: Scratch
-) -> DataFrame:
+def _hopeful_sets(texts: DataFrame, threshold: Fraction, shingle_words: int) -> DataFrame:
     def shingles_of(shard: pa.Table) -> np.ndarray:
         return _sets_of(shard["text"], shingle_words).values
 
-    def compare(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        join = SkipJoin(Ragged.from_arrow(tile["tokens"]), tile["size"].to_numpy(), threshold)
-        return join.links(left, right)
-
     order_sets = partial(_ordered_sets, threshold, shingle_words)
-    sets = scratch.pin(with_corpus_counts(texts, shingles_of, order_sets, _ORDERED_SETS))
-    prefix = F.expr("slice(tokens, 1, n_prefix)")
-    return link_in_tiles(sets, prefix, F.size("tokens"), compare, scratch, cell_load)
+    return with_corpus_counts(texts, shingles_of, order_sets, _ORDERED_SETS)
+
+
+def _compare(
+    threshold: Fraction, tile: pa.Table, left: np.ndarray, right: np.ndarray
+) -> np.ndarray:
+    join = SkipJoin(Ragged.from_arrow(tile["tokens"]), tile["size"].to_numpy(), threshold)
+    return join.links(left, right)
 
 
 def _sets_of(texts: pa.Array | pa.ChunkedArray, shingle_words: int) -> Ragged:

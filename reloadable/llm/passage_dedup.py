@@ -27,7 +27,7 @@ from reloadable.llm.common.corpus_counts import CountOf, with_corpus_counts
 from reloadable.llm.common.ragged import Ragged
 from reloadable.llm.common.tasks import per_text, readable, text_runs
 from reloadable.llm.common.text import replace_spans, without_repeated_rows
-from reloadable.llm.common.tiles import CELL_LOAD, link_in_tiles
+from reloadable.llm.common.tiles import CELL_LOAD, connect_in_tiles
 from reloadable.llm.common.words import (
     FINGERPRINT_TYPE,
     Words,
@@ -173,9 +173,10 @@ def _clustered(
         .withColumn("node", F.monotonically_increasing_id())
     )
     items = classes.select("node", "copies", "paragraph", "keys")
-    links = link_in_tiles(items, F.col("keys"), F.length("paragraph"), compare, scratch, cell_load)
+    load = F.length("paragraph")
+    edges = connect_in_tiles(items, F.col("keys"), load, compare, scratch, cell_load)
     members = scratch.pin(
-        classes.join(components(links.select("node", "root"), scratch), "node", "left").select(
+        classes.join(components(edges, scratch), "node", "left").select(
             *_CLASS, "first_id", "last_id", F.coalesce("component", "node").alias("component")
         )
     )

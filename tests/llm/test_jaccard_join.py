@@ -79,8 +79,10 @@ def test_join_equals_brute_force_with_hot_groups_and_a_common_line(spark, thresh
     texts += [f"{line}\n{prose.text(prose.randint(0, 12))}" for _ in range(40)]
     texts += [line] * 60 + [prose.text(prose.randint(1, 80)) for _ in range(30)]
     prose.shuffle(texts)
-    found = jaccard_components(texts_table(spark, texts), threshold, cell_load=cell_load)
-    assert bag(found) == bag(by_brute_force(texts, Fraction(str(threshold))))
+    docs, expected = texts_table(spark, texts), by_brute_force(texts, Fraction(str(threshold)))
+    assert bag(jaccard_components(docs, threshold, cell_load=cell_load)) == bag(expected)
+    uncounted = jaccard_components(docs, threshold, cell_load=cell_load, count_links=False)
+    assert bag(uncounted) == bag([(*row[:3], row[4]) for row in expected])
 
 
 def test_odd_texts_and_a_tie_with_the_threshold(spark):
