@@ -85,9 +85,7 @@ def _leaks(
     places = scratch.pin(_places(docs, _bloom_filter(seeds), seed_words).distinct())
 
     telling = _telling_seeds(items, seeds, places, seed_words)
-    pairs = places.select(
-        "digest", "seed"
-    ).join(telling, "seed").select("digest", "item").distinct()
+    pairs = places.join(telling, "seed").select("digest", "item").distinct()
     distinct_seeds = seeds.groupBy("item", "seed").agg(F.min("in_item").alias("in_item"))
     # A pair's list has at most one entry for each word of its text.
     shared = (
@@ -109,9 +107,8 @@ def _items(benchmark: DataFrame, coverage: Fraction, seed_words: int) -> DataFra
 
     def prepare(run: pa.Array) -> pa.Array:
         words = Words(run, letters_and_digits()).hashes
-        seeds = words.with_values(
-            run_hashes(words, seed_words)
-        ).where(words.remaining >= seed_words)
+        runs = words.with_values(run_hashes(words, seed_words))
+        seeds = runs.where(words.remaining >= seed_words)
         fields = [words.to_arrow(), seeds.to_arrow(), pa.array(share_of(words.lengths, coverage))]
         return pa.StructArray.from_arrays(fields, ["words", "seeds", "n_needed"])
 

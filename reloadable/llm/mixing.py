@@ -119,10 +119,8 @@ def fair_mix(
         offered = look_up(queues, quotas.where("quota > 0"), ["source"], "inner")
         timed = _with_finish_times(offered, total, max_epochs)
         served = _with_words_before(timed, [], ["finish", "source"], "n_words", scratch)
-        stream = served.where(F.col("words_before") + F.col("n_words") <= total).select(
-            F.col(
-                "words_before"
-            ).alias("position"), *_DOCUMENT, "source", "size", "epoch", "n_words"
+        stream = served.where(F.col("words_before") + F.col("n_words") <= total).selectExpr(
+            "words_before AS position", *_DOCUMENT, "source", "size", "epoch", "n_words"
         )
         return Mix(documents, targets, written(stream))
 

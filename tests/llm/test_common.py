@@ -79,6 +79,5 @@ def test_markup_gives_text_and_language_even_if_it_is_broken(spark):
 
 def test_vocabulary_takes_whole_levels_of_frequency(spark):
     counts = spark.createDataFrame(zip("edcba", [1, 5, 5, 9, 9], strict=True), "word STRING, n INT")
-    assert [
-        "".join(most_frequent(counts, size)) for size in (1, 3, 4, 9)
-    ] == ["", "ab", "abcd", "abcde"]
+    chosen = ["".join(most_frequent(counts, size)) for size in (1, 3, 4, 9)]
+    assert chosen == ["", "ab", "abcd", "abcde"]
