@@ -1,8 +1,9 @@
 """Summary tables that stay right when changes to the orders are applied, and applied again.
 
-Totals are recounted, never adjusted by a difference, so a replayed batch cannot be added twice.
-The summary is written from the prepared merge, before the orders are published: a run that stops
-between the two leaves the orders as they were, and its retry sees the same changes again.
+Only the dates in which a merge changes a stored row are counted again. A replayed batch changes
+none, so it cannot be added twice. The summary is written from the prepared merge, before the orders
+are published: a run that stops between the two leaves the orders as they were, and its retry sees
+the same changes again.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reloadable.functions import money
-from reloadable.operators.joins import look_up
+from reloadable.operators.joins import look_up, side_by_side
 from reloadable.operators.merge import MergeRule, PreparedMerge, merge_into, merging
 from reloadable.operators.writes import create_if_absent, overwrite_table
 from reloadable.orders import DATE, KEY
@@ -75,46 +76,91 @@ class DailyRevenue:
 
 
 class CustomerTotals:
-    """Orders, revenue and last order date per customer; guests count as the null customer.
+    """Orders, revenue and last order date per customer, over a ledger partitioned by date.
 
-    The totals are built from the ledger if they do not exist yet.
+    Guests count as the null customer. A customer's row also lists the dates with orders and counts
+    the amounts, so a last date or a last amount can be taken back without searching older dates.
+
+    A mark on storage says that totals and ledger are in step. Where it is missing, because a table
+    is new or a run stopped between the two, the totals are first counted from the whole ledger. All
+    other changes to the ledger must go through :meth:`apply`, or be followed by :meth:`recount`.
     """
 
     _RULE = MergeRule([CUSTOMER], delete_flag="has_no_orders", null_is_key=True)
+    _LAST_DATE = "string(array_max(order_dates)) AS last_order_date"
 
     def __init__(self, orders: Table, totals: Table):
         self._orders = orders
         self._totals = totals
         with orders.exclusive():
-            create_if_absent(totals, self._count(orders.read()))
+            orders.require_partitioning([DATE])
+            totals.ensure(self._count(orders.read()).schema)
+            self._mark = totals.control_folder / "in_step"
+            self._catch_up()
 
     def apply(self, changes: DataFrame) -> None:
-        """Apply a change log to the ledger and recount the customers who lose or gain by it."""
-        with merging(self._orders, net_changes(changes), APPLY_CHANGES) as merge:
-            if merge.partitions:
-                with pinned(self._affected_customers(merge)) as affected:
-                    merge_into(self._totals, self._recount(merge, affected), self._RULE)
+        """Apply a change log to the ledger and update the customers who lose or gain by it."""
+        with pinned(net_changes(changes), self._orders.spark) as batch, self._orders.exclusive():
+            self._catch_up()
+            with merging(self._orders, batch, APPLY_CHANGES) as merge:
+                if merge.partitions:
+                    self._set_mark("")
+                    merge_into(self._totals, self._changed_totals(merge), self._RULE)
+            self._set_mark(self._lives)
+
+    def recount(self) -> None:
+        """Replace the totals by a count of the whole ledger."""
+        with self._orders.exclusive():
+            overwrite_table(self._totals, self._count(self._orders.read()))
+            self._set_mark(self._lives)
 
     def read(self) -> DataFrame:
-        return self._totals.read().withColumn("revenue", F.col("revenue").cast("double"))
-
-    def _affected_customers(self, merge: PreparedMerge) -> DataFrame:
-        replaced = self._orders.read(merge.partitions).join(merge.source, KEY, "left_semi")
-        return replaced.select(CUSTOMER).union(merge.source.select(CUSTOMER)).distinct()
+        return self._totals.read().selectExpr(
+            CUSTOMER, "n_orders", "double(revenue) AS revenue", "last_order_date"
+        )
 
-    def _recount(self, merge: PreparedMerge, affected: DataFrame) -> DataFrame:
-        """A customer's last date cannot be taken back by arithmetic, so all dates are scanned."""
-        elsewhere = outside_partitions(self._orders.layout.partition_by, merge.partitions)
-        ledger_after = merge.new_rows().unionByName(self._orders.read().where(elsewhere))
-        # Spark moves this filter down to the scan when the affected are few enough to broadcast.
-        remaining = look_up(self._count(ledger_after), affected, [CUSTOMER], "left_semi")
-        recounted = look_up(affected, remaining, [CUSTOMER])
-        return recounted.withColumn("has_no_orders", F.col("n_orders").isNull())
+    @property
+    def _lives(self) -> str:
+        return f"{self._orders.life} {self._totals.life}"
+
+    def _catch_up(self) -> None:
+        if not self._mark.exists() or self._mark.read_text() != self._lives:
+            self.recount()
+
+    def _set_mark(self, text: str) -> None:
+        self._orders.confirm_lock()
+        self._mark.write_text(text)
+
+    def _changed_totals(self, merge: PreparedMerge) -> DataFrame:
+        """The stored totals, less what the changed dates held and plus what they will hold."""
+
+        def named(totals: DataFrame, name: str) -> DataFrame:
+            return totals.select(CUSTOMER, F.struct("*").alias(name))
+
+        def net(figure: str) -> str:
+            return f"nvl(stored.{figure}, 0) - nvl(old.{figure}, 0) + nvl(new.{figure}, 0)"
+
+        self._totals.refresh()
+        old = named(self._count(self._orders.read(merge.partitions)), "old")
+        new = named(self._count(merge.new_rows()), "new")
+        changed = side_by_side(old, new, [CUSTOMER]).where("NOT old <=> new")
+        kept_dates = "array_except(nvl(stored.order_dates, array()), nvl(old.order_dates, array()))"
+        totals = look_up(changed, named(self._totals.read(), "stored"), [CUSTOMER]).selectExpr(
+            CUSTOMER,
+            f"{net('n_orders')} AS n_orders",
+            f"{net('n_amounts')} AS n_amounts",
+            f"IF({net('n_amounts')} > 0, {net('revenue')}, NULL) AS revenue",
+            f"sort_array(concat({kept_dates}, nvl(new.order_dates, array()))) AS order_dates",
+        )
+        return totals.selectExpr("*", self._LAST_DATE, "n_orders = 0 AS has_no_orders")
 
-    @staticmethod
-    def _count(orders: DataFrame) -> DataFrame:
-        return orders.groupBy(CUSTOMER).agg(
+    @classmethod
+    def _count(cls, orders: DataFrame) -> DataFrame:
+        """A list holds one entry per calendar date, however many orders its customer has."""
+        totals = orders.groupBy(CUSTOMER).agg(
             F.count("*").alias("n_orders"),
+            F.count("amount").alias("n_amounts"),
             money.exact_total("amount").alias("revenue"),
-            F.max(F.col(DATE).cast("date")).cast("string").alias("last_order_date"),
+            F.sort_array(F.collect_set(F.col(DATE).cast("date"))).alias("order_dates"),
         )
+        return totals.selectExpr("*", cls._LAST_DATE)
