@@ -107,7 +107,7 @@ class LanguageModel:
         pages = docs.select(row, "text", "source", F.lit("")).toDF("id", "text", "url", "declared")
         is_wanted = F.col("language").isin(list(self.languages[1:] if wanted is None else wanted))
         rejected = self.identify(pages).where(~is_wanted | (F.col("probability") < min_probability))
-        rejected = broadcast_if_small(rejected.select("id"))
+        rejected = broadcast_if_small(written(rejected.select("id").distinct()))
         return docs.join(rejected, row == rejected["id"], "left_anti")
 
     def _text_posteriors(self, texts: pa.Array) -> pa.Array:
@@ -150,13 +150,8 @@ class LanguageModel:
         def leaning(language: Column, trust: float) -> Column:
             names = F.lit(list(self.languages))
             weight = F.when(F.array_contains(names, language), trust).otherwise(0.0)
-            return F.zip_with(
-                names,
-                F.lit(overall),
-                lambda name, usual: usual + weight * (
-                    name.eqNullSafe(language).cast("int") - usual
-                ),
-            )
+            sure = F.transform(names, lambda name: name.eqNullSafe(language).cast("int"))
+            return F.zip_with(F.lit(overall), sure, lambda usual, to: usual + weight * (to - usual))
 
         def smoothed(group: str, parent: Column) -> Column:
             others = F.zip_with(f"in_{group}", "own", lambda n, own: F.greatest(n - own, F.lit(0)))

@@ -1,9 +1,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from reloadable import storage
+from reloadable.llm import language_id
+from reloadable.operators import joins
 from tests.llm.support import DOCUMENTS, Prose, with_clashes
 
 PROSE = Prose(16)
@@ -28,7 +31,17 @@ def folder(spark, tmp_path_factory) -> str:
     return str(path)
 
 
-def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, folder):
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request, spark, monkeypatch):
+    """Also plan as for a large corpus, in which no side of a join is small enough to broadcast."""
+    if request.param == "shuffled":
+        monkeypatch.setattr(joins, "broadcast_size", lambda _: F.lit(joins.MAX_BROADCAST_BYTES + 1))
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, folder, either_join):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     columns, dropped = docs.dtypes, {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -46,6 +59,17 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, folder):
     assert docs.count() == 33
 
 
+def test_copies_of_a_rejected_row_are_joined_as_one(spark, folder, monkeypatch):
+    sides = []
+    monkeypatch.setattr(language_id, "broadcast_if_small", lambda side: sides.append(side) or side)
+    rows = [(1, PROSE.text(80), "xx", "s", None), *[(None, "", None, "s", None)] * 500]
+    kept = corpus_pipeline.keep_known_languages(
+        spark, spark.createDataFrame(rows, DOCUMENTS), folder
+    )
+    assert [row.doc_id for row in kept.collect()] == [1]
+    assert [side.count() for side in sides] == [1]
+
+
 def test_run_mixes_only_what_the_stages_kept_and_cleans_up(spark, folder, tmp_path, monkeypatch):
     storage.shared_folder(spark)
     monkeypatch.setattr(
