@@ -7,7 +7,7 @@ shuffled words, mixed languages and gibberish score low.
 Training is data parallel. Masked words from all documents are dealt into steps, and each step's
 into shards of bounded size. Every shard trains its own copy of the network, and a tree of small
 groups averages the copies. Only the vocabulary and one network, both of fixed size, are ever
-collected.
+collected. The counts of all other words stay in a table, which scoring joins.
 """
 
 from __future__ import annotations
@@ -36,9 +36,13 @@ from reloadable.llm.common.text import without_repeated_rows
 from reloadable.llm.common.vocabulary import most_frequent
 from reloadable.llm.common.words import Words, letters_and_digits, scrambled
 from reloadable.llm.kernels.window_network import Shape, WindowNetwork
-from reloadable.storage import pinned
+from reloadable.operators.joins import look_up
+from reloadable.storage import pinned, written
 
 _RARE = 0
+# A word that the corpus lacks counts as less than any that it holds.
+_UNSEEN_COUNT = 0.5
+_SCORED = "STRUCT<n: BIGINT, total: DOUBLE, rare: ARRAY<BIGINT>>"
 _NETWORKS = "shard BIGINT, n_windows BIGINT, parameters BINARY"
 _AVERAGED_AT_ONCE = 8
 
@@ -49,6 +53,7 @@ class Training:
 
     Attributes:
         vocabulary_size: How many of the most frequent words, at most, have a token of their own.
+            The others share one, and are told apart by their counts.
         reach: The words on each side that a word is predicted from.
         mask_rate: The share of every document's words that are masked and predicted in training.
         steps: How often per pass over the corpus the shards' networks are averaged.
@@ -74,7 +79,6 @@ class Vocabulary:
 
     hashes: pa.Array
     counts: np.ndarray
-    n_rare_words: int
 
     def tokens(self, words: Ragged) -> Ragged:
         found = pc.index_in(words.values, self.hashes).fill_null(_RARE - 1)
@@ -83,35 +87,47 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class MaskedLanguageModel:
-    """Words are runs of letters and digits in lower case."""
+    """Words are runs of letters and digits in lower case.
+
+    Attributes:
+        word_counts: A stored table of the hash of every ``word`` of the corpus and its count ``n``.
+    """
 
     vocabulary: Vocabulary
     network: WindowNetwork
+    word_counts: DataFrame
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Predict every word of every ``text``, however long.
 
-        Rare words share their token's probability evenly, so gibberish gains nothing from it.
-        Repeated rows and null ids are scored like any other; an empty table gives an empty result.
+        Rare words share their token's probability in proportion to their counts in the corpus, so
+        unseen gibberish scores below them all. Repeated rows and null ids are scored like any
+        other; an empty table gives an empty result.
 
         Returns:
-            Per row: ``doc_id``, ``n_tokens``, ``pseudo_log_likelihood`` in nats, and
-            ``pseudo_perplexity``. A text that is null or has no words has 0, 0 and null.
+            Per row, in their order: ``doc_id``, ``n_tokens``, ``pseudo_log_likelihood`` in nats,
+            and ``pseudo_perplexity``. A text that is null or has no words has 0, 0 and null.
         """
-
-        def score_run(run: pa.Array) -> pa.Array:
-            tokens = self.vocabulary.tokens(_words(run))
-            scores = self.network.log_probabilities(self.network.shape.windows(tokens))
-            scores[tokens.values == _RARE] -= math.log(self.vocabulary.n_rare_words + 1)
-            fields = [pa.array(tokens.lengths), pa.array(tokens.with_values(scores).sums())]
-            return pa.StructArray.from_arrays(fields, ["n", "total"])
-
-        scored = per_text(docs.sparkSession, score_run, "STRUCT<n: BIGINT, total: DOUBLE>")
-        return docs.select("doc_id", scored.alias("scored")).selectExpr(
+        predict = partial(_predicted, self.vocabulary, self.network)
+        predicted = per_text(docs.sparkSession, predict, _SCORED).alias("predicted")
+        scored = docs.select("doc_id", predicted).select("doc_id", "predicted.*")
+        with pinned(scored.withColumn("row", F.monotonically_increasing_id())) as rows:
+            rare = rows.select("row", F.explode("rare").alias("word"))
+            gains = (
+                look_up(rare, self.word_counts, ["word"], "inner")
+                .groupBy("row")
+                .agg(F.sum(F.log(F.col("n") / _UNSEEN_COUNT)).alias("gain"))
+            )
+            totals = written(
+                look_up(rows.drop("rare"), gains, ["row"]).selectExpr(
+                    "row", "doc_id", "n", "total + coalesce(gain, 0) AS total"
+                )
+            )
+        return totals.orderBy("row").selectExpr(
             "doc_id",
-            "scored.n AS n_tokens",
-            "scored.total AS pseudo_log_likelihood",
-            "exp(-try_divide(scored.total, scored.n)) AS pseudo_perplexity",
+            "n AS n_tokens",
+            "total AS pseudo_log_likelihood",
+            "exp(-try_divide(total, n)) AS pseudo_perplexity",
         )
 
 
@@ -122,7 +138,8 @@ def fit_masked_model(docs: DataFrame, training: Training | None = None) -> Maske
     once. Null texts have no words, and a corpus without any gives an untrained model.
     """
     training, docs = training or Training(), without_repeated_rows(docs.select("doc_id", "text"))
-    vocabulary = _vocabulary(docs, training.vocabulary_size)
+    word_counts = _word_counts(docs)
+    vocabulary = _vocabulary(word_counts, training.vocabulary_size)
     shape = Shape(
         len(vocabulary.counts), training.reach, training.embedding_size, training.hidden_size
     )
@@ -142,14 +159,14 @@ def fit_masked_model(docs: DataFrame, training: Training | None = None) -> Maske
             trained = map_groups(shards, ["shard"], train, _NETWORKS)
             for row in _averaged(trained, n_shards).collect():
                 network = WindowNetwork(shape, np.frombuffer(row.parameters, np.float32))
-    return MaskedLanguageModel(vocabulary, network)
+    return MaskedLanguageModel(vocabulary, network, word_counts)
 
 
 def _words(texts: pa.Array) -> Ragged:
     return Words(texts, letters_and_digits()).hashes
 
 
-def _vocabulary(docs: DataFrame, size: int) -> Vocabulary:
+def _word_counts(docs: DataFrame) -> DataFrame:
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             words = [_words(batch["text"][run]).values for run in text_runs(batch["text"])]
@@ -157,16 +174,29 @@ def _vocabulary(docs: DataFrame, size: int) -> Vocabulary:
             yield {"word": hashes, "n": counts}
 
     counted = map_batches(docs.select(readable().alias("text")), count_words, "word LONG, n LONG")
-    with pinned(counted.groupBy("word").agg(F.sum("n").alias("n"))) as counts:
-        n_distinct, total = counts.selectExpr("count(*)", "coalesce(sum(n), 0)").first()
-        common = most_frequent(counts, size)
+    return written(counted.groupBy("word").agg(F.sum("n").alias("n")))
+
+
+def _vocabulary(word_counts: DataFrame, size: int) -> Vocabulary:
+    (total,) = word_counts.selectExpr("coalesce(sum(n), 0)").first()
+    common = most_frequent(word_counts, size)
     return Vocabulary(
         hashes=pa.array(list(common), pa.int64()),
         counts=np.array([total - sum(common.values()), *common.values()]),
-        n_rare_words=n_distinct - len(common),
     )
 
 
+def _predicted(vocabulary: Vocabulary, network: WindowNetwork, texts: pa.Array) -> pa.Array:
+    """For each text its ``n`` words, the ``rare`` ones, and its ``total`` if those were unseen."""
+    words = _words(texts)
+    tokens = vocabulary.tokens(words)
+    is_rare = tokens.values == _RARE
+    scores = network.log_probabilities(network.shape.windows(tokens))
+    scores[is_rare] += math.log(_UNSEEN_COUNT / (vocabulary.counts[_RARE] + _UNSEEN_COUNT))
+    fields = [tokens.lengths, tokens.with_values(scores).sums(), words.where(is_rare).to_arrow()]
+    return pa.StructArray.from_arrays(fields, ["n", "total", "rare"])
+
+
 def _masked_windows(
     vocabulary: Vocabulary, shape: Shape, mask_rate: float, texts: pa.Array
 ) -> list[bytes]:

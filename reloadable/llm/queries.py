@@ -17,6 +17,7 @@ from reloadable.llm.top_k import ImpactIndex, quantised
 from reloadable.llm.toxicity import fit_toxicity
 from reloadable.llm.url_filter import ALLOW, BLOCK, UrlRule, fit_segmenter, judge_urls
 from reloadable.sources.datasets import read_dataset
+from reloadable.storage import leaves_one_copy
 
 URL_RULES = (
     UrlRule(ALLOW, "org", "/"),
@@ -114,6 +115,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@leaves_one_copy
 def fluency_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pseudo-likelihood under a masked language model of the whole corpus."""
     docs = read_dataset(spark, data_dir, "documents")

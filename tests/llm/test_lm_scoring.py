@@ -72,6 +72,19 @@ def test_partitioning_and_repeats_do_not_change_the_model(corpus, model):
     assert np.array_equal(again.network.parameters, model.network.parameters)
 
 
+def test_rare_words_share_their_token_by_their_counts(spark):
+    counts = {"the": 400, "of": 200, "often": 49, "seldom": 7, "once": 1, "never": 0}
+    docs = texts_table(spark, [word for word, n in counts.items() for _ in range(n)])
+    model = fit_masked_model(docs, Training(vocabulary_size=2))
+    scored = by_id(model.score(texts_table(spark, [*counts, "often often", "once once"])))
+    chances = [math.exp(scored[each].pseudo_log_likelihood) for each in range(8)]
+    often, seldom, once, never, often_twice, once_twice = chances[2:]
+    assert [often / once, seldom / once] == pytest.approx([49, 7], rel=1e-4)
+    assert often_twice / once_twice == pytest.approx(49**2, rel=1e-4)
+    assert 0 < never < once
+    assert sum(chances[:6]) == pytest.approx(1, rel=1e-4)
+
+
 def test_odd_rows(spark, model):
     long = " ".join(counting(random.Random(4), 150_000))
     rows = [
