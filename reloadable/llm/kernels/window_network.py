@@ -10,11 +10,12 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from reloadable.llm.common.ragged import Ragged
+from reloadable.llm.common.ragged import Ragged, ranges
 
 # Windows are scored this many at a time, which bounds the memory that a very long text takes.
 _SCORING_BATCH = 8192
@@ -99,14 +100,9 @@ class WindowNetwork:
         slopes = WindowNetwork(self.shape, np.zeros_like(self.parameters))
         windows = windows[windows[:, self.shape.reach].argsort()]
         targets, neighbours, inputs, states = self._encode(windows)
-        by_state = np.zeros_like(states)
-        for rows, outputs, chosen in self._decisions(targets):
-            errors = np.exp(self._logits(states[rows], outputs))
-            errors /= errors.sum(axis=0)
-            errors[chosen, np.arange(len(chosen))] -= 1
-            slopes.output[outputs] = errors @ states[rows]
-            slopes.output_bias[outputs, 0] = errors.sum(axis=1)
-            by_state[rows] += errors.T @ self.output[outputs]
+        classes = np.sqrt(targets).astype(np.int32)
+        by_state = self._class_slopes(states, classes, slopes)
+        by_state += self._token_slopes(states, classes, targets, slopes)
         by_state *= 1 - states * states
         slopes.hidden[:] = inputs.T @ by_state
         slopes.hidden_bias[:] = by_state.sum(axis=0)
@@ -117,14 +113,53 @@ class WindowNetwork:
 
     def train(self, windows: np.ndarray, batch_size: int, learning_rate: float) -> None:
         """One pass of AdaGrad over the windows, in their order."""
-        squares = np.ones_like(self.parameters)
+        squares, spare = np.ones_like(self.parameters), np.empty_like(self.parameters)
         for first in range(0, len(windows), batch_size):
             step = self.gradient(windows[first : first + batch_size])
-            squares += step * step
+            squares += np.square(step, out=spare)
             step *= learning_rate
-            step /= np.sqrt(squares)
+            step /= np.sqrt(squares, out=spare)
             self.parameters -= step
 
+    def _class_slopes(
+        self, states: np.ndarray, classes: np.ndarray, slopes: WindowNetwork
+    ) -> np.ndarray:
+        """Fill in the ``slopes`` of the softmax over classes, and return those of the states."""
+        outputs = slice(self.shape.n_tokens, None)
+        errors = np.exp(self._logits(states, outputs))
+        errors /= errors.sum(axis=0)
+        errors[classes, np.arange(len(classes))] -= 1
+        slopes.output[outputs] = errors @ states
+        slopes.output_bias[outputs, 0] = errors.sum(axis=1)
+        return errors.T @ self.output[outputs]
+
+    def _token_slopes(
+        self, states: np.ndarray, classes: np.ndarray, targets: np.ndarray, slopes: WindowNetwork
+    ) -> np.ndarray:
+        """The same within classes. These softmaxes are many and small, so they share one array."""
+        rivals = ranges(classes**2, np.minimum((classes + 1) ** 2, self.shape.n_tokens))
+        starts, bounds = rivals.bounds[:-1], rivals.bounds.tolist()
+        errors, by_state = np.empty(bounds[-1], states.dtype), np.empty_like(states)
+        blocks, of_tokens = [], self.output[: self.shape.n_tokens]
+        edges = classes.searchsorted(np.arange(self.shape.n_classes + 1)).tolist()
+        for k, (first, end) in enumerate(pairwise(edges)):
+            if first < end:
+                rows, outputs = slice(first, end), slice(k * k, (k + 1) ** 2)
+                block = errors[bounds[first] : bounds[end]].reshape(end - first, -1)
+                states[rows].dot(of_tokens[outputs].T, out=block)
+                blocks.append((rows, outputs, block))
+        errors += self.output_bias.take(rivals.values)
+        errors -= rivals.spread(np.maximum.reduceat(errors, starts))
+        np.exp(errors, out=errors)
+        errors /= rivals.spread(np.add.reduceat(errors, starts))
+        errors[starts + targets - classes**2] -= 1
+        np.add.at(slopes.output_bias.ravel(), rivals.values, errors)
+        by_token = slopes.output[: self.shape.n_tokens]
+        for rows, outputs, block in blocks:
+            block.T.dot(states[rows], out=by_token[outputs])
+            block.dot(of_tokens[outputs], out=by_state[rows])
+        return by_state
+
     def _encode(self, windows: np.ndarray) -> tuple[np.ndarray, ...]:
         """The middle tokens, their neighbours, the neighbours' embeddings and the hidden states."""
         neighbours = np.delete(windows, self.shape.reach, axis=1)

@@ -4,9 +4,9 @@ A network predicts each word from its neighbours on both sides, and a document's
 those conditional log-probabilities (Salazar et al., ACL 2020). Fluent text scores high, and
 shuffled words, mixed languages and gibberish score low.
 
-Training is data parallel. Masked words from all documents are dealt into steps, and each step's
-into shards of bounded size. Every shard trains its own copy of the network, and a tree of small
-groups averages the copies. Only the vocabulary and one network, both of fixed size, are ever
+Training is data parallel and predicts every word. The documents are dealt into steps, and each
+step's into shards of bounded size. Every shard trains its own copy of the network, and a tree of
+small groups averages the copies. Only the vocabulary and one network, both of fixed size, are ever
 collected. The counts of all other words stay in a table, which scoring joins.
 """
 
@@ -34,7 +34,7 @@ from reloadable.llm.common.tasks import (
 )
 from reloadable.llm.common.text import without_repeated_rows
 from reloadable.llm.common.vocabulary import most_frequent
-from reloadable.llm.common.words import Words, letters_and_digits, scrambled
+from reloadable.llm.common.words import Words, letters_and_digits
 from reloadable.llm.kernels.window_network import Shape, WindowNetwork
 from reloadable.operators.joins import look_up
 from reloadable.storage import pinned, written
@@ -55,7 +55,6 @@ class Training:
         vocabulary_size: How many of the most frequent words, at most, have a token of their own.
             The others share one, and are told apart by their counts.
         reach: The words on each side that a word is predicted from.
-        mask_rate: The share of every document's words that are masked and predicted in training.
         steps: How often per pass over the corpus the shards' networks are averaged.
         shard_windows: About how many masked words one task trains on.
     """
@@ -64,7 +63,6 @@ class Training:
     reach: int = 2
     embedding_size: int = 16
     hidden_size: int = 32
-    mask_rate: float = 0.15
     passes: int = 1
     steps: int = 3
     shard_windows: int = 300_000
@@ -132,7 +130,7 @@ class MaskedLanguageModel:
 
 
 def fit_masked_model(docs: DataFrame, training: Training | None = None) -> MaskedLanguageModel:
-    """Count the words of all ``docs``, and train on masked words from every one of them.
+    """Count the words of all ``docs``, and train on every word of every one of them.
 
     The result does not depend on the order or partitioning of the rows, and repeated rows count
     once. Null texts have no words, and a corpus without any gives an untrained model.
@@ -144,16 +142,16 @@ def fit_masked_model(docs: DataFrame, training: Training | None = None) -> Maske
         len(vocabulary.counts), training.reach, training.embedding_size, training.hidden_size
     )
     network = WindowNetwork.untrained(shape, vocabulary.counts, training.seed)
-    per_step = training.mask_rate * vocabulary.counts.sum() / training.steps
+    per_step = vocabulary.counts.sum() / training.steps
     n_shards = max(math.ceil(per_step / training.shard_windows), 1)
 
-    mask = partial(_masked_windows, vocabulary, shape, training.mask_rate)
+    pack = partial(_packed_tokens, vocabulary, shape)
     draw = F.xxhash64(F.lit(training.seed), "doc_id", "text").alias("draw")
-    windows = per_text(docs.sparkSession, mask, "BINARY").alias("windows")
-    with pinned(docs.select(draw, windows)) as masked:
+    tokens = per_text(docs.sparkSession, pack, "BINARY").alias("tokens")
+    with pinned(docs.select(draw, tokens)) as packed:
         for step in range(training.passes * training.steps):
-            shards = masked.where(
-                f"pmod(draw, {training.steps}) = {step % training.steps} AND length(windows) > 0"
+            shards = packed.where(
+                f"pmod(draw, {training.steps}) = {step % training.steps} AND length(tokens) > 0"
             ).withColumn("shard", F.expr(f"pmod(draw div {training.steps}, {n_shards})"))
             train = partial(_train_shard, network, training, step)
             trained = map_groups(shards, ["shard"], train, _NETWORKS)
@@ -197,21 +195,18 @@ def _predicted(vocabulary: Vocabulary, network: WindowNetwork, texts: pa.Array)
     return pa.StructArray.from_arrays(fields, ["n", "total", "rare"])
 
 
-def _masked_windows(
-    vocabulary: Vocabulary, shape: Shape, mask_rate: float, texts: pa.Array
-) -> list[bytes]:
-    """For each text, the windows around the words that a hash of text and place picks."""
-    words = _words(texts)
-    chance = scrambled(words.spread(words.sums()) + words.positions).view(np.uint64) / 2.0**64
-    masked = words.with_values(shape.windows(vocabulary.tokens(words))).where(chance <= mask_rate)
-    packed = masked.with_values(masked.values.astype(np.min_scalar_type(shape.n_tokens)))
+def _packed_tokens(vocabulary: Vocabulary, shape: Shape, texts: pa.Array) -> list[bytes]:
+    """Each text's tokens. Its windows are several times as large, so its shard makes those."""
+    tokens = vocabulary.tokens(_words(texts))
+    packed = tokens.with_values(tokens.values.astype(np.min_scalar_type(shape.n_tokens)))
     return [packed[row].tobytes() for row in range(len(packed))]
 
 
 def _train_shard(start: WindowNetwork, training: Training, step: int, shard: pa.Table) -> Columns:
-    packed = b"".join(shard.sort_by("draw")["windows"].to_pylist())
-    windows = np.frombuffer(packed, np.min_scalar_type(start.shape.n_tokens))
-    windows = windows.reshape(-1, 2 * training.reach + 1).astype(np.int32)
+    packed = shard.sort_by("draw")["tokens"]
+    tokens = np.frombuffer(b"".join(packed.to_pylist()), np.min_scalar_type(start.shape.n_tokens))
+    lengths = pc.binary_length(packed).to_numpy() // tokens.itemsize
+    windows = start.shape.windows(Ragged.of_lengths(tokens, lengths))
     shuffled = np.random.default_rng([training.seed, step]).permutation(windows)
     network = WindowNetwork(start.shape, start.parameters.copy())
     network.train(shuffled, training.batch_size, training.learning_rate / (1 + step))

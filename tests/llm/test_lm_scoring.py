@@ -12,7 +12,7 @@ from reloadable.llm.lm_scoring import Training, fit_masked_model
 from tests.llm.support import by_id, rows_table, texts_table, with_clashes
 
 SHAPE = Shape(n_tokens=11, reach=2, embedding_size=3, hidden_size=4)
-SMALL = Training(mask_rate=0.5, passes=2, steps=2, shard_windows=1_500, batch_size=64)
+SMALL = Training(passes=2, steps=2, shard_windows=1_500, batch_size=64)
 
 
 def random_network() -> WindowNetwork:
@@ -85,6 +85,14 @@ def test_rare_words_share_their_token_by_their_counts(spark):
     assert sum(chances[:6]) == pytest.approx(1, rel=1e-4)
 
 
+def test_default_training_leaves_out_no_word_even_of_short_texts(spark):
+    model = fit_masked_model(texts_table(spark, [f"a{n} b{n}" for n in range(100)]))
+    start = WindowNetwork.untrained(model.network.shape, model.vocabulary.counts, Training().seed)
+    # A word's embedding moves only if the other word of its text was predicted.
+    moved = (model.network.embeddings != start.embeddings).any(axis=1)
+    assert moved[1:-1].sum() == 200
+
+
 def test_odd_rows(spark, model):
     long = " ".join(counting(random.Random(4), 150_000))
     rows = [
