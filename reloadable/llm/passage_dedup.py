@@ -1,12 +1,13 @@
 """Removing passages that other documents already hold, by MinHash banding of paragraphs.
 
-1. Every long paragraph gets band keys, and goes on only if one of them occurs elsewhere.
+1. Every paragraph gets band keys, and goes on only if one of them occurs elsewhere. A short line
+   also forms a paragraph with the short lines after it.
 2. Paragraphs with equal shingle sets form a class. Classes that collide in a band meet in tiles,
    where their exact Jaccard similarity is checked.
 3. The verified links form components. The document with the least id keeps a component's passage,
    and all others lose it.
 
-A passage pasted into the middle of a paragraph, or spread over short ones, resembles no paragraph.
+A passage that begins or ends in the middle of a line need not resemble any paragraph as a whole.
 So each text also contributes overlapping windows of words, at places that depend only on the words
 around them (winnowing; Schleimer et al., SIGMOD 2003). Equal windows form classes just the same.
 """
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from reloadable.llm.common.components import components
 from reloadable.llm.common.corpus_counts import CountOf, with_corpus_counts
-from reloadable.llm.common.ragged import Ragged
+from reloadable.llm.common.ragged import Ragged, ranges
 from reloadable.llm.common.tasks import per_text, readable, text_runs
 from reloadable.llm.common.text import replace_spans, without_repeated_rows
 from reloadable.llm.common.tiles import CELL_LOAD, connect_in_tiles
@@ -57,13 +58,15 @@ class PassageRule:
     """What counts as a repeated passage. Words are separated by ASCII white space.
 
     Attributes:
-        min_words: Lines of at least this many words are paragraphs. Any run of this many words
-            that is repeated verbatim is found too, wherever it lies.
-        window_words: The length of a window; nothing shorter is ever removed. Of a verbatim run, up
-            to ``min_words - window_words`` words may stay at either end.
+        min_words: Consecutive shorter lines are joined into paragraphs of at least this many words.
+            Any run of this many words that is repeated verbatim is found too, wherever it lies.
+        window_words: The length of a window. Of a verbatim run, up to ``min_words - window_words``
+            words may stay at either end.
         threshold: The Jaccard similarity of shingle sets from which two paragraphs are linked.
         recall: The least chance that two paragraphs at the threshold collide in a band.
         max_hashes: The longest signature that tuning the bands may choose.
+        line_words: From this many words, a line is a passage on its own. Unrelated texts share
+            headings and stock phrases, so those go only as part of a longer passage.
     """
 
     min_words: int = 50
@@ -72,10 +75,13 @@ class PassageRule:
     threshold: float = 0.8
     recall: float = 0.999
     max_hashes: int = 96
+    line_words: int = 20
 
     def __post_init__(self) -> None:
         if not 0 < self.shingle_words <= self.window_words <= self.min_words:
             raise ValueError("shingle_words, window_words and min_words must be in ascending order")
+        if self.line_words < 1:
+            raise ValueError("line_words must be at least 1")
 
     @cached_property
     def banding(self) -> Banding:
@@ -206,18 +212,49 @@ def _passages(shard: pa.Table, rule: PassageRule) -> pa.Table:
     for run in text_runs(shard["text"]):
         words = Words(shard["text"][run], unspaced())
         names = shard.select(_TEXT)[run]
-        parts += [_paragraphs(names, words, rule), _windows(names, words, rule)]
+        parts += [find(names, words, rule) for find in (_paragraphs, _joined_lines, _windows)]
     return pa.concat_tables(parts).combine_chunks()
 
 
-def _paragraphs(names: pa.Table, words: Words, rule: PassageRule) -> pa.Table:
+def _lines(words: Words) -> Ragged:
     line_breaks = np.flatnonzero(words.points == ord("\n"))
-    lines = Ragged(words.hashes.values, words.starts.searchsorted(line_breaks))
-    long = np.flatnonzero(lines.lengths >= rule.min_words)
-    sets = shingle_sets(lines.take(long), rule.shingle_words)
-    spans = words.spans(lines.bounds[long], lines.lengths[long])
-    wording = [words.texts[text][start:end] for text, start, end in zip(*spans, strict=True)]
-    return _table(names, spans, set_fingerprints(sets), wording, rule.banding.keys(sets))
+    return Ragged(words.hashes.values, words.starts.searchsorted(line_breaks))
+
+
+def _wording(words: Words, spans: tuple) -> list[str]:
+    return [words.texts[text][start:end] for text, start, end in zip(*spans, strict=True)]
+
+
+def _paragraphs(names: pa.Table, words: Words, rule: PassageRule) -> pa.Table:
+    lines = _lines(words)
+    alone = np.flatnonzero(lines.lengths >= min(rule.line_words, rule.min_words))
+    sets = shingle_sets(lines.take(alone), rule.shingle_words)
+    spans = words.spans(lines.bounds[alone], lines.lengths[alone])
+    keys = rule.banding.keys(sets)
+    return _table(names, spans, set_fingerprints(sets), _wording(words, spans), keys)
+
+
+def _joined_lines(names: pa.Table, words: Words, rule: PassageRule) -> pa.Table:
+    """From each short line on, the fewest short lines in a row that have ``min_words`` words.
+
+    These overlap, and links between neighbours would chain a whole list into one component. So each
+    is keyed by its first shingle as well, and meets only those that begin alike.
+    """
+    lines = _lines(words)
+    is_long = lines.lengths >= rule.min_words
+    opening = np.flatnonzero(~is_long & (lines.lengths > 0))
+    opening = opening[words.hashes.remaining[lines.bounds[opening]] >= rule.min_words]
+    after = lines.bounds.searchsorted(lines.bounds[opening] + rule.min_words)
+    all_short = ~is_long[after - 1]
+    first, end = lines.bounds[opening[all_short]], lines.bounds[after[all_short]]
+    places = ranges(first, end)
+    sets = shingle_sets(places.with_values(lines.values[places.values]), rule.shingle_words)
+    first_words = lines.values[first[:, None] + np.arange(rule.shingle_words)]
+    beginning = first_words @ multipliers(rule.shingle_words)
+    halves = (half.to_numpy() ^ beginning for half in set_fingerprints(sets).flatten())
+    spans = words.spans(first, end - first)
+    keys = rule.banding.keys(sets) ^ beginning[:, None]
+    return _table(names, spans, fingerprints(*halves), _wording(words, spans), keys)
 
 
 def _windows(names: pa.Table, words: Words, rule: PassageRule) -> pa.Table:

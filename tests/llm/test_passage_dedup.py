@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -82,6 +82,30 @@ def test_passages_inside_and_across_paragraphs_are_cut_and_short_ones_stay(spark
         assert found[each].n_removed_chars == end - start
 
 
+def test_near_copies_on_short_lines_and_lone_short_paragraphs_are_cut(spark):
+    prose, pairs = Prose(8), []
+    for breaks in ([30], [45], [15, 30, 45]):
+        words = prose.words(60)
+        lines = [slice(*ends) for ends in pairwise([0, *breaks, 60])]
+        versions = (words, [*words[:30], "changed", *words[31:]])
+        pairs.append(["\n".join(" ".join(each[line]) for line in lines) for each in versions])
+    exact, near = prose.text(20), prose.text(30)
+    pairs += [[exact, exact], [f"{near} one", f"{near} other"]]
+    passages = [passage for pair in pairs for passage in pair]
+    frames = [f"Read more\n{prose.text(17)}\n{{}}\n{prose.text(40)}" for _ in passages]
+    found = by_id(remove_repeated_passages(texts_table(spark, map(str.format, frames, passages))))
+    for each, passage in enumerate(passages):
+        assert found[each].text == frames[each].format("" if each % 2 else passage)
+
+
+def test_a_list_loses_only_the_lines_that_it_shares(spark):
+    prose = Prose(9)
+    lines = [prose.text(2) for _ in range(200)]
+    texts = ["\n".join(lines[:30]), "\n".join(lines), "\n".join(lines)]
+    found = by_id(remove_repeated_passages(texts_table(spark, texts)))
+    assert [found[each].text for each in range(3)] == [texts[0], texts[1][len(texts[0]) :], ""]
+
+
 def test_odd_rows(spark):
     prose = Prose(7)
     shared, own, long = "😀 " + prose.text(60), prose.text(60), prose.text(100_000)
