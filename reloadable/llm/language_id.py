@@ -176,15 +176,15 @@ class LanguageModel:
         return F.element_at(F.lit(list(self.languages)), best)
 
 
-def fit_languages(docs: DataFrame, max_languages: int = 128) -> LanguageModel:
+def fit_languages(docs: DataFrame) -> LanguageModel:
     """Count the trigrams of every ``text`` that has a ``lang``; null labels and texts add nothing.
 
-    The model knows the ``max_languages`` most frequent labels, and takes 256 KiB for each.
+    The model knows every label, however rare, and takes 256 KiB for each.
     """
     labelled = docs.select("lang", readable().alias("text"))
     labelled = labelled.where(~F.col("lang").isin("", UNDETERMINED))
     frequent = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    languages = [UNDETERMINED, *(row.lang for row in frequent.limit(max_languages).collect())]
+    languages = [UNDETERMINED, *(row.lang for row in frequent.collect())]
 
     def count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         seen = np.zeros(len(languages) * _BUCKETS, np.int64)

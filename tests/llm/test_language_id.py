@@ -77,6 +77,17 @@ def test_filter_keeps_wanted_languages_row_by_row(spark, model):
     assert bag(model.keep_identified(docs, wanted=["de"])) == bag(expected)
 
 
+def test_every_one_of_many_languages_is_learned_and_kept(spark):
+    # Languages made up for the test, each with four letters of its own.
+    scripts = [" ".join(chr(0x4E00 + 4 * n + i) for i in range(4)) for n in range(140)]
+    rows = [(n, Prose(n, each).text(60), f"x{n:03}", None, None) for n, each in enumerate(scripts)]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    model = fit_languages(docs)
+    found = identify(spark, model, [(lang, text, None, None) for _, text, lang, *_ in rows])
+    assert [found[row[2]].language for row in rows] == [row[2] for row in rows]
+    assert model.keep_identified(docs).count() == len(rows)
+
+
 def test_without_labels_only_texts_without_letters_are_rejected(spark):
     docs = spark.createDataFrame([(1, "abc", None, "a", 3), (2, "123", None, "a", 3)], DOCUMENTS)
     assert [row.doc_id for row in fit_languages(docs).keep_identified(docs).collect()] == [1]
