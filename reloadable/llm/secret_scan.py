@@ -2,9 +2,9 @@
 
 Patterns catch a secret by its fixed parts or by the assignment before it. From labelled
 credentials, by default those that the patterns find, one probabilistic automaton per kind is
-inferred. Every long token of every text is then scored: it is a secret if some format explains it
-far better than the corpus's ordinary spelling does. That finds the same kinds of secret where
-nothing announces them.
+inferred. Every token that is as long as the shortest of them is then scored: it is a secret if some
+format explains it far better than the corpus's ordinary spelling does. That finds the same kinds of
+secret where nothing announces them.
 """
 
 from __future__ import annotations
@@ -12,9 +12,10 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from string import ascii_letters, digits
 from typing import NamedTuple
 
 import numpy as np
@@ -71,11 +72,59 @@ BASE_PATTERNS = (
     SecretPattern("hex", "([0-9a-f]{16,})", min_length=16),
 )
 
-_CANDIDATES = SecretPattern(LEARNED, "([A-Za-z0-9+/_-]{16,}={0,2})", min_length=16)
+_TOKEN_CHARACTERS = frozenset(ascii_letters + digits + "+/_-")
+_PART = re.compile("[A-Za-z0-9+/_-]+|.", re.DOTALL)
+_LONG_TOKEN = "[A-Za-z0-9+/_-]{16,}={0,2}"
 _FINDINGS = "ARRAY<STRUCT<kind: STRING, start: INT, end: INT, format: STRING, log_odds: DOUBLE>>"
 _BYTES = 256
 
 
+@dataclass(frozen=True)
+class Candidates:
+    """What is worth scoring: tokens, and tokens joined by marks such as dots, as in known secrets.
+
+    Attributes:
+        runs: Finds stretches of tokens and marks that are long enough to hold a secret.
+        max_marks: The most marks that a known secret has.
+        openers, closers: What a secret may begin and end with. Any other mark there is punctuation.
+    """
+
+    runs: SecretPattern
+    max_marks: int
+    openers: frozenset[str]
+    closers: frozenset[str]
+
+    @classmethod
+    def like(cls, secrets: Collection[str]) -> Candidates:
+        least = min(map(len, secrets), default=1)
+        alphabet = re.escape("".join(sorted(_TOKEN_CHARACTERS.union("=", *secrets))))
+        # RE2 counts repeats only up to 1,000; the pattern's own test of length does the rest.
+        runs = SecretPattern(LEARNED, f"([{alphabet}]{{{min(least, 1_000)},}})", least)
+        marks = (sum(each not in _TOKEN_CHARACTERS for each in secret) for secret in secrets)
+        openers = _TOKEN_CHARACTERS.union(secret[0] for secret in secrets)
+        closers = _TOKEN_CHARACTERS.union("=", (secret[-1] for secret in secrets))
+        return cls(runs, max(marks, default=0), openers, closers)
+
+    def spans(self, run: str) -> list[tuple[int, int]]:
+        """A mark may be part of a secret or punctuation beside it, so both readings are offered."""
+        if _TOKEN_CHARACTERS.issuperset(run):
+            return [(0, len(run))]
+        parts = [part.span() for part in _PART.finditer(run)]
+        tokens = [part for part in parts if run[part[0]] in _TOKEN_CHARACTERS] or parts
+        spans = {(0, len(run)), (tokens[0][0], tokens[-1][1])}
+        # The marks, a token around each, and two characters of padding.
+        reach = 2 * self.max_marks + 3
+        for first, (start, _) in enumerate(parts):
+            spans.update((start, end) for _, end in parts[first : first + reach])
+        return [
+            (start, end)
+            for start, end in spans
+            if end - start >= self.runs.min_length
+            and run[start] in self.openers
+            and run[end - 1] in self.closers
+        ]
+
+
 @dataclass(frozen=True)
 class SecretScanner:
     """Patterns, learned ``formats`` by kind, and the ``spelling`` that they are held against.
@@ -88,6 +137,7 @@ class SecretScanner:
     patterns: Sequence[SecretPattern]
     formats: Mapping[str, FormatAutomaton]
     spelling: np.ndarray
+    candidates: Candidates
     min_log_odds: float = 10.0
 
     def scan(self, docs: DataFrame) -> DataFrame:
@@ -121,12 +171,22 @@ class SecretScanner:
             for row, match in pattern.matches(texts):
                 found[row].append(Finding(pattern.kind, *match.span(1)))
                 taken.add((row, match.span(1)))
-        for row, match in _CANDIDATES.matches(texts) if self.formats else ():
-            log_odds, kind = self._best_format(match[1])
-            if log_odds >= self.min_log_odds and (row, match.span(1)) not in taken:
-                found[row].append(Finding(LEARNED, *match.span(1), kind, log_odds))
+        for row, run in self.candidates.runs.matches(texts) if self.formats else ():
+            found[row] += [f for f in self._learned(run) if (row, (f.start, f.end)) not in taken]
         return [sorted(findings, key=lambda finding: finding.start) for findings in found]
 
+    def _learned(self, run: re.Match) -> list[Finding]:
+        """The secrets among a run's candidates, less those that lie within another."""
+        secrets, reached = [], 0
+        for start, end in sorted(self.candidates.spans(run[1]), key=lambda s: (s[0], -s[1])):
+            if end > reached:
+                log_odds, kind = self._best_format(run[1][start:end])
+                if log_odds >= self.min_log_odds:
+                    span = run.start() + start, run.start() + end
+                    secrets.append(Finding(LEARNED, *span, kind, log_odds))
+                    reached = end
+        return secrets
+
     def _best_format(self, token: str) -> tuple[float, str]:
         as_secret, kind = max((f.log_likelihood(token), kind) for kind, f in self.formats.items())
         if as_secret == -math.inf:
@@ -161,7 +221,8 @@ def fit_scanner(
         for row in early.limit(max_examples).collect():
             examples[row.kind].append(row.secret)
     formats = {kind: FormatAutomaton.learn(secrets) for kind, secrets in examples.items()}
-    return SecretScanner(patterns, formats, _spelling(docs))
+    candidates = Candidates.like([secret for secrets in examples.values() for secret in secrets])
+    return SecretScanner(patterns, formats, _spelling(docs, patterns), candidates)
 
 
 def _matched_credentials(docs: DataFrame, patterns: Sequence[SecretPattern]) -> DataFrame:
@@ -174,16 +235,15 @@ def _matched_credentials(docs: DataFrame, patterns: Sequence[SecretPattern]) ->
     return map_batches(docs.select(readable().alias("text")), extract, "kind STRING, secret STRING")
 
 
-def _spelling(docs: DataFrame) -> np.ndarray:
-    """A byte bigram model of all texts, without the candidates that it is to judge."""
+def _spelling(docs: DataFrame, patterns: Sequence[SecretPattern]) -> np.ndarray:
+    """A byte bigram model of all texts, without known secrets and tokens too long to be usual."""
+    unusual = "|".join([*(f"(?:{pattern.expression})" for pattern in patterns), _LONG_TOKEN])
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         counts = np.zeros(_BYTES**2, np.int64)
         for batch in batches:
             for run in text_runs(batch["text"]):
-                ordinary = pc.replace_substring_regex(
-                    batch["text"][run], _CANDIDATES.expression, ""
-                )
+                ordinary = pc.replace_substring_regex(batch["text"][run], unusual, "")
                 texts = ordinary.cast(pa.binary()).to_pylist()
                 content = np.frombuffer(b" ".join([b"", *texts, b""]), np.uint8).astype(np.uint16)
                 counts += np.bincount(content[:-1] * _BYTES + content[1:], minlength=len(counts))

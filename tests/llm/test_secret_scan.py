@@ -99,6 +99,24 @@ def test_redaction_with_given_credentials_and_odd_rows(spark):
     )
 
 
+@pytest.mark.parametrize("part_lengths", [[9], [12], [6, 6, 6]])
+def test_short_and_dotted_formats_are_found_without_their_punctuation(spark, part_lengths):
+    prose = Prose(14)
+
+    def key() -> str:
+        # Random, and made up for the test.
+        return "tk-" + ".".join("".join(prose.choices(ascii_uppercase, k=n)) for n in part_lengths)
+
+    frames = ["use {} now", "use {}.", "see.{}.then", "id={}"]
+    bare = [frame.format(key()) for frame in frames]
+    clean = [f"{''.join(prose.words(3))} {'.'.join(prose.words(4))}." for _ in range(40)]
+    announced = [f"{prose.text(40)} token={key()}" for _ in range(300)]
+    docs = texts_table(spark, bare + clean + announced)
+    redacted = by_id(fit_scanner(docs).redact(docs, "#"))
+    expected = [frame.format("#") for frame in frames] + clean
+    assert [redacted[each].text for each in range(len(expected))] == expected
+
+
 def test_empty_table(spark):
     docs = texts_table(spark, [])
     assert fit_scanner(docs).scan(docs).isEmpty()
