@@ -92,11 +92,24 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of those that patterns find, and all spans."""
+    """Each document's secrets: counts and a digest of those that patterns find, and all spans.
+
+    A pattern's span is its whole match, so that of an assignment begins at the name.
+    """
+    kinds = F.lit([*(pattern.kind for pattern in BASE_PATTERNS), LEARNED])
+
+    def span_of(finding: Column) -> Column:
+        return F.struct(
+            F.coalesce(finding.match_start, finding.start).alias("start"),
+            F.array_position(kinds, finding.kind).alias("rank"),
+            F.coalesce(finding.match_end, finding.end).alias("end"),
+            finding.kind.alias("kind"),
+        )
 
     def listed(findings: Column) -> Column:
         spans = F.transform(
-            findings, lambda each: F.concat_ws(":", each.kind, each.start, each.end)
+            F.sort_array(F.transform(findings, span_of)),
+            lambda each: F.concat_ws(":", each.kind, each.start, each.end),
         )
         return F.array_join(spans, ",")
 

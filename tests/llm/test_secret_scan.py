@@ -26,7 +26,7 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     assign = "(password|passwd|secret|token|api_?key)"
     assign += r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     found = [
-        ("assign", *m.span(2)) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 12
+        ("assign", *m.span()) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 12
     ]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]
@@ -67,6 +67,16 @@ def test_patterns_equal_their_definition_on_spliced_fragments(spark, tmp_path):
         )
 
 
+def test_an_assignment_is_listed_from_its_name_and_only_its_value_is_masked(spark, tmp_path):
+    # Made up for the test. In the second text a run of hex digits ends inside the name.
+    docs = texts_table(spark, [f'😀 Token = "{"0f" * 8}"', f"{'1' * 15}apikey:AKIA{'Q' * 14}"])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(secret_findings(spark, str(tmp_path)))
+    for doc_id, spans in enumerate(["assign:2:27,hex:11:27", "hex:0:16,assign:15:40,access:22:40"]):
+        assert found[doc_id].base_sha256 == hashlib.sha256(spans.encode()).hexdigest()
+    assert by_id(fit_scanner(docs).redact(docs, "#"))[0].text == '😀 Token = "#"'
+
+
 def test_learned_formats_find_secrets_that_nothing_announces(spark):
     prose = Prose(12)
     announced = [f"{prose.text(40)} token={made_up('tk-', ascii_letters, 28)}" for _ in range(80)]
