@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from reloadable.functions import money
 from reloadable.functions.sql import quoted, struct_of
 from reloadable.operators.compare import classify_keys
 from reloadable.operators.intervals import with_burst_number
-from reloadable.operators.joins import look_up
+from reloadable.operators.joins import broadcast_if_small, hot_keys, look_up
 from reloadable.operators.latest import first_per_key
 from reloadable.operators.sketches import distinct_sketch, in_key_sample
 from reloadable.orders import DATE, KEY, LEDGER_VALUES, LOADED_AT
@@ -20,6 +21,8 @@ from reloadable.storage import leaves_one_copy, written
 
 PURCHASE_COLUMNS = ("customer_id", "product", "qty", "unit_price")
 
+_ROWS_PER_TASK = 200_000
+
 
 def audit_duplication(loaded: DataFrame, source: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Rows and revenue beside the source's, per group or in one row for everything.
@@ -62,16 +65,38 @@ def screen_for_duplicates(loaded: DataFrame, suspect_ratio: float = 1.25) -> Dat
 
 
 def duplicated_orders(loaded: DataFrame) -> DataFrame:
-    """Every order stored more than once: its copies, loads and differing versions."""
+    """Every order stored more than once: its copies, loads and differing versions.
+
+    Most orders have a row or two, so counting before the shuffle would save little and hold a whole
+    file in memory. They are dealt to tasks of bounded size first, and counted there. Only the rows
+    of a much-copied order are counted in many tasks and then combined.
+    """
+    rows = loaded.where(f"{KEY} IS NOT NULL").select(KEY, LOADED_AT, *LEDGER_VALUES)
+    parallelism = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(math.ceil(loaded.count() / _ROWS_PER_TASK), parallelism)
+    hot = written(hot_keys(rows, [KEY]))
+    if hot.isEmpty():
+        return _repeated_orders(rows.repartition(n_tasks, KEY))
+    hot = broadcast_if_small(hot)
+    usual = look_up(rows, hot, [KEY], "left_anti").repartition(n_tasks, KEY)
+    much_copied = look_up(rows, hot, [KEY], "left_semi").repartition(n_tasks)
+    return _repeated_orders(usual).union(_repeated_orders(much_copied))
+
+
+def _repeated_orders(rows: DataFrame) -> DataFrame:
+    """Unlike two distinct counts, this does not shuffle rows again that are dealt by order."""
+    facts = f"stack(2, {LOADED_AT}, NULL, NULL, {struct_of(LEDGER_VALUES)}) AS (load, version)"
     return (
-        loaded.where(f"{KEY} IS NOT NULL")
+        rows.selectExpr(KEY, facts)
+        .groupBy(KEY, "load", "version")
+        .agg(F.expr("count(version) AS n_rows"))
         .groupBy(KEY)
         .agg(
-            F.expr("count(*) AS n_copies"),
-            F.expr(f"count(DISTINCT {LOADED_AT}) AS n_loads"),
-            F.expr(f"count(DISTINCT {struct_of(LEDGER_VALUES)}) AS n_versions"),
-            F.expr(f"min({LOADED_AT}) AS first_loaded_at"),
-            F.expr(f"max({LOADED_AT}) AS last_loaded_at"),
+            F.expr("sum(n_rows) AS n_copies"),
+            F.expr("count(load) AS n_loads"),
+            F.expr("count(version) AS n_versions"),
+            F.expr("min(load) AS first_loaded_at"),
+            F.expr("max(load) AS last_loaded_at"),
         )
         .where("n_copies > 1")
     )

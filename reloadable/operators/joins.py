@@ -13,6 +13,9 @@ from reloadable.functions.sql import quote, quoted, struct_of
 MAX_BROADCAST_BYTES = 16 * 2**20
 _BYTES_PER_ROW = 32
 
+_HOT_KEY_ROWS = 50_000
+_SAMPLED_SHARE = 0.001
+
 
 def broadcast_size(columns: Sequence[str]) -> Column:
     """The aggregate that estimates how many bytes these columns take in a broadcast."""
@@ -30,6 +33,16 @@ def broadcast_if_small(side: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     return F.broadcast(side) if n_bytes <= max_bytes else side
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that, going by a sample, have too many rows to be sent to one task.
+
+    This is an estimate: use it to choose between plans that give the same result.
+    """
+    sample = rows.selectExpr(*quoted(keys)).sample(_SAMPLED_SHARE, seed=0)
+    counted = sample.groupBy(*quoted(keys)).agg(F.count("*").alias("_rows"))
+    return counted.where(F.col("_rows") >= _HOT_KEY_ROWS * _SAMPLED_SHARE).drop("_rows")
+
+
 def look_up(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
