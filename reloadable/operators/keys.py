@@ -12,7 +12,7 @@ from pyspark.sql.types import DateType, IntegerType, IntegralType, LongType, Str
 
 from reloadable.errors import UnsafeKeysError
 from reloadable.functions.sql import any_null, comparable, quote, quoted, struct_of
-from reloadable.operators.joins import MAX_BROADCAST_BYTES, broadcast_size, look_up
+from reloadable.operators.joins import MAX_BROADCAST_BYTES, broadcast_size, hot_keys, look_up
 from reloadable.tables.partitions import Partition, partition_of
 
 # The Bloom filter has at most this many rows of two 64-bit numbers, or 16 MiB.
@@ -88,6 +88,10 @@ class BatchKeys:
         passes = F.expr(f"_word = {word} AND (~_bits & ({bits})) = 0")
         return in_ranges.join(F.broadcast(bloom), passes, "left_semi")
 
+    def shuffle_evenly_with(self, stored: DataFrame) -> bool:
+        """Whether a join with ``stored`` takes a shuffle, and has no hot key to split in it."""
+        return not self._few and hot_keys(stored.where(self._in_ranges), self._names).isEmpty()
+
 
 def unsafe_keys(source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys for which a merge would refuse ``source``.

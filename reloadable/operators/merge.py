@@ -5,15 +5,16 @@ with the table, reading only the columns and key ranges that this takes, and not
 with the file and row that it concerns. Only files with a difference are rewritten, and new keys are
 appended. So a merge costs what it changes, and repeating one writes nothing.
 
-The join is a left join plus an anti join. A full outer join would be shorter, but Spark can
-neither broadcast a small source into it nor split a hot target key in it.
+A large source meets the table in a full outer join, which shuffles each side once. Spark can
+neither broadcast a small source into that nor split a hot target key in it, so those cases take a
+left join plus an anti join.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -24,16 +25,22 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from reloadable.errors import LoadError
 from reloadable.functions.sql import columns_equal, comparable, quote, quoted
-from reloadable.operators.joins import without_keys_of
+from reloadable.operators.joins import MAX_BROADCAST_BYTES, without_keys_of
 from reloadable.operators.keys import BatchKeys
-from reloadable.storage import StoragePath, pinned
+from reloadable.storage import DENSE_CODEC, StoragePath, pinned
 from reloadable.tables import Partition, Table
-from reloadable.tables.layout import clustered, require_same_columns
+from reloadable.tables.layout import Layout, clustered, require_same_columns
 from reloadable.tables.partitions import partition_of
 from reloadable.tables.staging import StagedRewrite
 from reloadable.tables.table import FILE, PLACE, ROW_IN_FILE
 
 _NEW_FILE_ROWS = 1_000_000
+# Fewer rows than this are not worth a file of their own.
+_OWN_FILE_ROWS = 50_000
+
+# The changed rows of a file are marked by bits, in words that are grouped into blocks.
+_WORD_ROWS, _WORD_BYTES = 64, 9
+_BLOCK_ROWS, _BLOCK_BYTES = 64 * _WORD_ROWS, 96
 
 
 @dataclass(frozen=True)
@@ -82,6 +89,11 @@ class MergeRule:
             for name, value in self.update.items()
         }
 
+    def sets_whole_rows(self, layout: Layout) -> bool:
+        """Whether an update leaves nothing of the stored row but its key and its partition."""
+        known = {*self.keys, *layout.partition_by, *self.assignments(layout.schema)}
+        return known.issuperset(layout.columns)
+
 
 @dataclass(frozen=True)
 class MergeCounts:
@@ -134,11 +146,11 @@ def merging(table: Table, source: DataFrame, rule: MergeRule) -> Iterator[Prepar
     """
     _refuse_misfit(table, source, rule)
     partition_by = table.layout.partition_by
-    with pinned(source, table.spark) as batch:
+    with pinned(source, table.spark, DENSE_CODEC) as batch:
         keys = BatchKeys(batch, rule.keys, partition_by, unique=True, null_is_key=rule.null_is_key)
         with (
             table.exclusive(),
-            pinned(_differences(table, batch, keys, rule)) as differences,
+            pinned(_differences(table, batch, keys, rule), codec=DENSE_CODEC) as differences,
             StagedRewrite(table, partition_by) as rewrite,
         ):
             changes = _Changes(table, differences, rule)
@@ -162,30 +174,41 @@ class _Changes:
     def __init__(self, table: Table, differences: DataFrame, rule: MergeRule):
         self._table, self._differences, self._keys = table, differences, rule.keys
         self._assigned = list(rule.assignments(table.layout.schema))
+        self._whole_rows = rule.sets_whole_rows(table.layout)
         goes_to = F.expr(partition_of(table.layout.partition_by))
         groups = differences.groupBy("_outcome", FILE, "_came_from").agg(
-            F.count("*"), F.collect_set(goes_to)
+            F.count("*"), F.max(ROW_IN_FILE), F.collect_set(goes_to)
         )
         counts, entered = Counter(), set()
         self._files: dict[Partition, set[str]] = defaultdict(set)
-        for outcome, file, came_from, n_rows, destinations in groups.collect():
+        # Per touched file: its changed rows, and all its rows up to the last of those.
+        self._n_changed, self._n_spanned = Counter(), Counter()
+        self._n_updated: Counter[Partition] = Counter()
+        for outcome, file, came_from, n_rows, last_row, destinations in groups.collect():
             counts[outcome] += n_rows
             if outcome in ("inserted", "updated"):
                 entered.update(map(tuple, destinations))
             if file is not None:
                 self._files[tuple(came_from)].add(file)
+                self._n_changed[file] += n_rows
+                self._n_spanned[file] = max(self._n_spanned[file], last_row + 1)
+            if outcome == "updated":
+                self._n_updated[tuple(came_from)] += n_rows
         self.counts = MergeCounts(**counts)
         self.partitions = frozenset(entered | set(self._files))
 
     def new_files(self) -> DataFrame:
         """The rows of the touched files as merged, and the new rows, arranged for writing."""
         layout = self._table.layout
-        inserted = self._differences.where("_outcome = 'inserted'")
-        rows = inserted.selectExpr(*quoted(layout.columns), ROW_IN_FILE)
-        if self._files:
+        rows, apart = self._noted_rows("inserted"), self._files_to_keep_apart()
+        if self._files and self._whole_rows:
+            remaining = self._remaining_rows(self._n_changed.keys() - apart)
+            rows = remaining.union(self._noted_rows("updated")).union(rows)
+        elif self._files:
             rows = self._edited_rows().union(rows)
         if layout.partition_by:
-            return clustered(layout.in_order(rows), layout.partition_by)
+            rows = clustered(layout.in_order(rows), layout.partition_by)
+            return rows.union(layout.in_order(self._remaining_rows(apart))) if apart else rows
         # With consecutive keys together, later merges can skip most files and rewrite few.
         n_files = len(self._files.get((), ())) + math.ceil(self.counts.inserted / _NEW_FILE_ROWS)
         return layout.in_order(rows.repartitionByRange(n_files, *quoted(self._keys), ROW_IN_FILE))
@@ -206,6 +229,56 @@ class _Changes:
                 single += [path.uri for path in paths]
         return whole, single
 
+    def _noted_rows(self, outcome: str) -> DataFrame:
+        noted = self._differences.where(F.col("_outcome") == outcome)
+        return noted.selectExpr(*quoted(self._table.layout.columns), ROW_IN_FILE)
+
+    def _files_to_keep_apart(self) -> set[str]:
+        """The files whose remaining rows are written where they are read, without a shuffle.
+
+        Those rows are enough for a file of their own, and so are their partition's updated rows.
+        """
+        if not (self._whole_rows and self._table.layout.partition_by):
+            return set()
+        return {
+            file
+            for partition, files in self._files.items()
+            if self._n_updated[partition] >= _OWN_FILE_ROWS
+            for file in files
+            if self._n_spanned[file] - self._n_changed[file] >= _OWN_FILE_ROWS
+        }
+
+    def _remaining_rows(self, files: Collection[str]) -> DataFrame:
+        """The rows of these touched files that are neither updated nor deleted.
+
+        At a bit a row, the marks of some hundred million rows are few enough to broadcast.
+        """
+        file, block = f"xxhash64({FILE})", f"{ROW_IN_FILE} DIV {_BLOCK_ROWS}"
+        word = f"tinyint({ROW_IN_FILE} % {_BLOCK_ROWS} DIV {_WORD_ROWS})"
+        bit = f"shiftleft(1L, int({ROW_IN_FILE} % {_WORD_ROWS}))"
+        marks = (
+            self._differences.where(f"{FILE} IS NOT NULL")
+            .selectExpr(f"{file} AS _of", f"{block} AS _block", f"{word} AS _word", f"{bit} _bit")
+            .groupBy("_of", "_block", "_word")
+            .agg(F.expr("bit_or(_bit) AS _bits"))
+            .groupBy("_of", "_block")
+            .agg(F.expr("map_from_entries(collect_list(struct(_word, _bits))) AS _words"))
+        )
+        n_bytes = sum(
+            size * min(n_changed, math.ceil(self._n_spanned[each] / n_rows))
+            for each, n_changed in self._n_changed.items()
+            for n_rows, size in ((_WORD_ROWS, _WORD_BYTES), (_BLOCK_ROWS, _BLOCK_BYTES))
+        )
+        if n_bytes <= MAX_BROADCAST_BYTES:
+            marks = F.broadcast(marks)
+        is_set = f"(try_element_at(_words, {word}) & {bit}) != 0"
+        return (
+            self._table.read_placed(list(self._files))
+            .where(F.col(FILE).isin(list(files)))
+            .join(marks, F.expr(f"_of = {file} AND _block = {block} AND {is_set}"), "left_anti")
+            .selectExpr(*quoted(self._table.layout.columns), ROW_IN_FILE)
+        )
+
     def _edited_rows(self) -> DataFrame:
         """The differences are stored, so Spark knows their size and can broadcast a few."""
         # Paths are long and begin alike, which makes them slow to sort and large to broadcast.
@@ -242,9 +315,9 @@ def _refuse_misfit(table: Table, source: DataFrame, rule: MergeRule) -> None:
 def _differences(table: Table, source: DataFrame, keys: BatchKeys, rule: MergeRule) -> DataFrame:
     """What the merge does, as rows with an ``_outcome`` and the table's columns.
 
-    An insert has all its values. An update has only the new ones and its partition, and like a
-    delete it has its place and the partition that it ``_came_from``. Of a match that stays the same
-    nothing is kept but the outcome, to be counted.
+    An insert has all its values. An update has the new ones and its partition, and its key if that
+    makes the row whole. Like a delete it has its place and the partition that it ``_came_from``. Of
+    a match that stays the same nothing is kept but the outcome, to be counted.
     """
     layout = table.layout
     searched = table.read_placed(keys.partitions)
@@ -253,23 +326,27 @@ def _differences(table: Table, source: DataFrame, keys: BatchKeys, rule: MergeRu
         out_of_scope = candidates.where(~F.coalesce(rule.delete_missing, F.lit(False)))
         compared = table.read_placed().where(rule.delete_missing).union(out_of_scope)
 
-    noted = {name: f"target.{quote(name)}" for name in (*layout.partition_by, *PLACE)}
-    noted |= rule.assignments(layout.schema)
-    noted["_came_from"] = partition_of(layout.partition_by, "target")
-    outcomes = {
-        name: "'updated'" if name in layout.columns else "'updated', 'deleted'" for name in noted
+    carried = layout.columns if rule.sets_whole_rows(layout) else layout.partition_by
+    noted = {name: f"target.{quote(name)}" for name in carried} | rule.assignments(layout.schema)
+    origin = {name: f"target.{name}" for name in PLACE}
+    origin["_came_from"] = partition_of(layout.partition_by, "target")
+    values = {
+        name: f"IF(_outcome IN ({outcomes}), {value}, NULL)"
+        for outcomes, columns in (("'updated'", noted), ("'updated', 'deleted'", origin))
+        for name, value in columns.items()
     }
+    if in_one_join := keys.shuffle_evenly_with(searched):
+        values |= {
+            name: f"IF(_outcome = 'inserted', source.{quote(name)}, {values.get(name, 'NULL')})"
+            for name in layout.columns
+        }
     stored = (
-        _matched(compared, source, rule, layout.schema)
+        _matched(compared, source, rule, layout.schema, "full" if in_one_join else "left")
         .where("_outcome != 'unmatched'")
-        .selectExpr(
-            "_outcome",
-            *(
-                f"IF(_outcome IN ({outcomes[name]}), {value}, NULL) AS {quote(name)}"
-                for name, value in noted.items()
-            ),
-        )
+        .selectExpr("_outcome", *(f"{value} AS {quote(name)}" for name, value in values.items()))
     )
+    if in_one_join:
+        return stored
     inserted = _unknown(candidates, source, rule).selectExpr(
         "'inserted' AS _outcome", *quoted(layout.columns)
     )
@@ -282,16 +359,19 @@ def _unknown(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame
 
 
 def _matched(
-    target: DataFrame, source: DataFrame, rule: MergeRule, schema: StructType
+    target: DataFrame, source: DataFrame, rule: MergeRule, schema: StructType, how: str = "left"
 ) -> DataFrame:
-    """Every ``target`` row beside its ``source`` row, with its ``_outcome``."""
+    """Every ``target`` row beside its ``source`` row, with its ``_outcome``.
+
+    A ``full`` join has the source rows of unknown keys as well.
+    """
     in_scope = F.lit(False) if rule.delete_missing is None else rule.delete_missing
     same_key = F.expr(columns_equal("target", "source", rule.keys, rule.null_is_key))
     return (
-        target.withColumn("_in_scope", in_scope)
+        target.withColumn("_in_scope", F.coalesce(in_scope, F.lit(False)))
         .alias("target")
-        .join(source.withColumn("_doomed", rule.doomed).alias("source"), same_key, "left")
-        .withColumn("_outcome", _outcome_of_stored_row(rule, schema))
+        .join(source.withColumn("_doomed", rule.doomed).alias("source"), same_key, how)
+        .withColumn("_outcome", _outcome_of_row(rule, schema))
     )
 
 
@@ -303,14 +383,15 @@ def _updated_values(columns: Sequence[str], new_values: Mapping[str, str]) -> li
     return list(values.values())
 
 
-def _outcome_of_stored_row(rule: MergeRule, schema: StructType) -> Column:
-    """``_doomed`` is never null in the source, so after the join null means there was no match."""
+def _outcome_of_row(rule: MergeRule, schema: StructType) -> Column:
+    """``_in_scope`` and ``_doomed`` are null only where the join found no row on their side."""
     stays_equal = " AND ".join(
         f"{comparable(new, schema[name].dataType)}"
         f" <=> {comparable(f'target.{quote(name)}', schema[name].dataType)}"
         for name, new in rule.assignments(schema).items()
     )
     return F.expr(f"""CASE
+        WHEN target._in_scope IS NULL THEN IF(source._doomed, 'unmatched', 'inserted')
         WHEN source._doomed IS NULL THEN IF(target._in_scope, 'deleted', 'unmatched')
         WHEN source._doomed THEN 'deleted'
         WHEN ({rule.update_when}) AND NOT ({stays_equal or "true"}) THEN 'updated'

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reloadable.sources.datasets import STREAM_SCHEMAS, read_dataset
-from reloadable.storage import FreshPath, shared_folder
+from reloadable.storage import DENSE_CODEC, FreshPath, shared_folder
 from reloadable.tables.partitions import partition_folders
 
 
@@ -26,7 +26,7 @@ class Replay:
         dealt = read_dataset(spark, data_dir, name).withColumn(
             "delivery", F.expr(f"pmod({place}, {deliveries})")
         )
-        dealt.write.partitionBy("delivery").parquet(self._waiting.uri)
+        dealt.write.partitionBy("delivery").parquet(self._waiting.uri, compression=DENSE_CODEC)
         self._landing.make_folder()
         self._unreleased = sorted(partition_folders(self._waiting, depth=1).values())
         sizes = (len((self._waiting / name).names()) for name in self._unreleased)

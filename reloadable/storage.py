@@ -17,6 +17,9 @@ from reloadable.errors import LoadError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# For passing copies of whole tables and batches, which it makes a third smaller than Snappy does.
+DENSE_CODEC = "zstd"
+
 _RENAMES_AT_ONCE = 16
 
 _stored_copies: WeakSet[DataFrame] = WeakSet()
@@ -177,20 +180,22 @@ def leaves_one_copy(compute: Callable[..., DataFrame]) -> Callable[..., DataFram
 
 
 @contextmanager
-def pinned(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+def pinned(
+    rows: DataFrame, spark: SparkSession | None = None, codec: str | None = None
+) -> Iterator[DataFrame]:
     """Compute ``rows`` once into the shared folder, for a block that reads them several times.
 
     Every read then sees the same rows, even if the source moves on or an executor is lost, and
     Spark knows their true size when it decides on a broadcast. The copy is read through
     ``spark``, by default the rows' own session, and is removed when the block ends. Rows that are
-    such a copy already are not copied again.
+    such a copy already are not copied again. ``codec`` replaces the session's Parquet compression.
     """
     if rows in _stored_copies and spark in (None, rows.sparkSession):
         yield rows
         return
     folder = FreshPath(shared_folder(spark or rows.sparkSession), "pinned")
     try:
-        yield _copied(rows, folder)
+        yield _copied(rows, folder, codec)
     finally:
         folder.remove()
 
@@ -210,8 +215,8 @@ def _folder_for_copy(spark: SparkSession, removals: ExitStack | None) -> FreshPa
     return folder
 
 
-def _copied(rows: DataFrame, folder: StoragePath) -> DataFrame:
-    rows.write.parquet(folder.uri)
+def _copied(rows: DataFrame, folder: StoragePath, codec: str | None = None) -> DataFrame:
+    rows.write.parquet(folder.uri, compression=codec)
     copy = folder.spark.read.schema(rows.schema).parquet(folder.uri)
     _stored_copies.add(copy)
     return copy
