@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reloadable.functions.sql import quoted
 from reloadable.operators.compare import bag_difference
 from reloadable.sources.inline import inline_rows
-from reloadable.storage import pinned
+from reloadable.storage import DENSE_CODEC, pinned
 from reloadable.tables import Table
 
 REPLAY_SCHEMA = "run_no INT, n_rows BIGINT, changed_rows BIGINT, same_as_first BOOLEAN"
 
+_VERSION = "_file_version"
+
 
 def check_replay(
     table: Table, load: Callable[[], object], runs: int = 3, ignore: Collection[str] = ()
@@ -22,16 +25,45 @@ def check_replay(
 
     ``changed_rows`` is the rows gained plus the rows lost, as bags, without the audit columns in
     ``ignore``. The load really writes, so point it at a table in a scratch schema.
+
+    The rows of a file that the later runs left alone are on both sides and cancel out. All other
+    rows are compared value by value, so the check costs what the load rewrites.
     """
     load()
     compared = [name for name in table.read().columns if name not in ignore]
-    with pinned(table.read().selectExpr(*quoted(compared))) as first:
-        results = [(1, first.count(), 0, True)]
+    with pinned(_stored(table, compared), codec=DENSE_CODEC) as first:
+        first_files = _rows_per_file(first)
+        results = [(1, sum(first_files.values()), 0, True)]
         for run_no in range(2, runs + 1):
             load()
-            differences = bag_difference(table.read(), first, compared)
-            ((changed,),) = differences.selectExpr(
-                "coalesce(sum(abs(target_copies - source_copies)), 0)"
-            ).collect()
-            results.append((run_no, table.read().count(), changed, changed == 0))
+            current = _stored(table, compared)
+            files = _rows_per_file(current)
+            n_rows = sum(files.values())
+            if first_files.keys() <= files.keys():
+                # No row was lost, so each row of a new file is a gain, whatever it holds.
+                changed = n_rows - sum(first_files.values())
+            else:
+                rewritten = ~F.col(_VERSION).isin(list(first_files.keys() & files.keys()))
+                changed = _changed_rows(current.where(rewritten), first.where(rewritten), compared)
+            results.append((run_no, n_rows, changed, changed == 0))
     return inline_rows(table.spark, results, REPLAY_SCHEMA)
+
+
+def _stored(table: Table, columns: Sequence[str]) -> DataFrame:
+    """The table's ``columns``, and the path, size and modification time of each row's file."""
+    rows = table.read()
+    file = rows.metadataColumn("_metadata")
+    parts = file["file_path"], file["file_size"], F.unix_micros(file["file_modification_time"])
+    return rows.select(*quoted(columns), F.concat_ws(" ", *parts).alias(_VERSION))
+
+
+def _rows_per_file(stored: DataFrame) -> dict[str, int]:
+    return dict(stored.groupBy(_VERSION).count().collect())
+
+
+def _changed_rows(current: DataFrame, first: DataFrame, columns: Sequence[str]) -> int:
+    differences = bag_difference(current, first, columns)
+    ((changed,),) = differences.selectExpr(
+        "coalesce(sum(abs(target_copies - source_copies)), 0)"
+    ).collect()
+    return changed
