@@ -1,10 +1,11 @@
 """Comparing all items that share a key, without ever making a row per pair.
 
 Items are gathered into cells of bounded load, so that those which share keys mostly share a cell. A
-tile is one cell, or two that hold a common key; any two items with a common key therefore meet in
-exactly one tile. A task compares one tile and returns just a spanning forest and a count of links
-per item. A huge group of look-alikes becomes many cells, and its work is spread over many tasks.
-Counting its links takes every tile; finding only its components takes few of them.
+tile is one cell, or those items of two cells that hold a key common to both; any two items with a
+common key therefore meet in exactly one tile. A task compares one tile and returns just a spanning
+forest and a count of links per item. A huge group of look-alikes becomes many cells, and its work
+is spread over many tasks. Counting its links takes every tile; finding only its components takes
+few of them.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ def link_in_tiles(
     the tile) and ``n_links`` (the copies of the items that it is linked with there).
     """
     cells = scratch.pin(_cells(_regions(items, keys, load / cell_load, scratch)))
-    return scratch.pin(_compared(items, _seats(cells, _partners(cells)), compare))
+    return scratch.pin(_compared(items, _seats(cells), compare))
 
 
 def connect_in_tiles(
@@ -62,10 +63,10 @@ def connect_in_tiles(
         return scratch.pin(_compared(items, seats, compare).select("node", "root"))
 
     if crowded.isEmpty():
-        return edges(_seats(cells, _partners(cells)))
+        return edges(_seats(cells))
     connected = components(edges(_seats_with_anchors(crowded)), scratch)
     cells = scratch.pin(_cells(_with_clans(cells, connected)))
-    return edges(_seats(cells, _partners_across_clans(cells))).union(connected)
+    return edges(_seats_across_clans(cells)).union(connected)
 
 
 def _regions(items: DataFrame, keys: Column, load: Column, scratch: Scratch) -> DataFrame:
@@ -79,12 +80,17 @@ def _regions(items: DataFrame, keys: Column, load: Column, scratch: Scratch) ->
 
 
 def _homes(keyed: DataFrame) -> DataFrame:
-    """The items that share a key, with those ``keys`` and as ``home`` their least holder."""
+    """The items that share ``keys``, and as ``home`` the least holder of their most common one.
+
+    The holders of a very common key thus stay together, whatever rare keys they have besides. Each
+    further region that they were scattered into would have to meet them all.
+    """
     holders = keyed.groupBy("key").agg(F.min("node").alias("home"), F.count("*").alias("n_holders"))
+    home = F.expr("min(struct(-n_holders, home)).home")
     return (
         look_up(keyed, holders.where("n_holders > 1"), ["key"], "inner")
         .groupBy("node")
-        .agg(F.min("home").alias("home"), F.max("load").alias("load"), F.collect_list("key"))
+        .agg(home, F.max("load"), F.collect_list("key"))
         .toDF("node", "home", "load", "keys")
     )
 
@@ -107,35 +113,51 @@ def _with_clans(cells: DataFrame, connected: DataFrame) -> DataFrame:
     )
 
 
-def _partners(cells: DataFrame) -> DataFrame:
-    """Each ``cell`` with every ``partner`` cell that holds one of its keys, itself included."""
-    held = cells.select("cell", F.explode("keys").alias("key")).distinct()
-    return held.join(held.toDF("partner", "key"), "key").select("cell", "partner").distinct()
+def _seats(cells: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``cell`` and every ``partner`` cell that holds one of its own keys.
+
+    Its own cell is among those. A rare key that ties a large cell to a stray item costs only the
+    seats of its holders.
+    """
+    held = _holders(cells, "cell")
+    return _one_seat_each(held.join(held.selectExpr("key", "cell AS partner"), "key"))
 
 
-def _partners_across_clans(cells: DataFrame) -> DataFrame:
-    """The :func:`_partners`, less those within a clan, which are not even enumerated."""
-    held = cells.select("cell", "clan", F.explode("keys").alias("key")).distinct()
-    clans_of_key = held.selectExpr("key", "clan AS other").distinct()
+def _seats_across_clans(cells: DataFrame) -> DataFrame:
+    """The :func:`_seats`, less those within a clan, which are not even enumerated."""
+    held = _holders(cells, "cell", "clan")
+    partners = held.selectExpr("key", "clan AS other", "cell AS partner")
+    clans_of_key = partners.select("key", "other").distinct()
     facing = held.join(clans_of_key, "key").where("(clan = other) IS NOT TRUE")
-    met = look_up(facing, held.toDF("partner", "other", "key"), ["key", "other"], "inner")
-    return met.select("cell", "partner").distinct()
+    return _one_seat_each(look_up(facing, partners, ["key", "other"], "inner"))
 
 
-def _seats(cells: DataFrame, partners: DataFrame) -> DataFrame:
-    """Each ``node`` with its ``cell``, once for every ``partner`` that it is to meet."""
-    return cells.select("node", "cell").join(partners, "cell")
+def _holders(cells: DataFrame, *place: str) -> DataFrame:
+    """For each cell and ``key``, the ``nodes`` there that hold it."""
+    keyed = cells.select("node", *place, F.explode("keys").alias("key"))
+    return keyed.groupBy(*place, "key").agg(F.collect_list("node").alias("nodes"))
+
+
+def _one_seat_each(met: DataFrame) -> DataFrame:
+    """A group here is bounded by the keys of one cell's items."""
+    nodes = F.array_distinct(F.flatten(F.collect_set("nodes"))).alias("nodes")
+    sides = met.groupBy("cell", "partner").agg(nodes)
+    return sides.select(F.explode("nodes").alias("node"), "cell", "partner")
 
 
 def _seats_with_anchors(cells: DataFrame) -> DataFrame:
-    """Seat each cell opposite a few items of its region that share many keys with others."""
+    """Seat each cell opposite a few items of its region that share many keys with others.
+
+    These anchors also meet each other, which makes one clan of a group that fills several regions.
+    """
     anchors = cells.groupBy("region", F.pmod(F.xxhash64("node"), F.lit(_ANCHORS))).agg(
         F.expr("max_by(node, struct(size(keys), node)) AS node")
     )
     visits = cells.select("region", "cell").distinct().join(anchors, "region")
     # The complement of a cell's number names the side on which its visitors sit.
     hosts = cells.selectExpr("node", "cell", "~cell AS partner")
-    return hosts.union(visits.selectExpr("node", "~cell", "cell"))
+    gathered = cells.join(anchors, "node", "left_semi").withColumn("cell", F.xxhash64("region"))
+    return hosts.union(visits.selectExpr("node", "~cell", "cell")).union(_seats(gathered))
 
 
 def _compared(items: DataFrame, seats: DataFrame, compare: Compare) -> DataFrame:

@@ -8,17 +8,21 @@ classes of tokens and then within the class. Tokens are numbered by falling freq
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from reloadable.llm.common.ragged import Ragged, ranges
+from reloadable.llm.common.ragged import Ragged
 
 # Windows are scored this many at a time, which bounds the memory that a very long text takes.
-_SCORING_BATCH = 8192
+_SCORING_BATCH = 1024
+# Parameters are updated this many at a time, so that all passes over them stay in the CPU's cache.
+_UPDATE_BLOCK = 2**15
+# Sums of exponentials of logits up to this size are far from the limits of single precision.
+_SAFE_LOGIT = 50
 
 
 @dataclass(frozen=True)
@@ -36,14 +40,12 @@ class Shape:
 
     @property
     def layers(self) -> list[tuple[int, int]]:
-        """Embeddings, then weights and biases of the hidden layer and of tokens and classes."""
-        n_outputs = self.n_tokens + self.n_classes
+        """Embeddings, hidden weights and biases, and per token and class weights with a bias."""
         return [
             (self.n_tokens + 1, self.embedding_size),
             (2 * self.reach * self.embedding_size, self.hidden_size),
             (1, self.hidden_size),
-            (n_outputs, self.hidden_size),
-            (n_outputs, 1),
+            (self.n_tokens + self.n_classes, self.hidden_size + 1),
         ]
 
     def windows(self, tokens: Ragged) -> np.ndarray:
@@ -63,9 +65,11 @@ class WindowNetwork:
         self.shape = shape
         self.parameters = np.zeros(ends[-1], np.float32) if parameters is None else parameters
         pieces = zip(np.split(self.parameters, ends[:-1]), shape.layers, strict=True)
-        self.embeddings, self.hidden, self.hidden_bias, self.output, self.output_bias = (
+        self.embeddings, self.hidden, self.hidden_bias, self.output = (
             piece.reshape(layer) for piece, layer in pieces
         )
+        class_ends = [*np.arange(1, shape.n_classes) ** 2, shape.n_tokens]
+        *self._within_class, self._of_classes = np.split(self.output, class_ends)
 
     def __reduce__(self) -> tuple:
         return WindowNetwork, (self.shape, self.parameters)
@@ -76,108 +80,175 @@ class WindowNetwork:
         network, random = cls(shape), np.random.default_rng(seed)
         network.embeddings[:] = random.normal(0, 0.3, network.embeddings.shape)
         network.hidden[:] = random.normal(0, len(network.hidden) ** -0.5, network.hidden.shape)
-        network.output[:] = random.normal(0, 0.02, network.output.shape)
+        network.output[:, :-1] = random.normal(0, 0.02, network.output[:, :-1].shape)
         shares = (counts + 1) / (counts + 1).sum()
         of_classes = np.add.reduceat(shares, np.arange(shape.n_classes) ** 2)
-        network.output_bias[:, 0] = np.log(np.concatenate([shares, of_classes]))
+        network.output[:, -1] = np.log(np.concatenate([shares, of_classes]))
         return network
 
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """For each window, the log-probability of its middle token given the others."""
         result = np.zeros(len(windows))
-        order = windows[:, self.shape.reach].argsort()
+        middle = windows[:, self.shape.reach].astype(np.min_scalar_type(self.shape.n_tokens))
+        order = middle.argsort(kind="stable")
         for first in range(0, len(order), _SCORING_BATCH):
             batch = order[first : first + _SCORING_BATCH]
-            targets, _, _, states = self._encode(windows[batch])
-            for rows, outputs, chosen in self._decisions(targets):
-                logits = self._logits(states[rows], outputs)
-                picked = logits[chosen, np.arange(len(chosen))]
-                result[batch[rows]] += picked - np.log(np.exp(logits, out=logits).sum(axis=0))
+            targets, _, _, states = self._encode(windows.take(batch, axis=0))
+            classes = np.sqrt(targets).astype(np.int32)
+            logits = self._class_logits(states)
+            rivals, _ = self._token_logits(states, classes)
+            picked = logits[classes, np.arange(len(batch))]
+            picked += rivals.values[rivals.bounds[:-1] + targets - classes**2]
+            picked -= np.log(np.exp(logits, out=logits).sum(axis=0))
+            picked -= np.log(np.add.reduceat(np.exp(rivals.values), rivals.bounds[:-1]))
+            result[batch] = picked
         return result
 
     def gradient(self, windows: np.ndarray) -> np.ndarray:
         """The gradient of the windows' summed negative log-probabilities."""
         slopes = WindowNetwork(self.shape, np.zeros_like(self.parameters))
-        windows = windows[windows[:, self.shape.reach].argsort()]
-        targets, neighbours, inputs, states = self._encode(windows)
-        classes = np.sqrt(targets).astype(np.int32)
-        by_state = self._class_slopes(states, classes, slopes)
-        by_state += self._token_slopes(states, classes, targets, slopes)
-        by_state *= 1 - states * states
-        slopes.hidden[:] = inputs.T @ by_state
-        slopes.hidden_bias[:] = by_state.sum(axis=0)
-        width = self.shape.embedding_size
-        cells = neighbours.reshape(-1, 1) * width + np.arange(width)
-        np.add.at(slopes.embeddings.ravel(), cells.ravel(), (by_state @ self.hidden.T).ravel())
+        self._fill_slopes(windows, slopes)
         return slopes.parameters
 
     def train(self, windows: np.ndarray, batch_size: int, learning_rate: float) -> None:
         """One pass of AdaGrad over the windows, in their order."""
-        squares, spare = np.ones_like(self.parameters), np.empty_like(self.parameters)
+        slopes = WindowNetwork(self.shape, np.zeros_like(self.parameters))
+        squares = WindowNetwork(self.shape, np.ones_like(self.parameters))
+        networks = self, slopes, squares
+        cuts = range(self.embeddings.size, len(self.parameters), _UPDATE_BLOCK)
+        blocks = list(zip(*(np.split(each.parameters, cuts)[1:] for each in networks), strict=True))
+        # As single values, rows are gathered and put back several times as fast.
+        row_type = np.dtype((np.void, self.embeddings[0].nbytes))
+        tables = [each.embeddings.view(row_type).ravel() for each in networks]
         for first in range(0, len(windows), batch_size):
-            step = self.gradient(windows[first : first + batch_size])
-            squares += np.square(step, out=spare)
-            step *= learning_rate
-            step /= np.sqrt(squares, out=spare)
-            self.parameters -= step
+            batch = windows[first : first + batch_size]
+            self._fill_slopes(batch, slopes)
+            # The embeddings of all other tokens have no slope, and would not move.
+            seen = np.flatnonzero(np.bincount(batch.ravel()) > 0)
+            rows = [table.take(seen) for table in tables]
+            _descend(*(each.view(self.parameters.dtype) for each in rows), learning_rate)
+            for table, moved in zip(tables, rows, strict=True):
+                table.put(seen, moved)
+            for block in blocks:
+                _descend(*block, learning_rate)
+
+    def _fill_slopes(self, windows: np.ndarray, slopes: WindowNetwork) -> None:
+        """Put the gradient into ``slopes``, which must be all zeros."""
+        windows = windows.take(windows[:, self.shape.reach].argsort(), axis=0)
+        targets, neighbours, inputs, states = self._encode(windows)
+        classes = np.sqrt(targets).astype(np.int32)
+        by_state = self._class_slopes(states, classes, slopes)
+        by_state += self._token_slopes(states, classes, targets, slopes)
+        by_state *= 1 - states * states
+        by_sum = by_state[:, :-1]
+        np.matmul(inputs.T, by_sum, out=slopes.hidden)
+        slopes.hidden_bias[:] = np.ones(len(by_sum), by_sum.dtype) @ by_sum
+        slopes._add_to_embeddings(neighbours, by_sum @ self.hidden.T)
 
     def _class_slopes(
         self, states: np.ndarray, classes: np.ndarray, slopes: WindowNetwork
     ) -> np.ndarray:
-        """Fill in the ``slopes`` of the softmax over classes, and return those of the states."""
-        outputs = slice(self.shape.n_tokens, None)
-        errors = np.exp(self._logits(states, outputs))
-        errors /= errors.sum(axis=0)
-        errors[classes, np.arange(len(classes))] -= 1
-        slopes.output[outputs] = errors @ states
-        slopes.output_bias[outputs, 0] = errors.sum(axis=1)
-        return errors.T @ self.output[outputs]
+        """Fill in the ``slopes`` of the softmax over classes, and return those of the states.
+
+        A window has fewer state values than errors, so those are divided by the softmax's total.
+        """
+        errors = self._class_logits(states)
+        totals = np.exp(errors, out=errors).sum(axis=0)
+        errors[classes, np.arange(len(classes))] -= totals
+        scale = _reciprocals(totals, states.shape)
+        np.matmul(errors, states * scale, out=slopes._of_classes)
+        scale *= errors.T @ self._of_classes
+        return scale
 
     def _token_slopes(
         self, states: np.ndarray, classes: np.ndarray, targets: np.ndarray, slopes: WindowNetwork
     ) -> np.ndarray:
-        """The same within classes. These softmaxes are many and small, so they share one array."""
-        rivals = ranges(classes**2, np.minimum((classes + 1) ** 2, self.shape.n_tokens))
-        starts, bounds = rivals.bounds[:-1], rivals.bounds.tolist()
-        errors, by_state = np.empty(bounds[-1], states.dtype), np.empty_like(states)
-        blocks, of_tokens = [], self.output[: self.shape.n_tokens]
-        edges = classes.searchsorted(np.arange(self.shape.n_classes + 1)).tolist()
-        for k, (first, end) in enumerate(pairwise(edges)):
-            if first < end:
-                rows, outputs = slice(first, end), slice(k * k, (k + 1) ** 2)
-                block = errors[bounds[first] : bounds[end]].reshape(end - first, -1)
-                states[rows].dot(of_tokens[outputs].T, out=block)
-                blocks.append((rows, outputs, block))
-        errors += self.output_bias.take(rivals.values)
-        errors -= rivals.spread(np.maximum.reduceat(errors, starts))
-        np.exp(errors, out=errors)
-        errors /= rivals.spread(np.add.reduceat(errors, starts))
-        errors[starts + targets - classes**2] -= 1
-        np.add.at(slopes.output_bias.ravel(), rivals.values, errors)
-        by_token = slopes.output[: self.shape.n_tokens]
-        for rows, outputs, block in blocks:
-            block.T.dot(states[rows], out=by_token[outputs])
-            block.dot(of_tokens[outputs], out=by_state[rows])
+        """The same within classes."""
+        rivals, blocks = self._token_logits(states, classes)
+        errors, starts = rivals.values, rivals.bounds[:-1]
+        totals = np.add.reduceat(np.exp(errors, out=errors), starts)
+        errors[starts + targets - classes**2] -= totals
+        scale = _reciprocals(totals, states.shape)
+        scaled, by_state = states * scale, np.empty_like(states)
+        for k, rows, block in blocks:
+            block.T.dot(scaled[rows], slopes._within_class[k])
+            block.dot(self._within_class[k], by_state[rows])
+        by_state *= scale
         return by_state
 
+    def _add_to_embeddings(self, tokens: np.ndarray, vectors: np.ndarray) -> None:
+        values, cells = self._embedding_cells
+        np.add.at(values, cells.take(tokens, axis=0).ravel(), vectors.ravel().view(values.dtype))
+
+    @cached_property
+    def _embedding_cells(self) -> tuple[np.ndarray, np.ndarray]:
+        """The embeddings as one row, and each token's places in it.
+
+        Read as complex numbers where their size is even, they are added to two at a time.
+        """
+        values = self.embeddings.ravel()
+        if self.shape.embedding_size % 2 == 0:
+            values = values.view(np.result_type(values, np.complex64))
+        return values, np.arange(len(values)).reshape(len(self.embeddings), -1)
+
     def _encode(self, windows: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The middle tokens, their neighbours, the neighbours' embeddings and the hidden states."""
-        neighbours = np.delete(windows, self.shape.reach, axis=1)
+        """The middle tokens, their neighbours, the neighbours' embeddings and the hidden states.
+
+        Each state ends in a 1, so that the product with an output row takes in its bias.
+        """
+        reach = self.shape.reach
+        neighbours = windows.take([*range(reach), *range(reach + 1, 2 * reach + 1)], axis=1)
         inputs = self.embeddings.take(neighbours, axis=0).reshape(len(windows), -1)
-        states = np.tanh(inputs @ self.hidden + self.hidden_bias)
-        return windows[:, self.shape.reach], neighbours, inputs, states
-
-    def _decisions(self, targets: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
-        """For sorted targets, each softmax: its windows, its outputs and the right answers."""
-        n_tokens = self.shape.n_tokens
-        yield slice(None), slice(n_tokens, None), np.sqrt(targets).astype(np.int32)
-        bounds = targets.searchsorted(np.arange(self.shape.n_classes + 1) ** 2)
-        for k in np.flatnonzero(np.diff(bounds)).tolist():
-            rows = slice(bounds[k], bounds[k + 1])
-            yield rows, slice(k * k, min((k + 1) ** 2, n_tokens)), targets[rows] - k * k
-
-    def _logits(self, states: np.ndarray, outputs: slice) -> np.ndarray:
-        logits = self.output[outputs] @ states.T
-        logits += self.output_bias[outputs]
-        logits -= logits.max(axis=0)
+        sums = inputs @ self.hidden
+        sums += self.hidden_bias
+        states = np.empty((len(windows), self.shape.hidden_size + 1), sums.dtype)
+        states[:, :-1], states[:, -1] = np.tanh(sums, out=sums), 1
+        return windows[:, reach], neighbours, inputs, states
+
+    def _class_logits(self, states: np.ndarray) -> np.ndarray:
+        """One column per window, which is safe to exponentiate."""
+        logits = self._of_classes @ states.T
+        if _are_extreme(logits):
+            logits -= logits.max(axis=0)
         return logits
+
+    def _token_logits(self, states: np.ndarray, classes: np.ndarray) -> tuple[Ragged, list[tuple]]:
+        """The same within each window's class, for windows that are sorted by class.
+
+        These softmaxes are many and small, so they are the rows of one array. With it comes each
+        class that occurs, its windows, and its block of that array.
+        """
+        sizes = np.minimum(2 * classes + 1, self.shape.n_tokens - classes**2)
+        logits = np.empty(sizes.sum(), states.dtype)
+        edges = classes.searchsorted(np.arange(self.shape.n_classes + 1)).tolist()
+        blocks, done = [], 0
+        for k, (first, end) in enumerate(pairwise(edges)):
+            if first < end:
+                rows, weights = slice(first, end), self._within_class[k]
+                block = logits[done : done + (end - first) * len(weights)].reshape(end - first, -1)
+                states[rows].dot(weights.T, block)
+                blocks.append((k, rows, block))
+                done += block.size
+        rivals = Ragged.of_lengths(logits, sizes)
+        if _are_extreme(logits):
+            logits -= rivals.spread(np.maximum.reduceat(logits, rivals.bounds[:-1]))
+        return rivals, blocks
+
+
+def _descend(values: np.ndarray, slopes: np.ndarray, squares: np.ndarray, rate: float) -> None:
+    """One step of AdaGrad in place, which leaves the ``slopes`` zero for the next."""
+    spare = np.square(slopes)
+    squares += spare
+    slopes *= rate
+    slopes /= np.sqrt(squares, out=spare)
+    values -= slopes
+    slopes.view(np.uint8).fill(0)
+
+
+def _are_extreme(logits: np.ndarray) -> bool:
+    return max(logits.max(), -logits.min()) > _SAFE_LOGIT
+
+
+def _reciprocals(totals: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    """Rows filled with 1 over their total. Broadcasting along short rows would be slower."""
+    return (1 / totals).repeat(shape[1]).reshape(shape)

@@ -111,8 +111,9 @@ class MaskedLanguageModel:
         scored = docs.select("doc_id", predicted).select("doc_id", "predicted.*")
         with pinned(scored.withColumn("row", F.monotonically_increasing_id())) as rows:
             rare = rows.select("row", F.explode("rare").alias("word"))
+            # No word is null, and a plain key of one column is sorted faster than a null-safe one.
             gains = (
-                look_up(rare, self.word_counts, ["word"], "inner")
+                rare.join(self.word_counts, "word")
                 .groupBy("row")
                 .agg(F.sum(F.log(F.col("n") / _UNSEEN_COUNT)).alias("gain"))
             )

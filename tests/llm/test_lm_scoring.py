@@ -45,6 +45,38 @@ def test_gradient_equals_finite_differences():
     assert network.gradient(windows) == pytest.approx(slopes, abs=1e-3)
 
 
+@pytest.mark.parametrize("embedding_size", [3, 4])
+def test_training_is_adagrad_without_visiting_unseen_embeddings(monkeypatch, embedding_size):
+    shape = Shape(n_tokens=20_000, reach=1, embedding_size=embedding_size, hidden_size=2)
+    network = WindowNetwork.untrained(shape, np.ones(shape.n_tokens), seed=0)
+    windows = np.random.default_rng(1).integers(0, shape.n_tokens, (40, 3)).repeat(2, axis=0)
+    plain, squares = WindowNetwork(shape, network.parameters.copy()), 1
+    for batch in np.split(windows, 4):
+        slopes = plain.gradient(batch)
+        squares = squares + slopes**2
+        plain.parameters -= 0.2 * slopes / np.sqrt(squares)
+
+    roots, sqrt = [], np.sqrt
+    monkeypatch.setattr(np, "sqrt", lambda x, **options: roots.append(x.size) or sqrt(x, **options))
+    network.train(windows, batch_size=20, learning_rate=0.2)
+    np.testing.assert_allclose(network.parameters, plain.parameters, atol=1e-6)
+    assert sum(roots) / 4 < len(network.parameters) - 0.9 * network.embeddings.size
+
+
+@pytest.mark.parametrize("spread", [0.7, 500])
+def test_gradient_with_even_embeddings_and_huge_logits(spread):
+    shape, rng = Shape(11, 2, embedding_size=4, hidden_size=4), np.random.default_rng(2)
+    network = WindowNetwork(shape, rng.normal(0, 0.5, len(WindowNetwork(shape).parameters)))
+    network.output *= spread
+    windows, nudges = rng.integers(0, 11, (30, 5)), 1e-6 * np.eye(len(network.parameters))
+
+    def total(nudge):
+        return WindowNetwork(shape, network.parameters + nudge).log_probabilities(windows).sum()
+
+    slopes = [(total(-nudge) - total(nudge)) / 2e-6 for nudge in nudges]
+    assert network.gradient(windows) == pytest.approx(slopes, abs=1e-3)
+
+
 @pytest.fixture(scope="module")
 def corpus(spark):
     rng = random.Random(2)

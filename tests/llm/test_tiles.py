@@ -3,10 +3,11 @@ from __future__ import annotations
 from itertools import combinations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from reloadable.llm.common.components import components
-from reloadable.llm.common.tiles import connect_in_tiles
+from reloadable.llm.common.tiles import connect_in_tiles, link_in_tiles
 from reloadable.storage import Scratch
 from tests.llm.support import least_reachable
 
@@ -41,3 +42,27 @@ def test_clans_still_meet_each_other_and_all_outsiders(spark):
     links = [(a, b) for a, b in combinations(nodes, 2) if abs(places[a] - places[b]) <= 1]
     found, _ = connected(spark, places, items_per_cell=20)
     assert found == least_reachable(nodes, links)
+
+
+@pytest.mark.parametrize("in_tiles", [connect_in_tiles, link_in_tiles])
+def test_strays_around_a_large_group_meet_only_the_holders_of_their_keys(spark, in_tiles):
+    n_seats = spark.sparkContext.accumulator(0)
+
+    def compare(tile, left, right):
+        n_seats.add(tile.num_rows)
+        keys = [set(each) for each in tile["keys"].to_pylist()]
+        return np.array([[bool(keys[a] & keys[b]) for b in right] for a in left])
+
+    # 300 items share one key. Each of 50 pairs of strays shares another with one of them.
+    keys = [[-n] for n in range(1, 51)] + [[-n, n] for n in range(1, 51)]
+    keys += [[0, n] for n in range(1, 301)]
+    rows = [(node, 1, held) for node, held in enumerate(keys)]
+    with Scratch() as scratch:
+        items = scratch.pin(spark.createDataFrame(rows, "node LONG, copies LONG, keys ARRAY<LONG>"))
+        links = in_tiles(items, F.col("keys"), F.lit(1), compare, scratch, 1_000)
+        found = dict(components(links.select("node", "root"), scratch).collect())
+        if in_tiles is link_in_tiles:
+            counts = dict(links.groupBy("node").sum("n_links").collect())
+            assert counts == dict(enumerate([1] * 50 + [2] * 50 + [300] * 50 + [299] * 250))
+    assert found == dict.fromkeys(range(1, 400), 0)
+    assert n_seats.value <= 2 * len(rows)
