@@ -157,7 +157,9 @@ def _seats_with_anchors(cells: DataFrame) -> DataFrame:
     # The complement of a cell's number names the side on which its visitors sit.
     hosts = cells.selectExpr("node", "cell", "~cell AS partner")
     gathered = cells.join(anchors, "node", "left_semi").withColumn("cell", F.xxhash64("region"))
-    return hosts.union(visits.selectExpr("node", "~cell", "cell")).union(_seats(gathered))
+    # Those of one region already meet as hosts and visitors.
+    across = _seats(gathered).where("cell != partner")
+    return hosts.union(visits.selectExpr("node", "~cell", "cell")).union(across)
 
 
 def _compared(items: DataFrame, seats: DataFrame, compare: Compare) -> DataFrame:
