@@ -13,6 +13,7 @@ left join plus an anti join.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -37,6 +38,7 @@ from reloadable.tables.table import FILE, PLACE, ROW_IN_FILE
 _NEW_FILE_ROWS = 1_000_000
 # Fewer rows than this are not worth a file of their own.
 _OWN_FILE_ROWS = 50_000
+_BYTES_PER_VALUE = 8
 
 # The changed rows of a file are marked by bits, in words that are grouped into blocks.
 _WORD_ROWS, _WORD_BYTES = 64, 9
@@ -203,7 +205,7 @@ class _Changes:
         rows, apart = self._noted_rows("inserted"), self._files_to_keep_apart()
         if self._files and self._whole_rows:
             remaining = self._remaining_rows(self._n_changed.keys() - apart)
-            rows = remaining.union(self._noted_rows("updated")).union(rows)
+            rows = remaining.union(self._updated_rows()).union(rows)
         elif self._files:
             rows = self._edited_rows().union(rows)
         if layout.partition_by:
@@ -233,6 +235,14 @@ class _Changes:
         noted = self._differences.where(F.col("_outcome") == outcome)
         return noted.selectExpr(*quoted(self._table.layout.columns), ROW_IN_FILE)
 
+    def _updated_rows(self) -> DataFrame:
+        """Dealt out first if most share a partition, which Spark splits only by feeding task."""
+        rows, most = self._noted_rows("updated"), max(self._n_updated.values(), default=0)
+        is_hot = most > max(self.counts.updated / 2, _rows_per_task(self._table))
+        if self._table.layout.partition_by and is_hot:
+            return rows.repartition(int(self._table.spark.conf.get("spark.sql.shuffle.partitions")))
+        return rows
+
     def _files_to_keep_apart(self) -> set[str]:
         """The files whose remaining rows are written where they are read, without a shuffle.
 
@@ -300,6 +310,14 @@ class _Changes:
         return F.col(FILE).isin([file for files in self._files.values() for file in files])
 
 
+def _rows_per_task(table: Table) -> float:
+    """About how many of the table's rows fill a task of the size that the session advises."""
+    advised = table.spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    number, unit = re.search("([0-9]+)([kmgtp]?)", advised.lower()).groups()
+    n_bytes = int(number) * 1024 ** "bkmgtp".index(unit or "b")
+    return n_bytes / (_BYTES_PER_VALUE * len(table.layout.columns))
+
+
 def _refuse_misfit(table: Table, source: DataFrame, rule: MergeRule) -> None:
     layout = table.layout
     flag = [StructField(rule.delete_flag, BooleanType())] if rule.delete_flag else []
