@@ -33,10 +33,10 @@ def readable(text: Column | str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
-def text_runs(texts: pa.Array | pa.ChunkedArray) -> Iterator[slice]:
-    """Cut ``texts`` into at least one run of about :data:`RUN_BYTES`. No text is ever split."""
+def text_runs(texts: pa.Array | pa.ChunkedArray, run_bytes: int = RUN_BYTES) -> Iterator[slice]:
+    """Cut ``texts`` into at least one run of about ``run_bytes``. No text is ever split."""
     lengths = pc.binary_length(texts).to_numpy()
-    run_of_text = (np.cumsum(lengths, dtype=np.int64) - lengths) // RUN_BYTES
+    run_of_text = (np.cumsum(lengths, dtype=np.int64) - lengths) // run_bytes
     cuts = [0, *(np.flatnonzero(np.diff(run_of_text)) + 1).tolist(), len(texts)]
     return (slice(start, end) for start, end in pairwise(cuts))
 

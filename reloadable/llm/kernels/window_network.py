@@ -8,9 +8,9 @@ classes of tokens and then within the class. Tokens are numbered by falling freq
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -19,11 +19,17 @@ from reloadable.llm.common.ragged import Ragged
 
 # Windows are scored this many at a time, which bounds the memory that a very long text takes.
 _SCORING_BATCH = 1024
-# Parameters are updated this many at a time, so that all passes over them stay in the CPU's cache.
-_UPDATE_BLOCK = 2**15
+# Classes are updated this many at a time, so that all passes over them stay in the CPU's cache.
+_UPDATE_CLASSES = 8
+# Windows are multiplied with a layer in strips of this many, for the same reason.
+_STRIP = 256
+_CACHE_LINE_BYTES = 64
 # Sums of exponentials of logits up to this size are far from the limits of single precision.
 _SAFE_LOGIT = 50
 
+# Takes a stretch of the flat parameters and its slopes, which it may overwrite.
+_UseSlopes = Callable[[slice, np.ndarray], None]
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -70,6 +76,7 @@ class WindowNetwork:
         )
         class_ends = [*np.arange(1, shape.n_classes) ** 2, shape.n_tokens]
         *self._within_class, self._of_classes = np.split(self.output, class_ends)
+        self._transposed = [weights.T for weights in self._within_class]
 
     def __reduce__(self) -> tuple:
         return WindowNetwork, (self.shape, self.parameters)
@@ -107,89 +114,31 @@ class WindowNetwork:
     def gradient(self, windows: np.ndarray) -> np.ndarray:
         """The gradient of the windows' summed negative log-probabilities."""
         slopes = WindowNetwork(self.shape, np.zeros_like(self.parameters))
-        self._fill_slopes(windows, slopes)
+        seen, by_embedding = _Backward(self).run(windows, slopes.parameters.__setitem__)
+        slopes.embeddings[seen] = by_embedding
         return slopes.parameters
 
     def train(self, windows: np.ndarray, batch_size: int, learning_rate: float) -> None:
         """One pass of AdaGrad over the windows, in their order."""
-        slopes = WindowNetwork(self.shape, np.zeros_like(self.parameters))
-        squares = WindowNetwork(self.shape, np.ones_like(self.parameters))
-        networks = self, slopes, squares
-        cuts = range(self.embeddings.size, len(self.parameters), _UPDATE_BLOCK)
-        blocks = list(zip(*(np.split(each.parameters, cuts)[1:] for each in networks), strict=True))
-        # As single values, rows are gathered and put back several times as fast.
+        moving = WindowNetwork(self.shape, _aligned(self.parameters))
+        squares = WindowNetwork(self.shape, _aligned(np.ones_like(self.parameters)))
+        backward, spare = _Backward(moving), _aligned(self.parameters)
+        tables = moving.embeddings, squares.embeddings
+        # As single values, rows are put back several times as fast.
         row_type = np.dtype((np.void, self.embeddings[0].nbytes))
-        tables = [each.embeddings.view(row_type).ravel() for each in networks]
-        for first in range(0, len(windows), batch_size):
-            batch = windows[first : first + batch_size]
-            self._fill_slopes(batch, slopes)
-            # The embeddings of all other tokens have no slope, and would not move.
-            seen = np.flatnonzero(np.bincount(batch.ravel()) > 0)
-            rows = [table.take(seen) for table in tables]
-            _descend(*(each.view(self.parameters.dtype) for each in rows), learning_rate)
-            for table, moved in zip(tables, rows, strict=True):
-                table.put(seen, moved)
-            for block in blocks:
-                _descend(*block, learning_rate)
-
-    def _fill_slopes(self, windows: np.ndarray, slopes: WindowNetwork) -> None:
-        """Put the gradient into ``slopes``, which must be all zeros."""
-        windows = windows.take(windows[:, self.shape.reach].argsort(), axis=0)
-        targets, neighbours, inputs, states = self._encode(windows)
-        classes = np.sqrt(targets).astype(np.int32)
-        by_state = self._class_slopes(states, classes, slopes)
-        by_state += self._token_slopes(states, classes, targets, slopes)
-        by_state *= 1 - states * states
-        by_sum = by_state[:, :-1]
-        np.matmul(inputs.T, by_sum, out=slopes.hidden)
-        slopes.hidden_bias[:] = np.ones(len(by_sum), by_sum.dtype) @ by_sum
-        slopes._add_to_embeddings(neighbours, by_sum @ self.hidden.T)
-
-    def _class_slopes(
-        self, states: np.ndarray, classes: np.ndarray, slopes: WindowNetwork
-    ) -> np.ndarray:
-        """Fill in the ``slopes`` of the softmax over classes, and return those of the states.
-
-        A window has fewer state values than errors, so those are divided by the softmax's total.
-        """
-        errors = self._class_logits(states)
-        totals = np.exp(errors, out=errors).sum(axis=0)
-        errors[classes, np.arange(len(classes))] -= totals
-        scale = _reciprocals(totals, states.shape)
-        np.matmul(errors, states * scale, out=slopes._of_classes)
-        scale *= errors.T @ self._of_classes
-        return scale
-
-    def _token_slopes(
-        self, states: np.ndarray, classes: np.ndarray, targets: np.ndarray, slopes: WindowNetwork
-    ) -> np.ndarray:
-        """The same within classes."""
-        rivals, blocks = self._token_logits(states, classes)
-        errors, starts = rivals.values, rivals.bounds[:-1]
-        totals = np.add.reduceat(np.exp(errors, out=errors), starts)
-        errors[starts + targets - classes**2] -= totals
-        scale = _reciprocals(totals, states.shape)
-        scaled, by_state = states * scale, np.empty_like(states)
-        for k, rows, block in blocks:
-            block.T.dot(scaled[rows], slopes._within_class[k])
-            block.dot(self._within_class[k], by_state[rows])
-        by_state *= scale
-        return by_state
 
-    def _add_to_embeddings(self, tokens: np.ndarray, vectors: np.ndarray) -> None:
-        values, cells = self._embedding_cells
-        np.add.at(values, cells.take(tokens, axis=0).ravel(), vectors.ravel().view(values.dtype))
-
-    @cached_property
-    def _embedding_cells(self) -> tuple[np.ndarray, np.ndarray]:
-        """The embeddings as one row, and each token's places in it.
+        def descend(part: slice, slopes: np.ndarray) -> None:
+            values, past = moving.parameters[part], squares.parameters[part]
+            _descend(values, slopes, past, spare, learning_rate)
 
-        Read as complex numbers where their size is even, they are added to two at a time.
-        """
-        values = self.embeddings.ravel()
-        if self.shape.embedding_size % 2 == 0:
-            values = values.view(np.result_type(values, np.complex64))
-        return values, np.arange(len(values)).reshape(len(self.embeddings), -1)
+        for first in range(0, len(windows), batch_size):
+            seen, slopes = backward.run(windows[first : first + batch_size], descend)
+            # The embeddings of all other tokens have no slope, and would not move.
+            values, past = (table.take(seen, axis=0).ravel() for table in tables)
+            _descend(values, slopes.ravel(), past, spare, learning_rate)
+            for table, moved in zip(tables, (values, past), strict=True):
+                table.view(row_type).put(seen, moved.view(row_type))
+        self.parameters[:] = moving.parameters
 
     def _encode(self, windows: np.ndarray) -> tuple[np.ndarray, ...]:
         """The middle tokens, their neighbours, the neighbours' embeddings and the hidden states.
@@ -199,7 +148,7 @@ class WindowNetwork:
         reach = self.shape.reach
         neighbours = windows.take([*range(reach), *range(reach + 1, 2 * reach + 1)], axis=1)
         inputs = self.embeddings.take(neighbours, axis=0).reshape(len(windows), -1)
-        sums = inputs @ self.hidden
+        sums = _product(inputs, self.hidden)
         sums += self.hidden_bias
         states = np.empty((len(windows), self.shape.hidden_size + 1), sums.dtype)
         states[:, :-1], states[:, -1] = np.tanh(sums, out=sums), 1
@@ -212,7 +161,7 @@ class WindowNetwork:
             logits -= logits.max(axis=0)
         return logits
 
-    def _token_logits(self, states: np.ndarray, classes: np.ndarray) -> tuple[Ragged, list[tuple]]:
+    def _token_logits(self, states: np.ndarray, classes: np.ndarray) -> tuple[Ragged, dict]:
         """The same within each window's class, for windows that are sorted by class.
 
         These softmaxes are many and small, so they are the rows of one array. With it comes each
@@ -220,29 +169,158 @@ class WindowNetwork:
         """
         sizes = np.minimum(2 * classes + 1, self.shape.n_tokens - classes**2)
         logits = np.empty(sizes.sum(), states.dtype)
-        edges = classes.searchsorted(np.arange(self.shape.n_classes + 1)).tolist()
-        blocks, done = [], 0
-        for k, (first, end) in enumerate(pairwise(edges)):
-            if first < end:
-                rows, weights = slice(first, end), self._within_class[k]
-                block = logits[done : done + (end - first) * len(weights)].reshape(end - first, -1)
-                states[rows].dot(weights.T, block)
-                blocks.append((k, rows, block))
-                done += block.size
         rivals = Ragged.of_lengths(logits, sizes)
+        ends = np.append(np.flatnonzero(classes[1:] != classes[:-1]) + 1, len(classes))
+        runs = classes[ends - 1].tolist(), ends.tolist(), rivals.bounds[ends].tolist()
+        blocks, first, done = {}, 0, 0
+        for k, end, filled in zip(*runs, strict=True):
+            rows, block = slice(first, end), logits[done:filled].reshape(end - first, -1)
+            states[rows].dot(self._transposed[k], block)
+            blocks[k], first, done = (rows, block), end, filled
         if _are_extreme(logits):
             logits -= rivals.spread(np.maximum.reduceat(logits, rivals.bounds[:-1]))
         return rivals, blocks
 
 
-def _descend(values: np.ndarray, slopes: np.ndarray, squares: np.ndarray, rate: float) -> None:
-    """One step of AdaGrad in place, which leaves the ``slopes`` zero for the next."""
-    spare = np.square(slopes)
+class _Backward:
+    """Finds a network's slopes one stretch of its parameters at a time.
+
+    All stretches share the same memory, and each is passed on as soon as it is known, while it and
+    its parameters are still in the CPU's cache. No whole gradient is written, read and cleared.
+    """
+
+    def __init__(self, network: WindowNetwork):
+        self.network = network
+        self._room, done = _aligned(network.parameters), network.embeddings.size
+
+        def stretch(*layers: np.ndarray) -> tuple[slice, np.ndarray, list[np.ndarray]]:
+            """The place of the next ``layers``, and room for their slopes, flat and by layer."""
+            nonlocal done
+            ends = np.cumsum([layer.size for layer in layers]).tolist()
+            pieces = zip(np.split(self._room, ends)[:-1], layers, strict=True)
+            part, done = slice(done, done + ends[-1]), done + ends[-1]
+            return part, self._room[: ends[-1]], [piece.reshape(of.shape) for piece, of in pieces]
+
+        self._hidden = stretch(network.hidden, network.hidden_bias)
+        self._within_classes = {
+            first: stretch(*network._within_class[first : first + _UPDATE_CLASSES])
+            for first in range(0, network.shape.n_classes, _UPDATE_CLASSES)
+        }
+        self._of_classes = stretch(network._of_classes)
+
+    def run(self, windows: np.ndarray, use: _UseSlopes) -> tuple[np.ndarray, np.ndarray]:
+        """Pass the layers' slopes to ``use``, and return the neighbours that occur with theirs.
+
+        Parameters are not read again once their slopes are passed, so ``use`` may move them.
+        """
+        network = self.network
+        windows = windows.take(windows[:, network.shape.reach].argsort(), axis=0)
+        targets, neighbours, inputs, states = network._encode(windows)
+        classes = np.sqrt(targets).astype(np.int32)
+        by_state = self._through_classes(states, classes, use)
+        by_state += self._through_tokens(states, classes, targets, use)
+        by_state *= np.subtract(1, np.square(states, out=states), out=states)
+        by_sum = by_state[:, :-1]
+        by_input = _product(by_sum, network.hidden.T)
+        part, slopes, (of_weights, of_bias) = self._hidden
+        np.matmul(inputs.T, by_sum, out=of_weights)
+        of_bias[:] = np.ones(len(by_sum), by_sum.dtype) @ by_sum
+        use(part, slopes)
+        return self._summed_by_token(neighbours.ravel().astype(np.intp), by_input)
+
+    def _through_classes(
+        self, states: np.ndarray, classes: np.ndarray, use: _UseSlopes
+    ) -> np.ndarray:
+        """Pass on the slopes of the softmax over classes, and return those of the states.
+
+        A window has fewer state values than errors, so those are divided by the softmax's total.
+        """
+        errors = self.network._class_logits(states)
+        totals = np.exp(errors, out=errors).sum(axis=0)
+        errors[classes, np.arange(len(classes))] -= totals
+        scale = _reciprocals(totals, states.shape)
+        part, slopes, (of_classes,) = self._of_classes
+        np.matmul(errors, states * scale, out=of_classes)
+        scale *= _product(errors.T, self.network._of_classes)
+        use(part, slopes)
+        return scale
+
+    def _through_tokens(
+        self, states: np.ndarray, classes: np.ndarray, targets: np.ndarray, use: _UseSlopes
+    ) -> np.ndarray:
+        """The same within classes."""
+        rivals, blocks = self.network._token_logits(states, classes)
+        errors, starts = rivals.values, rivals.bounds[:-1]
+        totals = np.add.reduceat(np.exp(errors, out=errors), starts)
+        errors[starts + targets - classes**2] -= totals
+        scale = _reciprocals(totals, states.shape)
+        scaled, by_state = states * scale, np.zeros(states.shape, states.dtype)
+        weights = self.network._within_class
+        for first, (part, slopes, by_class) in reversed(self._within_classes.items()):
+            for k, of_class in enumerate(by_class, first):
+                # Token 0 is alone in its class, so there is nothing to learn within that.
+                if k and k in blocks:
+                    rows, block = blocks[k]
+                    block.T.dot(scaled[rows], of_class)
+                    block.dot(weights[k], by_state[rows])
+                else:
+                    of_class.fill(0)
+            use(part, slopes)
+        by_state *= scale
+        return by_state
+
+    def _summed_by_token(
+        self, tokens: np.ndarray, vectors: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct ``tokens``, and for each the sum of its ``vectors``."""
+        cell_type, cells = self._embedding_cells
+        occurs = np.zeros(len(cells), bool)
+        occurs[tokens] = True
+        seen = np.flatnonzero(occurs)
+        row_of = np.empty(len(cells), np.intp)
+        row_of[seen] = np.arange(len(seen))
+        sums = np.zeros((len(seen), self.network.shape.embedding_size), vectors.dtype)
+        places = cells.take(row_of[tokens], axis=0).ravel()
+        np.add.at(sums.ravel().view(cell_type), places, vectors.ravel().view(cell_type))
+        return seen, sums
+
+    @cached_property
+    def _embedding_cells(self) -> tuple[np.dtype, np.ndarray]:
+        """The type that embeddings are added as, and each row's places in a flat table of them.
+
+        Read as complex numbers where their size is even, they are added to two at a time.
+        """
+        table = self.network.embeddings
+        if self.network.shape.embedding_size % 2 == 0:
+            table = table.view(np.result_type(table, np.complex64))
+        return table.dtype, np.arange(table.size).reshape(table.shape)
+
+
+def _descend(
+    values: np.ndarray, slopes: np.ndarray, squares: np.ndarray, spare: np.ndarray, rate: float
+) -> None:
+    """One step of AdaGrad in place, which overwrites the ``slopes`` and the start of ``spare``."""
+    spare = np.square(slopes, out=spare[: len(slopes)])
     squares += spare
     slopes *= rate
     slopes /= np.sqrt(squares, out=spare)
     values -= slopes
-    slopes.view(np.uint8).fill(0)
+
+
+def _aligned(array: np.ndarray) -> np.ndarray:
+    """A copy that starts at a cache line, so that no vector instruction straddles two."""
+    room = np.empty(array.nbytes + _CACHE_LINE_BYTES, np.uint8)
+    copy = np.ndarray(array.shape, array.dtype, room, -room.ctypes.data % _CACHE_LINE_BYTES)
+    copy[:] = array
+    return copy
+
+
+def _product(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """``rows @ weights``, strip by strip if the rows make whole strips."""
+    if len(rows) % _STRIP:
+        return rows @ weights
+    strips = rows.reshape(-1, _STRIP, rows.shape[1])
+    return (strips @ np.ascontiguousarray(weights)).reshape(len(rows), -1)
 
 
 def _are_extreme(logits: np.ndarray) -> bool:

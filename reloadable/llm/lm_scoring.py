@@ -6,8 +6,8 @@ shuffled words, mixed languages and gibberish score low.
 
 Training is data parallel and predicts every word. The documents are dealt into steps, and each
 step's into shards of bounded size. Every shard trains its own copy of the network, and a tree of
-small groups averages the copies. Only the vocabulary and one network, both of fixed size, are ever
-collected. The counts of all other words stay in a table, which scoring joins.
+small groups averages the copies. Only one network and the counts of a fixed number of frequent
+words are ever collected. The counts of all other words stay in a table, which scoring joins.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -45,6 +46,10 @@ _UNSEEN_COUNT = 0.5
 _SCORED = "STRUCT<n: BIGINT, total: DOUBLE, rare: ARRAY<BIGINT>>"
 _NETWORKS = "shard BIGINT, n_windows BIGINT, parameters BINARY"
 _AVERAGED_AT_ONCE = 8
+# Scoring tasks hold the counts of at most this many words, 16 bytes each. No score depends on it.
+_COUNTS_IN_TASKS = 2**18
+# Hashing is fastest on shorter runs of text than the network is.
+_HASHED_BYTES = 2**16
 
 
 @dataclass(frozen=True)
@@ -106,7 +111,8 @@ class MaskedLanguageModel:
             Per row, in their order: ``doc_id``, ``n_tokens``, ``pseudo_log_likelihood`` in nats,
             and ``pseudo_perplexity``. A text that is null or has no words has 0, 0 and null.
         """
-        predict = partial(_predicted, self.vocabulary, self.network)
+        frequent = _frequent_counts(self.word_counts)
+        predict = partial(_predicted, self.vocabulary, self.network, frequent)
         predicted = per_text(docs.sparkSession, predict, _SCORED).alias("predicted")
         scored = docs.select("doc_id", predicted).select("doc_id", "predicted.*")
         with pinned(scored.withColumn("row", F.monotonically_increasing_id())) as rows:
@@ -162,7 +168,8 @@ def fit_masked_model(docs: DataFrame, training: Training | None = None) -> Maske
 
 
 def _words(texts: pa.Array) -> Ragged:
-    return Words(texts, letters_and_digits()).hashes
+    runs = text_runs(texts, _HASHED_BYTES)
+    return Ragged.stacked(Words(texts[run], letters_and_digits()).hashes for run in runs)
 
 
 def _word_counts(docs: DataFrame) -> DataFrame:
@@ -185,13 +192,28 @@ def _vocabulary(word_counts: DataFrame, size: int) -> Vocabulary:
     )
 
 
-def _predicted(vocabulary: Vocabulary, network: WindowNetwork, texts: pa.Array) -> pa.Array:
-    """For each text its ``n`` words, the ``rare`` ones, and its ``total`` if those were unseen."""
+def _frequent_counts(word_counts: DataFrame) -> pd.Series:
+    """By hash, the counts of the words that fill most of a text. Only others need a shuffle."""
+    common = most_frequent(word_counts, _COUNTS_IN_TASKS)
+    return pd.Series(np.fromiter(common.values(), np.int64), np.fromiter(common, np.int64))
+
+
+def _predicted(
+    vocabulary: Vocabulary, network: WindowNetwork, frequent: pd.Series, texts: pa.Array
+) -> pa.Array:
+    """For each text its ``n`` words, the ``rare`` ones, and its ``total`` if those were unseen.
+
+    Words whose count is in ``frequent`` are scored in full here, and are not among the ``rare``.
+    """
     words = _words(texts)
     tokens = vocabulary.tokens(words)
     is_rare = tokens.values == _RARE
     scores = network.log_probabilities(network.shape.windows(tokens))
-    scores[is_rare] += math.log(_UNSEEN_COUNT / (vocabulary.counts[_RARE] + _UNSEEN_COUNT))
+    rare = np.flatnonzero(is_rare)
+    counts = frequent.reindex(words.values[rare], fill_value=0).to_numpy()
+    shares = np.maximum(counts, _UNSEEN_COUNT) / (vocabulary.counts[_RARE] + _UNSEEN_COUNT)
+    scores[rare] += np.log(shares)
+    is_rare[rare] = counts == 0
     fields = [tokens.lengths, tokens.with_values(scores).sums(), words.where(is_rare).to_arrow()]
     return pa.StructArray.from_arrays(fields, ["n", "total", "rare"])
 
@@ -208,7 +230,8 @@ def _train_shard(start: WindowNetwork, training: Training, step: int, shard: pa.
     tokens = np.frombuffer(b"".join(packed.to_pylist()), np.min_scalar_type(start.shape.n_tokens))
     lengths = pc.binary_length(packed).to_numpy() // tokens.itemsize
     windows = start.shape.windows(Ragged.of_lengths(tokens, lengths))
-    shuffled = np.random.default_rng([training.seed, step]).permutation(windows)
+    order = np.random.default_rng([training.seed, step]).permutation(len(windows))
+    shuffled = windows.take(order, axis=0)
     network = WindowNetwork(start.shape, start.parameters.copy())
     network.train(shuffled, training.batch_size, training.learning_rate / (1 + step))
     return _network_row(shard["shard"][0].as_py(), len(windows), network.parameters)

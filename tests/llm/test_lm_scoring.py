@@ -2,13 +2,16 @@ from __future__ import annotations
 
 import math
 import random
+from contextlib import contextmanager
 
 import numpy as np
 import pytest
 
+from reloadable.llm import lm_scoring
 from reloadable.llm.common.ragged import Ragged
 from reloadable.llm.kernels.window_network import Shape, WindowNetwork
 from reloadable.llm.lm_scoring import Training, fit_masked_model
+from reloadable.storage import pinned
 from tests.llm.support import by_id, rows_table, texts_table, with_clashes
 
 SHAPE = Shape(n_tokens=11, reach=2, embedding_size=3, hidden_size=4)
@@ -77,6 +80,23 @@ def test_gradient_with_even_embeddings_and_huge_logits(spread):
     assert network.gradient(windows) == pytest.approx(slopes, abs=1e-3)
 
 
+@pytest.mark.parametrize("spread", [1, 500])
+@pytest.mark.parametrize("n_tokens", [1, 2, 64, 65, 600])
+def test_gradient_with_crowded_and_empty_classes(n_tokens, spread):
+    shape, rng = Shape(n_tokens, 2, embedding_size=4, hidden_size=4), np.random.default_rng(3)
+    network = WindowNetwork(shape, rng.normal(0, 0.5, len(WindowNetwork(shape).parameters)))
+    network.output *= spread
+    windows = rng.integers(0, n_tokens + 1, (512, 5))
+    windows[:, 2] = np.minimum(rng.choice([*range(40), *[300] * 30, 420, 599], 512), n_tokens - 1)
+    nudges = rng.normal(0, 1e-7, (8, len(network.parameters)))
+
+    def total(nudge):
+        return WindowNetwork(shape, network.parameters + nudge).log_probabilities(windows).sum()
+
+    changes = [(total(-nudge) - total(nudge)) / 2 for nudge in nudges]
+    assert nudges @ network.gradient(windows) == pytest.approx(changes, rel=1e-5)
+
+
 @pytest.fixture(scope="module")
 def corpus(spark):
     rng = random.Random(2)
@@ -117,6 +137,30 @@ def test_rare_words_share_their_token_by_their_counts(spark):
     assert sum(chances[:6]) == pytest.approx(1, rel=1e-4)
 
 
+def test_only_words_whose_counts_are_not_at_hand_are_joined(spark, monkeypatch):
+    counts = {"the": 400, "often": 49, "seldom": 7, "once": 1}
+    texts = [" ".join([word] * n) for word, n in counts.items()]
+    model = fit_masked_model(texts_table(spark, texts), Training(vocabulary_size=1))
+    docs, joined = texts_table(spark, [*texts, "never once often the", None]), []
+
+    @contextmanager
+    def counting_rare_words(rows):
+        with pinned(rows) as stored:
+            joined.append(stored.selectExpr("sum(size(rare))").first()[0])
+            yield stored
+
+    def scores():
+        return [row.pseudo_log_likelihood for row in model.score(docs).collect()]
+
+    monkeypatch.setattr(lm_scoring, "pinned", counting_rare_words)
+    expected = scores()
+    assert joined == [1]
+    for room in (2, 0):
+        monkeypatch.setattr(lm_scoring, "_COUNTS_IN_TASKS", room)
+        assert scores() == pytest.approx(expected, rel=1e-12)
+    assert joined == [1, 10, 60]
+
+
 def test_default_training_leaves_out_no_word_even_of_short_texts(spark):
     model = fit_masked_model(texts_table(spark, [f"a{n} b{n}" for n in range(100)]))
     start = WindowNetwork.untrained(model.network.shape, model.vocabulary.counts, Training().seed)
